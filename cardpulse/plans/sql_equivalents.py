@@ -90,3 +90,164 @@ CUSTOMER_PROFILES_SQL = f"""WITH hist AS ({PROFILE_HISTORY_SQL})
 SELECT customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h, last_debit_date,
   last_credit_date, last_time_using_credit, trx_count_since_last_credit, total_amount
 FROM hist QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) = 1"""
+
+_SIZES = [(60, "trx_1m"), (600, "trx_10m"), (3600, "trx_1h"), (10800, "trx_3h"), (86400, "trx_24h")]
+_LABELS = {60: "1m", 600: "10m", 3600: "1h", 10800: "3h", 86400: "24h"}
+_PROFILE = (
+    "customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h, last_debit_date, last_credit_date, "
+    "last_time_using_credit, trx_count_since_last_credit, total_amount"
+)
+_ACTIVITY = "customer_id, last_debit_date, last_credit_date, last_time_using_credit, trx_count_since_last_credit, total_amount"
+
+
+def _last_per_key(body: str, cols: str) -> str:
+    return (
+        f"SELECT {cols} FROM ({body}) AS h "
+        "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) = 1"
+    )
+
+
+CUSTOMER_TOTALS_SQL = """SELECT key AS customer_id,
+  CAST(sum(CAST(coalesce(amount, 0) AS DECIMAL(38, 4))) AS DOUBLE) AS total_amount
+FROM payments WHERE key IS NOT NULL GROUP BY key"""
+
+ACTIVITY_PROFILE_SQL = _last_per_key(PROFILE_HISTORY_SQL, _ACTIVITY)
+LAST_DEBIT_SQL = _last_per_key(PROFILE_HISTORY_SQL, "customer_id, last_debit_date")
+LAST_CREDIT_SQL = _last_per_key(PROFILE_HISTORY_SQL, "customer_id, last_credit_date, last_time_using_credit")
+SINCE_LAST_CREDIT_SQL = _last_per_key(PROFILE_HISTORY_SQL, "customer_id, trx_count_since_last_credit")
+CUSTOMER_PROFILES_V1_SQL = _last_per_key(
+    PROFILE_HISTORY_SQL,
+    "customer_id AS key, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h, last_debit_date, last_credit_date, "
+    "last_time_using_credit, trx_count_since_last_credit",
+)
+JOIN_HORIZONS_SQL = _last_per_key(PROFILE_HISTORY_SQL, "customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h")
+PIVOT_HORIZONS_SQL = JOIN_HORIZONS_SQL
+LATEST_PROFILES_SQL = _last_per_key(PROFILE_HISTORY_SQL, "seq, record_ts, " + _PROFILE)
+RUNNING_TOTAL_SQL = f"SELECT seq, customer_id, total_amount FROM ({PROFILE_HISTORY_SQL}) AS h"
+RUNNING_ACTIVITY_SQL = (
+    "SELECT seq, customer_id, last_debit_date, last_credit_date, last_time_using_credit, "
+    f"trx_count_since_last_credit FROM ({PROFILE_HISTORY_SQL}) AS h"
+)
+RUNNING_VELOCITY_SQL = f"SELECT seq, customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h FROM ({PROFILE_HISTORY_SQL}) AS h"
+SCORE_TRANSACTIONS_SQL = (
+    "SELECT seq, customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h, trx_1m < 3 AS is_transaction_legit "
+    f"FROM ({PROFILE_HISTORY_SQL}) AS h"
+)
+COALESCED_PROFILE_UPDATES_SQL = f"""SELECT to_timestamp(epoch_us(record_ts) // 1000000) AS interval_start,
+  seq, record_ts, {_PROFILE}
+FROM ({PROFILE_HISTORY_SQL}) AS h
+QUALIFY row_number() OVER (PARTITION BY customer_id, epoch_us(record_ts) // 1000000 ORDER BY seq DESC) = 1"""
+
+TUMBLING_COUNTS_SQL = f"""WITH {_FOLD}
+""" + "\nUNION ALL\n".join(
+    f"SELECT key AS customer_id, CAST({s} AS BIGINT) AS size_seconds, to_timestamp(b{s} * {s}) AS window_start, "
+    f"to_timestamp((b{s} + 1) * {s}) AS window_end, count(*) AS n FROM acc GROUP BY key, b{s}"
+    for s, _ in _SIZES
+)
+
+MERGE_HORIZONS_SQL = f"""WITH {_FOLD}
+""" + "\nUNION ALL\n".join(
+    f"SELECT key AS customer_id, '{_LABELS[s]}' AS horizon, to_timestamp(b{s} * {s}) AS window_start, "
+    f"count(*) AS n FROM acc GROUP BY key, b{s}"
+    for s, _ in _SIZES
+)
+
+LATEST_WINDOW_COUNT_SQL = f"""WITH {_FOLD},
+last AS (SELECT * FROM acc QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
+""" + "\nUNION ALL\n".join(
+    f"SELECT l.key AS customer_id, CAST({s} AS BIGINT) AS size_seconds, "
+    f"(SELECT count(*) FROM acc a WHERE a.key = l.key AND a.b{s} = l.b{s}) AS n FROM last l"
+    for s, _ in _SIZES
+)
+
+# Stream time and the late-data rule, per row and size.
+_STREAM = f"""{_FOLD},
+st AS (
+  SELECT *, max(record_ts) OVER ({_W}) AS stream_ts,
+    row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+  FROM acc
+),
+taken AS (
+  SELECT *, {", ".join(f"epoch_us(stream_ts) < b{s} * {s * 1000000} + 86400000000 AS k{s}" for s, _ in _SIZES)}
+  FROM st
+)"""
+
+DROP_LATE_SQL = f"WITH {_STREAM}\n" + "\nUNION ALL\n".join(
+    f"SELECT seq, key AS customer_id, CAST({s} AS BIGINT) AS size_seconds, "
+    f"to_timestamp(b{s} * {s}) AS window_start, NOT k{s} AS is_late FROM taken"
+    for s, _ in _SIZES
+)
+
+STREAM_TUMBLING_COUNTS_SQL = f"WITH {_STREAM}\n" + "\nUNION ALL\n".join(
+    f"SELECT key AS customer_id, CAST({s} AS BIGINT) AS size_seconds, to_timestamp(b{s} * {s}) AS window_start, "
+    f"to_timestamp((b{s} + 1) * {s}) AS window_end, count(*) AS n FROM taken WHERE k{s} GROUP BY key, b{s}"
+    for s, _ in _SIZES
+)
+
+_STREAM_HISTORY = f"""WITH {_STREAM},
+own AS (
+  SELECT *, {", ".join(
+      f"CASE WHEN k{s} THEN sum(CASE WHEN k{s} THEN 1 ELSE 0 END) OVER (PARTITION BY key, b{s} ORDER BY seq "
+      f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS n{s}" for s, _ in _SIZES)}
+  FROM taken
+)
+SELECT seq, record_ts, key AS customer_id,
+  {", ".join(f"last_value(n{s} IGNORE NULLS) OVER ({_W}) AS {c}" for s, c in _SIZES)},
+  last_value(CASE WHEN deb THEN d10 END IGNORE NULLS) OVER ({_W}) AS last_debit_date,
+  last_value(CASE WHEN cred THEN d10 END IGNORE NULLS) OVER ({_W}) AS last_credit_date,
+  last_value(CASE WHEN cred THEN ctime END IGNORE NULLS) OVER ({_W}) AS last_time_using_credit,
+  rn - coalesce(max(CASE WHEN cred THEN rn END) OVER ({_W}), 0) AS trx_count_since_last_credit,
+  CAST(sum(amt) OVER ({_W}) AS DOUBLE) AS total_amount
+FROM own"""
+
+STREAM_PROFILES_SQL = _last_per_key(_STREAM_HISTORY, _PROFILE)
+STREAM_VELOCITY_SQL = _last_per_key(_STREAM_HISTORY, "customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h")
+STREAM_ACTIVITY_SQL = ACTIVITY_PROFILE_SQL
+
+QUARANTINE_SUMMARY_SQL = f"""SELECT CAST(to_timestamp(epoch_us(record_ts) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+  reason AS reject_reason, count(*) AS rows, count(DISTINCT key) AS distinct_keys
+FROM (SELECT record_ts, key, {REASON} AS reason FROM payments) AS t
+WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+_LABELS_CTE = """labels AS (
+  SELECT transaction_id,
+    CASE WHEN bool_or(coalesce(is_fraud, false)) THEN 'fraud'
+         WHEN count(*) = count(*) FILTER (WHERE is_fraud = false) THEN 'legit'
+         ELSE 'unlabelled' END AS actual
+  FROM disputes GROUP BY transaction_id
+)"""
+
+EVALUATE_SCORING_RULE_SQL = f"""WITH hist AS ({PROFILE_HISTORY_SQL}),
+tx AS (SELECT seq, transaction_id FROM payments),
+{_LABELS_CTE}
+SELECT h.trx_1m < 3 AS is_transaction_legit, coalesce(l.actual, 'unlabelled') AS actual, count(*) AS payments
+FROM hist h JOIN tx USING (seq) LEFT JOIN labels l ON l.transaction_id = tx.transaction_id
+GROUP BY 1, 2"""
+
+DISPUTED_PAYMENT_PROFILES_SQL = f"""WITH hist AS ({PROFILE_HISTORY_SQL}),
+tx AS (SELECT seq, transaction_id FROM payments)
+SELECT d.dispute_id, h.seq, h.customer_id, h.trx_1m, h.trx_10m, h.trx_1h, h.trx_3h, h.trx_24h,
+  h.trx_count_since_last_credit, h.total_amount, d.is_fraud
+FROM disputes d JOIN tx ON tx.transaction_id = d.transaction_id JOIN hist h ON h.seq = tx.seq"""
+
+UPSERT_TRANSACTIONS_SQL = """WITH batch AS (
+  SELECT * EXCLUDE (amount), coalesce(amount, 0.0) AS amount FROM payments
+  WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
+)
+SELECT transaction_id, account_number, customer_id, amount, currency, payment_method, payment_type,
+  transaction_date, country, city, merchant_name, status FROM stored_txns
+WHERE transaction_id NOT IN (SELECT transaction_id FROM batch)
+UNION ALL
+SELECT transaction_id, account_number, customer_id, amount, currency, payment_method, payment_type,
+  transaction_date, country, city, merchant_name, status FROM batch"""
+
+FEED_THROUGHPUT_SQL = """WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+  FROM (SELECT * FROM feed_records UNION ALL SELECT * FROM profile_messages) AS u
+)
+SELECT topic, to_timestamp(epoch_us("timestamp") // 3600000000 * 3600) AS window_start,
+  count(*) AS records, CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
+  count(*) / 3600.0 AS records_per_second, sum(coalesce(octet_length(value), 0)) / 3600.0 AS bytes_per_second
+FROM recs GROUP BY 1, 2"""
+
