@@ -89,101 +89,113 @@ def stream_inputs(acc: DataFrame) -> DataFrame:
     )
 
 
-def _ffill(values: np.ndarray, mask: np.ndarray, initial) -> np.ndarray:
+def _ffill(values: np.ndarray, mask: np.ndarray, initial: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Value of the last row with ``mask`` at or before each row, else
-    ``initial`` (object array so that None survives)."""
-    idx = np.where(mask, np.arange(len(mask)), -1)
-    idx = np.maximum.accumulate(idx) if len(idx) else idx
-    out = np.empty(len(mask), dtype=object)
+    ``initial``; returned as (int64 values, validity)."""
+    idx = np.maximum.accumulate(np.where(mask, np.arange(len(mask)), -1))
     has = idx >= 0
-    out[has] = values[idx[has]]
-    out[~has] = initial
+    out = np.where(has, values[np.maximum(idx, 0)], 0 if initial is None else initial).astype(np.int64)
+    valid = has | (initial is not None)
+    return out, valid
+
+
+def _cumcount(a: np.ndarray) -> np.ndarray:
+    """1-based running count of each value of ``a`` in order of appearance."""
+    order = np.argsort(a, kind="stable")
+    s = a[order]
+    idx = np.arange(len(s))
+    first = np.ones(len(s), dtype=bool)
+    first[1:] = s[1:] != s[:-1]
+    run_start = np.maximum.accumulate(np.where(first, idx, 0))
+    out = np.empty(len(s), dtype=np.int64)
+    out[order] = idx - run_start + 1
     return out
 
 
+_EPOCH = np.datetime64("1970-01-01", "D")
+
+
+def _dates(days: np.ndarray, valid: np.ndarray) -> list:
+    return [
+        (_EPOCH + np.timedelta64(int(d), "D")).astype(object) if v else None
+        for d, v in zip(days, valid)
+    ]
+
+
 def _fold_batch(pdf: pd.DataFrame, st: dict) -> pd.DataFrame:
     """Fold the key's new rows (sorted by seq) onto state ``st`` in place."""
     n = len(pdf)
     ts = pdf["ts_us"].to_numpy(np.int64)
     cred = pdf["cred"].to_numpy(bool)
     deb = pdf["deb"].to_numpy(bool)
+    d10 = pdf["d10_days"].to_numpy(np.int64)
+    cr_raw = pdf["cr_us"].to_numpy(np.float64, na_value=0.0).astype(np.int64)
     stream = np.maximum.accumulate(np.maximum(ts, st["stream_us"]))
     cnt = st["cnt"] + np.arange(1, n + 1, dtype=np.int64)
     units = st["units"] + np.cumsum(pdf["units"].to_numpy(np.int64))
-    deb_days = _ffill(pdf["d10_days"].to_numpy(object), deb, st["deb_days"])
-    cr_days = _ffill(pdf["d10_days"].to_numpy(object), cred, st["cr_days"])
-    cr_us = _ffill(pdf["cr_us"].to_numpy(object), cred, st["cr_us"])
-    cpos = _ffill(cnt.astype(object), cred, st["cpos"]).astype(np.int64)
+    deb_days, deb_ok = _ffill(d10, deb, st["deb_days"])
+    cr_days, cr_ok = _ffill(d10, cred, st["cr_days"])
+    cr_us, _ = _ffill(cr_raw, cred, st["cr_us"])
+    cpos, _ = _ffill(cnt, cred, st["cpos"])
 
-    open_w = {}
+    open_w: dict[int, dict[int, int]] = {s: {} for s in _SIZES}
     for s, b, c in zip(st["w_size"], st["w_bucket"], st["w_n"]):
-        open_w.setdefault(s, {})[b] = c
-    out = {}
+        open_w[s][b] = c
+    cols: dict[str, object] = {
+        "key": pdf["key"].to_numpy(),
+        "seq": pdf["seq"].to_numpy(np.int64),
+        "record_ts": pdf["record_ts"].to_numpy(),
+    }
+    own_cols = {}
     last_n = list(st["last_n"])
+    horizon = int(stream[-1])
     for k, s in enumerate(_SIZES):
         size_us = s * _US
         b = ts // size_us
         taken = stream < b * size_us + _LATE_US
-        windows = open_w.setdefault(s, {})
-        tb = b[taken]
-        win = np.full(n, -1, dtype=np.int64)
-        if len(tb):
-            local = pd.Series(tb).groupby(tb).cumcount().to_numpy(np.int64) + 1
-            prior = np.array([windows.get(int(x), 0) for x in tb], dtype=np.int64)
-            counts = prior + local
+        windows = open_w[s]
+        win = np.zeros(n, dtype=np.int64)
+        if taken.any():
+            tb = b[taken]
+            uniq, inv = np.unique(tb, return_inverse=True)
+            prior = np.array([windows.get(int(x), 0) for x in uniq], dtype=np.int64)
+            counts = prior[inv] + _cumcount(tb)
             win[taken] = counts
-            for x, c in zip(tb, counts):
-                windows[int(x)] = int(c)
-        shown = _ffill(win.astype(object), taken, last_n[k])
+            final = np.zeros(len(uniq), dtype=np.int64)
+            np.maximum.at(final, inv, counts)
+            for x, c in zip(uniq.tolist(), final.tolist()):
+                windows[x] = c
+        shown, _ = _ffill(win, taken, last_n[k])
         last_n[k] = int(shown[-1])
-        out[COUNT_COLS[k]] = shown.astype(np.int64)
+        cols[COUNT_COLS[k]] = shown
         own = pd.array(win, dtype="Int64")
         own[~taken] = pd.NA
-        out[f"win_{s}"] = own
-        horizon = int(stream[-1])
+        own_cols[f"win_{s}"] = own
         open_w[s] = {x: c for x, c in windows.items() if x * size_us + _LATE_US > horizon}
+    cols.update(own_cols)
+    cols["last_debit_date"] = _dates(deb_days, deb_ok)
+    cols["last_credit_date"] = _dates(cr_days, cr_ok)
+    credit_time = cr_us.astype("datetime64[us]")
+    credit_time[~cr_ok] = np.datetime64("NaT")
+    cols["last_time_using_credit"] = credit_time
+    cols["trx_count_since_last_credit"] = cnt - cpos
+    cols["total_amount"] = [_units_to_double(u) for u in units.tolist()]
 
     st.update(
         cnt=int(cnt[-1]),
         units=int(units[-1]),
-        stream_us=int(stream[-1]),
-        max_seq=int(pdf["seq"].iloc[-1]),
+        stream_us=horizon,
+        max_seq=int(cols["seq"][-1]),
         cpos=int(cpos[-1]),
-        deb_days=deb_days[-1],
-        cr_days=cr_days[-1],
-        cr_us=cr_us[-1],
+        deb_days=int(deb_days[-1]) if deb_ok[-1] else None,
+        cr_days=int(cr_days[-1]) if cr_ok[-1] else None,
+        cr_us=int(cr_us[-1]) if cr_ok[-1] else None,
         last_n=last_n,
+        w_size=[s for s, ws in open_w.items() for _ in ws],
+        w_bucket=[x for ws in open_w.values() for x in ws],
+        w_n=[c for ws in open_w.values() for c in ws.values()],
     )
-    sizes, buckets, ns = [], [], []
-    for s, ws in open_w.items():
-        for x, c in ws.items():
-            sizes.append(int(s))
-            buckets.append(int(x))
-            ns.append(int(c))
-    st.update(w_size=sizes, w_bucket=buckets, w_n=ns)
-
-    def dates(a):
-        return pd.Series([None if v is None else (pd.Timestamp(0) + pd.Timedelta(days=int(v))).date() for v in a])
-
-    res = pd.DataFrame(
-        {
-            "key": pdf["key"].to_numpy(),
-            "seq": pdf["seq"].to_numpy(np.int64),
-            "record_ts": pdf["record_ts"].to_numpy(),
-        }
-    )
-    for c in COUNT_COLS:
-        res[c] = out[c]
-    for s in _SIZES:
-        res[f"win_{s}"] = out[f"win_{s}"]
-    res["last_debit_date"] = dates(deb_days)
-    res["last_credit_date"] = dates(cr_days)
-    res["last_time_using_credit"] = pd.Series(
-        [pd.NaT if v is None else pd.Timestamp(int(v), unit="us") for v in cr_us], dtype="datetime64[us]"
-    )
-    res["trx_count_since_last_credit"] = cnt - cpos
-    res["total_amount"] = [_units_to_double(int(u)) for u in units]
-    return res
+    return pd.DataFrame(cols)
 
 
 def _units_to_double(u: int) -> float:
