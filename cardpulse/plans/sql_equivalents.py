@@ -251,3 +251,142 @@ SELECT topic, to_timestamp(epoch_us("timestamp") // 3600000000 * 3600) AS window
   count(*) / 3600.0 AS records_per_second, sum(coalesce(octet_length(value), 0)) / 3600.0 AS bytes_per_second
 FROM recs GROUP BY 1, 2"""
 
+
+_CAMEL = [
+    ("transaction_id", "transactionId"), ("account_number", "accountNumber"), ("customer_id", "customerId"),
+    ("amount", "amount"), ("currency", "currency"), ("payment_method", "paymentMethod"),
+    ("payment_type", "paymentType"), ("transaction_date", "transactionDate"), ("country", "country"),
+    ("city", "city"), ("merchant_name", "merchantName"), ("status", "status"),
+]
+_NUMERIC_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+
+
+def _is_object(v: str) -> str:
+    return f"coalesce(CASE WHEN json_valid({v}) THEN json_type({v}) = 'OBJECT' END, false)"
+
+
+def _amount(v: str, name: str = "amount") -> str:
+    """(value, is_bad) SQL of a JSON amount field."""
+    t = f"json_type({v}, '$.\"{name}\"')"
+    s = f"json_extract_string({v}, '$.\"{name}\"')"
+    value = (
+        f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN 0.0 "
+        f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST({s} AS DOUBLE) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_matches({s}, '{_NUMERIC_TEXT}') THEN TRY_CAST({s} AS DOUBLE) END"
+    )
+    return value, f"(({value}) IS NULL)"
+
+
+def _text(v: str, name: str) -> str:
+    return f"json_extract_string({v}, '$.\"{name}\"')"
+
+
+_CAMEL_LIST = ", ".join(f"'{c}'" for _, c in _CAMEL)
+
+DECODE_FEED_SQL = f"""WITH recs AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp",
+    decode(key) AS key, CASE WHEN {_is_object('decode(value)')} THEN decode(value) END AS v
+  FROM feed_records WHERE topic = 'txn-replay'
+),
+r AS (
+  SELECT *, CASE
+    WHEN v IS NULL THEN 'malformed_json'
+    WHEN len(list_filter(json_keys(v), lambda k: k NOT IN ({_CAMEL_LIST}))) > 0 THEN 'unknown_field'
+    WHEN {_amount('v')[1]} THEN 'bad_amount' END AS reject_reason
+  FROM recs
+)
+SELECT "partition", "offset", "timestamp", key,
+  {", ".join(f"CASE WHEN reject_reason IS NULL THEN {(_amount('v')[0] if s == 'amount' else _text('v', c))} END AS {s}" for s, c in _CAMEL)},
+  reject_reason
+FROM r"""
+
+NORMALIZE_DIALECTS_SQL = f"""WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", decode(value) AS v
+  FROM feed_records
+)
+SELECT topic, "partition", "offset",
+  {", ".join(
+      (f"CASE WHEN json_type(v, '$.amount') IS NULL OR json_type(v, '$.amount') = 'NULL' THEN 0.0 "
+       f"ELSE ({_amount('v')[0]}) END AS amount") if s == 'amount'
+      else (f"coalesce({_text('v', s)}, {_text('v', c)}) AS {s}" if s != c else f"{_text('v', s)} AS {s}")
+      for s, c in _CAMEL)}
+FROM recs WHERE {_is_object('v')}"""
+
+_PROFILE_NAMES = [
+    ("trx_1m", "trxCountLastMinute"), ("trx_10m", "trxCountLast10Minutes"), ("trx_1h", "trxCountLastHour"),
+    ("trx_3h", "trxCountLast3Hours"), ("trx_24h", "trxCountLast24Hours"),
+]
+
+READ_PROFILE_FEED_SQL = f"""WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "offset", "timestamp", decode(key) AS key, decode(value) AS v
+  FROM profile_messages
+)
+SELECT "offset", "timestamp", key, {_text('v', 'clientId')} AS customer_id,
+  {", ".join(f"coalesce(TRY_CAST({_text('v', n)} AS BIGINT), 0) AS {c}" for c, n in _PROFILE_NAMES)},
+  CASE WHEN regexp_matches({_text('v', 'last_debit_date')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+    THEN TRY_CAST({_text('v', 'last_debit_date')} AS DATE) END AS last_debit_date,
+  CASE WHEN regexp_matches({_text('v', 'last_credit_date')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+    THEN TRY_CAST({_text('v', 'last_credit_date')} AS DATE) END AS last_credit_date,
+  CASE WHEN regexp_matches({_text('v', 'last_time_using_credit')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(?::\\d{{2}}(?:\\.\\d{{1,9}})?)?$')
+    THEN TRY_CAST({_text('v', 'last_time_using_credit')} AS TIMESTAMP) END AS last_time_using_credit,
+  coalesce(TRY_CAST({_text('v', 'trx_count_since_last_credit')} AS BIGINT), 0) AS trx_count_since_last_credit,
+  coalesce(TRY_CAST({_text('v', 'totalTxAmount')} AS DOUBLE), 0.0) AS total_amount
+FROM recs WHERE {_is_object('v')}"""
+
+MODEL_FEATURES_SQL = f"""SELECT "offset", customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h
+FROM ({READ_PROFILE_FEED_SQL}) AS p WHERE customer_id IS NOT NULL"""
+
+COMPLETE_PROFILES_SQL = f"""SELECT * FROM ({READ_PROFILE_FEED_SQL}) AS p
+WHERE trx_1m > 0 AND trx_10m > 0 AND trx_1h > 0 AND trx_3h > 0 AND trx_24h > 0"""
+
+SCORE_PROFILE_FEED_SQL = f"SELECT *, trx_1m < 3 AS is_transaction_legit FROM ({MODEL_FEATURES_SQL}) AS f"
+SCORE_FEATURES_SQL = f"SELECT \"offset\", customer_id, trx_1m < 3 AS is_transaction_legit FROM ({MODEL_FEATURES_SQL}) AS f"
+FIRST_PROFILES_SQL = f"SELECT * FROM ({MODEL_FEATURES_SQL}) AS f ORDER BY \"offset\" LIMIT 1"
+
+READ_JSON_REQUESTS_SQL = f"""WITH r AS (
+  SELECT request_id, received_at, v, CASE
+    WHEN content_type IS NULL OR NOT starts_with({_lower('content_type')}, 'application/json') THEN 'unsupported_media_type'
+    WHEN v IS NULL THEN 'malformed_json'
+    WHEN {_amount('v')[1]} THEN 'bad_amount' END AS reject_reason
+  FROM (SELECT *, CASE WHEN {_is_object('body')} THEN body END AS v FROM api_requests) AS a
+)
+SELECT request_id, received_at,
+  {", ".join(f"CASE WHEN reject_reason IS NULL THEN {(_amount('v')[0] if s == 'amount' else _text('v', s))} END AS {s}" for s, _ in _CAMEL)},
+  reject_reason
+FROM r"""
+
+FAN_OUT_REQUESTS_SQL = f"""SELECT request_id, CAST(i AS INTEGER) AS copy,
+  {_text('body', 'customer_id')} || CAST(i AS VARCHAR) AS key, {_text('body', 'customer_id')} AS customer_id
+FROM api_requests, range(10) AS t(i)
+WHERE {_is_object('body')} AND json_type(body, '$.customer_id') = 'VARCHAR'"""
+
+_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def _csv_field(i: int) -> str:
+    tok = f"toks[{i + 1}]"
+    text = (
+        f"CASE WHEN length({tok}) >= 2 AND starts_with({tok}, '\"') AND ends_with({tok}, '\"') "
+        f"THEN replace({tok}[2:-2], '\"\"', '\"') ELSE {tok} END"
+    )
+    return f"nullif({text}, '')"
+
+
+READ_CSV_UPLOADS_SQL = f"""WITH l AS (
+  SELECT upload_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM upload_lines WHERE line_no <> 1
+),
+p AS (SELECT upload_name, line_no, regexp_extract_all(t, '{_CSV_FIELD}', 1) AS toks FROM l WHERE t <> ''),
+f AS (
+  SELECT upload_name, line_no, len(toks) AS n,
+    {", ".join(f"{_csv_field(i)} AS {s}" for i, (s, _) in enumerate(_CAMEL))}
+  FROM p
+),
+c AS (
+  SELECT *, CASE WHEN n <> 12 THEN 'wrong_field_count'
+    WHEN amount IS NULL OR NOT regexp_matches(amount, '{_NUMERIC_TEXT}') THEN 'bad_amount' END AS reject_reason
+  FROM f
+)
+SELECT upload_name, line_no,
+  {", ".join(f"CASE WHEN reject_reason IS NULL THEN {('TRY_CAST(amount AS DOUBLE)' if s == 'amount' else s)} END AS {s}" for s, _ in _CAMEL)},
+  reject_reason
+FROM c"""

@@ -49,3 +49,27 @@ def test_matches_sql(spark, request, which, name):
     result = getattr(jobs, name)(spark, folder)
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(folder), CASES[name], cols))
+
+
+DECODER_CASES = {
+    "decode_feed": sql.DECODE_FEED_SQL,
+    "normalize_dialects": sql.NORMALIZE_DIALECTS_SQL,
+    "read_profile_feed": sql.READ_PROFILE_FEED_SQL,
+    "model_features": sql.MODEL_FEATURES_SQL,
+    "complete_profiles": sql.COMPLETE_PROFILES_SQL,
+    "score_profile_feed": sql.SCORE_PROFILE_FEED_SQL,
+    "score_features": sql.SCORE_FEATURES_SQL,
+    "first_profiles": sql.FIRST_PROFILES_SQL,
+    "read_json_requests": sql.READ_JSON_REQUESTS_SQL,
+    "fan_out_requests": sql.FAN_OUT_REQUESTS_SQL,
+    "read_csv_uploads": sql.READ_CSV_UPLOADS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(DECODER_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_decoder_matches_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    result = getattr(jobs, name)(spark, folder)
+    cols = result.columns
+    assert_same(spark_rows(result, cols), duck_rows(duck(folder), DECODER_CASES[name], cols))
