@@ -18,9 +18,25 @@ def money(col: Column | str = "amount") -> Column:
     return F.coalesce(c.cast(MONEY), F.lit(0).cast(MONEY))
 
 
+# Sums run on amounts as whole units of 1/10,000 in a long: exact, fast to
+# aggregate (fixed-width buffers), and an overflow fails loudly under ANSI mode.
+UNITS_PER_CURRENCY = 10_000
+
+
+def money_units(col: Column | str = "amount") -> Column:
+    """Amount as a long count of 1/10,000 units; null counts as zero."""
+    return (money(col) * F.lit(UNITS_PER_CURRENCY)).cast("long")
+
+
+def units_to_double(units: Column | str) -> Column:
+    """Exact decimal value of a units count, returned as double."""
+    u = F.col(units) if isinstance(units, str) else units
+    return (u.cast("decimal(24,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("double")
+
+
 def money_total(col: Column | str = "amount") -> Column:
     """Exact sum of amounts returned as double (aggregate expression)."""
-    return F.sum(money(col)).cast("double")
+    return units_to_double(F.sum(money_units(col)))
 
 
 def decimal_text_to_double(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import bucket, date10, local_date_time
 from cardpulse.functions.methods import is_credit, is_debit
-from cardpulse.functions.money import money
+from cardpulse.functions.money import money_units
 from cardpulse.schemas import HORIZONS
 
 
@@ -21,7 +21,8 @@ def bucket_col(size: int) -> str:
 
 
 def fold_inputs(acc: DataFrame, key: str = "key", extra: tuple[str, ...] = ()) -> DataFrame:
-    """key, seq, record_ts, cred, deb, d10, ctime, amt and one window index
+    """key, seq, record_ts, cred, deb, d10, ctime, amt (money units, see
+    :func:`cardpulse.functions.money.money_units`) and one window index
     per horizon size (``b60`` ... ``b86400``) for accepted rows, plus the
     ``extra`` columns passed through unchanged."""
     return acc.select(
@@ -32,7 +33,7 @@ def fold_inputs(acc: DataFrame, key: str = "key", extra: tuple[str, ...] = ()) -
         is_debit().alias("deb"),
         date10().alias("d10"),
         F.when(is_credit(), local_date_time()).alias("ctime"),
-        money().alias("amt"),
+        money_units().alias("amt"),
         *[bucket("record_ts", s).alias(bucket_col(s)) for _, _, s in HORIZONS],
         *[F.col(c) for c in extra],
     )

@@ -36,7 +36,8 @@ from cardpulse.operators.skew import (
     assign_chunks,
     plan_skew,
 )
-from cardpulse.schemas import HORIZONS, MONEY
+from cardpulse.functions.money import units_to_double
+from cardpulse.schemas import HORIZONS
 
 _CR = "struct<date:date,time:timestamp_ntz>"
 _SIZES = [s for _, _, s in HORIZONS]
@@ -51,7 +52,7 @@ def _data_rows(x: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "seq",
         "record_ts",
         F.lit(1).cast("long").alias("cw"),
-        F.col("amt").cast(MONEY).alias("aw"),
+        F.col("amt").cast("long").alias("aw"),
         F.col("record_ts").alias("tw"),
         F.when(F.col("deb"), F.col("d10")).alias("dv"),
         F.when(
@@ -97,7 +98,7 @@ def _state_markers(hot_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("timestamp").alias("record_ts"),
         F.coalesce(F.sum("n").over(prior), F.lit(0)).cast("long").alias("cw"),
-        F.coalesce(F.sum("amt").over(prior), F.lit(0)).cast(MONEY).alias("aw"),
+        F.coalesce(F.sum("amt").over(prior), F.lit(0)).cast("long").alias("aw"),
         F.max("mts").over(prior).alias("tw"),
         F.last("deb", ignorenulls=True).over(prior).alias("dv"),
         F.last("cr", ignorenulls=True).over(prior).alias("cv"),
@@ -136,7 +137,7 @@ def _bucket_markers(hot_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("timestamp").alias("record_ts"),
         F.lit(0).cast("long").alias("cw"),
-        F.lit(0).cast(MONEY).alias("aw"),
+        F.lit(0).cast("long").alias("aw"),
         F.lit(None).cast("timestamp").alias("tw"),
         F.lit(None).cast("date").alias("dv"),
         F.lit(None).cast(_CR).alias("cv"),
@@ -206,7 +207,7 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
         (F.col("cnt_run") - F.coalesce(F.col("last_cpos"), F.lit(0)))
         .cast("long")
         .alias("trx_count_since_last_credit"),
-        F.col("amt_run").cast("double").alias("total_amount"),
+        units_to_double("amt_run").alias("total_amount"),
     )
 
 

@@ -23,6 +23,7 @@ from cardpulse.operators.skew import (
     plan_skew,
 )
 from cardpulse.functions.dates import bucket
+from cardpulse.functions.money import units_to_double
 from cardpulse.schemas import HORIZONS, PROFILE_COLS
 
 
@@ -43,10 +44,8 @@ def _chunk_summaries(x: DataFrame, with_counts: bool) -> DataFrame:
         F.max(F.when(F.col("deb"), F.col("seq"))).alias("deb_seq"),
         F.max_by("d10", F.when(F.col("deb"), F.col("seq"))).alias("deb_date"),
         F.max(F.when(F.col("cred"), F.col("seq"))).alias("cr_seq"),
-        F.max_by(
-            F.struct(F.col("d10").alias("date"), F.col("ctime").alias("time")),
-            F.when(F.col("cred"), F.col("seq")),
-        ).alias("cr"),
+        F.max_by("d10", F.when(F.col("cred"), F.col("seq"))).alias("cr_date"),
+        F.max_by("ctime", F.when(F.col("cred"), F.col("seq"))).alias("cr_time"),
     ]
     if with_counts:
         aggs += [
@@ -73,8 +72,9 @@ def profile_snapshot(
     aggs = [
         F.sum("since").alias("trx_count_since_last_credit"),
         F.max_by("deb_date", "deb_seq").alias("last_debit_date"),
-        F.max_by("cr", "cr_seq").alias("cr"),
-        F.sum("amt").cast("double").alias("total_amount"),
+        F.max_by("cr_date", "cr_seq").alias("last_credit_date"),
+        F.max_by("cr_time", "cr_seq").alias("last_time_using_credit"),
+        units_to_double(F.sum("amt")).alias("total_amount"),
     ]
     if with_counts:
         aggs += [F.sum(col).cast("long").alias(col) for col, _, _ in HORIZONS]
@@ -83,8 +83,8 @@ def profile_snapshot(
         F.col("key").alias("customer_id"),
         *([F.col(c) for c, _, _ in HORIZONS] if with_counts else []),
         "last_debit_date",
-        F.col("cr.date").alias("last_credit_date"),
-        F.col("cr.time").alias("last_time_using_credit"),
+        "last_credit_date",
+        "last_time_using_credit",
         F.col("trx_count_since_last_credit").cast("long"),
         "total_amount",
     )

@@ -53,9 +53,11 @@ def _accepted_and_quarantine(spark: SparkSession, folder: str, out: str) -> Data
     return acc
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str, key: list[str] | None = None) -> DataFrame:
+def _written(
+    spark: SparkSession, df: DataFrame, path: str, key: list[str] | None = None, clustered: bool = False
+) -> DataFrame:
     """Write ``df`` as a table and return the table."""
-    sinks.write_table(df, path, key)
+    sinks.write_table(df, path, key, clustered)
     return spark.read.parquet(path)
 
 
@@ -171,7 +173,7 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Current profile per customer, written as a table keyed by customer."""
     out = run_folder(spark, "customer_profiles")
     acc = _accepted_and_quarantine(spark, folder, out)
-    return _written(spark, profile_snapshot(acc), f"{out}/profiles", ["customer_id"])
+    return _written(spark, profile_snapshot(acc), f"{out}/profiles", ["customer_id"], clustered=True)
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:

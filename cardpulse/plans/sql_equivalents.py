@@ -301,7 +301,8 @@ SELECT "partition", "offset", "timestamp", key,
 FROM r"""
 
 NORMALIZE_DIALECTS_SQL = f"""WITH recs AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", decode(value) AS v
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+    CASE WHEN {_is_object('decode(value)')} THEN decode(value) END AS v
   FROM feed_records
 )
 SELECT topic, "partition", "offset",
@@ -310,7 +311,7 @@ SELECT topic, "partition", "offset",
        f"ELSE ({_amount('v')[0]}) END AS amount") if s == 'amount'
       else (f"coalesce({_text('v', s)}, {_text('v', c)}) AS {s}" if s != c else f"{_text('v', s)} AS {s}")
       for s, c in _CAMEL)}
-FROM recs WHERE {_is_object('v')}"""
+FROM recs WHERE v IS NOT NULL"""
 
 _PROFILE_NAMES = [
     ("trx_1m", "trxCountLastMinute"), ("trx_10m", "trxCountLast10Minutes"), ("trx_1h", "trxCountLastHour"),
@@ -318,7 +319,8 @@ _PROFILE_NAMES = [
 ]
 
 READ_PROFILE_FEED_SQL = f"""WITH recs AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") "offset", "timestamp", decode(key) AS key, decode(value) AS v
+  SELECT DISTINCT ON (topic, "partition", "offset") "offset", "timestamp", decode(key) AS key,
+    CASE WHEN {_is_object('decode(value)')} THEN decode(value) END AS v
   FROM profile_messages
 )
 SELECT "offset", "timestamp", key, {_text('v', 'clientId')} AS customer_id,
@@ -331,7 +333,7 @@ SELECT "offset", "timestamp", key, {_text('v', 'clientId')} AS customer_id,
     THEN TRY_CAST({_text('v', 'last_time_using_credit')} AS TIMESTAMP) END AS last_time_using_credit,
   coalesce(TRY_CAST({_text('v', 'trx_count_since_last_credit')} AS BIGINT), 0) AS trx_count_since_last_credit,
   coalesce(TRY_CAST({_text('v', 'totalTxAmount')} AS DOUBLE), 0.0) AS total_amount
-FROM recs WHERE {_is_object('v')}"""
+FROM recs WHERE v IS NOT NULL"""
 
 MODEL_FEATURES_SQL = f"""SELECT "offset", customer_id, trx_1m, trx_10m, trx_1h, trx_3h, trx_24h
 FROM ({READ_PROFILE_FEED_SQL}) AS p WHERE customer_id IS NOT NULL"""

@@ -90,8 +90,17 @@ def read_audit(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(folder)
 
 
-def write_table(df: DataFrame, path: str, key: list[str] | None = None) -> str:
-    """Write ``df`` as parquet, clustered by ``key`` when given."""
-    out = df.repartition(*key).sortWithinPartitions(*key) if key else df
+def write_table(
+    df: DataFrame, path: str, key: list[str] | None = None, clustered: bool = False
+) -> str:
+    """Write ``df`` as parquet, each ``key`` in one file and sorted by it.
+
+    ``clustered`` says that ``df`` already comes hash-partitioned by ``key``
+    (the output of an aggregate on it), so only a sort is needed.
+    """
+    if key:
+        out = (df if clustered else df.repartition(*key)).sortWithinPartitions(*key)
+    else:
+        out = df
     out.write.mode("overwrite").parquet(path)
     return path

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cardpulse.functions.money import UNITS_PER_CURRENCY
 from cardpulse.operators.fold import fold_inputs
 from cardpulse.session import ship_package
 from cardpulse.schemas import COUNT_COLS, HORIZONS, LATE_HORIZON_SECONDS
@@ -38,7 +39,7 @@ from cardpulse.schemas import COUNT_COLS, HORIZONS, LATE_HORIZON_SECONDS
 _SIZES = [s for _, _, s in HORIZONS]
 _US = 1_000_000
 _LATE_US = LATE_HORIZON_SECONDS * _US
-SCALE = 10_000  # money is folded as integer units of 1/10,000
+SCALE = UNITS_PER_CURRENCY  # money is folded as integer units of 1/10,000
 
 STATE_SCHEMA = T.StructType(
     [
@@ -85,7 +86,7 @@ def stream_inputs(acc: DataFrame) -> DataFrame:
         "deb",
         F.unix_date("d10").cast("long").alias("d10_days"),
         F.unix_micros(F.col("ctime").cast("timestamp")).alias("cr_us"),
-        (F.col("amt") * F.lit(SCALE)).cast("long").alias("units"),
+        F.col("amt").alias("units"),
     )
 
 
