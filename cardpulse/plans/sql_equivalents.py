@@ -392,3 +392,45 @@ SELECT upload_name, line_no,
   {", ".join(f"CASE WHEN reject_reason IS NULL THEN {('TRY_CAST(amount AS DOUBLE)' if s == 'amount' else s)} END AS {s}" for s, _ in _CAMEL)},
   reject_reason
 FROM c"""
+
+_TX_COLS = ", ".join(s for s, _ in _CAMEL)
+
+# Accepted replay records as payments: offset as arrival order, feed time as
+# window time, the record key as key.
+_REPLAY_TX = f"""replay_tx AS (
+  SELECT "offset" AS seq, "timestamp" AS record_ts, key, {_TX_COLS}, "partition"
+  FROM ({DECODE_FEED_SQL}) AS d WHERE reject_reason IS NULL
+)"""
+
+
+def _over(source: str, statement: str) -> str:
+    """``statement`` with its payments input replaced by CTE ``source``."""
+    return statement.replace("FROM payments", f"FROM {source}")
+
+
+LAND_DECODED_FEED_SQL = f"""WITH {_REPLAY_TX}
+SELECT "partition", seq AS "offset", record_ts, key, {_TX_COLS}
+FROM replay_tx WHERE ({REASON}) IS NULL"""
+
+PROFILE_FEED_SERVICE_SQL = _last_per_key(
+    "WITH " + _REPLAY_TX + ", " + _over("replay_tx", _STREAM_HISTORY[len("WITH "):]), _PROFILE
+)
+
+STORE_TRANSACTIONS_SQL = f"""WITH recs AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp",
+    CASE WHEN {_is_object('decode(value)')} THEN decode(value) END AS v
+  FROM feed_records WHERE topic = 'txn-store'
+),
+good AS (
+  SELECT "partition", "offset", "timestamp",
+    {", ".join(f"{(_amount('v')[0] if s == 'amount' else _text('v', s))} AS {s}" for s, _ in _CAMEL)}
+  FROM recs
+  WHERE v IS NOT NULL AND {_text('v', 'transaction_id')} IS NOT NULL AND NOT {_amount('v')[1]}
+),
+batch AS (
+  SELECT * FROM good
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT {_TX_COLS} FROM stored_txns WHERE transaction_id NOT IN (SELECT transaction_id FROM batch)
+UNION ALL
+SELECT {_TX_COLS} FROM batch"""

@@ -73,3 +73,19 @@ def test_decoder_matches_sql(spark, request, which, name):
     result = getattr(jobs, name)(spark, folder)
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(folder), DECODER_CASES[name], cols))
+
+
+FEED_CASES = {
+    "land_decoded_feed": sql.LAND_DECODED_FEED_SQL,
+    "profile_feed_service": sql.PROFILE_FEED_SERVICE_SQL,
+    "store_transactions": sql.STORE_TRANSACTIONS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feed_job_matches_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    result = getattr(jobs, name)(spark, folder)
+    cols = result.columns
+    assert_same(spark_rows(result, cols), duck_rows(duck(folder), FEED_CASES[name], cols))
