@@ -387,18 +387,13 @@ def _replay_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_decoded_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted replay records as a typed table; decoding and validation
-    rejects to a quarantine table."""
+    """Accepted replay records landed as a typed table by the streaming
+    landing job; decoding and validation rejects go to a quarantine table."""
     out = run_folder(spark, "land_decoded_feed")
-    tx = _replay_transactions(spark, folder)
-    checked = tx.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr()))
-    checked.filter(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", F.col("raw_value").alias("value"), "reject_reason"
-    ).write.parquet(f"{out}/quarantine")
-    good = checked.filter(F.col("reject_reason").isNull()).select(
-        "partition", "offset", "record_ts", "key", *TX_FIELDS
-    )
-    return _written(spark, good, f"{out}/transactions")
+    schema = read_table(spark, folder, "feed_records").schema
+    src = sj.file_stream(spark, f"{folder.rstrip('/')}/feed_records.parquet", schema)
+    sj.await_all([sj.start_landing(src, f"{out}/out", f"{out}/checkpoint")])
+    return sj.read_landed(spark, f"{out}/out")
 
 
 def feed_throughput(spark: SparkSession, folder: str) -> DataFrame:

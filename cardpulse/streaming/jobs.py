@@ -236,3 +236,62 @@ def start_feed_profiler(
         interval,
     ).start()
     return [updates, quarantine]
+
+
+def _landed_offsets(spark: SparkSession, out: str) -> DataFrame | None:
+    """Greatest landed offset per partition, from the small per-batch logs."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{out}/offsets")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    return spark.read.parquet(f"{out}/offsets").groupBy("partition").agg(F.max("offset").alias("landed"))
+
+
+def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Land one micro-batch of replay records (see :func:`start_landing`)."""
+    spark = batch.sparkSession
+    recs = batch.filter(F.col("topic") == "txn-replay").dropDuplicates(["partition", "offset"])
+    landed = _landed_offsets(spark, out)
+    if landed is not None:
+        recs = recs.join(F.broadcast(landed), "partition", "left").filter(
+            F.col("landed").isNull() | (F.col("offset") > F.col("landed"))
+        ).drop("landed")
+    decoded = decode_replay(recs, dedupe=False).withColumn("record_ts", F.col("timestamp"))
+    checked = decoded.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
+    checked.persist()
+    try:
+        tag = f"batch={batch_id:012d}"
+        checked.filter(F.col("reject_reason").isNull()).select(
+            "partition", "offset", "record_ts", "key", *TX_FIELDS
+        ).write.mode("overwrite").parquet(f"{out}/transactions/{tag}")
+        checked.filter(F.col("reject_reason").isNotNull()).select(
+            "partition", "offset", F.col("raw_value").alias("value"), "reject_reason"
+        ).write.mode("overwrite").parquet(f"{out}/quarantine/{tag}")
+        checked.groupBy("partition").agg(F.max("offset").alias("offset")).write.mode("overwrite").parquet(
+            f"{out}/offsets/{tag}"
+        )
+    finally:
+        checked.unpersist()
+
+
+def start_landing(
+    records: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Land the replay topic as a typed table with a quarantine table.
+
+    Each batch writes its accepted records to ``out/transactions``, rejected
+    ones with their raw value and reason to ``out/quarantine``, and its
+    greatest offset per partition to ``out/offsets``, all in folders named by
+    batch id (a replayed batch overwrites its own).  Records at or below an
+    offset already landed for their partition are redeliveries and are
+    skipped, so the state needed to drop them is one number per partition.
+    """
+    writer = records.writeStream.foreachBatch(lambda b, i: land_batch(b, i, out)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_landed(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/transactions").drop("batch")

@@ -4,6 +4,7 @@ into micro-batches, and across a stop and restart from its checkpoint."""
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -54,3 +55,31 @@ def test_batches_and_restart(spark, odd):
     rejected = spark.read.parquet(f"{work}/out/quarantine").count()
     total = con.execute("SELECT count(*) FROM payments").fetchone()[0]
     assert rejected + n_acc == total
+
+
+def test_landing_resumes_without_loss_or_duplicates(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{odd}/feed_records.parquet")
+    table = table.take(pc.sort_indices(table, [("offset", "ascending")]))
+    step = -(-table.num_rows // 4)
+    schema = spark.read.parquet(f"{odd}/feed_records.parquet").schema
+    for upto in (2, 4):
+        for i in range(upto):
+            path = os.path.join(landing, f"records-{i:03d}.parquet")
+            if not os.path.exists(path):
+                # the second half repeats the first file's records: a redelivery
+                part = table.slice(i * step, step) if i < 3 else pa.concat_tables([table.slice(0, 50), table.slice(i * step, step)])
+                pq.write_table(part, path)
+                os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        src = sj.file_stream(spark, landing, schema, files_per_trigger=1)
+        sj.await_all([sj.start_landing(src, f"{work}/out", f"{work}/cp")])
+    landed = sj.read_landed(spark, f"{work}/out")
+    cols = landed.columns
+    assert_same(spark_rows(landed, cols), duck_rows(duck(odd), sql.LAND_DECODED_FEED_SQL, cols))
+    quarantined = spark.read.parquet(f"{work}/out/quarantine").count()
+    distinct = duck(odd).execute(
+        'SELECT count(*) FROM (SELECT DISTINCT "partition", "offset" FROM feed_records WHERE topic = \'txn-replay\')'
+    ).fetchone()[0]
+    assert landed.count() + quarantined == distinct
