@@ -66,24 +66,24 @@ def _data_rows(x: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _state_markers(hot_rows: DataFrame) -> DataFrame:
-    credit_seq = hot_rows.groupBy("key", "chunk").agg(
-        F.max(F.when(F.col("cred"), F.col("seq"))).alias("cj")
-    )
-    summ = (
-        hot_rows.join(F.broadcast(credit_seq), ["key", "chunk"])
-        .groupBy("key", "chunk")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("amt").alias("amt"),
-            F.max("record_ts").alias("mts"),
-            F.max_by("d10", F.when(F.col("deb"), F.col("seq"))).alias("deb"),
-            F.max_by(
-                F.struct(F.col("d10").alias("date"), F.col("ctime").alias("time")),
-                F.when(F.col("cred"), F.col("seq")),
-            ).alias("cr"),
-            F.first("cj").alias("cj"),
-            F.count_if(F.col("cj").isNull() | (F.col("seq") > F.col("cj"))).alias("after"),
-        )
+    """One marker per hot (key, chunk) with the state of all earlier chunks.
+
+    ``hot_rows`` is partitioned by (key, chunk), so the window and the
+    aggregate below need no further shuffle of rows.
+    """
+    in_chunk = Window.partitionBy("key", "chunk")
+    tagged = hot_rows.withColumn("cj", F.max(F.when(F.col("cred"), F.col("seq"))).over(in_chunk))
+    summ = tagged.groupBy("key", "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amt").alias("amt"),
+        F.max("record_ts").alias("mts"),
+        F.max_by("d10", F.when(F.col("deb"), F.col("seq"))).alias("deb"),
+        F.max_by(
+            F.struct(F.col("d10").alias("date"), F.col("ctime").alias("time")),
+            F.when(F.col("cred"), F.col("seq")),
+        ).alias("cr"),
+        F.max("cj").alias("cj"),
+        F.count_if(F.col("cj").isNull() | (F.col("seq") > F.col("cj"))).alias("after"),
     )
     wk = Window.partitionBy("key").orderBy("chunk")
     thru = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -163,7 +163,8 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
     x = assign_chunks(rows, plan)
     u = _data_rows(x, extra)
     if plan.has_hot:
-        hot = x.filter(F.col("is_hot"))
+        # One shuffle of the hot rows serves both marker families.
+        hot = x.filter(F.col("is_hot")).repartition("key", "chunk")
         u = u.unionByName(_state_markers(hot), allowMissingColumns=True).unionByName(
             _bucket_markers(hot), allowMissingColumns=True
         )

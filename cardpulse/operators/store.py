@@ -59,3 +59,44 @@ def commit_version(df: DataFrame, spark: SparkSession, table_root: str) -> str:
         "errorifexists"
     ).parquet(path)
     return path
+
+
+# Order of the write that produced each stored row, kept next to the twelve
+# fields so that the last write wins across batches too; rows of the initial
+# table have none and lose to any write.
+WRITE_ORDER = "_write_order"
+
+
+def latest_version(spark: SparkSession, table_root: str) -> str | None:
+    """Path of the newest version under ``table_root``, or None."""
+    path = next_version_path(spark, table_root)
+    number = int(path.rsplit("=", 1)[1]) - 1
+    return f"{table_root.rstrip('/')}/v={number:06d}" if number > 0 else None
+
+
+def read_current(spark: SparkSession, table_root: str, initial: str) -> DataFrame:
+    """The newest version, or the initial table with no write order."""
+    newest = latest_version(spark, table_root)
+    if newest:
+        return spark.read.parquet(newest)
+    table = spark.read.parquet(initial).select(*TX_FIELDS)
+    return table.withColumn(WRITE_ORDER, F.lit(None).cast("struct<timestamp:timestamp,partition:int,offset:bigint>"))
+
+
+def upsert_ordered(current: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
+    """Upsert keeping, per id, the row with the greatest write order."""
+    incoming = batch.filter(F.col("transaction_id").isNotNull()).select(
+        *TX_FIELDS, F.struct(*[F.col(c) for c in order]).alias(WRITE_ORDER)
+    )
+    both = current.select(*TX_FIELDS, WRITE_ORDER).unionByName(incoming)
+    rank = F.struct(F.col(WRITE_ORDER).isNotNull(), F.col(WRITE_ORDER))
+    last = both.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in TX_FIELDS], F.col(WRITE_ORDER)), rank).alias("_r")
+    )
+    out = last.select("_r.*")
+    return out.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
+
+
+def read_store(spark: SparkSession, table_root: str) -> DataFrame:
+    """The twelve fields of the newest version."""
+    return spark.read.parquet(latest_version(spark, table_root)).select(*TX_FIELDS)

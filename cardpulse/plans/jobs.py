@@ -340,19 +340,15 @@ def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Consume the store topic from the earliest offset and upsert it into
-    the store table; rejected records to quarantine; offsets committed."""
+    """The store service: consume the store topic from the earliest offset
+    with a resumable stream and upsert each batch into the store table as a
+    new version; rejected records go to quarantine."""
     out = run_folder(spark, "store_transactions")
-    records = read_table(spark, folder, "feed_records")
-    decoded = feeds.decode_store(records)
-    decoded.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    good = decoded.filter(F.col("reject_reason").isNull())
-    merged = st.upsert_transactions(
-        read_table(spark, folder, "stored_txns"), good, order=["timestamp", "partition", "offset"]
-    )
-    path = st.commit_version(merged, spark, f"{out}/store")
-    feeds.committed_offsets(decoded).write.parquet(f"{out}/committed")
-    return spark.read.parquet(path)
+    schema = read_table(spark, folder, "feed_records").schema
+    src = sj.file_stream(spark, f"{folder.rstrip('/')}/feed_records.parquet", schema)
+    initial = f"{folder.rstrip('/')}/stored_txns.parquet"
+    sj.await_all([sj.start_store_consumer(src, f"{out}/out", f"{out}/checkpoint", initial)])
+    return st.read_store(spark, f"{out}/out/store")
 
 
 # ------------------------------------------------------------------ feeds
@@ -427,12 +423,13 @@ def score_features(spark: SparkSession, folder: str, model=None) -> DataFrame:
 
 
 def score_profile_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every profile on the topic scored with the stand-in rule; the read
-    offsets are committed."""
+    """The scorer service: every profile on the topic, from the earliest
+    offset, scored with the stand-in rule by a resumable stream."""
     out = run_folder(spark, "score_profile_feed")
-    records = read_table(spark, folder, "profile_messages")
-    feeds.committed_offsets(feeds.distinct_records(records)).write.parquet(f"{out}/committed")
-    return sc.score(asm.model_features(decode_profiles(records)), sc.stand_in_rule())
+    schema = read_table(spark, folder, "profile_messages").schema
+    src = sj.file_stream(spark, f"{folder.rstrip('/')}/profile_messages.parquet", schema)
+    sj.await_all([sj.start_scorer(src, f"{out}/out", f"{out}/checkpoint", sc.stand_in_rule())])
+    return spark.read.parquet(f"{out}/out/verdicts").drop("batch")
 
 
 def first_profiles(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:

@@ -160,7 +160,7 @@ def normalize_dialects(records: DataFrame) -> DataFrame:
     return staged.select("topic", "partition", "offset", *cols)
 
 
-def decode_store(records: DataFrame) -> DataFrame:
+def decode_store(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Type snake_case records of the store topic, leniently.
 
     Unknown names are ignored.  reject_reason: malformed_json (null, invalid
@@ -168,7 +168,8 @@ def decode_store(records: DataFrame) -> DataFrame:
     neither a number nor numeric text).  Missing fields are null, a missing
     or null amount 0.0.
     """
-    recs = distinct_records(records.filter(F.col("topic") == STORE_TOPIC))
+    recs = records.filter(F.col("topic") == STORE_TOPIC)
+    recs = distinct_records(recs) if dedupe else recs
     obj = raw_object(F.col("value").cast("string"))
     staged = recs.select("topic", "partition", "offset", "timestamp", obj.alias("_obj"))
     o = F.col("_obj")

@@ -19,14 +19,14 @@ def _count(text: F.Column) -> F.Column:
     return F.coalesce(text.try_cast("long"), F.lit(0).cast("long"))
 
 
-def decode_profiles(records: DataFrame) -> DataFrame:
+def decode_profiles(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed profiles, each offset once; non-object values give no row.
 
     Unknown names, nested or not, and ``complete`` are ignored; missing or
     null counts are 0 and a missing total 0.0, so older messages without
     clientId and total still decode.
     """
-    recs = records.dropDuplicates(["topic", "partition", "offset"])
+    recs = records.dropDuplicates(["topic", "partition", "offset"]) if dedupe else records
     obj = raw_object(F.col("value").cast("string"))
     staged = recs.select("offset", "timestamp", F.col("key").cast("string").alias("key"), obj.alias("_o"))
     staged = staged.filter(F.col("_o").isNotNull())

@@ -238,25 +238,41 @@ def start_feed_profiler(
     return [updates, quarantine]
 
 
-def _landed_offsets(spark: SparkSession, out: str) -> DataFrame | None:
-    """Greatest landed offset per partition, from the small per-batch logs."""
+def _folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out}/offsets")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return spark.read.parquet(f"{out}/offsets").groupBy("partition").agg(F.max("offset").alias("landed"))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def skip_redelivered(records: DataFrame, log: str) -> DataFrame:
+    """Records of one micro-batch not delivered before.
+
+    Offsets grow within a (topic, partition), so a record at or below the
+    greatest offset already handled for its partition is a redelivery.  The
+    greatest offsets handled are kept in small per-batch logs under ``log``
+    (see :func:`log_offsets`): one number per partition and batch.
+    """
+    recs = records.dropDuplicates(["topic", "partition", "offset"])
+    if not _folder_exists(records.sparkSession, log):
+        return recs
+    done = records.sparkSession.read.parquet(log).groupBy("topic", "partition").agg(
+        F.max("offset").alias("done")
+    )
+    return recs.join(F.broadcast(done), ["topic", "partition"], "left").filter(
+        F.col("done").isNull() | (F.col("offset") > F.col("done"))
+    ).drop("done")
+
+
+def log_offsets(records: DataFrame, log: str, batch_id: int) -> None:
+    """Record the greatest offset per (topic, partition) of a handled batch."""
+    records.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).write.mode(
+        "overwrite"
+    ).parquet(f"{log}/batch={batch_id:012d}")
 
 
 def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Land one micro-batch of replay records (see :func:`start_landing`)."""
-    spark = batch.sparkSession
-    recs = batch.filter(F.col("topic") == "txn-replay").dropDuplicates(["partition", "offset"])
-    landed = _landed_offsets(spark, out)
-    if landed is not None:
-        recs = recs.join(F.broadcast(landed), "partition", "left").filter(
-            F.col("landed").isNull() | (F.col("offset") > F.col("landed"))
-        ).drop("landed")
+    recs = skip_redelivered(batch.filter(F.col("topic") == "txn-replay"), f"{out}/offsets")
     decoded = decode_replay(recs, dedupe=False).withColumn("record_ts", F.col("timestamp"))
     checked = decoded.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
     checked.persist()
@@ -268,9 +284,7 @@ def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         checked.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", F.col("raw_value").alias("value"), "reject_reason"
         ).write.mode("overwrite").parquet(f"{out}/quarantine/{tag}")
-        checked.groupBy("partition").agg(F.max("offset").alias("offset")).write.mode("overwrite").parquet(
-            f"{out}/offsets/{tag}"
-        )
+        log_offsets(checked.withColumn("topic", F.lit("txn-replay")), f"{out}/offsets", batch_id)
     finally:
         checked.unpersist()
 
@@ -295,3 +309,77 @@ def start_landing(
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions").drop("batch")
+
+
+def store_batch(batch: DataFrame, batch_id: int, out: str, initial: str) -> None:
+    """Upsert one micro-batch of store-topic records (see
+    :func:`start_store_consumer`)."""
+    from cardpulse.operators import store as st
+    from cardpulse.sources.feeds import decode_store
+
+    spark = batch.sparkSession
+    recs = skip_redelivered(batch.filter(F.col("topic") == "txn-store"), f"{out}/offsets")
+    decoded = decode_store(recs, dedupe=False)
+    decoded.persist()
+    try:
+        tag = f"batch={batch_id:012d}"
+        decoded.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
+            f"{out}/quarantine/{tag}"
+        )
+        good = decoded.filter(F.col("reject_reason").isNull())
+        current = st.read_current(spark, f"{out}/store", initial)
+        merged = st.upsert_ordered(current, good, ["timestamp", "partition", "offset"])
+        st.commit_version(merged, spark, f"{out}/store")
+        log_offsets(decoded, f"{out}/offsets", batch_id)
+    finally:
+        decoded.unpersist()
+
+
+def start_store_consumer(
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    initial: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Consume the store topic and upsert each batch into the store table.
+
+    Every batch writes a new version under ``out/store`` (the first one
+    starts from the table at ``initial``); the last write per id wins by
+    (timestamp, partition, offset), also across batches.  Rejected records go
+    to ``out/quarantine``.  Offsets come from the checkpoint, and a replayed
+    batch leaves the table as it was.
+    """
+    writer = records.writeStream.foreachBatch(lambda b, i: store_batch(b, i, out, initial)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def score_batch(batch: DataFrame, batch_id: int, out: str, model) -> None:
+    """Score one micro-batch of profile-topic records (see
+    :func:`start_scorer`)."""
+    from cardpulse.operators.assemble import model_features
+    from cardpulse.operators.scoring import score
+    from cardpulse.sources.profile_feed import decode_profiles
+
+    recs = skip_redelivered(batch, f"{out}/offsets")
+    recs.persist()
+    try:
+        scored = score(model_features(decode_profiles(recs, dedupe=False)), model)
+        scored.write.mode("overwrite").parquet(f"{out}/verdicts/batch={batch_id:012d}")
+        log_offsets(recs, f"{out}/offsets", batch_id)
+    finally:
+        recs.unpersist()
+
+
+def start_scorer(
+    records: DataFrame, out: str, checkpoint: str, model, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Score every profile on the profile topic, from the earliest offset,
+    resuming from the checkpoint after a stop."""
+    writer = records.writeStream.foreachBatch(lambda b, i: score_batch(b, i, out, model)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now, interval).start()

@@ -83,3 +83,26 @@ def test_landing_resumes_without_loss_or_duplicates(spark, odd):
         'SELECT count(*) FROM (SELECT DISTINCT "partition", "offset" FROM feed_records WHERE topic = \'txn-replay\')'
     ).fetchone()[0]
     assert landed.count() + quarantined == distinct
+
+
+def test_store_consumer_resumes_and_last_write_wins(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{odd}/feed_records.parquet")
+    table = table.take(pc.sort_indices(table, [("offset", "ascending")]))
+    step = -(-table.num_rows // 3)
+    schema = spark.read.parquet(f"{odd}/feed_records.parquet").schema
+    for upto in (1, 3):
+        for i in range(upto):
+            path = os.path.join(landing, f"records-{i:03d}.parquet")
+            if not os.path.exists(path):
+                pq.write_table(table.slice(i * step, step), path)
+                os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        src = sj.file_stream(spark, landing, schema, files_per_trigger=1)
+        sj.await_all([sj.start_store_consumer(src, f"{work}/out", f"{work}/cp", f"{odd}/stored_txns.parquet")])
+    from cardpulse.operators.store import read_store
+
+    result = read_store(spark, f"{work}/out/store")
+    cols = result.columns
+    assert_same(spark_rows(result, cols), duck_rows(duck(odd), sql.STORE_TRANSACTIONS_SQL, cols))
