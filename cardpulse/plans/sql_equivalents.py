@@ -434,3 +434,97 @@ batch AS (
 SELECT {_TX_COLS} FROM stored_txns WHERE transaction_id NOT IN (SELECT transaction_id FROM batch)
 UNION ALL
 SELECT {_TX_COLS} FROM batch"""
+
+ENRICH_VELOCITY_SQL = f"""WITH f AS ({MODEL_FEATURES_SQL}), a AS ({ACTIVITY_PROFILE_SQL})
+SELECT f."offset", f.customer_id, f.trx_1m, f.trx_10m, f.trx_1h, f.trx_3h, f.trx_24h,
+  a.last_debit_date, a.last_credit_date, a.last_time_using_credit,
+  coalesce(a.trx_count_since_last_credit, 0) AS trx_count_since_last_credit,
+  coalesce(a.total_amount, 0.0) AS total_amount
+FROM f LEFT JOIN a ON a.customer_id = f.customer_id"""
+
+# The registered run uses half of the greatest seq as its cutoff.
+PROFILES_AS_OF_SQL = (
+    "SELECT * FROM (WITH cut AS (SELECT * FROM payments WHERE seq <= (SELECT max(seq) // 2 FROM payments)), "
+    + _over("cut", CUSTOMER_PROFILES_SQL)[len("WITH "):]
+    + ") AS p"
+)
+
+AUDIT_TAP_SQL = (
+    "SELECT seq, record_ts, key, transaction_id, account_number, customer_id, amount, currency, "
+    "payment_method, payment_type, transaction_date, country, city, merchant_name, status FROM payments"
+)
+
+READ_PAYMENT_FEED_SQL = """SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+  decode(key) AS key, decode(value) AS value
+FROM feed_records WHERE topic IN ('txn-replay', 'txn-store')"""
+
+_INSTANT = (
+    "CASE WHEN coalesce(regexp_matches(transaction_date, '" + ISO_DATE_TIME + "'), false) THEN "
+    "make_timestamp(epoch_us(TRY_CAST(regexp_extract(transaction_date, "
+    "'^(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(?::\\d{2}(?:\\.\\d{1,6})?)?)', 1) AS TIMESTAMP)) - 1000000 * ("
+    "CASE WHEN regexp_extract(transaction_date, "
+    "'^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(?::\\d{2}(?:\\.\\d+)?)?([+-])', 1) = '-' THEN -1 ELSE 1 END * "
+    "coalesce(TRY_CAST(regexp_extract(transaction_date, "
+    "'^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(?::\\d{2}(?:\\.\\d+)?)?[+-](\\d{2}):(\\d{2})', 1) AS BIGINT) * 3600 + "
+    "TRY_CAST(regexp_extract(transaction_date, "
+    "'^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(?::\\d{2}(?:\\.\\d+)?)?[+-](\\d{2}):(\\d{2})', 2) AS BIGINT) * 60, 0))) "
+    f"ELSE CAST({DATE10} AS TIMESTAMP) END"
+)
+
+BACKFILL_PROFILES_FROM_UPLOADS_SQL = (
+    f"SELECT * FROM (WITH parsed AS ({READ_CSV_UPLOADS_SQL}), "
+    "uploads AS (SELECT row_number() OVER (ORDER BY upload_name, line_no) AS seq, customer_id AS key, "
+    f"{_INSTANT} AS record_ts, * EXCLUDE (upload_name, line_no, reject_reason) "
+    "FROM parsed WHERE reject_reason IS NULL), "
+    + _over("uploads", CUSTOMER_PROFILES_SQL)[len("WITH "):]
+    + ") AS p"
+)
+
+# Statements of published messages.  Their value column is JSON text, to be
+# compared as parsed JSON: layout and name order are free.
+
+
+def _json_object(pairs: list[tuple[str, str]]) -> str:
+    return "json_object(" + ", ".join(f"'{name}', {expr}" for name, expr in pairs) + ")"
+
+
+_CAMEL_VALUE = _json_object([(c, s) for s, c in _CAMEL])
+_SNAKE_VALUE = _json_object([(s, s) for s, _ in _CAMEL])
+
+PUBLISH_TRANSACTIONS_SQL = f"""SELECT seq, key, CAST({_CAMEL_VALUE} AS VARCHAR) AS value
+FROM payments WHERE ({REASON}) IS NULL"""
+
+CSV_UPLOAD_INGEST_SQL = f"""SELECT upload_name, line_no, key, CAST({_CAMEL_VALUE} AS VARCHAR) AS value
+FROM (SELECT *, customer_id AS key FROM ({READ_CSV_UPLOADS_SQL}) AS p WHERE reject_reason IS NULL) AS u
+WHERE ({REASON}) IS NULL"""
+
+HTTP_REQUEST_INGEST_SQL = f"""SELECT request_id, CAST(i AS INTEGER) AS copy, key || CAST(i AS VARCHAR) AS key,
+  CAST({_SNAKE_VALUE} AS VARCHAR) AS value
+FROM (SELECT *, customer_id AS key FROM ({READ_JSON_REQUESTS_SQL}) AS r WHERE reject_reason IS NULL) AS u,
+  range(10) AS t(i)
+WHERE ({REASON}) IS NULL"""
+
+_CREDIT_TIME_TEXT = """CASE
+  WHEN last_time_using_credit IS NULL THEN NULL
+  WHEN second(last_time_using_credit) = 0 AND microsecond(last_time_using_credit) % 1000000 = 0
+    THEN strftime(last_time_using_credit, '%Y-%m-%dT%H:%M')
+  WHEN microsecond(last_time_using_credit) % 1000000 = 0 THEN strftime(last_time_using_credit, '%Y-%m-%dT%H:%M:%S')
+  WHEN microsecond(last_time_using_credit) % 1000 = 0 THEN strftime(last_time_using_credit, '%Y-%m-%dT%H:%M:%S.%g')
+  ELSE strftime(last_time_using_credit, '%Y-%m-%dT%H:%M:%S.%f') END"""
+
+PUBLISH_PROFILES_SQL = f"""SELECT customer_id AS key, CAST({_json_object([
+    ("clientId", "customer_id"),
+    ("trxCountLastMinute", "trx_1m"),
+    ("trxCountLast10Minutes", "trx_10m"),
+    ("trxCountLastHour", "trx_1h"),
+    ("trxCountLast3Hours", "trx_3h"),
+    ("trxCountLast24Hours", "trx_24h"),
+    ("last_debit_date", "strftime(last_debit_date, '%Y-%m-%d')"),
+    ("last_credit_date", "strftime(last_credit_date, '%Y-%m-%d')"),
+    ("last_time_using_type", "NULL"),
+    ("last_time_using_credit", _CREDIT_TIME_TEXT),
+    ("trx_count_since_last_credit", "trx_count_since_last_credit"),
+    ("totalTxAmount", "total_amount"),
+    ("complete", "trx_1m > 0 AND trx_10m > 0 AND trx_1h > 0 AND trx_3h > 0 AND trx_24h > 0"),
+])} AS VARCHAR) AS value
+FROM ({CUSTOMER_PROFILES_SQL}) AS p"""

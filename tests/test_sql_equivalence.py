@@ -1,6 +1,8 @@
 """Every job with a plain SQL statement of its result gives the same rows
 as DuckDB running that statement, on the regular and on the odd tables."""
 
+import json
+
 import pytest
 
 from cardpulse.plans import jobs
@@ -89,3 +91,49 @@ def test_feed_job_matches_sql(spark, request, which, name):
     result = getattr(jobs, name)(spark, folder)
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(folder), FEED_CASES[name], cols))
+
+
+MORE_CASES = {
+    "enrich_velocity": sql.ENRICH_VELOCITY_SQL,
+    "profiles_as_of": sql.PROFILES_AS_OF_SQL,
+    "audit_tap": sql.AUDIT_TAP_SQL,
+    "read_payment_feed": sql.READ_PAYMENT_FEED_SQL,
+    "backfill_profiles_from_uploads": sql.BACKFILL_PROFILES_FROM_UPLOADS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_jobs_match_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    result = getattr(jobs, name)(spark, folder)
+    cols = result.columns
+    assert_same(spark_rows(result, cols), duck_rows(duck(folder), MORE_CASES[name], cols))
+
+
+JSON_CASES = {
+    "publish_transactions": sql.PUBLISH_TRANSACTIONS_SQL,
+    "csv_upload_ingest": sql.CSV_UPLOAD_INGEST_SQL,
+    "http_request_ingest": sql.HTTP_REQUEST_INGEST_SQL,
+    "publish_profiles": sql.PUBLISH_PROFILES_SQL,
+}
+
+
+def _parsed(rows, cols):
+    """Rows with the value column replaced by its parsed, key-sorted JSON."""
+    i = cols.index("value")
+    return sorted(
+        (tuple(json.dumps(json.loads(v), sort_keys=True) if j == i else v for j, v in enumerate(r)) for r in rows),
+        key=lambda r: tuple((x is None, str(x)) for x in r),
+    )
+
+
+@pytest.mark.parametrize("name", sorted(JSON_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_messages_match_sql_as_parsed_json(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    result = getattr(jobs, name)(spark, folder)
+    cols = result.columns
+    left = _parsed(spark_rows(result, cols), cols)
+    right = _parsed(duck_rows(duck(folder), JSON_CASES[name], cols), cols)
+    assert_same(left, right)
