@@ -49,7 +49,7 @@ def _payments(spark: SparkSession, folder: str) -> DataFrame:
 def _accepted_and_quarantine(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Accepted payments; rejected ones are written to ``out/quarantine``."""
     acc, rej = _validate(_payments(spark, folder))
-    rej.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rej.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return acc
 
 
@@ -294,7 +294,7 @@ def train_legit_model(spark: SparkSession, folder: str) -> DataFrame:
         "label", (F.col("actual") == "fraud").cast("double")
     )
     model = fit_legit_model(train)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     scored = fraud_probability(model, rows.filter(F.col("record_ts") >= cut))
     return scored.select(
         "seq",

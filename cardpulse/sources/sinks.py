@@ -64,7 +64,7 @@ def keyed_in_order(messages: DataFrame, order: list[str], partitions: int | None
 
 def write_keyed(messages: DataFrame, path: str, order: list[str], partitions: int | None = None) -> None:
     """Write keyed messages as JSON lines, each key in one file in order."""
-    keyed_in_order(messages, order, partitions).write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    keyed_in_order(messages, order, partitions).write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
 
 
 def kafka_sink(messages: DataFrame, servers: str, topic: str) -> None:
@@ -82,7 +82,7 @@ def audit_tap(df: DataFrame, folder: str) -> DataFrame:
     """Write every row as one JSON line (nulls written) and pass the rows on
     unchanged.  Reading the folder back with the same schema gives the
     input rows exactly."""
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(folder)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(folder)
     return df
 
 
@@ -102,5 +102,21 @@ def write_table(
         out = (df if clustered else df.repartition(*key)).sortWithinPartitions(*key)
     else:
         out = df
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return path
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as parquet at ``path`` unless a completed write is
+    already there (a micro-batch replayed after a restart produces the same
+    rows).  Nothing is ever removed.  Returns whether it wrote."""
+    if _committed(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(path)
+    return True

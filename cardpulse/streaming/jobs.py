@@ -2,8 +2,9 @@
 
 Every query writes to a file sink or through ``foreachBatch`` into a folder
 per batch id, with its checkpoint next to it, so a stopped query resumes
-from its committed offsets and state without loss or double counting, and a
-replayed batch overwrites its own output.
+from its committed offsets and state without loss or double counting.  A
+batch replayed after a restart finds its folders already written and does
+not write them again; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from cardpulse.operators.validate import reject_reason, with_reject_reason
 from cardpulse.schemas import TX_FIELDS
 from cardpulse.sources.feeds import decode_replay
 from cardpulse.schemas import COUNT_COLS, HORIZONS
-from cardpulse.sources.sinks import profile_json
+from cardpulse.sources.sinks import profile_json, write_once
 from cardpulse.streaming.profiler import stream_profile_updates
 
 UPDATE_PROFILE_COLS = [
@@ -176,13 +177,14 @@ def for_each_batch_folders(
     out: str, writers: dict[str, Callable[[DataFrame], DataFrame]]
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing one derived frame per name into
-    ``out/<name>/batch=<id>``; a replayed batch id overwrites its folders."""
+    ``out/<name>/batch=<id>``; a replayed batch id finds its folders written
+    and leaves them as they are."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for name, make in writers.items():
-                make(batch).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id:012d}")
+                write_once(make(batch), f"{out}/{name}/batch={batch_id:012d}")
         finally:
             batch.unpersist()
 
@@ -265,9 +267,10 @@ def skip_redelivered(records: DataFrame, log: str) -> DataFrame:
 
 def log_offsets(records: DataFrame, log: str, batch_id: int) -> None:
     """Record the greatest offset per (topic, partition) of a handled batch."""
-    records.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).write.mode(
-        "overwrite"
-    ).parquet(f"{log}/batch={batch_id:012d}")
+    write_once(
+        records.groupBy("topic", "partition").agg(F.max("offset").alias("offset")),
+        f"{log}/batch={batch_id:012d}",
+    )
 
 
 def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
@@ -278,12 +281,18 @@ def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     checked.persist()
     try:
         tag = f"batch={batch_id:012d}"
-        checked.filter(F.col("reject_reason").isNull()).select(
-            "partition", "offset", "record_ts", "key", *TX_FIELDS
-        ).write.mode("overwrite").parquet(f"{out}/transactions/{tag}")
-        checked.filter(F.col("reject_reason").isNotNull()).select(
-            "partition", "offset", F.col("raw_value").alias("value"), "reject_reason"
-        ).write.mode("overwrite").parquet(f"{out}/quarantine/{tag}")
+        write_once(
+            checked.filter(F.col("reject_reason").isNull()).select(
+                "partition", "offset", "record_ts", "key", *TX_FIELDS
+            ),
+            f"{out}/transactions/{tag}",
+        )
+        write_once(
+            checked.filter(F.col("reject_reason").isNotNull()).select(
+                "partition", "offset", F.col("raw_value").alias("value"), "reject_reason"
+            ),
+            f"{out}/quarantine/{tag}",
+        )
         log_offsets(checked.withColumn("topic", F.lit("txn-replay")), f"{out}/offsets", batch_id)
     finally:
         checked.unpersist()
@@ -297,7 +306,7 @@ def start_landing(
     Each batch writes its accepted records to ``out/transactions``, rejected
     ones with their raw value and reason to ``out/quarantine``, and its
     greatest offset per partition to ``out/offsets``, all in folders named by
-    batch id (a replayed batch overwrites its own).  Records at or below an
+    batch id (a replayed batch finds its own written and skips them).  Records at or below an
     offset already landed for their partition are redeliveries and are
     skipped, so the state needed to drop them is one number per partition.
     """
@@ -323,9 +332,7 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, initial: str) -> None
     decoded.persist()
     try:
         tag = f"batch={batch_id:012d}"
-        decoded.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out}/quarantine/{tag}"
-        )
+        write_once(decoded.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine/{tag}")
         good = decoded.filter(F.col("reject_reason").isNull())
         current = st.read_current(spark, f"{out}/store", initial)
         merged = st.upsert_ordered(current, good, ["timestamp", "partition", "offset"])
@@ -368,7 +375,7 @@ def score_batch(batch: DataFrame, batch_id: int, out: str, model) -> None:
     recs.persist()
     try:
         scored = score(model_features(decode_profiles(recs, dedupe=False)), model)
-        scored.write.mode("overwrite").parquet(f"{out}/verdicts/batch={batch_id:012d}")
+        write_once(scored, f"{out}/verdicts/batch={batch_id:012d}")
         log_offsets(recs, f"{out}/offsets", batch_id)
     finally:
         recs.unpersist()
