@@ -23,11 +23,6 @@ def raw_object(text: Column) -> Column:
     return F.from_json(text, RAW_MAP)
 
 
-def field(obj: Column, name: str) -> Column:
-    """Text of field ``name`` of a parsed object (null when absent or null)."""
-    return obj.getItem(name)
-
-
 def amount_and_fault(obj: Column, name: str = "amount") -> tuple[Column, Column]:
     """(amount as double, is_bad) for field ``name`` of a parsed object.
 

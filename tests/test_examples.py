@@ -116,6 +116,7 @@ def test_late_rule_per_window(spark):
 
 
 def test_csv_repeated_id_and_json(spark):
+    # Made-up upload lines, including deliberately broken ones.
     header = ",".join(TX_FIELDS)
     lines = [
         header,
@@ -150,6 +151,7 @@ def test_csv_repeated_id_and_json(spark):
 
 
 def test_decode_faults(spark):
+    # A made-up transaction and deliberately corrupted copies of it.
     base = {
         "transactionId": "T2", "accountNumber": "A2", "customerId": "C7", "amount": 250.75,
         "currency": "EUR", "paymentMethod": "Credit Card", "paymentType": "Online",

@@ -69,7 +69,7 @@ def test_landing_resumes_without_loss_or_duplicates(spark, odd):
         for i in range(upto):
             path = os.path.join(landing, f"records-{i:03d}.parquet")
             if not os.path.exists(path):
-                # the second half repeats the first file's records: a redelivery
+                # the last file repeats records of the first one: a redelivery
                 part = table.slice(i * step, step) if i < 3 else pa.concat_tables([table.slice(0, 50), table.slice(i * step, step)])
                 pq.write_table(part, path)
                 os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
