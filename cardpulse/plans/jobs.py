@@ -135,16 +135,35 @@ def merge_horizons(spark: SparkSession, folder: str) -> DataFrame:
     return asm.merge_horizons(win.tumbling_counts(acc))
 
 
-def join_horizons(spark: SparkSession, folder: str) -> DataFrame:
+def _latest_counts_table(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """latest_window_count written once (one row per key and size), so the
+    per-size snapshots read a small table instead of recomputing it."""
     acc, _ = _validate(_payments(spark, folder))
-    latest = win.latest_window_count(acc)
-    return asm.join_horizons(asm.split_latest_counts(latest))
+    return _written(spark, win.latest_window_count(acc), f"{out}/latest_counts")
+
+
+def join_horizons(spark: SparkSession, folder: str) -> DataFrame:
+    """The five per-size snapshots joined on the key."""
+    out = run_folder(spark, "join_horizons")
+    return asm.join_horizons(asm.split_latest_counts(_latest_counts_table(spark, folder, out)))
 
 
 def customer_profiles_v1(spark: SparkSession, folder: str) -> DataFrame:
-    """The join design: five latest-count snapshots and the card activity."""
+    """The first profiler's message: the profile without the total, keyed by
+    the record key.  Its values equal the snapshot's, so the fused snapshot
+    plan computes it; the join route (:func:`join_horizons` with
+    :func:`cardpulse.operators.assemble.join_activity`) gives the same rows."""
     acc, _ = _validate(_payments(spark, folder))
-    velocity = asm.join_horizons(asm.split_latest_counts(win.latest_window_count(acc)))
+    prof = profile_snapshot(acc)
+    return prof.select(F.col("customer_id").alias("key"), *[c for c in prof.columns if c not in ("customer_id", "total_amount")])
+
+
+def customer_profiles_v1_joined(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_profiles_v1 by the join route: latest counts per size joined
+    on the key, then inner-joined with the card activity."""
+    out = run_folder(spark, "customer_profiles_v1_joined")
+    acc, _ = _validate(_payments(spark, folder))
+    velocity = asm.join_horizons(asm.split_latest_counts(_latest_counts_table(spark, folder, out)))
     return asm.join_activity(velocity, act.activity_profile(acc))
 
 
@@ -449,8 +468,14 @@ def read_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked_uploads(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Upload lines parsed and checked once into a table; rejected lines are
+    written to quarantine and accepted ones returned."""
     parsed = read_csv_uploads(spark, folder).withColumn("key", F.col("customer_id"))
-    checked = parsed.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr()))
+    checked = _written(
+        spark,
+        parsed.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr())),
+        f"{out}/checked",
+    )
     checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     return checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 

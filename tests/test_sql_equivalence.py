@@ -137,3 +137,9 @@ def test_messages_match_sql_as_parsed_json(spark, request, which, name):
     left = _parsed(spark_rows(result, cols), cols)
     right = _parsed(duck_rows(duck(folder), JSON_CASES[name], cols), cols)
     assert_same(left, right)
+
+
+def test_join_route_equals_fused_v1(spark, odd):
+    fused = jobs.customer_profiles_v1(spark, odd)
+    joined = jobs.customer_profiles_v1_joined(spark, odd)
+    assert_same(spark_rows(joined, fused.columns), spark_rows(fused, fused.columns))
