@@ -20,6 +20,7 @@ from cardpulse.operators import scoring as sc
 from cardpulse.operators import store as st
 from cardpulse.operators import windows as win
 from cardpulse.operators.history import profile_history as _history
+from cardpulse.operators.ingest import fan_out
 from cardpulse.operators.learning import fit_legit_model, fraud_probability
 from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import classify_methods as _classify
@@ -513,10 +514,7 @@ def fan_out_requests(spark: SparkSession, folder: str, copies: int = 10) -> Data
     reqs = read_table(spark, folder, "api_requests").select(
         "request_id", string_customer_id(F.col("body")).alias("customer_id")
     ).filter(F.col("customer_id").isNotNull())
-    fanned = reqs.select("request_id", "customer_id", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
-    return fanned.select(
-        "request_id", "copy", F.concat("customer_id", F.col("copy").cast("string")).alias("key"), "customer_id"
-    )
+    return fan_out(reqs, copies).select("request_id", "copy", "key", "customer_id")
 
 
 def http_request_ingest(spark: SparkSession, folder: str, copies: int = 10) -> DataFrame:
@@ -527,12 +525,8 @@ def http_request_ingest(spark: SparkSession, folder: str, copies: int = 10) -> D
     checked = decoded.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr()))
     checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     good = checked.filter(F.col("reject_reason").isNull())
-    fanned = good.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    msgs = fanned.select(
-        "request_id",
-        "copy",
-        F.concat("customer_id", F.col("copy").cast("string")).alias("key"),
-        sinks.transaction_json(camel=False).alias("value"),
+    msgs = fan_out(good.drop("key"), copies).select(
+        "request_id", "copy", "key", sinks.transaction_json(camel=False).alias("value")
     )
     sinks.write_keyed(msgs, f"{out}/transactions", ["request_id"])
     return spark.read.schema("request_id long, copy int, key string, value string").json(f"{out}/transactions")

@@ -43,3 +43,17 @@ def string_customer_id(body: F.Column) -> F.Column:
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     is_str = F.coalesce(F.schema_of_variant(cid) == "STRING", F.lit(False))
     return F.when(is_obj & is_str, F.try_variant_get(v, "$.customer_id", "string"))
+
+
+def read_request_files(spark, path: str, content_type: str = "application/json") -> DataFrame:
+    """JSON request bodies landed as files, one body per file (pretty
+    printing allowed), in the layout of the request table: request_id,
+    received_at (file modification time), content_type and body."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit(content_type).alias("content_type"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+    )

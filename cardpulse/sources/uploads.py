@@ -55,3 +55,33 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
         v = amount if name == "amount" else f
         out.append(F.when(ok, v).alias(name))
     return staged.select("upload_name", "line_no", *out, "reject_reason")
+
+
+def read_upload_files(spark, path: str) -> DataFrame:
+    """CSV files of a landing folder as upload lines: upload_name (the file
+    path), line_no (1-based) and line.
+
+    Files are read as text split across tasks like any large file.  A line's
+    number is its position within its split plus the lines of the file's
+    earlier splits, so no file is gathered into one task.  A byte-order mark
+    on the header line is kept (the header yields no row).
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("upload_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("upload_name", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
+    )
+    earlier = Window.partitionBy("upload_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    lines = raw.join(F.broadcast(blocks.select("upload_name", "block", "first_pos", "before")), ["upload_name", "block"])
+    return lines.select(
+        "upload_name",
+        (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("long").alias("line_no"),
+        "line",
+    )

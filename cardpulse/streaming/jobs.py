@@ -390,3 +390,60 @@ def start_scorer(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, available_now, interval).start()
+
+
+def start_audit_tap(
+    rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Log every row of a stream as one JSON line in ``folder`` (nulls
+    written, microsecond timestamps), exactly once across restarts."""
+    from cardpulse.sources.sinks import JSON_OPTIONS
+
+    writer = (
+        rows.writeStream.format("json")
+        .options(**JSON_OPTIONS)
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def start_scoring_pipeline(
+    tx: DataFrame,
+    model,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Ingest, profile and score: every accepted payment of stream ``tx`` is
+    folded into its customer's profile (late-data rule included) and the
+    five counts of that update are scored by ``model``.  Verdicts go to
+    ``out/verdicts``, rejected payments to ``out/quarantine``."""
+    from cardpulse.operators.scoring import score
+
+    tagged = with_reject_reason(tx)
+    acc = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejected = tagged.filter(F.col("reject_reason").isNotNull())
+    updates = stream_profile_updates(acc).select(
+        "seq", F.col("key").alias("customer_id"), *COUNT_COLS
+    )
+    verdicts = _trigger(
+        score(updates, model)
+        .writeStream.format("parquet")
+        .option("path", f"{out}/verdicts")
+        .option("checkpointLocation", f"{checkpoint}/verdicts")
+        .outputMode("append"),
+        available_now,
+        interval,
+    ).start()
+    quarantine = _trigger(
+        rejected.writeStream.format("parquet")
+        .option("path", f"{out}/quarantine")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .outputMode("append"),
+        available_now,
+        interval,
+    ).start()
+    return [verdicts, quarantine]

@@ -106,3 +106,25 @@ def test_store_consumer_resumes_and_last_write_wins(spark, odd):
     result = read_store(spark, f"{work}/out/store")
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(odd), sql.STORE_TRANSACTIONS_SQL, cols))
+
+
+def test_scoring_pipeline_and_audit_stream(spark, sf001):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    schema = read_payments(spark, sf001).select(*PAYMENT_COLS).schema
+    src = sj.file_stream(spark, f"{sf001}/payments.parquet", schema)
+    from cardpulse.operators.scoring import stand_in_rule
+
+    sj.await_all(sj.start_scoring_pipeline(src, stand_in_rule(), f"{work}/out", f"{work}/cp"))
+    verdicts = spark.read.parquet(f"{work}/out/verdicts")
+    con = duck(sf001)
+    history = con.execute(sql.PROFILE_HISTORY_SQL).fetchall()
+    assert verdicts.count() == len(history)
+    # Each verdict applies the rule to the streamed counts of its own update.
+    assert verdicts.filter(verdicts.is_transaction_legit != (verdicts.trx_1m < 3)).count() == 0
+
+    src = sj.file_stream(spark, f"{sf001}/payments.parquet", schema)
+    sj.await_all([sj.start_audit_tap(src, f"{work}/audit", f"{work}/cp-audit")])
+    from cardpulse.sources.sinks import read_audit
+
+    back = read_audit(spark, f"{work}/audit", schema)
+    assert_same(spark_rows(back), spark_rows(read_payments(spark, sf001).select(*PAYMENT_COLS)))
