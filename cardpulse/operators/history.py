@@ -241,3 +241,28 @@ def profile_history(
     h = history_rows(rows, plan, extra).withColumnRenamed("key", "customer_id")
     cols = HISTORY_COLS + (["stream_ts"] if keep_stream_ts else []) + list(extra)
     return h.select(*cols)
+
+
+def latest_profiles(history: DataFrame) -> DataFrame:
+    """Compact profile updates to each customer's last one (greatest seq).
+
+    An aggregate with ``max_by``, so a hot customer is reduced map-side.
+    """
+    cols = [c for c in history.columns if c != "customer_id"]
+    last = history.groupBy("customer_id").agg(F.max_by(F.struct(*cols), "seq").alias("_h"))
+    rest = [c for c in cols if c not in ("seq", "record_ts")]
+    return last.select("_h.seq", "_h.record_ts", "customer_id", *[f"_h.{c}" for c in rest])
+
+
+def coalesce_updates(history: DataFrame, interval_seconds: int = 1) -> DataFrame:
+    """Collapse each customer's updates within one flush interval of
+    record time to the last one, as a write cache emits them."""
+    from cardpulse.functions.dates import bucket
+
+    start = F.timestamp_micros(bucket("record_ts", interval_seconds) * F.lit(interval_seconds * 1_000_000))
+    cols = [c for c in history.columns if c != "customer_id"]
+    last = history.groupBy("customer_id", start.alias("interval_start")).agg(
+        F.max_by(F.struct(*cols), "seq").alias("_h")
+    )
+    rest = [c for c in cols if c not in ("seq", "record_ts")]
+    return last.select("interval_start", "_h.seq", "_h.record_ts", "customer_id", *[f"_h.{c}" for c in rest])

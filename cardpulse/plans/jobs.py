@@ -19,6 +19,8 @@ from cardpulse.operators import monitoring as mon
 from cardpulse.operators import scoring as sc
 from cardpulse.operators import store as st
 from cardpulse.operators import windows as win
+from cardpulse.operators.history import coalesce_updates
+from cardpulse.operators.history import latest_profiles as compact_latest
 from cardpulse.operators.history import profile_history as _history
 from cardpulse.operators.ingest import fan_out
 from cardpulse.operators.learning import fit_legit_model, fraud_probability
@@ -224,24 +226,13 @@ def running_velocity(spark: SparkSession, folder: str) -> DataFrame:
 def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """History compacted to each key's last update."""
     acc, _ = _validate(_payments(spark, folder))
-    hist = _history(acc)
-    cols = [c for c in hist.columns if c != "customer_id"]
-    last = hist.groupBy("customer_id").agg(F.max_by(F.struct(*cols), "seq").alias("_h"))
-    return last.select("_h.seq", "_h.record_ts", "customer_id", *[f"_h.{c}" for c in cols if c not in ("seq", "record_ts")])
+    return compact_latest(_history(acc))
 
 
 def coalesced_profile_updates(spark: SparkSession, folder: str, interval_seconds: int = 1) -> DataFrame:
     """History rows collapsed to the last per key and flush interval."""
     acc, _ = _validate(_payments(spark, folder))
-    hist = _history(acc)
-    from cardpulse.functions.dates import bucket
-
-    start = F.timestamp_micros(bucket("record_ts", interval_seconds) * F.lit(interval_seconds * 1_000_000))
-    cols = [c for c in hist.columns if c != "customer_id"]
-    last = hist.groupBy("customer_id", start.alias("interval_start")).agg(
-        F.max_by(F.struct(*cols), "seq").alias("_h")
-    )
-    return last.select("interval_start", "_h.seq", "_h.record_ts", "customer_id", *[f"_h.{c}" for c in cols if c not in ("seq", "record_ts")])
+    return coalesce_updates(_history(acc), interval_seconds)
 
 
 def profiles_as_of(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:

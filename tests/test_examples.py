@@ -212,3 +212,11 @@ def test_assembly_routes(spark):
     assert joined == {"K1", "K2"}
     enriched = {r.customer_id: r for r in asm.enrich_velocity(asm.pivot_horizons(updates), activity).collect()}
     assert enriched["K3"].trx_count_since_last_credit == 0 and enriched["K3"].total_amount == 0.0
+
+
+def test_required_fields_check_is_optional(spark):
+    rows = _pay(spark, [(1, _t(10, 0, 0), "2025-05-12", "Cash", None)])
+    rows = rows.withColumn("status", F.lit(None).cast("string"))
+    assert validate_transactions(rows)[1].count() == 0
+    rejected = validate_transactions(rows, require_all_fields=True)[1].collect()
+    assert [r.reject_reason for r in rejected] == ["missing_field"]
