@@ -75,20 +75,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers.
 
     Installed deployments already have it on every executor; otherwise the
-    package is zipped once into the shared folder and added with
-    ``addPyFile``.
+    package is zipped in memory, written once into the shared folder through
+    the Hadoop file system (any scheme), and added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -97,13 +91,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    target = local_path(run_folder(spark, "python")) + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith((".py", ".sql")):
+                if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
+    target = run_folder(spark, "python") + "/cardpulse.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(target)
     sc._cardpulse_shipped = True
