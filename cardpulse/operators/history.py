@@ -19,8 +19,9 @@ before the shuffle and ordered before the chunk's first row:
 * one bucket marker per (chunk, size, window) carrying the rows of that
   window in earlier chunks.
 
-Markers are removed after the windows.  The summaries are aggregates of the
-hot rows, bounded by their chunk count, so nothing is collected per key.
+Both come from one aggregate over the hot rows, checkpointed to the shared
+folder.  Markers are removed after the windows.  The summaries are bounded
+by the windows the hot rows touch, so nothing is collected per key.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from cardpulse.operators.skew import (
 )
 from cardpulse.functions.money import units_to_double
 from cardpulse.schemas import HORIZONS
+from cardpulse.session import shared_dir
 
 _CR = "struct<date:date,time:timestamp_ntz>"
 _SIZES = [s for _, _, s in HORIZONS]
@@ -65,26 +67,50 @@ def _data_rows(x: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _state_markers(hot_rows: DataFrame) -> DataFrame:
-    """One marker per hot (key, chunk) with the state of all earlier chunks.
+def _hot_summaries(hot_rows: DataFrame) -> DataFrame:
+    """Per hot (key, chunk): the chunk's state summary (size 0) and its row
+    count in every window of every size, from one pass over the hot rows.
 
     ``hot_rows`` is partitioned by (key, chunk), so the window and the
-    aggregate below need no further shuffle of rows.
+    aggregate need no further shuffle of rows.  The result is small (bounded
+    by the windows the hot rows touch) and is checkpointed to the shared
+    folder, so both marker families read it without a second scan.
     """
     in_chunk = Window.partitionBy("key", "chunk")
     tagged = hot_rows.withColumn("cj", F.max(F.when(F.col("cred"), F.col("seq"))).over(in_chunk))
-    summ = tagged.groupBy("key", "chunk").agg(
+    per_size = F.explode(
+        F.array(
+            F.struct(F.lit(0).alias("size"), F.lit(0).cast("long").alias("b")),
+            *[
+                F.struct(F.lit(s).alias("size"), F.col(bucket_col(s)).alias("b"))
+                for s in _SIZES
+            ],
+        )
+    ).alias("sb")
+    exploded = tagged.select("*", per_size).select("*", "sb.size", "sb.b").drop("sb")
+    summ = exploded.groupBy("key", "chunk", "size", "b").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amt").alias("amt"),
         F.max("record_ts").alias("mts"),
         F.max_by("d10", F.when(F.col("deb"), F.col("seq"))).alias("deb"),
-        F.max_by(
-            F.struct(F.col("d10").alias("date"), F.col("ctime").alias("time")),
-            F.when(F.col("cred"), F.col("seq")),
-        ).alias("cr"),
+        F.max_by("d10", F.when(F.col("cred"), F.col("seq"))).alias("cr_date"),
+        F.max_by("ctime", F.when(F.col("cred"), F.col("seq"))).alias("cr_time"),
         F.max("cj").alias("cj"),
         F.count_if(F.col("cj").isNull() | (F.col("seq") > F.col("cj"))).alias("after"),
     )
+    shared_dir(summ.sparkSession)
+    return summ.checkpoint(eager=True)
+
+
+def _state_markers(summaries: DataFrame) -> DataFrame:
+    """One marker per hot (key, chunk) with the state of all earlier chunks."""
+    summ = summaries.filter(F.col("size") == 0).withColumn(
+        "cr",
+        F.when(
+            F.col("cj").isNotNull(),
+            F.struct(F.col("cr_date").alias("date"), F.col("cr_time").alias("time")),
+        ),
+    )
     wk = Window.partitionBy("key").orderBy("chunk")
     thru = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -109,21 +135,10 @@ def _state_markers(hot_rows: DataFrame) -> DataFrame:
     ).filter(F.col("cw") > 0)
 
 
-def _bucket_markers(hot_rows: DataFrame) -> DataFrame:
-    per_size = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(s).cast("int").alias("size"), F.col(bucket_col(s)).alias("b"))
-                for s in _SIZES
-            ]
-        )
-    ).alias("sb")
-    counts = (
-        hot_rows.select("key", "chunk", per_size)
-        .select("key", "chunk", "sb.size", "sb.b")
-        .groupBy("key", "chunk", "size", "b")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def _bucket_markers(summaries: DataFrame) -> DataFrame:
+    """One marker per hot (key, chunk, size, window) with the window's rows
+    in earlier chunks."""
+    counts = summaries.filter(F.col("size") > 0).select("key", "chunk", "size", "b", "n")
     prior = Window.partitionBy("key", "size", "b").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -163,10 +178,9 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
     x = assign_chunks(rows, plan)
     u = _data_rows(x, extra)
     if plan.has_hot:
-        # One shuffle of the hot rows serves both marker families.
-        hot = x.filter(F.col("is_hot")).repartition("key", "chunk")
-        u = u.unionByName(_state_markers(hot), allowMissingColumns=True).unionByName(
-            _bucket_markers(hot), allowMissingColumns=True
+        summaries = _hot_summaries(x.filter(F.col("is_hot")).repartition("key", "chunk"))
+        u = u.unionByName(_state_markers(summaries), allowMissingColumns=True).unionByName(
+            _bucket_markers(summaries), allowMissingColumns=True
         )
     w0 = (
         Window.partitionBy("key", "chunk")
