@@ -34,7 +34,7 @@ from cardpulse.sources import feeds, sinks
 from cardpulse.sources.profile_feed import decode_profiles
 from cardpulse.sources.requests import decode_requests, string_customer_id
 from cardpulse.sources.tables import read_table
-from cardpulse.sources.uploads import parse_upload_lines
+from cardpulse.sources.uploads import parse_upload_lines, read_upload_files
 from cardpulse.streaming import jobs as sj
 
 PAYMENT_COLS = ["seq", "record_ts", "key", *TX_FIELDS]
@@ -459,10 +459,12 @@ def read_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return parse_upload_lines(read_table(spark, folder, "upload_lines"))
 
 
-def _checked_uploads(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Upload lines parsed and checked once into a table; rejected lines are
-    written to quarantine and accepted ones returned."""
-    parsed = read_csv_uploads(spark, folder).withColumn("key", F.col("customer_id"))
+def _checked_uploads(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None) -> DataFrame:
+    """Upload lines (the folder's upload_lines table unless ``lines`` is
+    given) parsed and checked once into a table; rejected lines are written
+    to quarantine and accepted ones returned."""
+    lines = lines if lines is not None else read_table(spark, folder, "upload_lines")
+    parsed = parse_upload_lines(lines).withColumn("key", F.col("customer_id"))
     checked = _written(
         spark,
         parsed.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr())),
@@ -484,11 +486,9 @@ def csv_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def backfill_profiles_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Profiles rebuilt from landed uploads in file order, window time from
-    each transaction's own date."""
-    out = run_folder(spark, "backfill_profiles_from_uploads")
-    good = _checked_uploads(spark, folder, out)
+def _backfill(good: DataFrame) -> DataFrame:
+    """Profiles of accepted upload rows in file order (upload_name, then
+    line_no), window time from each transaction's own date."""
     names = good.select("upload_name").distinct().orderBy("upload_name")
     index = names.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])).toDF("upload_name string, file_index long")
     ordered = good.join(index, "upload_name").withColumn(
@@ -497,6 +497,19 @@ def backfill_profiles_from_uploads(spark: SparkSession, folder: str) -> DataFram
     return profile_snapshot(ordered)
 
 
+def backfill_profiles_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles rebuilt from the landed upload lines of ``folder``."""
+    out = run_folder(spark, "backfill_profiles_from_uploads")
+    return _backfill(_checked_uploads(spark, folder, out))
+
+
+def backfill_profiles_from_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Profiles rebuilt from the CSV files of a landing folder."""
+    out = run_folder(spark, "backfill_profiles_from_files")
+    lines = read_upload_files(spark, landing)
+    return _backfill(_checked_uploads(spark, landing, out, lines))
+
+
 def read_json_requests(spark: SparkSession, folder: str) -> DataFrame:
     return decode_requests(read_table(spark, folder, "api_requests"))
 

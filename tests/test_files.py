@@ -57,3 +57,21 @@ def test_request_files(spark, odd):
     want = decode_requests(table.withColumn("content_type", F.lit("application/json")))
     want = want.select(*[c for c in want.columns if c not in ("request_id", "received_at")])
     assert_same(spark_rows(got), spark_rows(want))
+
+
+def test_backfill_from_files_equals_backfill_from_lines(spark, sf001):
+    from cardpulse.plans import jobs
+
+    lines = read_table(spark, sf001, "upload_lines").orderBy("upload_name", "line_no").collect()
+    landing = os.path.join(_work(spark), "landing")
+    files = {}
+    for r in lines:
+        files.setdefault(r.upload_name, []).append(r.line)
+    for name, text in files.items():
+        path = os.path.join(landing, name.replace("/", "_"))
+        os.makedirs(landing, exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(text) + "\n")
+    got = jobs.backfill_profiles_from_files(spark, landing)
+    want = jobs.backfill_profiles_from_uploads(spark, sf001)
+    assert_same(spark_rows(got), spark_rows(want))
