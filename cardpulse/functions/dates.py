@@ -120,11 +120,6 @@ def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, d)) / d).cast("long")
 
 
-def bucket_start(index: Column, size_seconds: int) -> Column:
-    """Start timestamp of window ``index`` of ``size_seconds``."""
-    return F.timestamp_micros(index * F.lit(size_seconds * 1_000_000))
-
-
 def format_local_date_time(col: Column | str) -> Column:
     """Render a ``timestamp_ntz`` like ``java.time.LocalDateTime.toString``.
 

@@ -129,7 +129,8 @@ def drop_late(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "drop_late")
     acc, _ = _validate(_payments(spark, folder))
     flags = _written(spark, win.drop_late(acc), f"{out}/flags")
-    flags.filter(F.col("is_late")).write.parquet(f"{out}/late")
+    _, late = win.split_late(flags)
+    late.write.parquet(f"{out}/late")
     return flags
 
 
@@ -386,13 +387,6 @@ def normalize_dialects(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.normalize_dialects(read_table(spark, folder, "feed_records"))
 
 
-def _replay_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded replay records as payments: key from the record key, window
-    time from the feed timestamp, arrival order from the offset."""
-    decoded = feeds.decode_replay(read_table(spark, folder, "feed_records"))
-    return decoded.withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
-
-
 def land_decoded_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted replay records landed as a typed table by the streaming
     landing job; decoding and validation rejects go to a quarantine table."""

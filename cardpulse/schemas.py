@@ -101,8 +101,6 @@ PROFILE_MESSAGE_NAMES = {
     "total_amount": "totalTxAmount",
 }
 
-FEATURE_COLS = ["customer_id", *COUNT_COLS]
-
 # Exact money arithmetic: amounts are summed as decimals with four places,
 # enough for three-decimal currencies, then returned as double.
 MONEY = T.DecimalType(28, 4)
