@@ -41,6 +41,8 @@ def _t(h, m, s, day=12):
     return dt.datetime(2025, 5, day, h, m, s)
 
 
+# Made-up payments of one customer: window boundaries, offsets, padded
+# methods, a refund and a late row.
 ORDER_ROWS = [
     (1, _t(8, 59, 59), "2025-05-12T08:59:59Z", "Cash", 10.0),
     (2, _t(9, 0, 0), "2025-05-11T23:30:00-05:00", "CREDIT CARD", 20.0),
