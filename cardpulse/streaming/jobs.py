@@ -64,17 +64,20 @@ def start_profiler(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
+    emit: str = "every",
 ) -> list[StreamingQuery]:
     """Start the profiler over streaming payments ``tx``.
 
-    Writes profile updates to ``out/updates`` and rejected rows with their
-    reason to ``out/quarantine``.  Returns the two running queries.
+    Writes profile updates to ``out/updates`` (every update, or with
+    ``emit='last'`` each customer's last one per micro-batch) and rejected
+    rows with their reason to ``out/quarantine``.  Returns the two running
+    queries.
     """
     tagged = with_reject_reason(tx)
     acc = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = tagged.filter(F.col("reject_reason").isNotNull())
     updates = _trigger(
-        stream_profile_updates(acc)
+        stream_profile_updates(acc, emit)
         .writeStream.format("parquet")
         .option("path", f"{out}/updates")
         .option("checkpointLocation", f"{checkpoint}/updates")

@@ -216,7 +216,16 @@ def _initial_state() -> dict:
 
 
 def profile_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of :func:`stream_profile_updates`."""
+    """State function of :func:`stream_profile_updates`: one update per row."""
+    yield from _step(pdfs, state, last_only=False)
+
+
+def profile_step_last(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function emitting only each key's last update of a batch."""
+    yield from _step(pdfs, state, last_only=True)
+
+
+def _step(pdfs: Iterator[pd.DataFrame], state: GroupState, last_only: bool) -> Iterator[pd.DataFrame]:
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
@@ -233,22 +242,28 @@ def profile_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     pdf = pdf.reset_index(drop=True)
     res = _fold_batch(pdf, st)
     state.update(tuple(st[f.name] for f in STATE_SCHEMA.fields))
-    yield res
+    yield res.tail(1) if last_only else res
 
 
-def stream_profile_updates(acc: DataFrame) -> DataFrame:
-    """One profile update per accepted row of a (streaming or batch) frame.
+def stream_profile_updates(acc: DataFrame, emit: str = "every") -> DataFrame:
+    """Profile updates of a stream of accepted payments.
 
-    Columns: key, seq, record_ts, the five counts with the late-data rule,
-    ``win_<size>`` (the row's own window count when the window took it, else
-    null), the activity columns and total_amount.
+    ``emit='every'`` gives one update per accepted row; ``emit='last'`` only
+    each key's last update of a micro-batch, so with a processing-time
+    trigger of one second the stream carries what a write cache flushing
+    every second would (the per-row ``win_<size>`` values then describe that
+    last row only).  Columns: key, seq, record_ts, the five counts with the
+    late-data rule, ``win_<size>`` (the row's own window count when the
+    window took it, else null), the activity columns and total_amount.
     """
+    if emit not in ("every", "last"):
+        raise ValueError("emit must be 'every' or 'last'")
     ship_package(acc.sparkSession)
     return (
         stream_inputs(acc)
         .groupBy("key")
         .applyInPandasWithState(
-            profile_step,
+            profile_step if emit == "every" else profile_step_last,
             UPDATE_SCHEMA,
             STATE_SCHEMA,
             "append",

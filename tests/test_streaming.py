@@ -128,3 +128,19 @@ def test_scoring_pipeline_and_audit_stream(spark, sf001):
 
     back = read_audit(spark, f"{work}/audit", schema)
     assert_same(spark_rows(back), spark_rows(read_payments(spark, sf001).select(*PAYMENT_COLS)))
+
+
+def test_last_per_batch_emission_keeps_final_profiles(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    schema = read_payments(spark, odd).select(*PAYMENT_COLS).schema
+    _land_in_order(odd, landing, parts=4, upto=4)
+    src = sj.file_stream(spark, landing, schema, files_per_trigger=1)
+    sj.await_all(sj.start_profiler(src, f"{work}/out", f"{work}/cp", emit="last"))
+    updates = spark.read.parquet(f"{work}/out/updates")
+    # at most one update per key and batch, and the last one per key is the profile
+    assert updates.count() <= 4 * updates.select("key").distinct().count()
+    result = sj.stream_profiles_result(updates)
+    cols = result.columns
+    assert_same(spark_rows(result, cols), duck_rows(duck(odd), sql.STREAM_PROFILES_SQL, cols))
