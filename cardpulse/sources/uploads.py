@@ -79,7 +79,9 @@ def read_upload_files(spark, path: str) -> DataFrame:
     )
     earlier = Window.partitionBy("upload_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    lines = raw.join(F.broadcast(blocks.select("upload_name", "block", "first_pos", "before")), ["upload_name", "block"])
+    # One summary row per file split: the join on (file, split) is uniform,
+    # and AQE broadcasts the summaries when they are small.
+    lines = raw.join(blocks.select("upload_name", "block", "first_pos", "before"), ["upload_name", "block"])
     return lines.select(
         "upload_name",
         (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("long").alias("line_no"),
