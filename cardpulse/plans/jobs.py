@@ -256,12 +256,13 @@ def approx_profile_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- scoring
 
 
-def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every accepted payment scored with the STAND-IN velocity rule."""
+def score_transactions(spark: SparkSession, folder: str, model=None) -> DataFrame:
+    """Every accepted payment profiled as it arrives and scored by ``model``
+    (default: the STAND-IN velocity rule, not a trained model)."""
     out = run_folder(spark, "score_transactions")
     acc = _accepted_and_quarantine(spark, folder, out)
     feats = _history(acc).select("seq", "customer_id", *COUNT_COLS)
-    return sc.score(feats, sc.stand_in_rule())
+    return sc.score(feats, model if model is not None else sc.stand_in_rule())
 
 
 def evaluate_scoring_rule(spark: SparkSession, folder: str) -> DataFrame:
