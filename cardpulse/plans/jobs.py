@@ -262,6 +262,8 @@ def score_transactions(spark: SparkSession, folder: str, model=None) -> DataFram
     out = run_folder(spark, "score_transactions")
     acc = _accepted_and_quarantine(spark, folder, out)
     feats = _history(acc).select("seq", "customer_id", *COUNT_COLS)
+    label = sc.STAND_IN_MODEL if model is None else f"user model: {type(model).__name__}"
+    spark.createDataFrame([(label,)], "model string").write.json(f"{out}/model")
     return sc.score(feats, model if model is not None else sc.stand_in_rule())
 
 
