@@ -25,7 +25,10 @@ def test_history_same_with_hot_keys(spark, request, which):
     assert_same(spark_rows(split), spark_rows(plain))
 
 
-def test_history_plan_has_one_exchange_of_rows(spark, sf001):
+@pytest.mark.parametrize("build", [profile_snapshot, profile_history])
+def test_profile_plans_have_one_exchange_and_no_python(spark, sf001, build):
     acc = accepted(read_payments(spark, sf001))
-    plan = profile_history(acc)._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    plan = build(acc)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    for python in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
+        assert python not in plan
