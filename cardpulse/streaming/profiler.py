@@ -116,11 +116,10 @@ def _cumcount(a: np.ndarray) -> np.ndarray:
 _EPOCH = np.datetime64("1970-01-01", "D")
 
 
-def _dates(days: np.ndarray, valid: np.ndarray) -> list:
-    return [
-        (_EPOCH + np.timedelta64(int(d), "D")).astype(object) if v else None
-        for d, v in zip(days, valid)
-    ]
+def _dates(days: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    out = (_EPOCH + days.astype("timedelta64[D]")).astype(object)
+    out[~valid] = None
+    return out
 
 
 def _fold_batch(pdf: pd.DataFrame, st: dict) -> pd.DataFrame:
@@ -180,7 +179,7 @@ def _fold_batch(pdf: pd.DataFrame, st: dict) -> pd.DataFrame:
     credit_time[~cr_ok] = np.datetime64("NaT")
     cols["last_time_using_credit"] = credit_time
     cols["trx_count_since_last_credit"] = cnt - cpos
-    cols["total_amount"] = [_units_to_double(u) for u in units.tolist()]
+    cols["total_amount"] = _units_to_doubles(units)
 
     st.update(
         cnt=int(cnt[-1]),
@@ -199,12 +198,20 @@ def _fold_batch(pdf: pd.DataFrame, st: dict) -> pd.DataFrame:
     return pd.DataFrame(cols)
 
 
-def _units_to_double(u: int) -> float:
-    """Exact decimal text of a scaled integer, read as double (as a decimal
-    to double cast does)."""
-    sign = "-" if u < 0 else ""
-    q, r = divmod(abs(u), SCALE)
-    return float(f"{sign}{q}.{r:04d}")
+def _units_to_doubles(units: np.ndarray) -> np.ndarray:
+    """Units as doubles, correctly rounded like a decimal to double cast.
+
+    Below 2**53 units (about 9e11 in currency) both operands of the IEEE
+    division are exact, so the quotient is the double nearest the exact
+    value; larger totals fall back to exact decimal text.
+    """
+    out = units.astype(np.float64) / SCALE
+    big = np.abs(units) >= (1 << 53)
+    for i in np.flatnonzero(big):
+        u = int(units[i])
+        q, r = divmod(abs(u), SCALE)
+        out[i] = float(f"{'-' if u < 0 else ''}{q}.{r:04d}")
+    return out
 
 
 def _initial_state() -> dict:
