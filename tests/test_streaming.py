@@ -144,3 +144,21 @@ def test_last_per_batch_emission_keeps_final_profiles(spark, odd):
     result = sj.stream_profiles_result(updates)
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(odd), sql.STREAM_PROFILES_SQL, cols))
+
+
+def test_continuous_trigger_with_flush_interval(spark, sf001):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    schema = read_payments(spark, sf001).select(*PAYMENT_COLS).schema
+    src = sj.file_stream(spark, f"{sf001}/payments.parquet", schema)
+    queries = sj.start_profiler(
+        src, f"{work}/out", f"{work}/cp", available_now=False, interval="1 second", emit="last"
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    result = sj.stream_profiles_result(spark.read.parquet(f"{work}/out/updates"))
+    cols = result.columns
+    assert_same(spark_rows(result, cols), duck_rows(duck(sf001), sql.STREAM_PROFILES_SQL, cols))
