@@ -70,3 +70,28 @@ def approx_quantiles(
         )
     )
     return wide.select(rows.alias("r")).select("r.measure", "r.p", "r.value")
+
+
+def hot_customer_report(tx: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Customers holding at least ``min_share`` of a UTC day's payments.
+
+    Over rows with a record key: one row per day and key whose payments are
+    at least ``min_share`` of the day's: day, customer_id, payments,
+    day_payments and share.  Two aggregates with map-side combining; the
+    per-day totals (one row per day) are joined back, so no customer's rows
+    meet in one task.
+    """
+    keyed = tx.filter(F.col("key").isNotNull()).select(
+        "key", F.date_from_unix_date(bucket("record_ts", 86400).cast("int")).alias("day")
+    )
+    per_key = keyed.groupBy("day", "key").agg(F.count(F.lit(1)).alias("payments"))
+    per_day = per_key.groupBy("day").agg(F.sum("payments").alias("day_payments"))
+    joined = per_key.join(per_day, "day")
+    share = F.col("payments") / F.col("day_payments")
+    return joined.filter(share >= F.lit(min_share)).select(
+        "day",
+        F.col("key").alias("customer_id"),
+        "payments",
+        "day_payments",
+        share.alias("share"),
+    )

@@ -79,6 +79,11 @@ def classify_methods(spark: SparkSession, folder: str) -> DataFrame:
     return _classify(_payments(spark, folder))
 
 
+def hot_customer_report(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Customers holding at least 1 % of a day's payments."""
+    return mon.hot_customer_report(_payments(spark, folder), min_share)
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     tagged = with_reject_reason(_payments(spark, folder))
     return mon.quarantine_summary(tagged.filter(F.col("reject_reason").isNotNull()))

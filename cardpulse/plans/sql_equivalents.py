@@ -528,3 +528,13 @@ PUBLISH_PROFILES_SQL = f"""SELECT customer_id AS key, CAST({_json_object([
     ("complete", "trx_1m > 0 AND trx_10m > 0 AND trx_1h > 0 AND trx_3h > 0 AND trx_24h > 0"),
 ])} AS VARCHAR) AS value
 FROM ({CUSTOMER_PROFILES_SQL}) AS p"""
+
+HOT_CUSTOMER_REPORT_SQL = """WITH k AS (
+  SELECT CAST(to_timestamp(epoch_us(record_ts) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+    key, count(*) AS payments
+  FROM payments WHERE key IS NOT NULL GROUP BY 1, 2
+),
+d AS (SELECT day, sum(payments) AS day_payments FROM k GROUP BY day)
+SELECT k.day, k.key AS customer_id, k.payments, CAST(d.day_payments AS BIGINT) AS day_payments,
+  k.payments / d.day_payments AS share
+FROM k JOIN d USING (day) WHERE k.payments / d.day_payments >= 0.01"""

@@ -99,6 +99,7 @@ MORE_CASES = {
     "audit_tap": sql.AUDIT_TAP_SQL,
     "read_payment_feed": sql.READ_PAYMENT_FEED_SQL,
     "backfill_profiles_from_uploads": sql.BACKFILL_PROFILES_FROM_UPLOADS_SQL,
+    "hot_customer_report": sql.HOT_CUSTOMER_REPORT_SQL,
 }
 
 
