@@ -96,3 +96,18 @@ def horizon_label() -> F.Column:
         expr = (F.when if expr is None else expr.when)(F.col("size_seconds") == s, F.lit(label))
     return expr
 
+
+
+def late_payment_report(flags: DataFrame) -> DataFrame:
+    """Per UTC day and window size: accepted payments, how many arrived too
+    late for their window, and that share, from :func:`drop_late` flags.
+
+    A window of at most a day lies within one day, so the day of its start
+    is the payment's day.  One aggregate with map-side combining.
+    """
+    day = F.date_from_unix_date(bucket("window_start", 86400).cast("int"))
+    agg = flags.groupBy(day.alias("day"), "size_seconds").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("is_late")).alias("late_payments"),
+    )
+    return agg.withColumn("late_share", F.col("late_payments") / F.col("payments"))

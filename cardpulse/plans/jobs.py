@@ -139,6 +139,12 @@ def drop_late(spark: SparkSession, folder: str) -> DataFrame:
     return flags
 
 
+def late_payment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late payments per day and window size under the late-data rule."""
+    acc, _ = _validate(_payments(spark, folder))
+    return win.late_payment_report(win.drop_late(acc))
+
+
 def merge_horizons(spark: SparkSession, folder: str) -> DataFrame:
     acc, _ = _validate(_payments(spark, folder))
     return asm.merge_horizons(win.tumbling_counts(acc))

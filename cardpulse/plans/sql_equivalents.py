@@ -538,3 +538,8 @@ d AS (SELECT day, sum(payments) AS day_payments FROM k GROUP BY day)
 SELECT k.day, k.key AS customer_id, k.payments, CAST(d.day_payments AS BIGINT) AS day_payments,
   k.payments / d.day_payments AS share
 FROM k JOIN d USING (day) WHERE k.payments / d.day_payments >= 0.01"""
+
+LATE_PAYMENT_REPORT_SQL = f"""SELECT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day, size_seconds,
+  count(*) AS payments, count(*) FILTER (WHERE is_late) AS late_payments,
+  count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM ({DROP_LATE_SQL}) AS f GROUP BY 1, 2"""

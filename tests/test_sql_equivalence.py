@@ -100,6 +100,7 @@ MORE_CASES = {
     "read_payment_feed": sql.READ_PAYMENT_FEED_SQL,
     "backfill_profiles_from_uploads": sql.BACKFILL_PROFILES_FROM_UPLOADS_SQL,
     "hot_customer_report": sql.HOT_CUSTOMER_REPORT_SQL,
+    "late_payment_report": sql.LATE_PAYMENT_REPORT_SQL,
 }
 
 
