@@ -560,6 +560,15 @@ def stream_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return sj.stream_profiles_result(updates)
 
 
+def stream_profile_updates_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every update the continuous profiler emits, one per accepted payment
+    (late-data rule included), for replaying what the scorer saw."""
+    updates, _ = _run_payment_stream(spark, folder, "stream_profile_updates_log")
+    return updates.select(
+        "seq", "record_ts", F.col("key").alias("customer_id"), *sj.UPDATE_PROFILE_COLS[1:]
+    )
+
+
 def stream_activity(spark: SparkSession, folder: str) -> DataFrame:
     updates, _ = _run_payment_stream(spark, folder, "stream_activity")
     return sj.stream_activity_result(updates)

@@ -543,3 +543,5 @@ LATE_PAYMENT_REPORT_SQL = f"""SELECT CAST(window_start AT TIME ZONE 'UTC' AS DAT
   count(*) AS payments, count(*) FILTER (WHERE is_late) AS late_payments,
   count(*) FILTER (WHERE is_late) / count(*) AS late_share
 FROM ({DROP_LATE_SQL}) AS f GROUP BY 1, 2"""
+
+STREAM_PROFILE_UPDATES_LOG_SQL = _STREAM_HISTORY

@@ -101,6 +101,7 @@ MORE_CASES = {
     "backfill_profiles_from_uploads": sql.BACKFILL_PROFILES_FROM_UPLOADS_SQL,
     "hot_customer_report": sql.HOT_CUSTOMER_REPORT_SQL,
     "late_payment_report": sql.LATE_PAYMENT_REPORT_SQL,
+    "stream_profile_updates_log": sql.STREAM_PROFILE_UPDATES_LOG_SQL,
 }
 
 
