@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.text import Words, mix
+from cardpulse.llm.text import mix, words_by_chunk
 
 FOLDS = 5
 
@@ -40,17 +40,16 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
 
 def without_copies(sample: pd.DataFrame, signatures: int = 3) -> pd.DataFrame:
     """Rows that share no min-hash of their word triples with an earlier row."""
-    words = Words(pa.array(sample["text"], pa.string()))
-    h = words.hash()
-    triples = mix(h[:-2] * np.uint64(3) + h[1:-1] * np.uint64(5) + h[2:] * np.uint64(7))
-    row = words.row[:-2]
-    whole = row == words.row[2:]
-    for k in range(signatures):
-        least = np.arange(len(words.bounds) - 1, dtype=np.uint64)  # rows without a triple stay
-        has = np.bincount(row[whole], minlength=len(least)) > 0
-        least[has] = 2**64 - 1
-        np.minimum.at(least, row[whole], mix(triples[whole] + np.uint64(k)))
-        sample = sample.assign(**{f"hash{k}": least})
+    least = np.tile(np.arange(len(sample), dtype=np.uint64), (signatures, 1))  # texts without a triple stay
+    for first, words in words_by_chunk(pa.array(sample["text"], pa.string())):
+        h = words.hash()
+        triples = mix(h[:-2] * np.uint64(3) + h[1:-1] * np.uint64(5) + h[2:] * np.uint64(7))
+        whole = words.row[:-2] == words.row[2:]
+        row, triples = first + words.row[:-2][whole], triples[whole]
+        for k in range(signatures):
+            least[k, row] = 2**64 - 1
+            np.minimum.at(least[k], row, mix(triples + np.uint64(k)))
+    sample = sample.assign(**{f"hash{k}": least[k] for k in range(signatures)})
     for k in range(signatures):
         sample = sample.drop_duplicates(f"hash{k}")
     return sample[["text", "label"]]

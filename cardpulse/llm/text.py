@@ -99,6 +99,14 @@ def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Itera
         at = to
 
 
+def words_by_chunk(texts: pa.Array, inside: np.ndarray = NOT_SPACE) -> Iterator[tuple[int, Words]]:
+    """Words of a long column, a chunk at a time, with the chunk's first row."""
+    row = 0
+    for part in chunks(pa.record_batch([texts], ["text"]), "text"):
+        yield row, Words(part.column(0), inside)
+        row += len(part)
+
+
 def map_text(
     docs: DataFrame, added: str, compute: Callable[[pa.Array], list], column: str = "text"
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.labelled import held_out, training_texts
-from cardpulse.llm.text import LETTERS, Words, map_text
+from cardpulse.llm.text import LETTERS, Words, map_text, words_by_chunk
 from cardpulse.session import ship_package
 from cardpulse.sources.tables import read_table
 
@@ -94,7 +94,7 @@ class ToxicityModel:
         return marginals(toxic, there, self.moves)[0][place, number]
 
 
-def label_words(words: Words, features: np.ndarray, toxic_doc: np.ndarray, doubt: float) -> np.ndarray:
+def label_words(row: np.ndarray, features: np.ndarray, toxic_doc: np.ndarray, doubt: float) -> np.ndarray:
     """Label words of toxic documents that betray them.
 
     A feature is telling if its documents are toxic more often than the share
@@ -102,9 +102,9 @@ def label_words(words: Words, features: np.ndarray, toxic_doc: np.ndarray, doubt
     exponent, stays below ``doubt`` over all features.
     """
     share = max(toxic_doc.mean(), 1e-6)
-    toxic_word = np.zeros(len(words.row), bool)
+    toxic_word = np.zeros(len(row), bool)
     for kind in features:
-        pairs = np.unique(words.row.astype(np.int64) * BUCKETS + kind)
+        pairs = np.unique(row.astype(np.int64) * BUCKETS + kind)
         docs, bucket = pairs // BUCKETS, pairs % BUCKETS
         seen = np.bincount(bucket, minlength=BUCKETS)
         bad = np.bincount(bucket, toxic_doc[docs], minlength=BUCKETS)
@@ -112,11 +112,11 @@ def label_words(words: Words, features: np.ndarray, toxic_doc: np.ndarray, doubt
         excess = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / max(1 - share, 1e-9)))
         telling = (rate > max(0.9, share)) & (excess > math.log((seen > 0).sum() / doubt))
         toxic_word |= telling[kind]
-    return toxic_word & toxic_doc[words.row].astype(bool)
+    return toxic_word & toxic_doc[row].astype(bool)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 3000, chains_per_class: int = 6000,
+    docs: DataFrame, labels: DataFrame, per_class: int = 2000, chains_per_class: int = 6000,
     rounds: int = 20, doubt: float = 0.01,
 ) -> ToxicityModel:
     """Learn the field from at most ``per_class`` documents of each label and
@@ -131,10 +131,14 @@ def fit_toxicity(
     if not 0 < toxic_doc.sum() < len(sample):
         return ToxicityModel(weights + weights_of_rest, moves)
 
-    words = Words(pa.array(sample["text"], pa.string()), LETTERS)
-    features = word_features(words)
-    truth = label_words(words, features, toxic_doc, doubt)
-    number, place, many = chains(words)
+    found, many = [], 0
+    for first, words in words_by_chunk(pa.array(sample["text"], pa.string()), LETTERS):
+        number, place, more = chains(words)
+        found.append((first + words.row, word_features(words), many + number, place))
+        many += more
+    row, features, number, place = (np.concatenate(x, axis=-1) for x in zip(*found))
+    del found
+    truth = label_words(row, features, toxic_doc, doubt)
     with_toxic = np.bincount(number, truth, minlength=many) > 0
     rng = np.random.default_rng(0)
     chosen = np.concatenate([
