@@ -7,8 +7,10 @@ With k = 2, either a shared one is rare, and the index of single rare n-grams
 finds the pair, or two shared ones are frequent, and the index of combinations
 of frequent n-grams finds it.  Found pairs are verified on whole texts.
 
-Equal sets are joined up first, and groups of near copies are tied to one
-member each, so that only pairs between different groups are left to look for.
+The order puts n-grams of many documents last, so prefixes hold what is special
+about a text.  Equal sets are joined up first, and the sets that share an n-gram
+are tied to the most typical one of them, so that only pairs between different
+groups are left to look for.
 """
 
 from __future__ import annotations
@@ -27,10 +29,12 @@ from cardpulse.session import run_folder, ship_package
 from cardpulse.sources.tables import read_table
 
 NO_ID = -(2**63)
-#: N-grams are counted, to put frequent ones last, in this share of hash space:
-#: more than a prefix takes, far less than all.
-COUNTED = 6
-SIGNATURES = 4
+#: At most so many n-grams count as frequent; the list goes to every task.
+MOST_FREQUENT = 4_000_000
+#: N-grams are counted by 32 bits of their hash within so many buckets at least.
+BUCKETS = 64
+#: Share of the n-grams, by hash, that bounds the overlap of a pair from above.
+SKETCH = 16
 
 
 def gram_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -75,46 +79,87 @@ class NgramJoin:
         table.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{name}")
 
+    def frequent_grams(self) -> np.ndarray:
+        """Hash beginnings, sorted, of the n-grams that many documents have.
+
+        Chunks send the beginnings of their n-grams' hashes packed by bucket;
+        each bucket is sorted and counted by itself.  The bound on the count
+        rises with the table, which keeps the list short.
+        """
+        bits = max(BUCKETS, self.docs.count() // 20_000).bit_length() - 1
+        size = self.size
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in chunks(batch, "text"):
+                    grams = np.concatenate(list(gram_sets(Words(part.column("text")), size)))
+                    grams = np.sort(grams >> np.uint64(32 - bits))
+                    ends = np.searchsorted(grams, np.arange(1, 2**bits + 1, dtype=np.uint64) << np.uint64(32))
+                    packed = np.split(grams.astype(np.uint32), ends[:-1])
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.arange(2**bits), pa.int32()), pa.array([p.tobytes() for p in packed], pa.binary()),
+                    ], names=["bucket", "packed"]).filter(pa.array(np.diff(ends, prepend=0) > 0))
+
+        packed = self._keep(self.docs.select("text").mapInArrow(pack, "bucket int, packed binary"), "packed")
+        total = (packed.agg(F.sum(F.octet_length("packed"))).first()[0] or 0) // 4
+        least = max(self.rare, total // MOST_FREQUENT)
+
+        def count(table: pa.Table) -> pa.Table:
+            grams = np.sort(np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint32))
+            starts = np.flatnonzero(np.diff(grams.astype(np.int64), prepend=-1))
+            many = grams[starts[np.diff(np.append(starts, len(grams))) > least]].astype(np.int64)
+            return pa.table({"gram": (np.int64(table["bucket"][0].as_py()) << np.int64(32)) | many})
+
+        found = packed.groupBy("bucket").applyInArrow(count, "gram long").toArrow().column(0).to_numpy()
+        self.shift = 32 - bits
+        return np.sort(found).astype(np.uint64)
+
     def sets(self) -> DataFrame:
-        """Per document: set size, set hash (``node``), min-hashes and the
-        n-grams that may come into its prefix."""
-        size, prefix = self.size, partial(prefix_length, percent=self.percent)
+        """Per document: set size, set hash (``node``), extended prefix and a
+        sketch of the set."""
+        size, percent = self.size, self.percent
+        frequent = self.frequent_grams()
+        shift = np.uint64(self.shift)
+        sketched = np.uint64(2**64 // SKETCH)
         schema = pa.schema([
             ("doc", pa.int64()), ("body", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
-            ("mins", pa.list_(pa.int64())), ("low", pa.list_(pa.int64())), ("next", pa.list_(pa.int64())),
+            ("prefix", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
         ])
-        limit = np.uint64(2**64 // COUNTED)
+
+        def describe(grams: np.ndarray) -> tuple:
+            n = len(grams)
+            if not n:
+                return 0, None, [], []
+            common = np.zeros(n, bool)
+            if len(frequent):
+                short = grams >> shift
+                common = frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] == short
+            ordered = np.concatenate([grams[~common], grams[common]])
+            node = mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(n)]))
+            return (n, int(node.view(np.int64)[0]), ordered[:prefix_length(n, percent)].view(np.int64),
+                    grams[:np.searchsorted(grams, sketched)].view(np.int64))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in chunks(batch, "text"):
-                    rows = []
-                    for grams in gram_sets(Words(part.column("text")), size):
-                        n = len(grams)
-                        low = int(np.searchsorted(grams, limit))
-                        mins = [mix(grams ^ np.uint64(k + 1)).min() for k in range(SIGNATURES)] if n else []
-                        node = mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(n)]))[0] if n else None
-                        rows.append((
-                            n, None if node is None else int(node.view(np.int64)), np.array(mins, np.uint64).view(np.int64),
-                            grams[:low].view(np.int64), grams[low:low + prefix(n)].view(np.int64),
-                        ))
+                    rows = [describe(grams) for grams in gram_sets(Words(part.column("text")), size)]
                     columns = [pa.array(list(c), f.type) for c, f in zip(zip(*rows), list(schema)[2:])]
                     yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("body"), *columns], schema=schema)
 
         return self.docs.mapInArrow(
-            run, "doc long, body long, n long, node long, mins array<long>, low array<long>, next array<long>"
+            run, "doc long, body long, n long, node long, prefix array<long>, sketch array<long>"
         )
 
     def similar(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Those of the distinct pairs (a, b) of sets that link.
 
-        The n-grams at hand bound the overlap from above; pairs that may still
+        The sketches bound the overlap from above; pairs that may still
         link are compared on whole texts.
         """
-        brief = sets.select("node", "n", "low")
+        brief = sets.select("node", "n", "sketch")
         a, b = (brief.select(*[F.col(c).alias(f"{c}_{x}") for c in brief.columns]) for x in "ab")
-        rest = F.least(F.col("n_a") - F.size("low_a"), F.col("n_b") - F.size("low_b"))
-        most = F.size(F.array_intersect("low_a", "low_b")) + rest
+        rest = F.least(F.col("n_a") - F.size("sketch_a"), F.col("n_b") - F.size("sketch_b"))
+        most = F.size(F.array_intersect("sketch_a", "sketch_b")) + rest
         likely = (
             pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
             .filter((100 + self.percent) * most >= self.percent * (F.col("n_a") + F.col("n_b")))
@@ -147,47 +192,11 @@ class NgramJoin:
         )
         return self._keep(compared.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), name)
 
-    def frequent_grams(self, sets: DataFrame) -> np.ndarray:
-        """Counted n-grams of many sets, sorted.
-
-        There are fewer than a million of them: the bound on the count rises
-        with the table.
-        """
-        counted = sets.agg(F.sum(F.size("low"))).first()[0] or 0
-        least = max(self.rare, -(-counted // 1_000_000))
-        found = (
-            sets.select(F.explode("low").alias("gram")).groupBy("gram").count()
-            .filter(F.col("count") > least).select("gram").toArrow()
-        )
-        return np.sort(found.column(0).to_numpy())
-
-    def prefixes(self, sets: DataFrame) -> DataFrame:
-        """The extended prefix of each set, as (node, n, part, gram)."""
-        frequent, prefix = self.frequent_grams(sets), partial(prefix_length, percent=self.percent)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                taken = []
-                low = batch.column("low")
-                flat = low.flatten().to_numpy(zero_copy_only=False)
-                common = np.zeros(len(flat), bool)
-                if len(frequent) and len(flat):
-                    common = frequent[np.minimum(np.searchsorted(frequent, flat), len(frequent) - 1)] == flat
-                ends = np.cumsum(low.value_lengths().to_numpy(zero_copy_only=False))
-                rest, rest_ends = batch.column("next").flatten().to_numpy(zero_copy_only=False), np.cumsum(
-                    batch.column("next").value_lengths().to_numpy(zero_copy_only=False))
-                at = rest_at = 0
-                for n, end, rest_end in zip(batch.column("n").to_pylist(), ends, rest_ends):
-                    grams, last = flat[at:end], common[at:end]
-                    taken.append(np.concatenate([grams[~last], rest[rest_at:rest_end], grams[last]])[:prefix(n)])
-                    at, rest_at = end, rest_end
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node"), batch.column("n"), pa.array(taken, pa.list_(pa.int64()))],
-                    names=["node", "n", "grams"],
-                )
-
-        lists = sets.select("node", "n", "low", "next").mapInArrow(run, "node long, n long, grams array<long>")
-        return lists.select("node", "n", F.explode("grams").alias("gram"))
+    def may_link(self) -> Column:
+        """Whether sets of ``n`` and ``n_b`` whose first shared n-gram stands at
+        ``place`` and ``place_b`` of their prefixes can still reach the overlap."""
+        left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+        return (100 + self.percent) * left >= self.percent * (F.col("n") + F.col("n_b"))
 
     def across(self, index: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs of sets that share a key and lie in different groups.
@@ -195,12 +204,12 @@ class NgramJoin:
         ``groups`` has each key's largest group.  Members of that one meet only
         the others, never each other.
         """
-        near = (self.percent * F.greatest("n", "n_b") <= 100 * F.least("n", "n_b"))
-        others = index.join(groups, "key").filter(F.col("group") != F.col("largest"))
-        others = others.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
+        others = index.join(groups, "key").filter(F.col("group") != F.col("largest")).select(
+            "key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "group")]
+        )
         return (
-            index.join(others, "key").filter((F.col("group") != F.col("group_b")) & near)
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+            index.join(others, "key").filter((F.col("group") != F.col("group_b")) & self.may_link())
+            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
         )
 
     def index_groups(self, index: DataFrame) -> DataFrame:
@@ -218,25 +227,34 @@ class NgramJoin:
             members.join(chosen.select("node", "one.*"), ["node", "doc", "body"]).dropDuplicates(["node"]), "nodes"
         )
 
-        # Near copies: every set is compared with the first one of equal min-hash.
-        marks = sets.select("node", F.posexplode("mins").alias("k", "least"))
-        first = marks.groupBy("k", "least").agg(F.min("node").alias("a"), F.count("*").alias("c")).filter("c > 1")
-        near = marks.join(first, ["k", "least"]).filter("node <> a").select("a", F.col("node").alias("b")).distinct()
+        grams = sets.select("node", "n", F.posexplode("prefix").alias("place", "key"))
+        shared = grams.groupBy("key").agg(
+            F.count("*").alias("many"), F.min(F.struct(F.col("place") / F.col("n"), "node", "n", "place")).alias("typical")
+        ).filter("many > 1")
+        grams = self._keep(grams.join(shared, "key"), "grams")
+
+        # Near copies: each set is compared with the one that has least before the shared n-gram.
+        near = grams.select("node", "n", "place", *[F.col(f"typical.{c}").alias(f"{c}_b") for c in ("node", "n", "place")])
+        near = near.filter((F.col("node") != F.col("node_b")) & self.may_link()).select(
+            F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")
+        ).distinct()
         links = self.similar(near, sets, "near")
         groups = self._keep(connected_components(links, f"{self.folder}/near-components"), "groups")
 
-        grams = self.prefixes(sets).join(groups, "node", "left").select(
-            F.col("gram").alias("key"), "node", "n", F.coalesce("label", "node").alias("group")
+        grams = grams.join(groups, "node", "left").select(
+            "key", "node", "n", "place", F.coalesce("label", "node").alias("group")
         )
-        grams = self._keep(grams, "grams")
+        grams = self._keep(grams, "grouped")
         keys = self._keep(self.index_groups(grams), "keys")
         single = self.across(grams, keys.filter(F.col("groups") <= self.rare))
         frequent = grams.join(keys.filter(F.col("groups") > self.rare).select("key"), "key")
-        lists = frequent.groupBy("node", "n", "group").agg(F.array_sort(F.collect_set("key")).alias("keys")).filter(F.size("keys") > 1)
+        lists = frequent.groupBy("node", "n", "group").agg(
+            F.array_sort(F.collect_set(F.struct("place", "key"))).alias("keys")
+        ).filter(F.size("keys") > 1)
         combined = (
             lists.select("node", "n", "group", "keys", F.posexplode("keys").alias("i", "x"))
             .select("node", "n", "group", "x", F.explode(F.slice("keys", F.col("i") + 2, F.size("keys"))).alias("y"))
-            .select(F.xxhash64("x", "y").alias("key"), "node", "n", "group")
+            .select(F.xxhash64("x.key", "y.key").alias("key"), "node", "n", "x.place", "group")
         )
         combined = self._keep(combined, "combined")
         double = self.across(combined, self.index_groups(combined))
