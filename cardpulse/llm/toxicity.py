@@ -94,14 +94,12 @@ class ToxicityModel:
         return marginals(toxic, there, self.moves)[0][place, number]
 
 
-def label_words(row: np.ndarray, features: np.ndarray, toxic_doc: np.ndarray, doubt: float) -> np.ndarray:
-    """Label words of toxic documents that betray them.
-
-    A feature is telling if its documents are toxic more often than the share
+def telling_words(row: np.ndarray, features: np.ndarray, toxic_doc: np.ndarray, doubt: float) -> np.ndarray:
+    """Words with a feature whose documents are toxic more often than the share
     of toxic documents explains: the binomial tail, bounded by its Chernoff
-    exponent, stays below ``doubt`` over all features.
-    """
-    share = max(toxic_doc.mean(), 1e-6)
+    exponent, stays below ``doubt`` over all features."""
+    present = np.unique(row)
+    share = min(max(toxic_doc[present].mean(), 1e-6), 1 - 1e-6)
     toxic_word = np.zeros(len(row), bool)
     for kind in features:
         pairs = np.unique(row.astype(np.int64) * BUCKETS + kind)
@@ -109,12 +107,31 @@ def label_words(row: np.ndarray, features: np.ndarray, toxic_doc: np.ndarray, do
         seen = np.bincount(bucket, minlength=BUCKETS)
         bad = np.bincount(bucket, toxic_doc[docs], minlength=BUCKETS)
         rate = np.clip(bad / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
-        excess = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / max(1 - share, 1e-9)))
+        excess = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
         telling = (rate > max(0.9, share)) & (excess > math.log((seen > 0).sum() / doubt))
         toxic_word |= telling[kind]
     return toxic_word & toxic_doc[row].astype(bool)
 
 
+def label_words(row: np.ndarray, features: np.ndarray, toxic_doc: np.ndarray, doubt: float) -> np.ndarray:
+    """Label the words of toxic documents that betray them.
+
+    Documents explained by their words leave, which makes rarer words telling
+    among the rest, until none are found.
+    """
+    toxic_word = np.zeros(len(row), bool)
+    left = np.arange(len(row))
+    while len(left) and toxic_doc[row[left]].any():
+        found = left[telling_words(row[left], features[:, left], toxic_doc, doubt)]
+        if not len(found):
+            break
+        toxic_word[found] = True
+        explained = np.zeros(len(toxic_doc), bool)
+        explained[row[found]] = True
+        left = left[~explained[row[left]]]
+    return toxic_word
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, per_class: int = 2000, chains_per_class: int = 6000,
     rounds: int = 20, doubt: float = 0.01,
