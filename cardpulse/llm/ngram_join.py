@@ -83,8 +83,8 @@ class NgramJoin:
         """Hash beginnings, sorted, of the n-grams that many documents have.
 
         Chunks send the beginnings of their n-grams' hashes packed by bucket;
-        each bucket is sorted and counted by itself.  The bound on the count
-        rises with the table, which keeps the list short.
+        each bucket is sorted and counted by itself.  Of more than
+        ``MOST_FREQUENT`` such n-grams the most frequent ones are taken.
         """
         bits = max(BUCKETS, self.docs.count() // 20_000).bit_length() - 1
         size = self.size
@@ -100,17 +100,20 @@ class NgramJoin:
                         pa.array(np.arange(2**bits), pa.int32()), pa.array([p.tobytes() for p in packed], pa.binary()),
                     ], names=["bucket", "packed"]).filter(pa.array(np.diff(ends, prepend=0) > 0))
 
-        packed = self._keep(self.docs.select("text").mapInArrow(pack, "bucket int, packed binary"), "packed")
-        total = (packed.agg(F.sum(F.octet_length("packed"))).first()[0] or 0) // 4
-        least = max(self.rare, total // MOST_FREQUENT)
+        least = self.rare
 
         def count(table: pa.Table) -> pa.Table:
             grams = np.sort(np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint32))
             starts = np.flatnonzero(np.diff(grams.astype(np.int64), prepend=-1))
-            many = grams[starts[np.diff(np.append(starts, len(grams))) > least]].astype(np.int64)
-            return pa.table({"gram": (np.int64(table["bucket"][0].as_py()) << np.int64(32)) | many})
-
-        found = packed.groupBy("bucket").applyInArrow(count, "gram long").toArrow().column(0).to_numpy()
+            sizes = np.diff(np.append(starts, len(grams)))
+            many = grams[starts[sizes > least]].astype(np.int64)
+            return pa.table({
+                "gram": (np.int64(table["bucket"][0].as_py()) << np.int64(32)) | many, "many": sizes[sizes > least],
+            })
+
+        packed = self.docs.select("text").mapInArrow(pack, "bucket int, packed binary")
+        counted = self._keep(packed.groupBy("bucket").applyInArrow(count, "gram long, many long"), "frequent")
+        found = counted.orderBy(F.desc("many"), "gram").limit(MOST_FREQUENT).select("gram").toArrow().column(0).to_numpy()
         self.shift = 32 - bits
         return np.sort(found).astype(np.uint64)
 
@@ -228,13 +231,14 @@ class NgramJoin:
         )
 
         grams = sets.select("node", "n", F.posexplode("prefix").alias("place", "key"))
-        shared = grams.groupBy("key").agg(
-            F.count("*").alias("many"), F.min(F.struct(F.col("place") / F.col("n"), "node", "n", "place")).alias("typical")
-        ).filter("many > 1")
+        shared = grams.groupBy("key").count().filter("count > 1").select("key")
         grams = self._keep(grams.join(shared, "key"), "grams")
+        typical = grams.groupBy("key").agg(
+            F.min(F.struct(F.col("place") / F.col("n"), "node", "n", "place")).alias("typical")
+        )
 
         # Near copies: each set is compared with the one that has least before the shared n-gram.
-        near = grams.select("node", "n", "place", *[F.col(f"typical.{c}").alias(f"{c}_b") for c in ("node", "n", "place")])
+        near = grams.join(typical, "key").select("node", "n", "place", *[F.col(f"typical.{c}").alias(f"{c}_b") for c in ("node", "n", "place")])
         near = near.filter((F.col("node") != F.col("node_b")) & self.may_link()).select(
             F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")
         ).distinct()
