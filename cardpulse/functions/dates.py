@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 # Patterns of the ISO forms the profiler accepts: a local date-time with
 # optional seconds and a 1-9 digit fraction, then optionally Z or +-HH:MM,
 # then optionally a [zone id] after that offset.
-DATE10_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE10_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 LOCAL_DATE_TIME_PATTERN = (
     r"\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
 )
 OFFSET_PATTERN = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 ZONE_PATTERN = r"\[[A-Za-z][A-Za-z0-9~/._+-]*\]"
 ISO_DATE_TIME_PATTERN = (
-    rf"^{LOCAL_DATE_TIME_PATTERN}(?:{OFFSET_PATTERN}(?:{ZONE_PATTERN})?)?$"
+    rf"^{LOCAL_DATE_TIME_PATTERN}(?:{OFFSET_PATTERN}(?:{ZONE_PATTERN})?)?\z"
 )
 # Capture groups: local part truncated to microseconds, and the offset.
 _LOCAL_PART = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)"

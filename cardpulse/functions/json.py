@@ -19,8 +19,14 @@ RAW_MAP = "map<string,string>"
 
 def raw_object(text: Column) -> Column:
     """Fields of a JSON object as ``map<string,string>``; null when the text is
-    null, not valid JSON or not an object."""
-    return F.from_json(text, RAW_MAP)
+    null, not valid JSON or not an object.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: anything before or after the object then shows.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{RAW_MAP}>", strict)
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
 
 
 def amount_and_fault(obj: Column, name: str = "amount") -> tuple[Column, Column]:

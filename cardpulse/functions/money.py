@@ -9,7 +9,7 @@ from cardpulse.schemas import MONEY
 
 # A plain decimal number: optional sign, digits, optional fraction, optional
 # exponent, no thousands separator.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def money(col: Column | str = "amount") -> Column:

@@ -182,6 +182,8 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
         u = u.unionByName(_state_markers(summaries), allowMissingColumns=True).unionByName(
             _bucket_markers(summaries), allowMissingColumns=True
         )
+    # One exchange serves every window below, whichever columns are read.
+    u = u.repartition("key", "chunk") if plan.has_hot else u.repartition("key")
     w0 = (
         Window.partitionBy("key", "chunk")
         .orderBy("mk", "seq")

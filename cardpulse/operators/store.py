@@ -37,19 +37,26 @@ def upsert_transactions(stored: DataFrame, batch: DataFrame, order: list[str] |
     return kept.unionByName(incoming)
 
 
-def next_version_path(spark: SparkSession, table_root: str) -> str:
-    """Folder of the next version under ``table_root`` (``v=000001``...)."""
+def versions(spark: SparkSession, table_root: str, complete: bool = False) -> list[int]:
+    """Numbers of the versions under ``table_root`` (``v=000001``...), or only
+    of those whose write was completed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_root)
     fs = path.getFileSystem(conf)
-    versions = []
+    found = []
     if fs.exists(path):
         for st in fs.listStatus(path):
             name = st.getPath().getName()
             if name.startswith("v=") and name[2:].isdigit():
-                versions.append(int(name[2:]))
-    return f"{table_root.rstrip('/')}/v={max(versions, default=0) + 1:06d}"
+                if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    found.append(int(name[2:]))
+    return found
+
+
+def next_version_path(spark: SparkSession, table_root: str) -> str:
+    """Folder of the next version, after all there are, complete or not."""
+    return f"{table_root.rstrip('/')}/v={max(versions(spark, table_root), default=0) + 1:06d}"
 
 
 def commit_version(df: DataFrame, spark: SparkSession, table_root: str) -> str:
@@ -68,9 +75,8 @@ WRITE_ORDER = "_write_order"
 
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the newest version under ``table_root``, or None."""
-    path = next_version_path(spark, table_root)
-    number = int(path.rsplit("=", 1)[1]) - 1
+    """Path of the newest complete version under ``table_root``, or None."""
+    number = max(versions(spark, table_root, complete=True), default=0)
     return f"{table_root.rstrip('/')}/v={number:06d}" if number > 0 else None
 
 

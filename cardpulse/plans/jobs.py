@@ -464,7 +464,12 @@ def enrich_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_upload_lines(read_table(spark, folder, "upload_lines"))
+    out = run_folder(spark, "read_csv_uploads")
+    parsed = parse_upload_lines(read_table(spark, folder, "upload_lines"), keep_line=True)
+    parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "upload_name", "line_no", "line", "reject_reason"
+    ).write.parquet(f"{out}/quarantine")
+    return parsed.drop("line")
 
 
 def _checked_uploads(spark: SparkSession, folder: str, out: str, lines: DataFrame | None = None) -> DataFrame:
@@ -472,14 +477,14 @@ def _checked_uploads(spark: SparkSession, folder: str, out: str, lines: DataFram
     given) parsed and checked once into a table; rejected lines are written
     to quarantine and accepted ones returned."""
     lines = lines if lines is not None else read_table(spark, folder, "upload_lines")
-    parsed = parse_upload_lines(lines).withColumn("key", F.col("customer_id"))
+    parsed = parse_upload_lines(lines, keep_line=True).withColumn("key", F.col("customer_id"))
     checked = _written(
         spark,
         parsed.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr())),
         f"{out}/checked",
     )
     checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    return checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return checked.filter(F.col("reject_reason").isNull()).drop("reject_reason", "line")
 
 
 def csv_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -564,7 +569,7 @@ def stream_profile_updates_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every update the continuous profiler emits, one per accepted payment
     (late-data rule included), for replaying what the scorer saw."""
     updates, _ = _run_payment_stream(spark, folder, "stream_profile_updates_log")
-    return updates.select(
+    return updates.filter("folded").select(
         "seq", "record_ts", F.col("key").alias("customer_id"), *sj.UPDATE_PROFILE_COLS[1:]
     )
 

@@ -362,7 +362,7 @@ FAN_OUT_REQUESTS_SQL = f"""SELECT request_id, CAST(i AS INTEGER) AS copy,
 FROM api_requests, range(10) AS t(i)
 WHERE {_is_object('body')} AND json_type(body, '$.customer_id') = 'VARCHAR'"""
 
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_CSV_FIELD = r',((?:"(?:[^"]|"")*")?[^,]*)'
 
 
 def _csv_field(i: int) -> str:
@@ -377,7 +377,7 @@ def _csv_field(i: int) -> str:
 READ_CSV_UPLOADS_SQL = f"""WITH l AS (
   SELECT upload_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM upload_lines WHERE line_no <> 1
 ),
-p AS (SELECT upload_name, line_no, regexp_extract_all(t, '{_CSV_FIELD}', 1) AS toks FROM l WHERE t <> ''),
+p AS (SELECT upload_name, line_no, regexp_extract_all(',' || t, '{_CSV_FIELD}', 1) AS toks FROM l WHERE t <> ''),
 f AS (
   SELECT upload_name, line_no, len(toks) AS n,
     {", ".join(f"{_csv_field(i)} AS {s}" for i, (s, _) in enumerate(_CAMEL))}

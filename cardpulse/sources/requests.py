@@ -42,7 +42,7 @@ def string_customer_id(body: F.Column) -> F.Column:
     cid = F.try_variant_get(v, "$.customer_id", "variant")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     is_str = F.coalesce(F.schema_of_variant(cid) == "STRING", F.lit(False))
-    return F.when(is_obj & is_str, F.try_variant_get(v, "$.customer_id", "string"))
+    return F.when(raw_object(body).isNotNull() & is_obj & is_str, F.try_variant_get(v, "$.customer_id", "string"))
 
 
 def read_request_files(spark, path: str, content_type: str = "application/json") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,8 +117,20 @@ def _committed(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` as parquet at ``path`` unless a completed write is
     already there (a micro-batch replayed after a restart produces the same
-    rows).  Nothing is ever removed.  Returns whether it wrote."""
-    if _committed(df.sparkSession, path):
+    rows).  Returns whether it wrote.
+
+    Each attempt has a folder of its own, hidden from readers by its leading
+    underscore, and is moved into place once complete; what a stopped attempt
+    left behind is never read or added to.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    if _committed(spark, path):
         return False
-    df.write.mode("append").parquet(path)
+    parent, _, name = path.rpartition("/")
+    attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source, target = jvm_path(attempt), jvm_path(path)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise RuntimeError(f"could not move {attempt} to {path}")
     return True

@@ -14,32 +14,37 @@ from pyspark.sql import functions as F
 from cardpulse.functions.money import decimal_text_to_double
 from cardpulse.schemas import TX_FIELDS
 
-# One CSV field: a double-quoted string with doubled quotes inside, or a
-# run of non-comma characters; each is preceded by a comma or the start.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A double-quoted string with doubled quotes inside.  The quantifiers never
+# give back what they took, so long fields need no stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# One CSV field after its comma: a quoted string and whatever follows it, or
+# plain text.  Lines get a comma in front, so an empty first field counts.
+_FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 
 
 def _unquote(tok: F.Column) -> F.Column:
-    quoted = tok.startswith('"') & tok.endswith('"') & (F.length(tok) >= 2)
+    quoted = F.regexp_like(tok, F.lit(rf"^{_QUOTED}\z"))
     inner = F.regexp_replace(F.substring(tok, F.lit(2), F.length(tok) - 2), '""', '"')
     text = F.when(quoted, inner).otherwise(tok)
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
 
 
-def parse_upload_lines(lines: DataFrame) -> DataFrame:
+def parse_upload_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Parse data lines of landed CSV uploads.
 
     The first line of a file is the header and yields nothing; a trailing
     carriage return is dropped and lines then empty yield nothing.  One row
     per remaining line: upload_name, line_no, the twelve fields (empty as
     null), amount as double, and reject_reason (wrong_field_count,
-    bad_amount or null).  Rejected rows have all twelve fields null.
+    bad_amount or null).  Rejected rows have all twelve fields null.  Text
+    after a closing quote is kept, quotes and all.  ``keep_line`` adds the
+    original ``line``.
     """
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     staged = lines.filter(F.col("line_no") != 1).select(
-        "upload_name", "line_no", text.alias("_text")
+        "upload_name", "line_no", "line", text.alias("_text")
     ).filter(F.col("_text") != "")
-    staged = staged.withColumn("_tok", F.regexp_extract_all(F.col("_text"), F.lit(_FIELD), 1))
+    staged = staged.withColumn("_tok", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD), 1))
     fields = [_unquote(F.col("_tok").getItem(i)) for i in range(len(TX_FIELDS))]
     amount_text = fields[TX_FIELDS.index("amount")]
     amount = decimal_text_to_double(amount_text)
@@ -54,7 +59,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     for name, f in zip(TX_FIELDS, fields):
         v = amount if name == "amount" else f
         out.append(F.when(ok, v).alias(name))
-    return staged.select("upload_name", "line_no", *out, "reject_reason")
+    return staged.select("upload_name", "line_no", *out, "reject_reason", *["line"] * keep_line)
 
 
 def read_upload_files(spark, path: str) -> DataFrame:

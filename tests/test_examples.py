@@ -18,6 +18,9 @@ from cardpulse.operators.validate import validate_transactions
 from cardpulse.schemas import TX_FIELDS
 from cardpulse.sources.feeds import decode_replay
 from cardpulse.sources.sinks import publish_profiles
+from cardpulse.functions.dates import is_iso_date_time
+from cardpulse.functions.json import raw_object
+from cardpulse.functions.money import decimal_text_to_double
 from cardpulse.sources.uploads import parse_upload_lines
 from cardpulse.streaming import jobs as sj
 
@@ -117,48 +120,79 @@ def test_late_rule_per_window(spark):
     assert out[5].total_amount == 5.0
 
 
-def test_csv_repeated_id_and_json(spark):
-    # Made-up upload lines, including deliberately broken ones.
-    header = ",".join(TX_FIELDS)
+def _upload(spark, lines):
+    return spark.createDataFrame(
+        [("landing/day.csv", i + 2, line) for i, line in enumerate(lines)], "upload_name string, line_no long, line string"
+    )
+
+
+def test_csv_fields_by_hand(spark):
+    """Made-up upload lines, some deliberately malformed."""
+    long_name = "Kiosk, " * 15_000
     lines = [
-        header,
-        "T1,A1,C101,100,EUR,credit Card,In Store,2025-05-12T10:00:00Z,France,Lyon,Corner Shop,Pending",
-        "T1,A1,C101,200,EUR,credit Card,In Store,2025-05-12T10:00:00Z,France,Lyon,Corner Shop,Pending",
-        "T1,A1,C1021,200,EUR,debit Card,In Store,2025-05-12T10:00:00Z,France,Lyon,Corner Shop,Pending",
-        '"T9","A9","C9","1,234.50",EUR,Cash,x,2025-05-12,F,L,"Say ""hi""",Done\r',
-        "T8,A8,C8,1,EUR,Cash,x,2025-05-12,F,L,M",
-        "",
+        ",ACC-7,CU-NORTH,12.5,chf,WALLET,Phone,2025-06-03,Norway,Bergen,Tea & Co,ok",
+        f'P-2,ACC-7,CU-NORTH,3,chf,Debit CARD,Shop,2025-06-04T08:30:00+02:00,Norway,Bergen,"{long_name}",ok',
+        'P-3,ACC-8,CU-SOUTH,-4.25,chf,CREDIT card,Shop,2025-06-05T23:59:01Z,Chile,Arica,"Moon" Bakery,ok\r',
+        'P-4,ACC-8,CU-SOUTH,1,chf,Cash,"say ""no""",2025-06-05,Chile,Arica,"",ok',
+        'P-5,ACC-8,CU-SOUTH,"7,000",chf,Cash,Shop,2025-06-05,Chile,Arica,Stall,ok',
+        "P-6,ACC-8,CU-SOUTH,1,chf,Cash",
+        ",,,,,,,,,,,,",
+        "\r",
     ]
-    up = spark.createDataFrame(
-        [("landing/f.csv", i + 1, line) for i, line in enumerate(lines)], "upload_name string, line_no long, line string"
-    )
-    parsed = {r.line_no: r for r in parse_upload_lines(up).collect()}
-    assert set(parsed) == {2, 3, 4, 5, 6}
-    assert parsed[5].reject_reason == "bad_amount" and parsed[6].reject_reason == "wrong_field_count"
-    good = parse_upload_lines(up).filter(F.col("reject_reason").isNull())
-    tx = good.withColumn("key", F.col("customer_id")).withColumn("seq", F.col("line_no")).withColumn(
-        "record_ts", F.lit(dt.datetime(2025, 5, 12, 10, 0, 0))
-    )
-    prof = {r.customer_id: r for r in profile_snapshot(tx).collect()}
-    assert (prof["C101"].trx_1m, prof["C101"].trx_24h, prof["C101"].total_amount) == (2, 2, 300.0)
-    assert prof["C101"].trx_count_since_last_credit == 0 and prof["C101"].last_debit_date is None
-    assert prof["C1021"].last_debit_date == dt.date(2025, 5, 12) and prof["C1021"].total_amount == 200.0
-    msgs = {r.key: json.loads(r.value) for r in publish_profiles(profile_snapshot(tx)).collect()}
-    assert msgs["C101"]["last_time_using_credit"] == "2025-05-12T10:00"
-    assert msgs["C1021"]["last_time_using_credit"] is None and msgs["C101"]["complete"] is True
-    assert "last_time_using_type" in msgs["C101"]
+    parsed = {r.line_no: r for r in parse_upload_lines(_upload(spark, lines), keep_line=True).collect()}
+    assert set(parsed) == set(range(2, 9))
+    assert [parsed[n].reject_reason for n in range(2, 9)] == [None] * 4 + ["bad_amount"] + ["wrong_field_count"] * 2
+    assert parsed[2].transaction_id is None and parsed[2].account_number == "ACC-7" and parsed[2].status == "ok"
+    assert parsed[3].merchant_name == long_name and parsed[4].merchant_name == '"Moon" Bakery'
+    assert (parsed[5].payment_type, parsed[5].merchant_name) == ('say "no"', None)
+    assert all(parsed[n].line == lines[n - 2] for n in parsed)
+
+
+def test_uploads_to_profiles_messages_and_store(spark):
+    """Made-up payments of two customers, one id sent again with another amount."""
+    lines = [
+        "P-1,ACC-7,CU-NORTH,40,chf,credit CARD,Shop,2025-06-03T07:05:09Z,Norway,Bergen,Tea & Co,ok",
+        "P-2,ACC-7,CU-NORTH,2.5,chf,Debit card,Shop,2025-06-04,Norway,Bergen,Tea & Co,ok",
+        "P-1,ACC-7,CU-NORTH,41,chf,Cash,Shop,2025-06-03T07:05:09Z,Norway,Bergen,Tea & Co,ok",
+        "P-3,ACC-8,CU-SOUTH,9,chf,Cash,Shop,2025-06-05,Chile,Arica,Stall,ok",
+    ]
+    tx = parse_upload_lines(_upload(spark, lines)).drop("reject_reason").withColumns({
+        "key": F.col("customer_id"), "seq": F.col("line_no"), "record_ts": F.lit(dt.datetime(2025, 6, 5, 12, 0, 0)),
+    })
+    north, south = sorted(profile_snapshot(tx).collect(), key=lambda r: r.customer_id)
+    assert (north.trx_1m, north.trx_24h, north.total_amount, north.trx_count_since_last_credit) == (3, 3, 83.5, 2)
+    assert (north.last_debit_date, south.last_debit_date) == (dt.date(2025, 6, 4), None)
+    messages = {r.key: json.loads(r.value) for r in publish_profiles(profile_snapshot(tx)).collect()}
+    assert messages["CU-NORTH"]["last_time_using_credit"] == "2025-06-03T07:05:09"
+    assert messages["CU-SOUTH"]["last_time_using_credit"] is None and messages["CU-SOUTH"]["complete"] is True
     stored = spark.createDataFrame([], ", ".join(f"{f} {'double' if f == 'amount' else 'string'}" for f in TX_FIELDS))
-    table = upsert_transactions(stored, tx.select("seq", *TX_FIELDS)).collect()
-    assert len(table) == 1 and table[0].customer_id == "C1021"
+    table = {r.transaction_id: r.amount for r in upsert_transactions(stored, tx.select("seq", *TX_FIELDS)).collect()}
+    assert table == {"P-1": 41.0, "P-2": 2.5, "P-3": 9.0}
+
+
+def test_json_must_be_one_object(spark):
+    """Made-up bodies: only the first two are a single valid object."""
+    bodies = ['{"a": 1}', ' {"a": "x]["}\n', '{"a": 1} more', '{"a": 1}{"b": 2}', "{'a': 1}", '{"a": 1}, {"b": 2}',
+              '[{"a": 1}]', '{"a": NaN}', "", "null", "7", '{"a": ', None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    read = rows.filter(raw_object(F.col("body")).isNotNull()).collect()
+    assert [r.n for r in read] == [0, 1]
+
+
+def test_line_break_after_the_text_is_refused(spark):
+    row = spark.createDataFrame([("2025-06-03T07:05:09Z", "12.5")], "time string, amount string")
+    broken = row.select(F.concat("time", F.lit("\n")).alias("time"), F.concat("amount", F.lit("\n")).alias("amount"))
+    read = row.union(broken).select(is_iso_date_time("time").alias("time"), decimal_text_to_double(F.col("amount")).alias("amount"))
+    assert [tuple(r) for r in read.collect()] == [(True, 12.5), (False, None)]
 
 
 def test_decode_faults(spark):
     # A made-up transaction and deliberately corrupted copies of it.
     base = {
-        "transactionId": "T2", "accountNumber": "A2", "customerId": "C7", "amount": 250.75,
-        "currency": "EUR", "paymentMethod": "Credit Card", "paymentType": "Online",
-        "transactionDate": "2025-05-12T14:35:00Z", "country": "France", "city": "Lyon",
-        "merchantName": "Book Shop", "status": "Completed",
+        "transactionId": "P-77", "accountNumber": "ACC-3", "customerId": "CU-EAST", "amount": 18.4,
+        "currency": "sek", "paymentMethod": "CREDIT card", "paymentType": "Phone",
+        "transactionDate": "2025-07-09T21:04:00Z", "country": "Kenya", "city": "Kisumu",
+        "merchantName": "Lake Ferry", "status": "ok",
     }
 
     def rec(i, change=None, drop=None, raw=None):
@@ -167,10 +201,10 @@ def test_decode_faults(spark):
         for k in drop or []:
             body.pop(k)
         text = raw if raw is not None else json.dumps(body)
-        return ("txn-replay", 0, i, dt.datetime(2025, 5, 12, 14, 35, i), b"C7", None if text is None else text.encode())
+        return ("txn-replay", 0, i, dt.datetime(2025, 7, 9, 21, 4, i), b"CU-EAST", None if text is None else text.encode())
 
     recs = [
-        rec(0), rec(1, raw='{"transactionId": "T2"'), rec(2, {"channel": "web"}), rec(3, {"amount": "abc"}),
+        rec(0), rec(1, raw='{"transactionId": "P-77"'), rec(2, {"channel": "web"}), rec(3, {"amount": "abc"}),
         rec(4, {"amount": "1.5"}), rec(5, drop=["amount"]), rec(6, drop=["paymentMethod"]),
         rec(7, {"transactionDate": "2025-02-30T10:00:00Z"}), rec(8, {"transactionDate": "2025-05-12"}),
         rec(0),

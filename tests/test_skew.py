@@ -5,6 +5,7 @@ import pytest
 from cardpulse.operators.history import profile_history
 from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import accepted
+from cardpulse.schemas import COUNT_COLS
 from cardpulse.sources.tables import read_payments
 from tests.frames import assert_same, spark_rows
 
@@ -32,3 +33,9 @@ def test_profile_plans_have_one_exchange_and_no_python(spark, sf001, build):
     assert plan.count("Exchange hashpartitioning") == 1
     for python in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
         assert python not in plan
+
+
+def test_counts_alone_plan_one_exchange(spark, sf001):
+    history = profile_history(accepted(read_payments(spark, sf001)))
+    plan = history.select("seq", "customer_id", *COUNT_COLS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
