@@ -105,8 +105,8 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The last update per key (greatest seq), as a profile."""
-    cols = [c for c in updates.columns if c != "key"]
-    last = updates.groupBy("key").agg(F.max_by(F.struct(*cols), "seq").alias("_u"))
+    cols = [c for c in updates.columns if c not in ("key", "folded")]
+    last = updates.filter("folded").groupBy("key").agg(F.max_by(F.struct(*cols), "seq").alias("_u"))
     return last.select(F.col("key").alias("customer_id"), "_u.*")
 
 
@@ -196,7 +196,7 @@ def for_each_batch_folders(
 
 def profile_messages_of(updates: DataFrame) -> DataFrame:
     """Keyed JSON message of each update (the profile topic's format)."""
-    prof = updates.withColumnRenamed("key", "customer_id")
+    prof = updates.filter("folded").withColumnRenamed("key", "customer_id")
     return prof.select("seq", F.col("customer_id").alias("key"), profile_json().alias("value"))
 
 
@@ -252,26 +252,26 @@ def _folder_exists(spark: SparkSession, path: str) -> bool:
 def skip_redelivered(records: DataFrame, log: str) -> DataFrame:
     """Records of one micro-batch not delivered before.
 
-    Offsets grow within a (topic, partition), so a record at or below the
-    greatest offset already handled for its partition is a redelivery.  The
-    greatest offsets handled are kept in small per-batch logs under ``log``
-    (see :func:`log_offsets`): one number per partition and batch.
+    A record is the same as another of its topic, partition and offset,
+    whatever the order of arrival.  The handled offsets are kept under ``log``
+    (see :func:`log_offsets`), sorted, so only the files that reach the batch's
+    lowest offset are read beyond their footers.
     """
     recs = records.dropDuplicates(["topic", "partition", "offset"])
     if not _folder_exists(records.sparkSession, log):
         return recs
-    done = records.sparkSession.read.parquet(log).groupBy("topic", "partition").agg(
-        F.max("offset").alias("done")
-    )
-    return recs.join(F.broadcast(done), ["topic", "partition"], "left").filter(
-        F.col("done").isNull() | (F.col("offset") > F.col("done"))
-    ).drop("done")
+    lowest = recs.agg(F.min("offset")).first()[0]
+    if lowest is None:
+        return recs
+    done = records.sparkSession.read.parquet(log).filter(F.col("offset") >= lowest)
+    return recs.join(done, ["topic", "partition", "offset"], "left_anti")
 
 
 def log_offsets(records: DataFrame, log: str, batch_id: int) -> None:
-    """Record the greatest offset per (topic, partition) of a handled batch."""
+    """Record the topic, partition and offset of every record of a handled batch."""
     write_once(
-        records.groupBy("topic", "partition").agg(F.max("offset").alias("offset")),
+        records.select("topic", "partition", "offset").distinct()
+        .coalesce(1).sortWithinPartitions("topic", "partition", "offset"),
         f"{log}/batch={batch_id:012d}",
     )
 
@@ -308,10 +308,9 @@ def start_landing(
 
     Each batch writes its accepted records to ``out/transactions``, rejected
     ones with their raw value and reason to ``out/quarantine``, and its
-    greatest offset per partition to ``out/offsets``, all in folders named by
-    batch id (a replayed batch finds its own written and skips them).  Records at or below an
-    offset already landed for their partition are redeliveries and are
-    skipped, so the state needed to drop them is one number per partition.
+    offsets to ``out/offsets``, all in folders named by batch id (a replayed
+    batch finds its own written and skips them).  Records with an
+    offset already landed are redeliveries and are skipped.
     """
     writer = records.writeStream.foreachBatch(lambda b, i: land_batch(b, i, out)).option(
         "checkpointLocation", checkpoint
@@ -429,7 +428,7 @@ def start_scoring_pipeline(
     tagged = with_reject_reason(tx)
     acc = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = tagged.filter(F.col("reject_reason").isNotNull())
-    updates = stream_profile_updates(acc).select(
+    updates = stream_profile_updates(acc).filter("folded").select(
         "seq", F.col("key").alias("customer_id"), *COUNT_COLS
     )
     verdicts = _trigger(

@@ -70,6 +70,7 @@ UPDATE_SCHEMA = T.StructType(
         T.StructField("last_time_using_credit", T.TimestampNTZType()),
         T.StructField("trx_count_since_last_credit", T.LongType()),
         T.StructField("total_amount", T.DoubleType()),
+        T.StructField("folded", T.BooleanType()),
     ]
 )
 
@@ -195,9 +196,16 @@ def _fold_batch(pdf: pd.DataFrame, st: dict) -> pd.DataFrame:
         w_bucket=[x for ws in open_w.values() for x in ws],
         w_n=[c for ws in open_w.values() for c in ws.values()],
     )
+    cols["folded"] = np.ones(n, dtype=bool)
     return pd.DataFrame(cols)
 
 
+def _set_aside(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows that arrived after later ones of their key, with no profile."""
+    out = pdf[["key", "seq", "record_ts"]].reindex(columns=[f.name for f in UPDATE_SCHEMA.fields])
+    return out.assign(folded=False)
+
+
 def _units_to_doubles(units: np.ndarray) -> np.ndarray:
     """Units as doubles, correctly rounded like a decimal to double cast.
 
@@ -243,7 +251,10 @@ def _step(pdfs: Iterator[pd.DataFrame], state: GroupState, last_only: bool) -> I
     else:
         st = _initial_state()
     if st["max_seq"] is not None:
-        pdf = pdf[pdf["seq"] > st["max_seq"]]
+        behind = pdf["seq"] <= st["max_seq"]
+        if behind.any():
+            yield _set_aside(pdf[behind])
+        pdf = pdf[~behind]
     if not len(pdf):
         return
     pdf = pdf.reset_index(drop=True)
@@ -262,6 +273,10 @@ def stream_profile_updates(acc: DataFrame, emit: str = "every") -> DataFrame:
     last row only).  Columns: key, seq, record_ts, the five counts with the
     late-data rule, ``win_<size>`` (the row's own window count when the
     window took it, else null), the activity columns and total_amount.
+
+    A profile is a fold in ``seq`` order.  A row whose key has already folded a
+    later one, or the same one before, comes out with ``folded`` false and no
+    profile, so nothing is lost silently; a backfill in order takes it in.
     """
     if emit not in ("every", "last"):
         raise ValueError("emit must be 'every' or 'last'")

@@ -162,3 +162,49 @@ def test_continuous_trigger_with_flush_interval(spark, sf001):
     result = sj.stream_profiles_result(spark.read.parquet(f"{work}/out/updates"))
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(sf001), sql.STREAM_PROFILES_SQL, cols))
+
+
+def _interleaved(table: pa.Table, order: str, landing: str) -> None:
+    """Two files with every other row each, read one after the other."""
+    os.makedirs(landing)
+    table = table.take(pc.sort_indices(table, [(order, "ascending")]))
+    for i in range(2):
+        path = os.path.join(landing, f"part-{i}.parquet")
+        pq.write_table(table.take(list(range(i, table.num_rows, 2))), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_records_out_of_order_are_all_landed(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    _interleaved(pq.read_table(f"{odd}/feed_records.parquet"), "offset", f"{work}/landing")
+    # What a stopped attempt may leave behind: a part of the first batch.
+    spark.range(3).write.parquet(f"{work}/out/transactions/_attempt-batch-000000000000-stopped")
+    schema = spark.read.parquet(f"{odd}/feed_records.parquet").schema
+    src = sj.file_stream(spark, f"{work}/landing", schema, files_per_trigger=1)
+    sj.await_all([sj.start_landing(src, f"{work}/out", f"{work}/cp")])
+    landed = sj.read_landed(spark, f"{work}/out")
+    assert_same(spark_rows(landed), duck_rows(duck(odd), sql.LAND_DECODED_FEED_SQL, landed.columns))
+
+
+def test_payments_behind_their_profile_are_set_aside(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    _interleaved(pq.read_table(f"{odd}/payments.parquet"), "seq", f"{work}/landing")
+    schema = read_payments(spark, odd).select(*PAYMENT_COLS).schema
+    src = sj.file_stream(spark, f"{work}/landing", schema, files_per_trigger=1)
+    sj.await_all(sj.start_profiler(src, f"{work}/out", f"{work}/cp"))
+    updates = spark.read.parquet(f"{work}/out/updates")
+    accepted = duck(odd).execute(f"SELECT count(*) FROM ({sql.PROFILE_HISTORY_SQL}) AS h").fetchone()[0]
+    assert updates.count() == updates.select("seq").distinct().count() == accepted
+    aside = updates.filter("NOT folded")
+    assert 0 < aside.count() < accepted and aside.filter("total_amount IS NOT NULL").count() == 0
+
+
+def test_incomplete_store_version_is_not_read(spark):
+    from cardpulse.operators.store import commit_version, latest_version
+
+    root = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", "")) + "/store"
+    rows = spark.createDataFrame([("P-1",)], "transaction_id string")
+    first = commit_version(rows, spark, root)
+    os.makedirs(f"{root}/v=000002/_temporary")
+    assert latest_version(spark, root) == first
+    assert commit_version(rows, spark, root).endswith("v=000003")
