@@ -303,6 +303,65 @@ def disputed_payment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dispute_rate_by_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of fraud among disputed payments per band of the minute's and the
+    day's count at payment time, to choose a rule's limits from data.
+
+    A transaction's outcome is fraud if any of its disputes is, legit if all
+    are resolved otherwise, else open.
+    """
+    acc, _ = _validate(_payments(spark, folder))
+    fraud = F.col("is_fraud")
+    outcomes = read_table(spark, folder, "disputes").groupBy("transaction_id").agg(
+        F.when(F.max(F.coalesce(fraud, F.lit(False))), "fraud")
+        .when(F.count("*") == F.count(fraud), "legit").otherwise("open").alias("outcome")
+    )
+    disputed = _history(acc, extra=("transaction_id",)).select("transaction_id", "trx_1m", "trx_24h").join(
+        outcomes, "transaction_id"
+    )
+    # Bands double: the greatest power of two up to the count, from its binary digits.
+    band = F.expr("shiftleft(1L, length(bin(trx_24h)) - 1)")
+    resolved, frauds = F.count_if(F.col("outcome") != "open"), F.count_if(F.col("outcome") == "fraud")
+    return disputed.groupBy("trx_1m", band.alias("trx_24h_from")).agg(
+        F.count("*").alias("disputed_payments"), resolved.alias("resolved_payments"), frauds.alias("fraud_payments"),
+        F.when(resolved > 0, frauds / resolved).alias("fraud_share"),
+    )
+
+
+def differing_transactions(written: DataFrame, stored: DataFrame) -> DataFrame:
+    """Transactions of ``written`` that ``stored`` lacks or holds otherwise."""
+    fields = F.struct(*TX_FIELDS)
+    both = written.select("transaction_id", fields.alias("w")).join(
+        stored.select("transaction_id", fields.alias("s")), "transaction_id", "left"
+    )
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"w.{f}").eqNullSafe(F.col(f"s.{f}")), F.lit(f)) for f in TX_FIELDS]), lambda f: f.isNotNull()
+    )
+    missing = F.col("s").isNull()
+    return both.select(
+        "transaction_id", F.when(missing, "missing").otherwise("different").alias("state"),
+        F.when(~missing, differing).alias("differing_fields"),
+    ).filter("state = 'missing' OR size(differing_fields) > 0")
+
+
+def reconcile_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the store table against the last write of each id on the store
+    topic: ids that the table lacks or holds with other values."""
+    good = feeds.decode_store(read_table(spark, folder, "feed_records")).filter("reject_reason IS NULL")
+    written = st.latest_per_id(good, ["timestamp", "partition", "offset"])
+    return differing_transactions(written, read_table(spark, folder, "stored_txns"))
+
+
+def live_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every accepted record of the replay topic, profiled and
+    scored as it arrives with the stand-in rule."""
+    out = run_folder(spark, "live_scoring")
+    schema = read_table(spark, folder, "feed_records").schema
+    src = sj.file_stream(spark, f"{folder.rstrip('/')}/feed_records.parquet", schema)
+    sj.await_all(sj.start_live_scoring(src, sc.stand_in_rule(), f"{out}/out", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/out/verdicts").drop("batch")
+
+
 def train_legit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on payments before the final week, store the model, score the
     final week's payments."""

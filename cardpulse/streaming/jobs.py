@@ -85,15 +85,73 @@ def start_profiler(
         available_now,
         interval,
     ).start()
-    quarantine = _trigger(
-        rejected.writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .outputMode("append"),
+    return [updates, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
+
+
+def start_live_scoring(
+    records: DataFrame, model, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Profile and score the replay topic's records as they arrive.
+
+    Profiles are kept per partition and key, whose records arrive in offset
+    order.  Each batch writes a verdict per accepted record to
+    ``out/verdicts`` and the updates' keyed JSON messages to
+    ``out/profile-updates``; rejected records go to ``out/quarantine``.
+    """
+    from cardpulse.operators.scoring import score
+
+    acc, rejected = _checked_records(records)
+    within = acc.withColumn("key", F.concat_ws(":", "partition", "key"))
+
+    def plain(batch: DataFrame) -> DataFrame:
+        parts = F.split("key", ":", 2)
+        return batch.filter("folded").withColumns({"partition": parts[0].cast("int"), "key": parts[1]})
+
+    def verdicts(batch: DataFrame) -> DataFrame:
+        rows = plain(batch).select(
+            "partition", F.col("seq").alias("offset"), F.col("key").alias("customer_id"), *COUNT_COLS
+        )
+        return score(rows, model)
+
+    writer = for_each_batch_folders(
+        out, {"verdicts": verdicts, "profile-updates": lambda b: profile_messages_of(plain(b))}
+    )
+    scored = _trigger(
+        stream_profile_updates(within)
+        .writeStream.foreachBatch(writer)
+        .option("checkpointLocation", f"{checkpoint}/updates"),
         available_now,
         interval,
     ).start()
-    return [updates, quarantine]
+    return [scored, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
+
+
+def _checked_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted payments and rejected records of the replay topic."""
+    tx = decode_replay(records, dedupe=False).withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
+    checked = tx.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
+    acc = checked.filter(F.col("reject_reason").isNull()).select("seq", "partition", "record_ts", "key", *TX_FIELDS)
+    return acc, checked.filter(F.col("reject_reason").isNotNull()).select(
+        F.lit("txn-replay").alias("topic"), "partition", "offset", "timestamp", "key",
+        F.col("raw_value").alias("value"), "reject_reason",
+    )
+
+
+def _start_quarantine(
+    rejected: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    """Write rejected records to ``out/quarantine``, each delivered one once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = skip_redelivered(batch, f"{out}/quarantined").persist()
+        try:
+            write_once(new.drop("topic"), f"{out}/quarantine/batch={batch_id:012d}")
+            log_offsets(new, f"{out}/quarantined", batch_id)
+        finally:
+            new.unpersist()
+
+    query = rejected.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/quarantine")
+    return _trigger(query, available_now, interval).start()
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
@@ -215,13 +273,7 @@ def start_feed_profiler(
     keyed JSON messages to ``out/profile-updates``; undecodable and invalid
     records go to ``out/quarantine`` with their reason.
     """
-    decoded = decode_replay(records, dedupe=False)
-    tx = decoded.withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
-    checked = tx.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
-    acc = checked.filter(F.col("reject_reason").isNull()).select("seq", "record_ts", "key", *TX_FIELDS)
-    rejected = checked.filter(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "key", F.col("raw_value").alias("value"), "reject_reason"
-    )
+    acc, rejected = _checked_records(records)
     writer = for_each_batch_folders(
         out, {"updates": lambda b: b, "profile-updates": profile_messages_of}
     )
@@ -232,15 +284,73 @@ def start_feed_profiler(
         available_now,
         interval,
     ).start()
-    quarantine = _trigger(
-        rejected.writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .outputMode("append"),
+    return [updates, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
+
+
+def start_live_scoring(
+    records: DataFrame, model, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Profile and score the replay topic's records as they arrive.
+
+    Profiles are kept per partition and key, whose records arrive in offset
+    order.  Each batch writes a verdict per accepted record to
+    ``out/verdicts`` and the updates' keyed JSON messages to
+    ``out/profile-updates``; rejected records go to ``out/quarantine``.
+    """
+    from cardpulse.operators.scoring import score
+
+    acc, rejected = _checked_records(records)
+    within = acc.withColumn("key", F.concat_ws(":", "partition", "key"))
+
+    def plain(batch: DataFrame) -> DataFrame:
+        parts = F.split("key", ":", 2)
+        return batch.filter("folded").withColumns({"partition": parts[0].cast("int"), "key": parts[1]})
+
+    def verdicts(batch: DataFrame) -> DataFrame:
+        rows = plain(batch).select(
+            "partition", F.col("seq").alias("offset"), F.col("key").alias("customer_id"), *COUNT_COLS
+        )
+        return score(rows, model)
+
+    writer = for_each_batch_folders(
+        out, {"verdicts": verdicts, "profile-updates": lambda b: profile_messages_of(plain(b))}
+    )
+    scored = _trigger(
+        stream_profile_updates(within)
+        .writeStream.foreachBatch(writer)
+        .option("checkpointLocation", f"{checkpoint}/updates"),
         available_now,
         interval,
     ).start()
-    return [updates, quarantine]
+    return [scored, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
+
+
+def _checked_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted payments and rejected records of the replay topic."""
+    tx = decode_replay(records, dedupe=False).withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
+    checked = tx.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
+    acc = checked.filter(F.col("reject_reason").isNull()).select("seq", "partition", "record_ts", "key", *TX_FIELDS)
+    return acc, checked.filter(F.col("reject_reason").isNotNull()).select(
+        F.lit("txn-replay").alias("topic"), "partition", "offset", "timestamp", "key",
+        F.col("raw_value").alias("value"), "reject_reason",
+    )
+
+
+def _start_quarantine(
+    rejected: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    """Write rejected records to ``out/quarantine``, each delivered one once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = skip_redelivered(batch, f"{out}/quarantined").persist()
+        try:
+            write_once(new.drop("topic"), f"{out}/quarantine/batch={batch_id:012d}")
+            log_offsets(new, f"{out}/quarantined", batch_id)
+        finally:
+            new.unpersist()
+
+    query = rejected.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/quarantine")
+    return _trigger(query, available_now, interval).start()
 
 
 def _folder_exists(spark: SparkSession, path: str) -> bool:
