@@ -278,16 +278,25 @@ def score_transactions(spark: SparkSession, folder: str, model=None) -> DataFram
     return sc.score(feats, model if model is not None else sc.stand_in_rule())
 
 
+def _with_outcome(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows with the ``actual`` outcome of their transaction_id, null if it has
+    none.  Rows without an id get a join key of their own, or all of them would
+    meet in one task."""
+    own = F.coalesce("transaction_id", F.concat(F.lit("\0"), F.col("seq").cast("string")))
+    outcomes = labels.select(F.col("transaction_id").alias("_id"), "actual")
+    return rows.withColumn("_key", own).join(outcomes, F.col("_key") == F.col("_id"), "left").drop("_key", "_id")
+
+
 def evaluate_scoring_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of the stand-in rule against resolved dispute outcomes."""
     acc, _ = _validate(_payments(spark, folder))
     scored = sc.score(
-        _history(acc, extra=("transaction_id",)).select("transaction_id", *COUNT_COLS),
+        _history(acc, extra=("transaction_id",)).select("seq", "transaction_id", *COUNT_COLS),
         sc.stand_in_rule(),
-        keep=["transaction_id"],
+        keep=["seq", "transaction_id"],
     )
     labels = sc.dispute_labels(read_table(spark, folder, "disputes"))
-    labelled = scored.join(labels, "transaction_id", "left").withColumn(
+    labelled = _with_outcome(scored, labels).withColumn(
         "actual", F.coalesce("actual", F.lit("unlabelled"))
     )
     return labelled.groupBy("is_transaction_legit", "actual").agg(F.count(F.lit(1)).alias("payments"))
@@ -371,7 +380,7 @@ def train_legit_model(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "customer_id", "record_ts", "transaction_id", *COUNT_COLS
     )
     labels = sc.dispute_labels(read_table(spark, folder, "disputes"))
-    rows = hist.join(labels, "transaction_id", "left").withColumn(
+    rows = _with_outcome(hist, labels).withColumn(
         "actual", F.coalesce("actual", F.lit("legit"))
     )
     cut = F.lit(TRAIN_UNTIL).cast("timestamp")
