@@ -79,6 +79,11 @@ class NgramJoin:
         table.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{name}")
 
+    def _remove(self, name: str) -> None:
+        """Free the space of a table that this run wrote and has read to the end."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def frequent_grams(self) -> np.ndarray:
         """Hash beginnings, sorted, of the n-grams that many documents have.
 
@@ -196,9 +201,10 @@ class NgramJoin:
         return self._keep(compared.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), name)
 
     def may_link(self) -> Column:
-        """Whether sets of ``n`` and ``n_b`` whose first shared n-gram stands at
-        ``place`` and ``place_b`` of their prefixes can still reach the overlap."""
-        left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+        """Whether sets of ``n`` and ``n_b`` whose first or second shared n-gram
+        stands at ``place`` and ``place_b`` of their prefixes can still reach the
+        overlap."""
+        left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) + 1
         return (100 + self.percent) * left >= self.percent * (F.col("n") + F.col("n_b"))
 
     def across(self, index: DataFrame, groups: DataFrame) -> DataFrame:
@@ -230,15 +236,24 @@ class NgramJoin:
             members.join(chosen.select("node", "one.*"), ["node", "doc", "body"]).dropDuplicates(["node"]), "nodes"
         )
 
+        members = self._keep(members.select("doc", "body", "n", "node"), "members")
+        self._remove("sets")
+
         grams = sets.select("node", "n", F.posexplode("prefix").alias("place", "key"))
         shared = grams.groupBy("key").count().filter("count > 1").select("key")
         grams = self._keep(grams.join(shared, "key"), "grams")
         typical = grams.groupBy("key").agg(
-            F.min(F.struct(F.col("place") / F.col("n"), "node", "n", "place")).alias("typical")
+            F.min(F.struct(F.col("place") / F.col("n"), "node", "n", "place")).alias("typical"), F.min("n").alias("least")
         )
+        # Sets too special before the n-gram to link with even the smallest set that has it
+        # need not meet the others: in a large group of copies, that is most of its outsiders.
+        smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * self.percent / 100))
+        reaches = (100 + self.percent) * (F.col("n") - F.col("place") + 1) >= self.percent * (F.col("n") + smallest)
+        grams = self._keep(grams.join(typical, "key").filter(reaches), "reaching")
+        self._remove("grams")
 
         # Near copies: each set is compared with the one that has least before the shared n-gram.
-        near = grams.join(typical, "key").select("node", "n", "place", *[F.col(f"typical.{c}").alias(f"{c}_b") for c in ("node", "n", "place")])
+        near = grams.select("node", "n", "place", *[F.col(f"typical.{c}").alias(f"{c}_b") for c in ("node", "n", "place")])
         near = near.filter((F.col("node") != F.col("node_b")) & self.may_link()).select(
             F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")
         ).distinct()
