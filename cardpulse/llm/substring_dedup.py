@@ -28,6 +28,8 @@ NO_ID = -(2**63)
 GRAM = 16
 PLACE_BITS = np.uint64(28)
 BUCKETS = 64
+#: Bytes of text parsed at a time; a parse takes about a hundred times as much memory.
+PARSED = 200_000
 _BASE = 0x9E3779B97F4A7C15
 #: A document in packed entries: its id and a part of its text's hash.
 DOC = np.dtype([("doc", "<i8"), ("tag", "<i4")])
@@ -115,7 +117,7 @@ def find_repeats(docs: DataFrame, length: int, folder: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", PARSED):
                 ids = np.empty(len(part), DOC)
                 ids["doc"], ids["tag"] = part.column("doc").to_numpy(), part.column("tag").to_numpy()
                 trigger, phrase, row, at, starts = phrases(*text_bytes(part.column("text")), length)
@@ -133,16 +135,18 @@ def find_repeats(docs: DataFrame, length: int, folder: str) -> DataFrame:
                 ends = np.searchsorted(place, np.arange(2 ** (bits + 1)), "right")
                 pieces = [p.tobytes() for p in np.split(found, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(2**bits), pa.int32()), pa.array([ids.tobytes()] * 2**bits, pa.binary()),
+                    pa.array(np.arange(2**bits), pa.int32()), pa.array([zstandard.compress(ids.tobytes())] * 2**bits, pa.binary()),
                     pa.array(pieces[::2], pa.binary()), pa.array(pieces[1::2], pa.binary()),
                 ], names=["bucket", "docs", "open", "known"])
 
     def unpack(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-        found, ids = [], []
-        for docs_, packed in zip(table["docs"].to_pylist(), table[column].to_pylist()):
-            found.append(np.frombuffer(packed, PHRASE))
-            ids.append(np.frombuffer(docs_, DOC)[found[-1]["row"]])
-        return np.concatenate(found), np.concatenate(ids)
+        found = np.frombuffer(b"".join(v.as_py() for v in table[column]), PHRASE)
+        ids, at = np.empty(len(found), DOC), 0
+        for docs_, packed in zip(table["docs"], pa.compute.binary_length(table[column]).to_pylist()):
+            to = at + packed // PHRASE.itemsize
+            ids[at:to] = np.frombuffer(zstandard.decompress(docs_.as_py()), DOC)[found["row"][at:to]]
+            at = to
+        return found, ids
 
     def as_table(found: np.ndarray, ids: np.ndarray, trigger: np.ndarray | None) -> pa.Table:
         key = pa.nulls(len(found), pa.int64()) if trigger is None else pa.array(trigger, pa.int64())
@@ -220,7 +224,7 @@ def find_repeats(docs: DataFrame, length: int, folder: str) -> DataFrame:
     )
     suffixes = (
         _texts(docs).join(wanted, ["doc", "tag"]).mapInArrow(cut, "doc long, tag int, at int, trigger long, phrase binary")
-        .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(2 ** (bits + 2))).alias("part")).applyInArrow(sort_suffixes, runs)
+        .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(2 ** (bits + 1))).alias("part")).applyInArrow(sort_suffixes, runs)
     )
     suffixes.write.parquet(f"{folder}/suffixes")
     return found.filter("trigger IS NULL").drop("trigger").union(spark.read.parquet(f"{folder}/suffixes"))
