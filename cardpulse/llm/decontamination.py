@@ -1,16 +1,13 @@
-"""Benchmark items inside documents, found by hashing of embedded windows.
-
-Windows of words are embedded by a random walk (Chakraborty, Goldenberg and
-Koucky): each step writes the current word and moves on or stays, as a random
-function of step and word says.  Windows a few edits apart come out with few
-differing places, so hashes of a few sampled places collide.  Enough walks are
-repeated to reach a target recall, and every collision is verified by the exact
-edit distance of the item to the text around it.
+"""Benchmark items inside documents, edits included.
+
+An item with some allowed edits is cut into one piece more than that.  An edit
+spoils one piece at most, so wherever the item occurs, one of its pieces occurs
+word for word.  Pieces are looked up at every word of a document, and around
+each hit the exact edit distance decides.  No occurrence is missed.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,117 +15,126 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm.text import LETTERS, Words, map_text, mix
+from cardpulse.llm.text import LETTERS, Words, map_text
 from cardpulse.session import ship_package
 from cardpulse.sources.tables import read_table
 
 MATCHES = "array<struct<item_id: bigint, similarity: double>>"
 #: Items of fewer words say too little to be recognised.
 LEAST_WORDS = 5
-PLACES = 4
+#: Words of a piece that are looked up.
+KEY_WORDS = 4
 
 
-def window_of(words: int) -> tuple[int, int]:
-    """Window length and stride in documents for an item of so many words.
+def run_hashes(h: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each word on, as far as there are so many."""
+    size = max(0, len(h) - length + 1)
+    key = h[:size].copy()
+    for ahead in range(1, length):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + h[ahead:ahead + size]
+    return key
 
-    An item has windows at every word, so one of them meets a document's
-    stride, and an item of some length gets several chances.
-    """
-    if words >= 32:
-        return 16, 8
-    return (8, 4) if words >= 11 else (words, 1)
-
-
-def walk(h: np.ndarray, start: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """Hash of sampled places of the embedding of each window."""
-    rng = np.random.default_rng([length, seed])
-    steps = 3 * length // 2
-    places = set(rng.choice(steps, min(PLACES, steps), replace=False).tolist())
-    turns = rng.integers(0, 2**63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    at, key = np.zeros(len(start), np.int64), np.full(len(start), length, np.uint64)
-    for step in range(max(places) + 1):
-        word = np.where(at < length, h[start + np.minimum(at, length - 1)], np.uint64(0))
-        if step in places:
-            key = (key ^ word) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        at += ((word * turns[step]) >> np.uint64(63)).astype(np.int64)
-    return mix(key)
-
-
-def edit_similarity(item: np.ndarray, text: np.ndarray) -> float:
-    """1 - (edits between the item and the nearest stretch of text) / words."""
-    index = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for number, word in enumerate(item, 1):
-        new = np.minimum(row + 1, np.append(number, row[:-1] + (text != word)))
-        row = np.minimum.accumulate(new - index) + index
-    return 1 - row.min() / len(item)
+
+def fewest_edits(item: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Edits between the item and the nearest stretch of each column of words."""
+    index = np.arange(len(texts) + 1, dtype=np.int32)[:, None]
+    row = np.zeros((len(texts) + 1, texts.shape[1]), np.int32)
+    for word in item:
+        new = row + 1
+        np.minimum(new[1:], row[:-1] + (texts != word), out=new[1:])
+        row = np.minimum.accumulate(new - index, axis=0) + index
+    return row.min(axis=0)
+
+
+@dataclass
+class Pieces:
+    """Hashes of equally long pieces in order, with the item and the place in it."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+
+    def __post_init__(self):
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.items, self.offsets = self.keys[order], self.items[order], self.offsets[order]
+        bits = min(24, max(10, len(order).bit_length() + 4))
+        self.shift = np.uint64(64 - bits)
+        self.seen = np.zeros(1 << bits, bool)
+        self.seen[self.keys >> self.shift] = True
+
+    def hits(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position in ``keys``, item and place in the item of every equal pair."""
+        at = np.flatnonzero(self.seen[keys >> self.shift])
+        first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+        many = last - first
+        own = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+        return np.repeat(at, many), self.items[own], self.offsets[own]
 
 
 @dataclass
 class ItemIndex:
-    """Hashed windows of benchmark items."""
+    """Pieces of benchmark items by their length in words."""
 
     ids: list
     words: list[np.ndarray]
-    keys: dict[tuple[int, int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
-    similarity: float
+    edits: list[int]
+    pieces: dict[int, Pieces]
 
     @classmethod
-    def build(cls, ids: list, texts: list, similarity: float, recall: float) -> ItemIndex:
+    def build(cls, ids: list, texts: list, similarity: float) -> ItemIndex:
         found = Words(pa.array(texts, pa.string()), LETTERS)
         h = found.hash()
         words = [h[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
-        keys = {}
-        for length, stride in sorted({window_of(len(w)) for w in words if len(w) >= LEAST_WORDS}):
-            own = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS and window_of(len(w)) == (length, stride)]
-            starts = [found.bounds[i] + np.arange(len(words[i]) - length + 1) for i in own]
-            item = np.repeat(own, [len(s) for s in starts])
-            starts = np.concatenate(starts)
-            # An edit spoils about two places of the embedding; half the allowed edits are expected.
-            hit = max(0.05, similarity) ** PLACES
-            chances = min((len(words[i]) - length) // stride + 1 for i in own)
-            for seed in range(math.ceil(math.log(1 - recall) / (chances * math.log(1 - hit)))):
-                key = walk(h, starts, length, seed)
-                order = np.argsort(key, kind="stable")
-                keys[length, stride, seed] = key[order], item[order], (starts - found.bounds[item])[order]
-        return cls(ids, words, keys, similarity)
+        edits = [max(0, min(len(w) - 1, int(len(w) * (1 - similarity) + 1e-9))) for w in words]
+        places: dict[int, list[tuple[int, int]]] = {}
+        for item, (own, most) in enumerate(zip(words, edits)):
+            if len(own) >= LEAST_WORDS:
+                cuts = [len(own) * n // (most + 1) for n in range(most + 2)]
+                for start, end in zip(cuts, cuts[1:]):
+                    places.setdefault(min(end - start, KEY_WORDS), []).append((item, start))
+        pieces = {}
+        for length, where in places.items():
+            items, offsets = np.array(where).T
+            pieces[length] = Pieces(run_hashes(h, length)[found.bounds[items] + offsets], items, offsets)
+        return cls(ids, words, edits, pieces)
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """Items found in each text, each with its greatest similarity."""
         found = Words(texts, LETTERS)
         h = found.hash()
-        place = np.arange(len(h)) - found.bounds[:-1][found.row]
-        left = found.bounds[1:][found.row] - np.arange(len(h))
-        likely = []
-        for (length, stride, seed), (keys, items, offsets) in self.keys.items():
-            start = np.flatnonzero((place % stride == 0) & (left >= length))
-            key = walk(h, start, length, seed)
-            first, last = (np.searchsorted(keys, key, side) for side in ("left", "right"))
-            hit = np.flatnonzero(last > first)
-            many = (last - first)[hit]
-            at = np.repeat(first[hit] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            where = np.repeat(start[hit], many)
-            likely.append(np.stack([items[at], where - offsets[at]], axis=1))
+        likely = [np.zeros((0, 3), np.int64)]
+        for length, pieces in self.pieces.items():
+            at, items, offsets = pieces.hits(run_hashes(h, length))
+            within = found.row[at] == found.row[at + length - 1]
+            likely.append(np.stack([items, found.row[at], at - offsets], axis=1)[within])
+        likely = np.unique(np.concatenate(likely), axis=0)
         out: list[dict] = [{} for _ in range(len(texts))]
-        for item, begin in np.unique(np.concatenate(likely), axis=0).tolist() if likely else []:
-            words = self.words[item]
-            slack = math.ceil(len(words) * (1 - self.similarity))
-            row = found.row[min(max(begin, 0) + len(words) // 2, len(h) - 1)]
-            for r in {row, found.row[max(begin, 0)]}:  # a window near a text's end may reach past it
-                if out[r].get(item, 0) == 1:
-                    continue
-                low, high = max(begin - slack, found.bounds[r]), min(begin + len(words) + slack, found.bounds[r + 1])
-                # Every word missing from the text is an edit, so most collisions end here.
-                if high - low >= len(words) - slack and np.isin(words, h[low:high]).sum() >= len(words) - slack:
-                    near = edit_similarity(words, h[low:high])
-                    if near >= self.similarity - 1e-9:
-                        out[r][item] = max(near, out[r].get(item, 0))
+        for near in np.split(likely, np.flatnonzero(np.diff(likely[:, 0])) + 1) if len(likely) else []:
+            item = int(near[0, 0])
+            for part in range(0, len(near), 10_000):
+                rows, begins = near[part:part + 10_000, 1:].T
+                for row, edits in self._edits(item, rows, begins, h, found.bounds):
+                    out[row][item] = max(1 - edits / len(self.words[item]), out[row].get(item, 0))
         return [[{"item_id": self.ids[i], "similarity": s} for i, s in sorted(row.items())] for row in out]
 
+    def _edits(
+        self, item: int, rows: np.ndarray, begins: np.ndarray, h: np.ndarray, bounds: np.ndarray
+    ) -> list[tuple[int, int]]:
+        """Row and edits of the places where the item occurs."""
+        words, most = self.words[item], self.edits[item]
+        at = begins + np.arange(-most, len(words) + most)[:, None]
+        inside = (at >= bounds[rows]) & (at < bounds[rows + 1])
+        near = h[np.clip(at, 0, len(h) - 1)]
+        # Every word missing from the text is an edit, so most hits end here.
+        known = np.sort(words)
+        same = known[np.minimum(np.searchsorted(known, near), len(known) - 1)] == near
+        kept = np.flatnonzero((same & inside).sum(axis=0) >= len(words) - most)
+        edits = fewest_edits(words, np.where(inside, near, np.uint64(0))[:, kept])
+        return [(r, e) for r, e in zip(rows[kept].tolist(), edits.tolist()) if e <= most]
+
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99, block: int = 20000
+    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, block: int = 20000
 ) -> DataFrame:
     """Add ``benchmark_items``: items whose words occur in ``text`` with at
     most ``1 - similarity`` edits per word, and how similar they are.
@@ -147,7 +153,7 @@ def mark_contamination(
     for number in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
         rows = part.orderBy("item_id", "text").toPandas()
-        index = ItemIndex.build(rows["item_id"].tolist(), rows["text"].tolist(), similarity, recall)
+        index = ItemIndex.build(rows["item_id"].tolist(), rows["text"].tolist(), similarity)
         before = marked.withColumnRenamed("benchmark_items", "__before")
         marked = map_text(before, f"benchmark_items {MATCHES}", lambda t, i=index: [pa.array(i.matches(t), kind)])
         marked = marked.withColumn(

@@ -1,4 +1,9 @@
-from cardpulse.llm.decontamination import mark_contamination
+import random
+
+import pyarrow as pa
+import pytest
+
+from cardpulse.llm.decontamination import ItemIndex, mark_contamination
 from tests.llm.documents import odd_documents, prose
 
 
@@ -20,3 +25,20 @@ def test_items_are_found_in_spite_of_edits(spark):
     assert found[20] == found[21] == found[22] == {} and found[23] == {19: 1.0}
     clean = mark_contamination(odd_documents(spark, texts), benchmark.limit(0))
     assert clean.filter("size(benchmark_items) > 0").count() == 0
+
+
+@pytest.mark.parametrize("size, edits", [(5, 1), (15, 3), (16, 3), (20, 4), (32, 6), (60, 12)])
+def test_passages_with_all_allowed_edits_are_found_at_every_offset(size, edits):
+    items = [prose(2000 + i, size) for i in range(40)]
+    index = ItemIndex.build(list(range(40)), items, 0.8)
+    rng = random.Random(size)
+    for offset in range(17):
+        texts = []
+        for i, item in enumerate(items):
+            words = item.split()
+            for n, at in enumerate(sorted(rng.sample(range(size), edits), reverse=True)):
+                words[at:at + 1] = [["changed"], [], [words[at], "added"]][(n + i) % 3]
+            texts.append(" ".join([prose(i, offset), *words, prose(99 + i, 20)]))
+        found = index.matches(pa.array(texts))
+        assert [[m["item_id"] for m in row] for row in found] == [[i] for i in range(40)]
+        assert all(row[0]["similarity"] >= 1 - edits / size - 1e-9 for row in found)
