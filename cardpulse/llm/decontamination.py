@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +21,23 @@ from cardpulse.session import ship_package
 from cardpulse.sources.tables import read_table
 
 MATCHES = "array<struct<item_id: bigint, similarity: double>>"
-#: Items of fewer words say too little to be recognised.
-LEAST_WORDS = 5
+#: A character of a script without spaces between words, or punctuation beyond ASCII.
+APART = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+    r"|[\x{a0}\x{a1}\x{a7}\x{ab}\x{b6}\x{b7}\x{bb}\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30fb}"
+    r"\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}\x{ff3b}-\x{ff40}\x{ff5b}-\x{ff65}]"
+)
 #: Words of a piece that are looked up.
 KEY_WORDS = 4
 
 
+def words_of(texts: pa.Array) -> Words:
+    """Words of texts; in scripts without spaces every character is one."""
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts, APART, r" \1 ")
+    return Words(texts, LETTERS)
+
+
 def run_hashes(h: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each word on, as far as there are so many."""
     size = max(0, len(h) - length + 1)
@@ -82,13 +94,13 @@ class ItemIndex:
 
     @classmethod
     def build(cls, ids: list, texts: list, similarity: float) -> ItemIndex:
-        found = Words(pa.array(texts, pa.string()), LETTERS)
+        found = words_of(pa.array(texts, pa.string()))
         h = found.hash()
         words = [h[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
         edits = [max(0, min(len(w) - 1, int(len(w) * (1 - similarity) + 1e-9))) for w in words]
         places: dict[int, list[tuple[int, int]]] = {}
         for item, (own, most) in enumerate(zip(words, edits)):
-            if len(own) >= LEAST_WORDS:
+            if len(own):
                 cuts = [len(own) * n // (most + 1) for n in range(most + 2)]
                 for start, end in zip(cuts, cuts[1:]):
                     places.setdefault(min(end - start, KEY_WORDS), []).append((item, start))
@@ -100,7 +112,7 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """Items found in each text, each with its greatest similarity."""
-        found = Words(texts, LETTERS)
+        found = words_of(texts)
         h = found.hash()
         likely = [np.zeros((0, 3), np.int64)]
         for length, pieces in self.pieces.items():
@@ -140,9 +152,12 @@ def mark_contamination(
     most ``1 - similarity`` edits per word, and how similar they are.
 
     Words are runs of letters and digits, A-Z in lower case, so case and
-    punctuation do not count.  Items go to the tasks in blocks of at most
-    ``block``.  Items without id or with fewer than five words match nothing,
-    repeated items are reported once each; null and empty texts hold no item.
+    punctuation do not count; in scripts without spaces, such as Chinese,
+    Japanese and Thai, every character is a word.  Short items allow no edits
+    (at 0.8, those of fewer than five words) and match word for word.  Items
+    go to the tasks in blocks of at most ``block``.  Items without id or words
+    match nothing, repeated items are reported once each; null and empty texts
+    hold no item.
     An input column named benchmark_items is replaced.
     """
     ship_package(docs.sparkSession)

@@ -42,3 +42,14 @@ def test_passages_with_all_allowed_edits_are_found_at_every_offset(size, edits):
         found = index.matches(pa.array(texts))
         assert [[m["item_id"] for m in row] for row in found] == [[i] for i in range(40)]
         assert all(row[0]["similarity"] >= 1 - edits / size - 1e-9 for row in found)
+
+
+def test_short_items_and_scripts_without_spaces():
+    items = ["Which year?", "42", "!?", "春眠不觉晓，处处闻啼鸟。夜来风雨声，花落知多少。", "吾輩は猫である。名前はまだ無い。", "สวัสดีครับ", "“Ça va” bien"]
+    index = ItemIndex.build(list(range(7)), items, 0.8)
+    texts = [
+        "He asked: which YEAR was it?", "which long year", "it is 42.", "it is 421", None, "",
+        "诗云：春眠不觉晓 处处闻鸟啼 夜来风雨声 花落知多少!", "昔、吾輩は犬である。名前はまだ無い。と言った", "เขาพูดว่าสวัสดีครับแล้ว", "Elle dit: Ça va bien.",
+    ]
+    found = [[m["item_id"] for m in row] for row in index.matches(pa.array(texts))]
+    assert found == [[0], [], [1], [], [], [], [3], [4], [5], [6]]
