@@ -31,12 +31,20 @@ MAIN = frozenset({"article", "main"})
 #: Elements that never hold main text, and one that does only inside an article.
 ASIDE = frozenset("aside button footer form iframe menu nav select svg".split())
 HEADER = "header"
-#: Words of class, id and role names that mark text beside the article.
+#: Whole class, id and role names, without case, digits and punctuation, that
+#: mark text beside the article.
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer menu nav navbar navigation newsletter notice notification popup"
-    " promo related search share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads adbanner adbox adcontainer adslot adunit adwrapper advert adverts advertisement alert banner bottomnav"
+    " breadcrumb breadcrumbs comment commentbody commentlist comments commentsarea commentssection complementary"
+    " consent consentbanner contentinfo cookie cookies cookiebanner cookiebar cookieconsent cookienotice"
+    " cookiepopup footer footernav leftsidebar mainmenu mainnav menu nav navbar navigation navmenu newsletter"
+    " newslettersignup notice notification pagefooter popup promo related relatedarticles relatedposts rightsidebar"
+    " search searchbox searchform share sharebar sharebuttons sharing sidebar sidebarleft sidebarright sitefooter"
+    " sitemenu sitenav social socialicons sociallinks socialmedia socialshare sponsor sponsored subscribe topnav"
+    " widgetarea".split()
 )
+#: Elements whose id is the anchor of what they say, not their role.
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,25 +53,41 @@ MARKUP = re.compile(
     r"|</?[a-z!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Words of a run that a host must repeat to make it boilerplate.
 RUN = 6
 
 
+def beside(name: str, rest: str) -> bool:
+    """Whether an element's class, id or role says that it is not main text."""
+    return any(
+        re.sub(r"[\W\d_]+", "", mark) in ASIDE_NAMES
+        for kind, value in NAMES.findall(rest) if kind.lower() != "id" or name not in ANCHORED
+        for mark in value.strip("\"'").lower().split()
+    )
+
+
 def page_blocks(page: str) -> tuple[list[str], bool]:
     """Text blocks of a page outside what mark-up sets aside, and whether they
     come from a marked article.
 
     White space inside a block is one space; a line break is white space.
+    An article inside an element that only its name or a form sets aside is
+    main text if no article stands elsewhere; where loose text outweighs it,
+    both are returned as loose.
     """
-    article, loose, words = [], [], []
-    inside = 0  # open article elements
+    blocks: list[tuple[str, str]] = []
+    words: list[str] = []
+    inside = {"article": 0, "main": 0}  # open elements
     aside, depth = None, 0  # element that is set aside and how often its name is open
+    wrapper = False  # whether an article may end the skipping
+    around: tuple[str, int, dict] | None = None  # the skipping that an article has ended
 
     def end_block() -> None:
         text = " ".join("".join(words).split())
         if text:
-            (article if inside else loose).append(text)
+            kind = "wrapped" if around else next((k for k, n in inside.items() if n), "loose")
+            blocks.append((kind, text))
         words.clear()
 
     at = 0
@@ -76,27 +100,40 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             continue
         closes = bool(tag["close"])
         if aside is not None:
-            if name == aside:
-                depth += -1 if closes else 1
-            if depth == 0 or closes and name in MAIN | {"body"} and name != aside:
-                aside = None
-            if aside is not None or name not in MAIN:
-                continue
+            if (
+                wrapper and not closes and name in MAIN and not around and not inside["article"]
+                and not beside(name, tag["rest"])
+            ):
+                around, aside = (aside, depth, dict(inside)), None
+            else:
+                if name == aside:
+                    depth += -1 if closes else 1
+                if depth == 0 or closes and name in MAIN | {"body"} and name != aside:
+                    aside = None
+                if aside is not None or name not in MAIN:
+                    continue
         if name in BLOCKS:
             end_block()
         elif name in ("br", "td", "th"):
             words.append(" ")
         if name in MAIN:
-            inside = max(0, inside + (-1 if closes else 1))
+            inside[name] = max(0, inside[name] + (-1 if closes else 1))
+            if around and closes and inside[name] <= around[2][name]:
+                (aside, depth, inside), around, wrapper = around, None, True
         elif not closes and name not in VOID and name != "body" and name != "html":
-            marks = {w for m in NAMES.findall(tag["rest"]) for w in re.findall(r"[a-z]+", m.lower())}
-            if name in ASIDE or name == HEADER and not inside or marks & ASIDE_NAMES:
+            if name in ASIDE or name == HEADER and not any(inside.values()) or beside(name, tag["rest"]):
                 end_block()
-                aside, depth = name, 1
+                aside, depth, wrapper = name, 1, name not in ASIDE - {"form"}
     if aside is None:
         words.append(html.unescape(page[at:]))
     end_block()
-    return (article, True) if article else (loose, False)
+    kinds = {kind for kind, _ in blocks}
+    if "article" in kinds:
+        return [text for kind, text in blocks if kind in MAIN], True
+    main = [text for kind, text in blocks if kind != "loose"]
+    if "main" in kinds or main and 2 * sum(map(len, main)) >= sum(len(text) for _, text in blocks):
+        return main, True
+    return [text for _, text in blocks], False
 
 
 def repeated_words(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:

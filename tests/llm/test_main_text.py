@@ -11,6 +11,17 @@ def test_marked_article():
     assert page_blocks(page) == (["Title & more", "one two three", "a < b"], True)
 
 
+def test_names_of_wrappers_and_headings_do_not_cost_the_article():
+    article = "<article><h2 id='related-work'>Related work</h2><section id=search><h3>Search</h3><p>text</section></article>"
+    want = ["Related work", "Search", "text"], True
+    for wrapper in ("<div class='page has-sidebar'>", "<div class='row sidebar'>", "<form id=page>", "<main><div class='x social'>"):
+        assert page_blocks(f"<body><div class=menu>m</div>{wrapper}<p>x</p>{article}<p>y</p></div></form>") == want
+    comments = "<div id=comments><p>c</p><article>said</article></div><div class='Cookie-Notice'>we</div>"
+    assert page_blocks(f"{article}{comments}") == want
+    teaser = "<div class=sidebar><article>teaser</article></div>"
+    assert page_blocks(f"<p>{'long text ' * 9}</p>{teaser}") == ([("long text " * 9).strip(), "teaser"], False)
+
+
 def test_host_boilerplate_of_pages_without_article(spark):
     shared = "welcome to this site where everything is about gardens"
     rows = [(i, f"https://a.example/{i}", f"<div>{shared}</div><p>own{i} text{i} here{i}</p>") for i in range(8)]
