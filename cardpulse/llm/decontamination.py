@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm.text import LETTERS, Words, map_text
+from cardpulse.llm.text import LETTERS, Words, map_text, run_hashes
 from cardpulse.session import ship_package
 from cardpulse.sources.tables import read_table
 
@@ -38,15 +38,6 @@ def words_of(texts: pa.Array) -> Words:
     return Words(texts, LETTERS)
 
 
-def run_hashes(h: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` words from each word on, as far as there are so many."""
-    size = max(0, len(h) - length + 1)
-    key = h[:size].copy()
-    for ahead in range(1, length):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + h[ahead:ahead + size]
-    return key
-
-
 def fewest_edits(item: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Edits between the item and the nearest stretch of each column of words."""
     index = np.arange(len(texts) + 1, dtype=np.int32)[:, None]

@@ -2,9 +2,9 @@
 
 Mark-up that names its role decides first: text inside an article counts, text
 in menus, headers, footers, sidebars, notices, adverts, forms and comments does
-not.  Pages without a marked article are judged by their host: the words of its
-pages are put in suffix order, long runs that distinct pages share are the
-host's boilerplate, and what they do not cover is the page's own text.
+not.  Pages without a marked article are judged by their host: long runs of
+words and whole blocks that enough of all its pages share are the host's
+boilerplate, and what they do not cover is the page's own text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardpulse.llm.text import chunks
+from cardpulse.llm.text import Words, chunks, mix, run_hashes
 from cardpulse.session import run_folder, ship_package
 from cardpulse.sources.tables import read_table
 
@@ -56,6 +56,9 @@ MARKUP = re.compile(
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Words of a run that a host must repeat to make it boilerplate.
 RUN = 6
+#: Pages of different text, and their share of the host's, that must repeat it.
+LEAST_PAGES, SHARE = 2, 0.0
+NOT_BREAK = np.arange(256) != 10
 
 
 def beside(name: str, rest: str) -> bool:
@@ -136,33 +139,67 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
     return [text for _, text in blocks], False
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which words lie in a run of ``run`` words that another page has too.
+def page_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row, first and last byte of each run of :data:`RUN` words and of
+    each block; blocks are lines."""
+    words, blocks = Words(texts), Words(texts, NOT_BREAK)
+    runs = run_hashes(words.hash(), RUN)
+    whole = np.flatnonzero(words.row[:len(runs)] == words.row[RUN - 1:]) if len(runs) else np.zeros(0, np.int64)
+    return (
+        np.concatenate([mix(runs[whole]), blocks.hash()]).view(np.int64),
+        np.concatenate([words.row[whole], blocks.row]),
+        np.concatenate([words.start[whole], blocks.start]),
+        np.concatenate([words.end[whole + RUN - 1], blocks.end]),
+    )
+
+
+def own_texts(texts: pa.Array, boilerplate: np.ndarray) -> list[str]:
+    """Words of each text outside the runs and blocks with the given hashes."""
+    units, _, start, end = page_units(texts)
+    known = np.isin(units, boilerplate)
+    words = Words(texts)
+    change = np.zeros(len(words.data) + 1, np.int64)
+    np.add.at(change, start[known], 1)
+    np.add.at(change, end[known], -1)
+    stays = (np.cumsum(change)[words.start] == 0).tolist()
+    out, at = [], 0
+    for text in texts.to_pylist():
+        lines = []
+        for block in text.split("\n") if text else []:
+            own = block.split(" ")
+            left = [w for w, kept in zip(own, stays[at:at + len(own)]) if kept]
+            at += len(own)
+            if left:
+                lines.append(" ".join(left))
+        out.append("\n".join(lines))
+    return out
 
-    Suffixes are sorted by doubling: their order by 2n words follows from the
-    order by n words.  Equal neighbours of different pages share a run.
+
+def host_boilerplate(pages: DataFrame) -> DataFrame:
+    """Hashes of what the pages of each host repeat: __host, __unit.
+
+    Pages have __host and __loose, their text.  Pages of equal text count once,
+    so a page under many addresses is not boilerplate.
     """
-    size = len(words)
-    rank = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1
-    known = 1
-    while known < run:
-        step = min(known, run - known)
-        ahead = np.zeros(size, np.int64)
-        ahead[:size - step] = np.where(page[step:] == page[:size - step], rank[step:], 0)
-        rank = np.unique(rank * (size + 2) + ahead, return_inverse=True)[1].astype(np.int64) + 1
-        known += step
-    whole = np.zeros(size, bool)
-    whole[:max(0, size - run + 1)] = page[run - 1:] == page[:max(0, size - run + 1)]
-    order = np.lexsort((page, rank))
-    starts = np.flatnonzero(np.diff(rank[order], prepend=0))
-    first, last = page[order][starts], page[order][np.append(starts[1:], size) - 1]
-    shared = np.zeros(size, bool)
-    shared[order] = np.repeat(first != last, np.diff(np.append(starts, size)))
-    covered = np.zeros(size + run, np.int64)
-    begins = np.flatnonzero(shared & whole)
-    np.add.at(covered, begins, 1)
-    np.add.at(covered, begins + run, -1)
-    return np.cumsum(covered)[:size] > 0
+    distinct = pages.select("__host", "__loose").distinct()
+    sizes = distinct.groupBy("__host").agg(F.count("*").alias("__pages")).filter(F.col("__pages") >= LEAST_PAGES)
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "__loose"):
+                unit, row, _, _ = page_units(part.column("__loose"))
+                found = pa.table({"row": row, "unit": unit}).group_by(["row", "unit"]).aggregate([])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("__host").take(found["row"].combine_chunks()), found["unit"].combine_chunks()],
+                    names=["__host", "__unit"],
+                )
+
+    counts = (
+        distinct.join(sizes, "__host", "left_semi").select("__host", "__loose")
+        .mapInArrow(units, "__host string, __unit long")
+        .groupBy("__host", "__unit").agg(F.count("*").alias("__n")).filter(F.col("__n") >= LEAST_PAGES)
+    )
+    return counts.join(sizes, "__host").filter(F.col("__n") >= SHARE * F.col("__pages")).select("__host", "__unit")
 
 
 def main_text(pages: DataFrame, slice_pages: int = 2000) -> DataFrame:
@@ -170,8 +207,8 @@ def main_text(pages: DataFrame, slice_pages: int = 2000) -> DataFrame:
 
     Blocks are joined by a line break.  Null and empty html have empty text;
     repeated rows are pages of their own.  Pages without a marked article are
-    compared with at most ``slice_pages`` pages of their host (by url; pages
-    without url are one host), a fixed slice of it by ``page_id``.  An input
+    compared with all pages of their host (by url; pages without url are one
+    host) and rid of its boilerplate about ``slice_pages`` at a time.  An input
     column named main_text is replaced.
     """
     spark = pages.sparkSession
@@ -187,46 +224,38 @@ def main_text(pages: DataFrame, slice_pages: int = 2000) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n) for n in names] + [
                         pa.array(["\n".join(b) if marked else None for b, marked in found], pa.string()),
-                        pa.array([None if marked else b for b, marked in found], pa.list_(pa.string())),
-                    ], names=names + ["main_text", "__blocks"],
+                        pa.array([None if marked else "\n".join(b) for b, marked in found], pa.string()),
+                    ], names=names + ["main_text", "__loose"],
                 )
 
     parsed_schema = T.StructType([
-        *kept, T.StructField("main_text", T.StringType()), T.StructField("__blocks", T.ArrayType(T.StringType())),
+        *kept, T.StructField("main_text", T.StringType()), T.StructField("__loose", T.StringType()),
     ])
     path = f"{run_folder(spark, 'main_text')}/parsed"
     pages.mapInArrow(parse, parsed_schema).write.parquet(path)
     parsed = spark.read.schema(parsed_schema).parquet(path)
 
-    def own_text(table: pa.Table) -> pa.Table:
-        blocks = table["__blocks"].to_pylist()
-        words = [[b.split(" ") for b in page] for page in blocks]
-        flat = [w for page in words for block in page for w in block]
-        texts = [""] * len(blocks)
-        if flat:
-            page = np.repeat(np.arange(len(words)), [sum(map(len, p)) for p in words])
-            own = ~repeated_words(pa.array(flat).dictionary_encode().indices.to_numpy(), page)
-            at = 0
-            for number, page_words in enumerate(words):
-                lines = []
-                for block in page_words:
-                    left = [w for w, stays in zip(block, own[at:at + len(block)]) if stays]
-                    at += len(block)
-                    if left:
-                        lines.append(" ".join(left))
-                texts[number] = "\n".join(lines)
+    def own_text(table: pa.Table, boilerplate: pa.Table) -> pa.Table:
+        known = boilerplate["__unit"].to_numpy()
+        texts = [
+            text for batch in table.select(["__loose"]).to_batches() for part in chunks(batch, "__loose")
+            for text in own_texts(part.column(0), known)
+        ]
         return table.select(names).append_column("main_text", pa.array(texts, pa.string()))
 
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
-    unmarked = parsed.filter("__blocks IS NOT NULL").withColumn("__host", host)
-    sizes = unmarked.groupBy("__host").agg(F.ceil(F.count("*") / slice_pages).alias("__slices"))
-    sliced = unmarked.join(sizes, "__host").withColumn(
-        "__slice", F.pmod(F.xxhash64("page_id"), F.col("__slices"))
+    unmarked = parsed.filter("__loose IS NOT NULL").withColumn("__host", host)
+    slices = unmarked.groupBy("__host").agg(F.ceil(F.count("*") / slice_pages).alias("__slices"))
+    sliced = unmarked.join(slices, "__host").withColumn(
+        "__slice", F.pmod(F.xxhash64("page_id", "url"), F.col("__slices"))
+    )
+    repeated = host_boilerplate(unmarked).join(slices, "__host").select(
+        "__host", "__unit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__slices") - 1)).alias("__slice")
     )
-    told = sliced.groupBy("__host", "__slice").applyInArrow(
+    told = sliced.groupBy("__host", "__slice").cogroup(repeated.groupBy("__host", "__slice")).applyInArrow(
         own_text, T.StructType([*kept, T.StructField("main_text", T.StringType())])
     )
-    return parsed.filter("__blocks IS NULL").drop("__blocks").unionByName(told)
+    return parsed.filter("__loose IS NULL").drop("__loose").unionByName(told)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

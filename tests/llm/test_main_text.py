@@ -31,3 +31,10 @@ def test_host_boilerplate_of_pages_without_article(spark):
     assert all(found[i] == f"own{i} text{i} here{i}" for i in range(8))
     assert (found[20], found[21], found[22]) == ("", "", shared) and len(found[23]) == 99_999
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_boilerplate_is_found_over_the_whole_host(spark):
+    notes = ["this garden note number %d is shown on pages far from each other" % n for n in range(8)]
+    rows = [(i, f"https://a.example/{i}", f"<p>{notes[i % 8]}</p><p>own{i}</p>") for i in range(180)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert all(r.main_text == f"own{r.page_id}" for r in main_text(pages, slice_pages=4).collect())
