@@ -55,9 +55,10 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Words of a run that a host must repeat to make it boilerplate.
-RUN = 6
-#: Pages of different text, and their share of the host's, that must repeat it.
-LEAST_PAGES, SHARE = 2, 0.0
+RUN = 20
+#: Pages of different text, and their share of the host's, that must repeat a
+#: run or block.  The share also bounds what a host's pages are compared with.
+LEAST_PAGES, SHARE = 5, 0.1
 NOT_BREAK = np.arange(256) != 10
 
 
@@ -208,7 +209,8 @@ def main_text(pages: DataFrame, slice_pages: int = 2000) -> DataFrame:
     Blocks are joined by a line break.  Null and empty html have empty text;
     repeated rows are pages of their own.  Pages without a marked article are
     compared with all pages of their host (by url; pages without url are one
-    host) and rid of its boilerplate about ``slice_pages`` at a time.  An input
+    host) and rid of its boilerplate about ``slice_pages`` at a time: runs of 20
+    words and whole blocks on a tenth of its pages, five at least.  An input
     column named main_text is replaced.
     """
     spark = pages.sparkSession

@@ -38,3 +38,13 @@ def test_boilerplate_is_found_over_the_whole_host(spark):
     rows = [(i, f"https://a.example/{i}", f"<p>{notes[i % 8]}</p><p>own{i}</p>") for i in range(180)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert all(r.main_text == f"own{r.page_id}" for r in main_text(pages, slice_pages=4).collect())
+
+
+def test_phrases_and_articles_that_few_pages_share_stay(spark):
+    article = " ".join(f"word{n}" for n in range(60))
+    phrase = "at the end of the day we"
+    about = " ".join(f"about{n}" for n in range(25))
+    own = [f"{article} one", f"{article} two", *[f"page{i} says {phrase} count{i}" for i in range(2, 12)]]
+    rows = [(i, f"https://a.example/{i}", f"<p>{text}</p><p>{about}</p><p>{i} {about} {i}</p>") for i, text in enumerate(own)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert all(r.main_text == f"{own[r.page_id]}\n{r.page_id} {r.page_id}" for r in main_text(pages).collect())
