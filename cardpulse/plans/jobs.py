@@ -368,7 +368,7 @@ def live_scoring(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "feed_records").schema
     src = sj.file_stream(spark, f"{folder.rstrip('/')}/feed_records.parquet", schema)
     sj.await_all(sj.start_live_scoring(src, sc.stand_in_rule(), f"{out}/out", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/out/verdicts").drop("batch")
+    return sj.read_verdicts(spark, f"{out}/out")
 
 
 def train_legit_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from cardpulse.schemas import TX_FIELDS
 from cardpulse.sources.feeds import decode_replay
 from cardpulse.schemas import COUNT_COLS, HORIZONS
 from cardpulse.sources.sinks import profile_json, write_once
-from cardpulse.streaming.profiler import stream_profile_updates
+from cardpulse.streaming.profiler import INPUT_SCHEMA, UPDATE_SCHEMA, fold_again, stream_profile_updates
 
 UPDATE_PROFILE_COLS = [
     "customer_id",
@@ -88,44 +88,6 @@ def start_profiler(
     return [updates, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
 
 
-def start_live_scoring(
-    records: DataFrame, model, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Profile and score the replay topic's records as they arrive.
-
-    Profiles are kept per partition and key, whose records arrive in offset
-    order.  Each batch writes a verdict per accepted record to
-    ``out/verdicts`` and the updates' keyed JSON messages to
-    ``out/profile-updates``; rejected records go to ``out/quarantine``.
-    """
-    from cardpulse.operators.scoring import score
-
-    acc, rejected = _checked_records(records)
-    within = acc.withColumn("key", F.concat_ws(":", "partition", "key"))
-
-    def plain(batch: DataFrame) -> DataFrame:
-        parts = F.split("key", ":", 2)
-        return batch.filter("folded").withColumns({"partition": parts[0].cast("int"), "key": parts[1]})
-
-    def verdicts(batch: DataFrame) -> DataFrame:
-        rows = plain(batch).select(
-            "partition", F.col("seq").alias("offset"), F.col("key").alias("customer_id"), *COUNT_COLS
-        )
-        return score(rows, model)
-
-    writer = for_each_batch_folders(
-        out, {"verdicts": verdicts, "profile-updates": lambda b: profile_messages_of(plain(b))}
-    )
-    scored = _trigger(
-        stream_profile_updates(within)
-        .writeStream.foreachBatch(writer)
-        .option("checkpointLocation", f"{checkpoint}/updates"),
-        available_now,
-        interval,
-    ).start()
-    return [scored, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
-
-
 def _checked_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted payments and rejected records of the replay topic."""
     tx = decode_replay(records, dedupe=False).withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
@@ -287,6 +249,58 @@ def start_feed_profiler(
     return [updates, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
 
 
+def updates_in_order(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Updates of one micro-batch as if all rows so far had come in ``seq`` order.
+
+    What was folded is kept in ``out/folded``, and rows that came after a later
+    one of their key are listed in ``out/late``.  Keys with such rows are folded
+    again from their first row whenever they have new ones; their updates from
+    the batch's first ``seq`` on replace those written before.
+    """
+    spark, tag = batch.sparkSession, f"batch={batch_id:012d}"
+    write_once(batch.select("key", "seq", "record_ts", *INPUT_SCHEMA.names), f"{out}/folded/{tag}")
+    kept = spark.read.parquet(f"{out}/folded").filter(F.col("batch") <= batch_id)
+    before = kept.filter(F.col("batch") < batch_id).select("key", "seq")
+    late = batch.filter("NOT folded").select("key", "seq", "record_ts").join(before, ["key", "seq"], "left_anti")
+    write_once(late, f"{out}/late/{tag}")
+    behind = spark.read.parquet(f"{out}/late").filter(F.col("batch") <= batch_id).select("key").distinct()
+    updates = batch.filter("folded").select(*UPDATE_SCHEMA.names)
+    if behind.isEmpty():
+        return updates
+    first = batch.join(behind, "key", "left_semi").groupBy("key").agg(F.min("seq").alias("first_seq"))
+    again = fold_again(kept.drop("batch").join(first, "key", "left_semi"))
+    return updates.join(behind, "key", "left_anti").unionByName(
+        again.join(first, "key").filter("seq >= first_seq").drop("first_seq")
+    )
+
+
+def _start_in_order(
+    acc: DataFrame, out: str, checkpoint: str, writers: dict[str, Callable[[DataFrame], DataFrame]],
+    available_now: bool, interval: str | None,
+) -> StreamingQuery:
+    """Profile ``acc`` and write what ``writers`` make of the ordered updates."""
+    write_folders = for_each_batch_folders(out, writers)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_folders(updates_in_order(batch, batch_id, out), batch_id)
+        finally:
+            batch.unpersist()
+
+    query = stream_profile_updates(acc, with_inputs=True).writeStream.foreachBatch(write)
+    return _trigger(query.option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
+def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
+    """The last verdict on each record that a scoring stream wrote to ``out``."""
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    cols = [c for c in verdicts.columns if c != "batch"]
+    ids = [c for c in ("partition", "offset", "seq") if c in cols]
+    last = verdicts.groupBy(*ids).agg(F.max_by(F.struct(*cols), "batch").alias("_v"))
+    return last.select("_v.*")
+
+
 def start_live_scoring(
     records: DataFrame, model, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> list[StreamingQuery]:
@@ -296,6 +310,9 @@ def start_live_scoring(
     order.  Each batch writes a verdict per accepted record to
     ``out/verdicts`` and the updates' keyed JSON messages to
     ``out/profile-updates``; rejected records go to ``out/quarantine``.
+    Records that arrive after a higher offset of their key are folded in where
+    they belong (see :func:`updates_in_order`), and the verdicts that this
+    changes are written again; :func:`read_verdicts` gives the last of each.
     """
     from cardpulse.operators.scoring import score
 
@@ -304,7 +321,7 @@ def start_live_scoring(
 
     def plain(batch: DataFrame) -> DataFrame:
         parts = F.split("key", ":", 2)
-        return batch.filter("folded").withColumns({"partition": parts[0].cast("int"), "key": parts[1]})
+        return batch.withColumns({"partition": parts[0].cast("int"), "key": parts[1]})
 
     def verdicts(batch: DataFrame) -> DataFrame:
         rows = plain(batch).select(
@@ -312,16 +329,8 @@ def start_live_scoring(
         )
         return score(rows, model)
 
-    writer = for_each_batch_folders(
-        out, {"verdicts": verdicts, "profile-updates": lambda b: profile_messages_of(plain(b))}
-    )
-    scored = _trigger(
-        stream_profile_updates(within)
-        .writeStream.foreachBatch(writer)
-        .option("checkpointLocation", f"{checkpoint}/updates"),
-        available_now,
-        interval,
-    ).start()
+    writers = {"verdicts": verdicts, "profile-updates": lambda b: profile_messages_of(plain(b))}
+    scored = _start_in_order(within, out, f"{checkpoint}/updates", writers, available_now, interval)
     return [scored, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
 
 
@@ -532,24 +541,18 @@ def start_scoring_pipeline(
     """Ingest, profile and score: every accepted payment of stream ``tx`` is
     folded into its customer's profile (late-data rule included) and the
     five counts of that update are scored by ``model``.  Verdicts go to
-    ``out/verdicts``, rejected payments to ``out/quarantine``."""
+    ``out/verdicts``, rejected payments to ``out/quarantine``.  Payments that
+    arrive late are folded in as in :func:`start_live_scoring`."""
     from cardpulse.operators.scoring import score
 
     tagged = with_reject_reason(tx)
     acc = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = tagged.filter(F.col("reject_reason").isNotNull())
-    updates = stream_profile_updates(acc).filter("folded").select(
-        "seq", F.col("key").alias("customer_id"), *COUNT_COLS
-    )
-    verdicts = _trigger(
-        score(updates, model)
-        .writeStream.format("parquet")
-        .option("path", f"{out}/verdicts")
-        .option("checkpointLocation", f"{checkpoint}/verdicts")
-        .outputMode("append"),
-        available_now,
-        interval,
-    ).start()
+
+    def scored(updates: DataFrame) -> DataFrame:
+        return score(updates.select("seq", F.col("key").alias("customer_id"), *COUNT_COLS), model)
+
+    verdicts = _start_in_order(acc, out, f"{checkpoint}/verdicts", {"verdicts": scored}, available_now, interval)
     quarantine = _trigger(
         rejected.writeStream.format("parquet")
         .option("path", f"{out}/quarantine")

@@ -75,6 +75,19 @@ UPDATE_SCHEMA = T.StructType(
 )
 
 
+#: What a fold takes from a payment besides key, seq and record_ts.
+INPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("ts_us", T.LongType()),
+        T.StructField("cred", T.BooleanType()),
+        T.StructField("deb", T.BooleanType()),
+        T.StructField("d10_days", T.LongType()),
+        T.StructField("cr_us", T.LongType()),
+        T.StructField("units", T.LongType()),
+    ]
+)
+
+
 def stream_inputs(acc: DataFrame) -> DataFrame:
     """Fold inputs as plain integers for the state function."""
     x = fold_inputs(acc)
@@ -240,6 +253,19 @@ def profile_step_last(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> I
     yield from _step(pdfs, state, last_only=True)
 
 
+def profile_step_with_inputs(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function adding to each update what was folded."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+    rows = rows.drop_duplicates("seq", keep="first")
+    for updates in _step(iter([rows]), state, last_only=False):
+        own = rows.iloc[np.searchsorted(rows["seq"].to_numpy(), updates["seq"].to_numpy())]
+        inputs = {f.name: own[f.name].array for f in INPUT_SCHEMA.fields}
+        yield updates.assign(**inputs | {"cr_us": own["cr_us"].astype("Int64").array})
+
+
 def _step(pdfs: Iterator[pd.DataFrame], state: GroupState, last_only: bool) -> Iterator[pd.DataFrame]:
     frames = [p for p in pdfs if len(p)]
     if not frames:
@@ -263,7 +289,20 @@ def _step(pdfs: Iterator[pd.DataFrame], state: GroupState, last_only: bool) -> I
     yield res.tail(1) if last_only else res
 
 
-def stream_profile_updates(acc: DataFrame, emit: str = "every") -> DataFrame:
+def fold_again(inputs: DataFrame) -> DataFrame:
+    """Profile updates of whole keys, folded in ``seq`` order from the first row.
+
+    ``inputs`` has key, seq, record_ts and the columns of :data:`INPUT_SCHEMA`.
+    """
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
+        return _fold_batch(rows.reset_index(drop=True), _initial_state())
+
+    return inputs.groupBy("key").applyInPandas(fold, UPDATE_SCHEMA)
+
+
+def stream_profile_updates(acc: DataFrame, emit: str = "every", with_inputs: bool = False) -> DataFrame:
     """Profile updates of a stream of accepted payments.
 
     ``emit='every'`` gives one update per accepted row; ``emit='last'`` only
@@ -277,16 +316,20 @@ def stream_profile_updates(acc: DataFrame, emit: str = "every") -> DataFrame:
     A profile is a fold in ``seq`` order.  A row whose key has already folded a
     later one, or the same one before, comes out with ``folded`` false and no
     profile, so nothing is lost silently; a backfill in order takes it in.
+    ``with_inputs`` adds the columns that :func:`fold_again` needs for that.
     """
     if emit not in ("every", "last"):
         raise ValueError("emit must be 'every' or 'last'")
+    if with_inputs and emit != "every":
+        raise ValueError("inputs come with every update only")
+    step = profile_step if emit == "every" else profile_step_last
     ship_package(acc.sparkSession)
     return (
         stream_inputs(acc)
         .groupBy("key")
         .applyInPandasWithState(
-            profile_step if emit == "every" else profile_step_last,
-            UPDATE_SCHEMA,
+            profile_step_with_inputs if with_inputs else step,
+            T.StructType(UPDATE_SCHEMA.fields + INPUT_SCHEMA.fields) if with_inputs else UPDATE_SCHEMA,
             STATE_SCHEMA,
             "append",
             GroupStateTimeout.NoTimeout,

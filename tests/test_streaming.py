@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from cardpulse.operators.scoring import stand_in_rule
+from cardpulse.plans import jobs
 from cardpulse.plans import sql_equivalents as sql
 from cardpulse.plans.jobs import PAYMENT_COLS
 from cardpulse.sources.tables import read_payments
@@ -112,8 +114,6 @@ def test_scoring_pipeline_and_audit_stream(spark, sf001):
     work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
     schema = read_payments(spark, sf001).select(*PAYMENT_COLS).schema
     src = sj.file_stream(spark, f"{sf001}/payments.parquet", schema)
-    from cardpulse.operators.scoring import stand_in_rule
-
     sj.await_all(sj.start_scoring_pipeline(src, stand_in_rule(), f"{work}/out", f"{work}/cp"))
     verdicts = spark.read.parquet(f"{work}/out/verdicts")
     con = duck(sf001)
@@ -199,6 +199,30 @@ def test_payments_behind_their_profile_are_set_aside(spark, odd):
     assert 0 < aside.count() < accepted and aside.filter("total_amount IS NOT NULL").count() == 0
 
 
+def test_live_scoring_does_not_depend_on_batches(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    table = pq.read_table(f"{odd}/feed_records.parquet")
+    _interleaved(table, "offset", f"{work}/landing")
+    # A third file delivers some records again.
+    pq.write_table(table.slice(0, 200), f"{work}/landing/part-2.parquet")
+    schema = spark.read.parquet(f"{odd}/feed_records.parquet").schema
+    src = sj.file_stream(spark, f"{work}/landing", schema, files_per_trigger=1)
+    sj.await_all(sj.start_live_scoring(src, stand_in_rule(), f"{work}/out", f"{work}/cp"))
+    assert not spark.read.parquet(f"{work}/out/late").isEmpty()
+    assert_same(spark_rows(sj.read_verdicts(spark, f"{work}/out")), spark_rows(jobs.live_scoring(spark, odd)))
+
+
+def test_scoring_pipeline_does_not_depend_on_batches(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    _interleaved(pq.read_table(f"{odd}/payments.parquet"), "seq", f"{work}/landing")
+    schema = read_payments(spark, odd).select(*PAYMENT_COLS).schema
+    for name, path in (("cut", f"{work}/landing"), ("whole", f"{odd}/payments.parquet")):
+        src = sj.file_stream(spark, path, schema, files_per_trigger=1)
+        sj.await_all(sj.start_scoring_pipeline(src, stand_in_rule(), f"{work}/{name}", f"{work}/cp-{name}"))
+    cut, whole = (spark_rows(sj.read_verdicts(spark, f"{work}/{name}")) for name in ("cut", "whole"))
+    assert_same(cut, whole)
+
+
 def test_incomplete_store_version_is_not_read(spark):
     from cardpulse.operators.store import commit_version, latest_version
 
