@@ -386,11 +386,15 @@ def skip_redelivered(records: DataFrame, log: str) -> DataFrame:
     return recs.join(done, ["topic", "partition", "offset"], "left_anti")
 
 
-def log_offsets(records: DataFrame, log: str, batch_id: int) -> None:
-    """Record the topic, partition and offset of every record of a handled batch."""
+def log_offsets(records: DataFrame, log: str, batch_id: int, file_rows: int = 1_000_000) -> None:
+    """Record the topic, partition and offset of every record of a handled batch.
+
+    Files hold ranges of about ``file_rows`` offsets, each sorted by one task.
+    """
+    order = ["topic", "partition", "offset"]
+    files = max(1, -(-records.count() // file_rows))
     write_once(
-        records.select("topic", "partition", "offset").distinct()
-        .coalesce(1).sortWithinPartitions("topic", "partition", "offset"),
+        records.select(*order).distinct().repartitionByRange(files, *order).sortWithinPartitions(*order),
         f"{log}/batch={batch_id:012d}",
     )
 

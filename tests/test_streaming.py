@@ -223,6 +223,16 @@ def test_scoring_pipeline_does_not_depend_on_batches(spark, odd):
     assert_same(cut, whole)
 
 
+def test_offsets_of_a_large_batch_are_logged_by_many_tasks(spark):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    records = spark.range(1000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    sj.log_offsets(records.union(records), f"{work}/log", 0, file_rows=500)
+    files = [pq.ParquetFile(os.path.join(d, f)).read()["offset"].to_pylist()
+             for d, _, names in os.walk(f"{work}/log") for f in names if f.endswith(".parquet")]
+    ranges = sorted(f for f in files if f)
+    assert len(ranges) > 2 and sum(ranges, []) == list(range(1000))
+
+
 def test_incomplete_store_version_is_not_read(spark):
     from cardpulse.operators.store import commit_version, latest_version
 
