@@ -29,11 +29,10 @@ from cardpulse.session import ship_package
 from cardpulse.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Longer words are cut here; it bounds the lattice and keeps its products
-#: within double precision.
-WORD_BYTES = 48
 FALLBACK = np.exp(-14.0)
 SPACE = 0x20
+#: Bytes of a word after which its forward sums are scaled to 1.
+RESCALE = 32
 CHUNK = 800_000
 
 
@@ -98,7 +97,7 @@ class Sampler:
         order = np.argsort(h)
         self.hashes, self.ids = h[order], ids[order]
         self.chance = vocabulary.chance ** smoothing
-        self.longest = min(int((end - start)[ids].max()), WORD_BYTES)
+        self.longest = int((end - start)[ids].max())
         # First piece of each range of hashes; -1 where there is none.
         ranges = self.hashes >> np.uint64(42)
         self.first = np.full(2**22, -1, np.int32)
@@ -138,9 +137,7 @@ class Sampler:
         inside[offsets[:-1]] = False
         body[inside] = data
 
-        place = np.arange(len(body))
-        word_start = np.maximum.accumulate(np.where(body == SPACE, place, 0))
-        starts = np.flatnonzero((place - word_start) % WORD_BYTES == 0)
+        starts = np.flatnonzero(body == SPACE)
         ends = np.append(starts[1:], len(body))
         row = np.searchsorted(offsets, starts, "right") - 1
 
@@ -156,14 +153,15 @@ class Sampler:
         letters = body[np.repeat(starts[first], size) + within]
         start, span, ids, chance = self._edges(letters, np.repeat(size, size) - within)
         end, depth = start + span, within[start] + span
-        order = np.argsort((depth * (base[-1] + 1) + end) * 64 + span)  # distinct keys: one order everywhere
+        order = np.argsort((depth * (base[-1] + 1) + end) * (self.longest + 1) + span)  # distinct keys: one order everywhere
         start, span, ids, chance, end, depth = (x[order] for x in (start, span, ids, chance, end, depth))
 
-        # Forward: total[e] is the probability of all segmentations up to byte e of a word.
+        # Forward: total[e] is the probability of all segmentations up to byte e of a word,
+        # up to a factor that a long word gets anew before it leaves double precision.
         total = np.zeros(base[-1] + 1)
         weight = np.empty(len(start))
-        levels = np.searchsorted(depth, np.arange(1, WORD_BYTES + 2))
-        for a, b in zip(levels[:-1], levels[1:]):
+        levels = np.searchsorted(depth, np.arange(1, size.max(initial=0) + 2))
+        for level, (a, b) in enumerate(zip(levels[:-1], levels[1:]), 1):
             if b > a:
                 before = np.where(within[start[a:b]] == 0, 1.0, total[start[a:b]])
                 weight[a:b] = before * chance[a:b]
@@ -173,6 +171,10 @@ class Sampler:
                 # A word's end is the next word's start; deeper levels only read inner nodes.
                 total[node] = sum_
                 weight[a:b] /= np.repeat(sum_, np.diff(np.append(new, b - a)))
+            if level % RESCALE == 0:
+                last = base[:-1][size > level] + level
+                near = last[:, None] - np.arange(min(self.longest, level))
+                total[near] /= total[last][:, None]
         new = np.flatnonzero(np.diff(end, prepend=-1) | np.diff(depth, prepend=-1))
         node_size = np.diff(np.append(new, len(end)))
         running = np.cumsum(weight)

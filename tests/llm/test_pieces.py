@@ -1,8 +1,10 @@
 import os
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 
-from cardpulse.llm.pieces import MODEL_FILE, Vocabulary, decode_pieces, encode_sampled
+from cardpulse.llm.pieces import MODEL_FILE, Sampler, Vocabulary, decode_pieces, encode_sampled
 from tests.llm.documents import odd_documents, prose
 
 
@@ -23,3 +25,14 @@ def test_sampled_pieces_are_lossless_and_reproducible(spark):
     other = encode_sampled(docs, vocabulary, seed=1).filter("doc_id = 5").first()
     assert list(other.pieces) != pieces[5]
     assert encode_sampled(docs.limit(0), vocabulary).count() == 0
+
+
+def test_long_runs_without_spaces_are_not_cut():
+    # A made-up vocabulary of one character, a pair of it, and the bytes.
+    names = [b" ", "漢".encode(), "漢漢".encode(), *[bytes([b]) for b in range(256)]]
+    vocabulary = Vocabulary(
+        np.frombuffer(b"".join(names), np.uint8), np.cumsum([0, *map(len, names)]),
+        np.array([0.1, 1e-9, 0.1] + [0.0] * 256), np.arange(3, 259, dtype=np.int32),
+    )
+    pieces, _ = Sampler(vocabulary, 1.0).sample(pa.array(["漢" * 2000]), np.array([1]))
+    assert pieces.tolist() == [0] + [2] * 1000
