@@ -21,12 +21,17 @@ def raw_object(text: Column) -> Column:
     """Fields of a JSON object as ``map<string,string>``; null when the text is
     null, not valid JSON or not an object.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array: anything before or after the object then shows.
+    The parser stops after the first value, so the text is read as the first of
+    two elements of an array.  The second is an object named by the text's hash,
+    which the text itself cannot hold: unless it comes right after the first,
+    something stood before or after the object.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{RAW_MAP}>", strict)
-    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    seal = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":null}]'))
+    read = F.from_json(framed, f"array<{RAW_MAP}>", strict)
+    sealed = F.map_contains_key(F.get(read, F.lit(1)), seal)
+    return F.when((F.size(read) == 2) & sealed, F.get(read, F.lit(0)))
 
 
 def amount_and_fault(obj: Column, name: str = "amount") -> tuple[Column, Column]:

@@ -1,4 +1,11 @@
-"""Exact money arithmetic and tolerant number parsing."""
+"""Exact money arithmetic and tolerant number parsing.
+
+Amounts are doubles whose shortest decimal text is what the payer sent.  Sums
+add that text's value in two columns: ``amt``, a decimal with ten places that is
+exact for amounts below 10^17 and totals below 10^27, and ``beyond``, a double
+for what no decimal column holds (greater amounts, NaN and infinities), so that
+such a value shows in the total instead of stopping the job or counting as 0.
+"""
 
 from __future__ import annotations
 
@@ -11,32 +18,34 @@ from cardpulse.schemas import MONEY
 # exponent, no thousands separator.
 DECIMAL_TEXT_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
+_LIMIT = 1e17
 
-def money(col: Column | str = "amount") -> Column:
-    """Amount as an exact decimal with four places; null counts as zero."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.cast(MONEY), F.lit(0).cast(MONEY))
 
+def _column(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
-# Sums run on amounts as whole units of 1/10,000 in a long: exact, fast to
-# aggregate (fixed-width buffers), and an overflow fails loudly under ANSI mode.
-UNITS_PER_CURRENCY = 10_000
+
+def money(col: Column | str = "amount") -> Column:
+    """Amount as an exact decimal; null, and what :func:`beyond_money` takes,
+    counts as zero."""
+    c = _column(col)
+    return F.coalesce(F.when(F.abs(c) < _LIMIT, c).cast(MONEY), F.lit(0).cast(MONEY))
 
 
-def money_units(col: Column | str = "amount") -> Column:
-    """Amount as a long count of 1/10,000 units; null counts as zero."""
-    return (money(col) * F.lit(UNITS_PER_CURRENCY)).cast("long")
+def beyond_money(col: Column | str = "amount") -> Column:
+    """Amounts of 10^17 and more, NaN and infinities as double, else zero."""
+    c = _column(col)
+    return F.when(F.abs(c) >= _LIMIT, c).otherwise(F.lit(0.0))
 
 
-def units_to_double(units: Column | str) -> Column:
-    """Exact decimal value of a units count, returned as double."""
-    u = F.col(units) if isinstance(units, str) else units
-    return (u.cast("decimal(24,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("double")
+def total_as_double(exact: Column | str, beyond: Column | str) -> Column:
+    """The sum of both parts of a total, as double."""
+    return _column(exact).cast("double") + _column(beyond)
 
 
 def money_total(col: Column | str = "amount") -> Column:
     """Exact sum of amounts returned as double (aggregate expression)."""
-    return units_to_double(F.sum(money_units(col)))
+    return total_as_double(F.sum(money(col)), F.sum(beyond_money(col)))
 
 
 def decimal_text_to_double(text: Column) -> Column:

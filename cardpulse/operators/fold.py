@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import bucket, date10, local_date_time
 from cardpulse.functions.methods import is_credit, is_debit
-from cardpulse.functions.money import money_units
+from cardpulse.functions.money import beyond_money, money
 from cardpulse.schemas import HORIZONS
 
 
@@ -20,10 +20,9 @@ def bucket_col(size: int) -> str:
     return f"b{size}"
 
 
-def fold_inputs(acc: DataFrame, key: str = "key", extra: tuple[str, ...] = ()) -> DataFrame:
-    """key, seq, record_ts, cred, deb, d10, ctime, amt (money units, see
-    :func:`cardpulse.functions.money.money_units`) and one window index
-    per horizon size (``b60`` ... ``b86400``) for accepted rows, plus the
+def payment_inputs(acc: DataFrame, key: str = "key", extra: tuple[str, ...] = ()) -> DataFrame:
+    """key, seq, record_ts, cred, deb, d10, ctime, amt and beyond (both parts of
+    the amount, see :mod:`cardpulse.functions.money`) for accepted rows, plus the
     ``extra`` columns passed through unchanged."""
     return acc.select(
         F.col(key).alias("key"),
@@ -33,7 +32,17 @@ def fold_inputs(acc: DataFrame, key: str = "key", extra: tuple[str, ...] = ()) -
         is_debit().alias("deb"),
         date10().alias("d10"),
         F.when(is_credit(), local_date_time()).alias("ctime"),
-        money_units().alias("amt"),
-        *[bucket("record_ts", s).alias(bucket_col(s)) for _, _, s in HORIZONS],
+        money().alias("amt"),
+        beyond_money().alias("beyond"),
         *[F.col(c) for c in extra],
     )
+
+
+def with_windows(rows: DataFrame) -> DataFrame:
+    """Add one window index per horizon size (``b60`` ... ``b86400``)."""
+    return rows.select("*", *[bucket("record_ts", s).alias(bucket_col(s)) for _, _, s in HORIZONS])
+
+
+def fold_inputs(acc: DataFrame, key: str = "key", extra: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`payment_inputs` with the window indexes."""
+    return with_windows(payment_inputs(acc, key, extra))

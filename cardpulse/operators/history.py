@@ -22,6 +22,15 @@ before the shuffle and ordered before the chunk's first row:
 Both come from one aggregate over the hot rows, checkpointed to the shared
 folder.  Markers are removed after the windows.  The summaries are bounded
 by the windows the hot rows touch, so nothing is collected per key.
+
+Late-data rule.  With ``late_rule`` a row counts for a window only while the
+key's stream time is before the window's start plus 24 hours, and each count
+keeps its value from the last row that its window took.  While a window takes
+rows it has taken all of its rows so far, so the rule only chooses among counts
+that are there anyway.
+
+A stream continues from the state before its new rows: ``start`` gives it in the
+layout of the chunk summaries, as a chunk before the first one.
 """
 
 from __future__ import annotations
@@ -37,8 +46,8 @@ from cardpulse.operators.skew import (
     assign_chunks,
     plan_skew,
 )
-from cardpulse.functions.money import units_to_double
-from cardpulse.schemas import HORIZONS
+from cardpulse.functions.money import total_as_double
+from cardpulse.schemas import HORIZONS, LATE_HORIZON_SECONDS, MONEY_TOTAL
 from cardpulse.session import shared_dir
 
 _CR = "struct<date:date,time:timestamp_ntz>"
@@ -54,7 +63,8 @@ def _data_rows(x: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "seq",
         "record_ts",
         F.lit(1).cast("long").alias("cw"),
-        F.col("amt").cast("long").alias("aw"),
+        F.col("amt").cast(MONEY_TOTAL).alias("aw"),
+        F.col("beyond").alias("ow"),
         F.col("record_ts").alias("tw"),
         F.when(F.col("deb"), F.col("d10")).alias("dv"),
         F.when(
@@ -90,7 +100,8 @@ def _hot_summaries(hot_rows: DataFrame) -> DataFrame:
     exploded = tagged.select("*", per_size).select("*", "sb.size", "sb.b").drop("sb")
     summ = exploded.groupBy("key", "chunk", "size", "b").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("amt").alias("amt"),
+        F.sum("amt").cast(MONEY_TOTAL).alias("amt"),
+        F.sum("beyond").alias("beyond"),
         F.max("record_ts").alias("mts"),
         F.max_by("d10", F.when(F.col("deb"), F.col("seq"))).alias("deb"),
         F.max_by("d10", F.when(F.col("cred"), F.col("seq"))).alias("cr_date"),
@@ -124,7 +135,8 @@ def _state_markers(summaries: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("timestamp").alias("record_ts"),
         F.coalesce(F.sum("n").over(prior), F.lit(0)).cast("long").alias("cw"),
-        F.coalesce(F.sum("amt").over(prior), F.lit(0)).cast("long").alias("aw"),
+        F.coalesce(F.sum("amt").over(prior), F.lit(0)).cast(MONEY_TOTAL).alias("aw"),
+        F.coalesce(F.sum("beyond").over(prior), F.lit(0.0)).alias("ow"),
         F.max("mts").over(prior).alias("tw"),
         F.last("deb", ignorenulls=True).over(prior).alias("dv"),
         F.last("cr", ignorenulls=True).over(prior).alias("cv"),
@@ -132,7 +144,8 @@ def _state_markers(summaries: DataFrame) -> DataFrame:
         F.last("cpos", ignorenulls=True).over(prior).cast("long").alias("pv"),
         *[F.lit(None).cast("long").alias(bucket_col(s)) for s in _SIZES],
         *[F.lit(0).cast("long").alias(f"w{s}") for s in _SIZES],
-    ).filter(F.col("cw") > 0)
+        *([F.lag("shown").over(wk).alias("shown")] if "shown" in summ.columns else []),
+    ).filter(F.col("tw").isNotNull())
 
 
 def _bucket_markers(summaries: DataFrame) -> DataFrame:
@@ -152,7 +165,8 @@ def _bucket_markers(summaries: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("timestamp").alias("record_ts"),
         F.lit(0).cast("long").alias("cw"),
-        F.lit(0).cast("long").alias("aw"),
+        F.lit(0).cast(MONEY_TOTAL).alias("aw"),
+        F.lit(0.0).alias("ow"),
         F.lit(None).cast("timestamp").alias("tw"),
         F.lit(None).cast("date").alias("dv"),
         F.lit(None).cast(_CR).alias("cv"),
@@ -169,7 +183,24 @@ def _bucket_markers(summaries: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -> DataFrame:
+def _with_start(summaries: DataFrame | None, start: DataFrame, plan: SkewPlan) -> DataFrame:
+    """Chunk summaries after those of an earlier state (chunk -1).
+
+    Keys that are not hot have no summary of their only chunk; empty ones make
+    room for the markers.
+    """
+    single = start.join(F.broadcast(plan.hot), "key", "left_anti") if plan.has_hot else start
+    nothing = single.select(
+        *["key", "size", "b"], F.lit(0).cast("long").alias("chunk"), F.lit(0).cast("long").alias("n")
+    )
+    both = start.unionByName(nothing, allowMissingColumns=True)
+    return both if summaries is None else both.unionByName(summaries, allowMissingColumns=True)
+
+
+def history_rows(
+    rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = (), late_rule: bool = False,
+    start: DataFrame | None = None,
+) -> DataFrame:
     """Running profile values for fold-input ``rows`` (see module doc).
 
     Columns: seq, record_ts, key, stream_ts, the five counts, the activity
@@ -177,11 +208,15 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
     """
     x = assign_chunks(rows, plan)
     u = _data_rows(x, extra)
+    summaries = None
     if plan.has_hot:
         summaries = _hot_summaries(x.filter(F.col("is_hot")).repartition("key", "chunk"))
+    if start is not None:
+        summaries = _with_start(summaries, start, plan)
+    if summaries is not None:
         u = u.unionByName(_state_markers(summaries), allowMissingColumns=True).unionByName(
             _bucket_markers(summaries), allowMissingColumns=True
-        )
+        ).filter("chunk >= 0")
     # One exchange serves every window below, whichever columns are read.
     u = u.repartition("key", "chunk") if plan.has_hot else u.repartition("key")
     w0 = (
@@ -193,6 +228,7 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
         "*",
         F.sum("cw").over(w0).alias("cnt_run"),
         F.sum("aw").over(w0).alias("amt_run"),
+        F.sum("ow").over(w0).alias("beyond_run"),
         F.max("tw").over(w0).alias("stream_ts"),
         F.last("dv", ignorenulls=True).over(w0).alias("last_deb"),
         F.last("cv", ignorenulls=True).over(w0).alias("last_cr"),
@@ -211,6 +247,8 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         u = u.withColumn(col, F.sum(f"w{s}").over(ws))
+    if late_rule:
+        u = _counts_shown(u, w0, plan)
     return u.filter(F.col("mk") == 1).select(
         *extra,
         "seq",
@@ -224,10 +262,37 @@ def history_rows(rows: DataFrame, plan: SkewPlan, extra: tuple[str, ...] = ()) -
         (F.col("cnt_run") - F.coalesce(F.col("last_cpos"), F.lit(0)))
         .cast("long")
         .alias("trx_count_since_last_credit"),
-        units_to_double("amt_run").alias("total_amount"),
+        total_as_double("amt_run", "beyond_run").alias("total_amount"),
     )
 
 
+def _counts_shown(u: DataFrame, in_order: Window, plan: SkewPlan) -> DataFrame:
+    """Replace each count by that of the last row its window took."""
+    now = F.unix_micros("stream_ts")
+    carried = "shown" in u.columns
+
+    def shown(col: str, size: int) -> F.Column:
+        closes = (F.col(bucket_col(size)) * size + LATE_HORIZON_SECONDS) * 1_000_000
+        own = F.when((F.col("mk") == 1) & (now < closes), F.col(col))
+        return F.last(F.coalesce(own, F.col(f"shown.{col}")) if carried else own, ignorenulls=True).over(in_order)
+
+    u = u.withColumns({f"_{col}": shown(col, size) for col, _, size in HORIZONS})
+    if plan.has_hot:
+        # A hot key's chunk may begin with late rows: they show what the chunks before ended with.
+        # One row per chunk of a hot key, at most total rows / chunk_rows of them.
+        ends = u.join(F.broadcast(plan.hot.select("key")), "key", "left_semi").groupBy("key", "chunk").agg(
+            *[F.max_by(f"_{col}", F.when(F.col(f"_{col}").isNotNull(), F.struct("mk", "seq"))).alias(f"end_{col}")
+              for col, _, _ in HORIZONS]
+        )
+        before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        ends = ends.select("key", "chunk", *[
+            F.last(f"end_{col}", ignorenulls=True).over(before).alias(f"end_{col}") for col, _, _ in HORIZONS
+        ])
+        u = u.join(F.broadcast(ends), ["key", "chunk"], "left")
+        u = u.withColumns({f"_{col}": F.coalesce(f"_{col}", f"end_{col}") for col, _, _ in HORIZONS})
+    return u.withColumns({col: F.coalesce(f"_{col}", F.lit(0)) for col, _, _ in HORIZONS})
+
+
 HISTORY_COLS = [
     "seq",
     "record_ts",
@@ -247,6 +312,7 @@ def profile_history(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     keep_stream_ts: bool = False,
     extra: tuple[str, ...] = (),
+    late_rule: bool = False,
 ) -> DataFrame:
     """Profile as of each accepted payment in ``acc`` (no look-ahead).
 
@@ -254,7 +320,7 @@ def profile_history(
     """
     rows = fold_inputs(acc, extra=extra)
     plan = plan_skew(rows, hot_rows, chunk_rows)
-    h = history_rows(rows, plan, extra).withColumnRenamed("key", "customer_id")
+    h = history_rows(rows, plan, extra, late_rule).withColumnRenamed("key", "customer_id")
     cols = HISTORY_COLS + (["stream_ts"] if keep_stream_ts else []) + list(extra)
     return h.select(*cols)
 

@@ -23,7 +23,7 @@ from cardpulse.operators.skew import (
     plan_skew,
 )
 from cardpulse.functions.dates import bucket
-from cardpulse.functions.money import units_to_double
+from cardpulse.functions.money import total_as_double
 from cardpulse.schemas import HORIZONS, PROFILE_COLS
 
 
@@ -40,6 +40,7 @@ def _chunk_summaries(x: DataFrame, with_counts: bool) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.sum("amt").alias("amt"),
+        F.sum("beyond").alias("beyond"),
         F.count_if(F.col("c").isNull() | (F.col("seq") > F.col("c"))).alias("since"),
         F.max(F.when(F.col("deb"), F.col("seq"))).alias("deb_seq"),
         F.max_by("d10", F.when(F.col("deb"), F.col("seq"))).alias("deb_date"),
@@ -74,7 +75,7 @@ def profile_snapshot(
         F.max_by("deb_date", "deb_seq").alias("last_debit_date"),
         F.max_by("cr_date", "cr_seq").alias("last_credit_date"),
         F.max_by("cr_time", "cr_seq").alias("last_time_using_credit"),
-        units_to_double(F.sum("amt")).alias("total_amount"),
+        total_as_double(F.sum("amt"), F.sum("beyond")).alias("total_amount"),
     ]
     if with_counts:
         aggs += [F.sum(col).cast("long").alias(col) for col, _, _ in HORIZONS]

@@ -101,6 +101,7 @@ PROFILE_MESSAGE_NAMES = {
     "total_amount": "totalTxAmount",
 }
 
-# Exact money arithmetic: amounts are summed as decimals with four places,
-# enough for three-decimal currencies, then returned as double.
-MONEY = T.DecimalType(28, 4)
+# Exact money arithmetic: amounts are summed as decimals with ten places and
+# returned as double.  A sum of sums still fits a decimal column.
+MONEY = T.DecimalType(27, 10)
+MONEY_TOTAL = T.DecimalType(37, 10)

@@ -108,7 +108,7 @@ def write_table(
     return path
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def is_written(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
@@ -124,7 +124,7 @@ def write_once(df: DataFrame, path: str) -> bool:
     left behind is never read or added to.
     """
     spark, path = df.sparkSession, path.rstrip("/")
-    if _committed(spark, path):
+    if is_written(spark, path):
         return False
     parent, _, name = path.rpartition("/")
     attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex}"

@@ -1,337 +1,223 @@
-"""The continuous profiler: one keyed stateful step.
-
-Input: accepted payments with their envelope, arriving in ``seq`` order per
-key.  Per key the state holds the fold so far (row count, exact total as
-scaled integer, stream time, last debit and credit, last-credit position,
-greatest ``seq``), for every size the count the profile last showed, and the
-counts of the windows that may still take rows.
-
-Late-data rule: a key's stream time is the greatest record_ts among its
-rows so far, the current one included.  A row is not taken by the window of
-size s when stream time is at or after the window's start plus 24 h.  A
-window that can no longer take rows is dropped from the state, so the state
-of a key stays bounded (at most about 1,617 open windows).  Rows left out of
-counts still update the total, the last-use fields and the counter.
-
-Each micro-batch is handled per key with numpy: rows are sorted by ``seq``
-(all of a key's rows in the batch, not per Arrow chunk), repeats of an
-already folded ``seq`` are skipped, and one output row is emitted per
-folded row.  Results therefore do not depend on how the input is cut into
-batches, nor on stops and restarts from the checkpoint.
+"""The continuous profiler: summaries that merge in any order.
+
+A profile is defined by its customer's payments in ``seq`` order, but files and
+records may be delivered in another order.  Each micro-batch is therefore reduced
+to one summary per key, and summaries merge without regard to order:
+
+* the total is a sum, and last uses are those with the greatest ``seq``;
+* a count shows the window of the last payment that its window took.  That
+  window is still open under the late-data rule (it takes payments while the
+  key's stream time is before its start plus 24 hours), and an open window has
+  taken all of its payments.  So the payments per minute of the last 24 hours,
+  with their greatest ``seq``, give all five counts;
+* payments after the last credit card use are counted as they come.  Only when a
+  credit payment arrives behind payments that came before it are those after it
+  counted again, in the log of payments.
+
+All of this is done by Spark's own aggregates: a hot customer's rows are combined
+before the shuffle, and no task gets all of them.  The summaries lie in a table
+that changes bucket by bucket (:class:`~cardpulse.sources.buckets.BucketedTable`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from cardpulse.functions.money import UNITS_PER_CURRENCY
-from cardpulse.operators.fold import fold_inputs
-from cardpulse.session import ship_package
-from cardpulse.schemas import COUNT_COLS, HORIZONS, LATE_HORIZON_SECONDS
-
-_SIZES = [s for _, _, s in HORIZONS]
-_US = 1_000_000
-_LATE_US = LATE_HORIZON_SECONDS * _US
-SCALE = UNITS_PER_CURRENCY  # money is folded as integer units of 1/10,000
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("cnt", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("stream_us", T.LongType()),
-        T.StructField("max_seq", T.LongType()),
-        T.StructField("cpos", T.LongType()),
-        T.StructField("deb_days", T.LongType()),
-        T.StructField("cr_days", T.LongType()),
-        T.StructField("cr_us", T.LongType()),
-        T.StructField("last_n", T.ArrayType(T.LongType())),
-        T.StructField("w_size", T.ArrayType(T.LongType())),
-        T.StructField("w_bucket", T.ArrayType(T.LongType())),
-        T.StructField("w_n", T.ArrayType(T.LongType())),
-    ]
-)
-
-UPDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("record_ts", T.TimestampType()),
-        *[T.StructField(c, T.LongType()) for c in COUNT_COLS],
-        *[T.StructField(f"win_{s}", T.LongType()) for s in _SIZES],
-        T.StructField("last_debit_date", T.DateType()),
-        T.StructField("last_credit_date", T.DateType()),
-        T.StructField("last_time_using_credit", T.TimestampNTZType()),
-        T.StructField("trx_count_since_last_credit", T.LongType()),
-        T.StructField("total_amount", T.DoubleType()),
-        T.StructField("folded", T.BooleanType()),
-    ]
-)
-
-
-#: What a fold takes from a payment besides key, seq and record_ts.
-INPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("cred", T.BooleanType()),
-        T.StructField("deb", T.BooleanType()),
-        T.StructField("d10_days", T.LongType()),
-        T.StructField("cr_us", T.LongType()),
-        T.StructField("units", T.LongType()),
-    ]
-)
-
-
-def stream_inputs(acc: DataFrame) -> DataFrame:
-    """Fold inputs as plain integers for the state function."""
-    x = fold_inputs(acc)
-    return x.select(
-        "key",
-        "seq",
-        "record_ts",
-        F.unix_micros("record_ts").alias("ts_us"),
-        "cred",
-        "deb",
-        F.unix_date("d10").cast("long").alias("d10_days"),
-        F.unix_micros(F.col("ctime").cast("timestamp")).alias("cr_us"),
-        F.col("amt").alias("units"),
+
+from cardpulse.functions.dates import bucket
+from cardpulse.functions.money import total_as_double
+from cardpulse.operators.fold import with_windows
+from cardpulse.operators.history import history_rows
+from cardpulse.operators.skew import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, plan_skew
+from cardpulse.schemas import ACTIVITY_COLS, COUNT_COLS, HORIZONS, LATE_HORIZON_SECONDS, MONEY_TOTAL
+from cardpulse.sources.buckets import BucketedTable
+from cardpulse.sources.sinks import is_written, write_once
+
+STATE_COLS = [
+    "key", "total", "beyond", "last_seq", "stream_ts", "debit_seq", "debit_date", "credit_seq", "credit_date",
+    "credit_time", "since", "minutes",
+]
+_MINUTES = "map<bigint,struct<n:bigint,last:bigint>>"
+
+
+def _still_open(minute: str, stream_ts: str) -> str:
+    return f"({minute} * 60 + {LATE_HORIZON_SECONDS}) * 1000000 > unix_micros({stream_ts})"
+
+
+def summarise(rows: DataFrame) -> DataFrame:
+    """One summary per key of payment inputs, without ``since``.
+
+    Rows are combined by minute first, so what a hot key sends is bounded by the
+    minutes that its payments span.
+    """
+    debit, credit = F.when(F.col("deb"), F.col("seq")), F.when(F.col("cred"), F.col("seq"))
+    minutes = rows.groupBy("key", bucket("record_ts", 60).alias("minute")).agg(
+        F.count("*").alias("n"), F.sum("amt").alias("amt"), F.sum("beyond").alias("beyond"),
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.max("record_ts").alias("ts"),
+        F.max(debit).alias("debit_seq"), F.max_by("d10", debit).alias("debit_date"),
+        F.max(credit).alias("credit_seq"), F.max_by("d10", credit).alias("credit_date"),
+        F.max_by("ctime", credit).alias("credit_time"),
+    ).withColumn("stream_ts", F.max("ts").over(Window.partitionBy("key")))
+    entry = F.struct("minute", F.struct("n", F.col("last_seq").alias("last")))
+    return minutes.groupBy("key").agg(
+        F.sum("amt").cast(MONEY_TOTAL).alias("total"), F.sum("beyond").alias("beyond"),
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"), F.max("ts").alias("stream_ts"),
+        F.max("debit_seq").alias("debit_seq"), F.max_by("debit_date", "debit_seq").alias("debit_date"),
+        F.max("credit_seq").alias("credit_seq"), F.max_by("credit_date", "credit_seq").alias("credit_date"),
+        F.max_by("credit_time", "credit_seq").alias("credit_time"),
+        F.map_from_entries(F.collect_list(F.when(F.expr(_still_open("minute", "stream_ts")), entry)))
+        .cast(_MINUTES).alias("minutes"),
     )
 
 
-def _ffill(values: np.ndarray, mask: np.ndarray, initial: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Value of the last row with ``mask`` at or before each row, else
-    ``initial``; returned as (int64 values, validity)."""
-    idx = np.maximum.accumulate(np.where(mask, np.arange(len(mask)), -1))
-    has = idx >= 0
-    out = np.where(has, values[np.maximum(idx, 0)], 0 if initial is None else initial).astype(np.int64)
-    valid = has | (initial is not None)
-    return out, valid
-
-
-def _cumcount(a: np.ndarray) -> np.ndarray:
-    """1-based running count of each value of ``a`` in order of appearance."""
-    order = np.argsort(a, kind="stable")
-    s = a[order]
-    idx = np.arange(len(s))
-    first = np.ones(len(s), dtype=bool)
-    first[1:] = s[1:] != s[:-1]
-    run_start = np.maximum.accumulate(np.where(first, idx, 0))
-    out = np.empty(len(s), dtype=np.int64)
-    out[order] = idx - run_start + 1
-    return out
-
-
-_EPOCH = np.datetime64("1970-01-01", "D")
-
-
-def _dates(days: np.ndarray, valid: np.ndarray) -> np.ndarray:
-    out = (_EPOCH + days.astype("timedelta64[D]")).astype(object)
-    out[~valid] = None
-    return out
-
-
-def _fold_batch(pdf: pd.DataFrame, st: dict) -> pd.DataFrame:
-    """Fold the key's new rows (sorted by seq) onto state ``st`` in place."""
-    n = len(pdf)
-    ts = pdf["ts_us"].to_numpy(np.int64)
-    cred = pdf["cred"].to_numpy(bool)
-    deb = pdf["deb"].to_numpy(bool)
-    d10 = pdf["d10_days"].to_numpy(np.int64)
-    cr_raw = pdf["cr_us"].to_numpy(np.float64, na_value=0.0).astype(np.int64)
-    stream = np.maximum.accumulate(np.maximum(ts, st["stream_us"]))
-    cnt = st["cnt"] + np.arange(1, n + 1, dtype=np.int64)
-    units = st["units"] + np.cumsum(pdf["units"].to_numpy(np.int64))
-    deb_days, deb_ok = _ffill(d10, deb, st["deb_days"])
-    cr_days, cr_ok = _ffill(d10, cred, st["cr_days"])
-    cr_us, _ = _ffill(cr_raw, cred, st["cr_us"])
-    cpos, _ = _ffill(cnt, cred, st["cpos"])
-
-    open_w: dict[int, dict[int, int]] = {s: {} for s in _SIZES}
-    for s, b, c in zip(st["w_size"], st["w_bucket"], st["w_n"]):
-        open_w[s][b] = c
-    cols: dict[str, object] = {
-        "key": pdf["key"].to_numpy(),
-        "seq": pdf["seq"].to_numpy(np.int64),
-        "record_ts": pdf["record_ts"].to_numpy(),
-    }
-    own_cols = {}
-    last_n = list(st["last_n"])
-    horizon = int(stream[-1])
-    for k, s in enumerate(_SIZES):
-        size_us = s * _US
-        b = ts // size_us
-        taken = stream < b * size_us + _LATE_US
-        windows = open_w[s]
-        win = np.zeros(n, dtype=np.int64)
-        if taken.any():
-            tb = b[taken]
-            uniq, inv = np.unique(tb, return_inverse=True)
-            prior = np.array([windows.get(int(x), 0) for x in uniq], dtype=np.int64)
-            counts = prior[inv] + _cumcount(tb)
-            win[taken] = counts
-            final = np.zeros(len(uniq), dtype=np.int64)
-            np.maximum.at(final, inv, counts)
-            for x, c in zip(uniq.tolist(), final.tolist()):
-                windows[x] = c
-        shown, _ = _ffill(win, taken, last_n[k])
-        last_n[k] = int(shown[-1])
-        cols[COUNT_COLS[k]] = shown
-        own = pd.array(win, dtype="Int64")
-        own[~taken] = pd.NA
-        own_cols[f"win_{s}"] = own
-        open_w[s] = {x: c for x, c in windows.items() if x * size_us + _LATE_US > horizon}
-    cols.update(own_cols)
-    cols["last_debit_date"] = _dates(deb_days, deb_ok)
-    cols["last_credit_date"] = _dates(cr_days, cr_ok)
-    credit_time = cr_us.astype("datetime64[us]")
-    credit_time[~cr_ok] = np.datetime64("NaT")
-    cols["last_time_using_credit"] = credit_time
-    cols["trx_count_since_last_credit"] = cnt - cpos
-    cols["total_amount"] = _units_to_doubles(units)
-
-    st.update(
-        cnt=int(cnt[-1]),
-        units=int(units[-1]),
-        stream_us=horizon,
-        max_seq=int(cols["seq"][-1]),
-        cpos=int(cpos[-1]),
-        deb_days=int(deb_days[-1]) if deb_ok[-1] else None,
-        cr_days=int(cr_days[-1]) if cr_ok[-1] else None,
-        cr_us=int(cr_us[-1]) if cr_ok[-1] else None,
-        last_n=last_n,
-        w_size=[s for s, ws in open_w.items() for _ in ws],
-        w_bucket=[x for ws in open_w.values() for x in ws],
-        w_n=[c for ws in open_w.values() for c in ws.values()],
+def merge_summaries(new: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Summaries of both, for the keys of ``new``.
+
+    ``old`` keeps the state before, ``since`` the payments after the last credit
+    that are known without looking at rows, and ``recount`` says that payments
+    from before may follow a credit of the new ones.
+    """
+    if before is None:
+        nothing = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema if f.name in STATE_COLS)
+        before = new.sparkSession.createDataFrame([], f"{nothing}, since bigint")
+    both = new.alias("new").join(
+        before.select(F.col("key"), F.struct(*STATE_COLS).alias("old")), "key", "left"
     )
-    cols["folded"] = np.ones(n, dtype=bool)
-    return pd.DataFrame(cols)
 
+    def later(name: str, of: str) -> F.Column:
+        newer = F.coalesce(F.col(f"new.{of}_seq") > F.col(f"old.{of}_seq"), F.col(f"new.{of}_seq").isNotNull())
+        return F.when(newer, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+
+    moved = F.coalesce(F.col("new.credit_seq") > F.coalesce("old.credit_seq", F.lit(-(2**63))), F.lit(False))
+    stream_ts = F.greatest("new.stream_ts", "old.stream_ts")
+    summed = F.map_zip_with(
+        F.coalesce("old.minutes", F.create_map().cast(_MINUTES)), F.col("new.minutes"),
+        lambda _, a, b: F.struct(
+            (F.coalesce(a["n"], F.lit(0)) + F.coalesce(b["n"], F.lit(0))).alias("n"),
+            F.greatest(a["last"], b["last"]).alias("last"),
+        ),
+    )
+    return both.select(
+        "key", "old", "new.first_seq",
+        (F.col("new.total") + F.coalesce("old.total", F.lit(0).cast(MONEY_TOTAL))).cast(MONEY_TOTAL).alias("total"),
+        (F.col("new.beyond") + F.coalesce("old.beyond", F.lit(0.0))).alias("beyond"),
+        F.greatest("new.last_seq", "old.last_seq").alias("last_seq"), stream_ts.alias("stream_ts"),
+        later("debit_seq", "debit"), later("debit_date", "debit"),
+        later("credit_seq", "credit"), later("credit_date", "credit"), later("credit_time", "credit"),
+        F.when(moved, F.lit(0)).otherwise(F.coalesce("old.since", F.lit(0))).cast("long").alias("since"),
+        (moved & F.coalesce(F.col("old.last_seq") > F.col("new.credit_seq"), F.lit(False))).alias("recount"),
+        F.map_filter(
+            summed, lambda m, _: (m * 60 + LATE_HORIZON_SECONDS) * 1_000_000 > F.unix_micros(stream_ts)
+        ).alias("minutes"),
+    )
 
-def _set_aside(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows that arrived after later ones of their key, with no profile."""
-    out = pdf[["key", "seq", "record_ts"]].reindex(columns=[f.name for f in UPDATE_SCHEMA.fields])
-    return out.assign(folded=False)
 
+def _after_credit(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Rows after the last credit payment of their key, counted per key."""
+    found = rows.select("key", "seq").join(states.select("key", "credit_seq"), "key")
+    return found.filter("credit_seq IS NULL OR seq > credit_seq").groupBy("key").agg(F.count("*").alias("after"))
 
-def _units_to_doubles(units: np.ndarray) -> np.ndarray:
-    """Units as doubles, correctly rounded like a decimal to double cast.
 
-    Below 2**53 units (about 9e11 in currency) both operands of the IEEE
-    division are exact, so the quotient is the double nearest the exact
-    value; larger totals fall back to exact decimal text.
-    """
-    out = units.astype(np.float64) / SCALE
-    big = np.abs(units) >= (1 << 53)
-    for i in np.flatnonzero(big):
-        u = int(units[i])
-        q, r = divmod(abs(u), SCALE)
-        out[i] = float(f"{'-' if u < 0 else ''}{q}.{r:04d}")
-    return out
-
-
-def _initial_state() -> dict:
-    return dict(
-        cnt=0, units=0, stream_us=np.iinfo(np.int64).min, max_seq=None, cpos=0,
-        deb_days=None, cr_days=None, cr_us=None, last_n=[0] * len(_SIZES),
-        w_size=[], w_bucket=[], w_n=[],
+def with_profile(states: DataFrame) -> DataFrame:
+    """Add the profile columns that a state stands for."""
+    counts = []
+    for col, _, size in HORIZONS:
+        window = f"floor(e.key / {size // 60})"
+        last = (
+            f"array_max(transform(filter(_e, e -> {_still_open(f'{window} * {size // 60}', 'stream_ts')}), "
+            f"e -> struct(e.value.last AS last, {window} AS w))).w"
+        )
+        counts.append(F.expr(
+            f"aggregate(filter(_e, e -> {window} = {last}), 0L, (n, e) -> n + e.value.n)".replace(last, f"_w{size}")
+        ).alias(col))
+        states = states.withColumn("_e", F.map_entries("minutes")).withColumn(f"_w{size}", F.expr(last))
+    return states.select(
+        *STATE_COLS, F.col("key").alias("customer_id"), *counts, F.col("debit_date").alias("last_debit_date"),
+        F.col("credit_date").alias("last_credit_date"), F.col("credit_time").alias("last_time_using_credit"),
+        F.col("since").alias("trx_count_since_last_credit"), total_as_double("total", "beyond").alias("total_amount"),
     )
 
 
-def profile_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of :func:`stream_profile_updates`: one update per row."""
-    yield from _step(pdfs, state, last_only=False)
-
-
-def profile_step_last(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function emitting only each key's last update of a batch."""
-    yield from _step(pdfs, state, last_only=True)
-
-
-def profile_step_with_inputs(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function adding to each update what was folded."""
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    rows = rows.drop_duplicates("seq", keep="first")
-    for updates in _step(iter([rows]), state, last_only=False):
-        own = rows.iloc[np.searchsorted(rows["seq"].to_numpy(), updates["seq"].to_numpy())]
-        inputs = {f.name: own[f.name].array for f in INPUT_SCHEMA.fields}
-        yield updates.assign(**inputs | {"cr_us": own["cr_us"].astype("Int64").array})
-
-
-def _step(pdfs: Iterator[pd.DataFrame], state: GroupState, last_only: bool) -> Iterator[pd.DataFrame]:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    pdf = pdf.drop_duplicates("seq", keep="first")
-    if state.exists:
-        st = dict(zip([f.name for f in STATE_SCHEMA.fields], state.get))
-    else:
-        st = _initial_state()
-    if st["max_seq"] is not None:
-        behind = pdf["seq"] <= st["max_seq"]
-        if behind.any():
-            yield _set_aside(pdf[behind])
-        pdf = pdf[~behind]
-    if not len(pdf):
-        return
-    pdf = pdf.reset_index(drop=True)
-    res = _fold_batch(pdf, st)
-    state.update(tuple(st[f.name] for f in STATE_SCHEMA.fields))
-    yield res.tail(1) if last_only else res
-
-
-def fold_again(inputs: DataFrame) -> DataFrame:
-    """Profile updates of whole keys, folded in ``seq`` order from the first row.
-
-    ``inputs`` has key, seq, record_ts and the columns of :data:`INPUT_SCHEMA`.
+def _as_start(states: DataFrame) -> DataFrame:
+    """Earlier states in the layout of a history's chunk summaries."""
+    old = states.filter("old IS NOT NULL").select("old.*")
+    whole = with_profile(old).select(
+        "key", F.lit(-1).cast("long").alias("chunk"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("b"),
+        F.col("since").alias("n"), F.col("total").alias("amt"), "beyond", F.col("stream_ts").alias("mts"),
+        F.col("debit_date").alias("deb"), F.col("credit_date").alias("cr_date"), F.col("credit_time").alias("cr_time"),
+        F.col("credit_seq").alias("cj"), F.col("since").alias("after"), F.struct(*COUNT_COLS).alias("shown"),
+    )
+    minutes = old.select("key", F.explode("minutes").alias("minute", "v"))
+    sizes = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("size"), F.floor(F.col("minute") / (s // 60)).alias("b")) for _, _, s in HORIZONS
+    ])).alias("w")
+    windows = minutes.select("key", "v.n", sizes).groupBy("key", "w.size", "w.b").agg(F.sum("n").alias("n"))
+    return whole.unionByName(windows.withColumn("chunk", F.lit(-1).cast("long")), allowMissingColumns=True)
+
+
+def payment_updates(
+    rows: DataFrame, states: DataFrame, log: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """The profile as of each new payment, late-data rule included.
+
+    Keys whose payments come in order continue from their state.  Where some
+    came behind earlier ones, the key's payments are read from the log, and all
+    from the first new one on get their profile again.
     """
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-        return _fold_batch(rows.reset_index(drop=True), _initial_state())
+    def history(part: DataFrame, start: DataFrame | None) -> DataFrame:
+        part = with_windows(part)
+        return history_rows(part, plan_skew(part, hot_rows, chunk_rows), late_rule=True, start=start)
+
+    behind = states.filter("first_seq < old.last_seq").select("key", "first_seq")
+    if behind.isEmpty():
+        return history(rows, _as_start(states))
+    in_order = states.join(behind, "key", "left_anti")
+    again = history(log.join(behind, "key", "left_semi"), None).join(behind, "key").filter("seq >= first_seq")
+    return history(rows.join(behind, "key", "left_anti"), _as_start(in_order)).unionByName(again.drop("first_seq"))
 
-    return inputs.groupBy("key").applyInPandas(fold, UPDATE_SCHEMA)
 
+def profile_table(spark: SparkSession, out: str, buckets: int = 64) -> BucketedTable:
+    """The current state of every key that a profiler writing to ``out`` has seen."""
+    return BucketedTable(spark, f"{out}/state", "key", buckets)
 
-def stream_profile_updates(acc: DataFrame, emit: str = "every", with_inputs: bool = False) -> DataFrame:
-    """Profile updates of a stream of accepted payments.
 
-    ``emit='every'`` gives one update per accepted row; ``emit='last'`` only
-    each key's last update of a micro-batch, so with a processing-time
-    trigger of one second the stream carries what a write cache flushing
-    every second would (the per-row ``win_<size>`` values then describe that
-    last row only).  Columns: key, seq, record_ts, the five counts with the
-    late-data rule, ``win_<size>`` (the row's own window count when the
-    window took it, else null), the activity columns and total_amount.
+def fold_batch(rows: DataFrame, batch_id: int, out: str, every: bool, buckets: int = 64, **skew: int) -> None:
+    """Fold one micro-batch of payment inputs into the profiles under ``out``.
 
-    A profile is a fold in ``seq`` order.  A row whose key has already folded a
-    later one, or the same one before, comes out with ``folded`` false and no
-    profile, so nothing is lost silently; a backfill in order takes it in.
-    ``with_inputs`` adds the columns that :func:`fold_again` needs for that.
+    Writes the inputs to ``payments``, each touched key's new profile to
+    ``profiles`` and, with ``every``, the profile as of each payment to
+    ``updates``, in a folder per batch; then the state table takes the new
+    profiles in.  Every step finds out by itself that it was done before.
     """
-    if emit not in ("every", "last"):
-        raise ValueError("emit must be 'every' or 'last'")
-    if with_inputs and emit != "every":
-        raise ValueError("inputs come with every update only")
-    step = profile_step if emit == "every" else profile_step_last
-    ship_package(acc.sparkSession)
-    return (
-        stream_inputs(acc)
-        .groupBy("key")
-        .applyInPandasWithState(
-            profile_step_with_inputs if with_inputs else step,
-            T.StructType(UPDATE_SCHEMA.fields + INPUT_SCHEMA.fields) if with_inputs else UPDATE_SCHEMA,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    spark, tag = rows.sparkSession, f"batch={batch_id:012d}"
+    table = profile_table(spark, out, buckets)
+    write_once(rows, f"{out}/payments/{tag}")
+    rows = spark.read.parquet(f"{out}/payments/{tag}")
+    if not is_written(spark, f"{out}/profiles/{tag}"):
+        write_once(merge_summaries(summarise(rows), table.touched(rows)), f"{out}/merged/{tag}")
+        states = spark.read.parquet(f"{out}/merged/{tag}")
+        log = spark.read.parquet(f"{out}/payments").filter(F.col("batch") <= batch_id).drop("batch")
+        if every:
+            write_once(payment_updates(rows, states, log, **skew), f"{out}/updates/{tag}")
+        recount = states.filter("recount")
+        after = _after_credit(rows, states.filter("NOT recount"))
+        if not recount.isEmpty():
+            first = recount.agg(F.min("credit_seq")).first()[0]
+            after = after.unionByName(_after_credit(log.filter(F.col("seq") > first), recount))
+        states = states.join(after, "key", "left").withColumn("since", F.col("since") + F.coalesce("after", F.lit(0)))
+        write_once(with_profile(states), f"{out}/profiles/{tag}")
+    table.replace(spark.read.parquet(f"{out}/profiles/{tag}").select(*STATE_COLS), batch_id)
+
+
+def current_profiles(spark: SparkSession, out: str) -> DataFrame:
+    """The last profile of every key."""
+    return with_profile(profile_table(spark, out).read()).select("customer_id", *COUNT_COLS, *ACTIVITY_COLS)
+
+
+def last_updates(spark: SparkSession, out: str) -> DataFrame:
+    """The last update of every payment (a late one changes those after it)."""
+    updates = spark.read.parquet(f"{out}/updates")
+    cols = [c for c in updates.columns if c != "batch"]
+    return updates.groupBy("key", "seq").agg(F.max_by(F.struct(*cols), "batch").alias("u")).select("u.*")
