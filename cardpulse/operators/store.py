@@ -1,8 +1,9 @@
 """The transaction store: one row per transaction_id, last write wins.
 
-An upsert never rewrites the table it reads.  It writes a new version
-folder next to the old ones, so readers of the current version are not
-disturbed and replaying a batch yields the same table.
+The table lies in buckets by transaction_id
+(:class:`~cardpulse.sources.buckets.BucketedTable`).  An upsert writes new
+versions of the buckets it touches next to the old ones, so readers of the
+current version are not disturbed and replaying a batch yields the same table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.schemas import TX_FIELDS
+from cardpulse.sources.buckets import BucketedTable
 
 
 def latest_per_id(batch: DataFrame, order: list[str]) -> DataFrame:
@@ -27,82 +29,41 @@ def latest_per_id(batch: DataFrame, order: list[str]) -> DataFrame:
     return last.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
 
 
-def upsert_transactions(stored: DataFrame, batch: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The new table: stored rows without a match unchanged, plus the last
-    version of every id in ``batch`` (replacing or inserting)."""
-    incoming = latest_per_id(batch, order or ["seq"]).select(*TX_FIELDS)
-    kept = stored.select(*TX_FIELDS).join(
-        incoming.select("transaction_id"), "transaction_id", "left_anti"
-    )
-    return kept.unionByName(incoming)
-
-
-def versions(spark: SparkSession, table_root: str, complete: bool = False) -> list[int]:
-    """Numbers of the versions under ``table_root`` (``v=000001``...), or only
-    of those whose write was completed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = path.getFileSystem(conf)
-    found = []
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
-    return found
-
-
-def next_version_path(spark: SparkSession, table_root: str) -> str:
-    """Folder of the next version, after all there are, complete or not."""
-    return f"{table_root.rstrip('/')}/v={max(versions(spark, table_root), default=0) + 1:06d}"
-
-
-def commit_version(df: DataFrame, spark: SparkSession, table_root: str) -> str:
-    """Write ``df`` as the next version of the table and return its path."""
-    path = next_version_path(spark, table_root)
-    df.repartition("transaction_id").sortWithinPartitions("transaction_id").write.mode(
-        "errorifexists"
-    ).parquet(path)
-    return path
-
-
 # Order of the write that produced each stored row, kept next to the twelve
 # fields so that the last write wins across batches too; rows of the initial
 # table have none and lose to any write.
 WRITE_ORDER = "_write_order"
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the newest complete version under ``table_root``, or None."""
-    number = max(versions(spark, table_root, complete=True), default=0)
-    return f"{table_root.rstrip('/')}/v={number:06d}" if number > 0 else None
+def store_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    return BucketedTable(spark, root, "transaction_id", buckets)
+
 
+def _last_writes(rows: DataFrame) -> DataFrame:
+    """Per id, the row with the greatest write order."""
+    rank = F.struct(F.col(WRITE_ORDER).isNotNull(), F.col(WRITE_ORDER))
+    last = rows.groupBy("transaction_id").agg(F.max_by(F.struct(*TX_FIELDS, WRITE_ORDER), rank).alias("_r"))
+    return last.select("_r.*")
 
-def read_current(spark: SparkSession, table_root: str, initial: str) -> DataFrame:
-    """The newest version, or the initial table with no write order."""
-    newest = latest_version(spark, table_root)
-    if newest:
-        return spark.read.parquet(newest)
-    table = spark.read.parquet(initial).select(*TX_FIELDS)
-    return table.withColumn(WRITE_ORDER, F.lit(None).cast("struct<timestamp:timestamp,partition:int,offset:bigint>"))
 
+def upsert(table: BucketedTable, initial: DataFrame, rows: DataFrame, order: list[str], batch: int | None = None) -> None:
+    """Write the last version of every id in ``rows``, by ``order``, into the store.
 
-def upsert_ordered(current: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
-    """Upsert keeping, per id, the row with the greatest write order."""
-    incoming = batch.filter(F.col("transaction_id").isNotNull()).select(
-        *TX_FIELDS, F.struct(*[F.col(c) for c in order]).alias(WRITE_ORDER)
-    )
-    both = current.select(*TX_FIELDS, WRITE_ORDER).unionByName(incoming)
-    rank = F.struct(F.col(WRITE_ORDER).isNotNull(), F.col(WRITE_ORDER))
-    last = both.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in TX_FIELDS], F.col(WRITE_ORDER)), rank).alias("_r")
+    A new store takes in the ``initial`` table at the same time; later upserts
+    rewrite only the buckets that hold ids of ``rows``.  Rows without an id are
+    ignored and an amount of null is stored as 0.0.  With ``batch``, a batch that
+    was applied before changes nothing.
+    """
+    writes = rows.filter("transaction_id IS NOT NULL").select(*TX_FIELDS, F.struct(*order).alias(WRITE_ORDER)).withColumn(
+        "amount", F.coalesce("amount", F.lit(0.0))
     )
-    out = last.select("_r.*")
-    return out.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
+    if table.is_new():
+        stored = initial.select(*TX_FIELDS).withColumn(WRITE_ORDER, F.lit(None).cast(writes.schema[WRITE_ORDER].dataType))
+        table.create(_last_writes(stored.unionByName(writes)), batch)
+    else:
+        table.change(writes, lambda current, new: _last_writes(current.unionByName(new)), batch)
 
 
-def read_store(spark: SparkSession, table_root: str) -> DataFrame:
-    """The twelve fields of the newest version."""
-    return spark.read.parquet(latest_version(spark, table_root)).select(*TX_FIELDS)
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve fields of every stored transaction."""
+    return store_table(spark, root).read().select(*TX_FIELDS)

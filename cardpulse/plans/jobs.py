@@ -28,7 +28,7 @@ from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import classify_methods as _classify
 from cardpulse.operators.validate import reasons, validate_transactions as _validate, with_reject_reason
 from cardpulse.operators.validate import reject_reason as reason_expr
-from cardpulse.schemas import COUNT_COLS, HORIZONS, TX_FIELDS
+from cardpulse.schemas import ACTIVITY_COLS, COUNT_COLS, HORIZONS, TX_FIELDS
 from cardpulse.session import ensure_session_conf, run_folder
 from cardpulse.sources import feeds, sinks
 from cardpulse.sources.profile_feed import decode_profiles
@@ -36,6 +36,7 @@ from cardpulse.sources.requests import decode_requests, string_customer_id
 from cardpulse.sources.tables import read_table
 from cardpulse.sources.uploads import parse_upload_lines, read_upload_files
 from cardpulse.streaming import jobs as sj
+from cardpulse.streaming.profiler import current_profiles, last_updates
 
 PAYMENT_COLS = ["seq", "record_ts", "key", *TX_FIELDS]
 TRAIN_UNTIL = "2025-03-22 00:00:00"
@@ -425,12 +426,11 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge payments into the store table as a new version."""
+    """Merge payments into the store table."""
     out = run_folder(spark, "upsert_transactions")
     stored = read_table(spark, folder, "stored_txns")
-    merged = st.upsert_transactions(stored, _payments(spark, folder), order=["seq"])
-    path = st.commit_version(merged, spark, f"{out}/store")
-    return spark.read.parquet(path)
+    st.upsert(st.store_table(spark, f"{out}/store"), stored, _payments(spark, folder), ["seq"])
+    return st.read_store(spark, f"{out}/store")
 
 
 def store_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,13 +448,26 @@ def store_transactions(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ feeds
 
 
-def read_payment_feed(spark: SparkSession, folder: str, start: str = "earliest") -> DataFrame:
+def read_payment_feed(
+    spark: SparkSession, folder: str, start: str = "earliest", progress: str | None = None
+) -> DataFrame:
+    """The records of both transaction topics that no earlier run returned.
+
+    What was returned is remembered under ``progress`` (a new folder unless
+    given), so a run continues where the last one stopped.  The first run begins
+    with the oldest record, or with ``start='latest'`` after the newest.
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError("start must be 'earliest' or 'latest'")
     out = run_folder(spark, "read_payment_feed")
-    recs = feeds.read_feed(
-        read_table(spark, folder, "feed_records"), [feeds.REPLAY_TOPIC, feeds.STORE_TOPIC], start
+    handled = feeds.feed_ledger(spark, progress or f"{out}/handled")
+    archive = read_table(spark, folder, "feed_records")
+    if start == "latest" and handled.table.is_new():
+        handled.commit(archive)
+    result = _written(
+        spark, feeds.read_feed(archive, [feeds.REPLAY_TOPIC, feeds.STORE_TOPIC], handled), f"{out}/records"
     )
-    result = _written(spark, recs, f"{out}/records")
-    feeds.committed_offsets(result).write.parquet(f"{out}/committed")
+    handled.commit(result)
     return result
 
 
@@ -620,40 +633,39 @@ def http_request_ingest(spark: SparkSession, folder: str, copies: int = 10) -> D
 # --------------------------------------------------------------- streaming
 
 
-def _run_payment_stream(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str]:
+def _run_payment_stream(spark: SparkSession, folder: str, name: str, every: bool = False) -> str:
+    """Profile the payments table as a stream and return the output folder."""
     out = run_folder(spark, name)
     schema = _payments(spark, folder).schema
     src = sj.file_stream(spark, f"{folder.rstrip('/')}/payments.parquet", schema)
-    sj.await_all(sj.start_profiler(src.select(*PAYMENT_COLS), f"{out}/out", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/out/updates"), out
+    sj.await_all(sj.start_profiler(src, f"{out}/out", f"{out}/checkpoint", every=every))
+    return f"{out}/out"
 
 
 def stream_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    updates, _ = _run_payment_stream(spark, folder, "stream_profiles")
-    return sj.stream_profiles_result(updates)
+    return current_profiles(spark, _run_payment_stream(spark, folder, "stream_profiles"))
 
 
 def stream_profile_updates_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every update the continuous profiler emits, one per accepted payment
     (late-data rule included), for replaying what the scorer saw."""
-    updates, _ = _run_payment_stream(spark, folder, "stream_profile_updates_log")
-    return updates.filter("folded").select(
-        "seq", "record_ts", F.col("key").alias("customer_id"), *sj.UPDATE_PROFILE_COLS[1:]
-    )
+    updates = last_updates(spark, _run_payment_stream(spark, folder, "stream_profile_updates_log", every=True))
+    return updates.select("seq", "record_ts", F.col("key").alias("customer_id"), *COUNT_COLS, *ACTIVITY_COLS)
 
 
 def stream_activity(spark: SparkSession, folder: str) -> DataFrame:
-    updates, _ = _run_payment_stream(spark, folder, "stream_activity")
-    return sj.stream_activity_result(updates)
+    out = _run_payment_stream(spark, folder, "stream_activity")
+    return current_profiles(spark, out).select("customer_id", *ACTIVITY_COLS)
 
 
 def stream_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    updates, _ = _run_payment_stream(spark, folder, "stream_velocity")
-    return sj.stream_velocity_result(updates)
+    out = _run_payment_stream(spark, folder, "stream_velocity")
+    return current_profiles(spark, out).select("customer_id", *COUNT_COLS)
 
 
 def stream_tumbling_counts(spark: SparkSession, folder: str) -> DataFrame:
-    updates, out = _run_payment_stream(spark, folder, "stream_tumbling_counts")
+    out = _run_payment_stream(spark, folder, "stream_tumbling_counts", every=True)
+    updates = last_updates(spark, out)
     sj.stream_late_rows(updates).write.parquet(f"{out}/late")
     return sj.stream_window_counts(updates)
 
@@ -664,6 +676,5 @@ def profile_feed_service(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "profile_feed_service")
     schema = read_table(spark, folder, "feed_records").schema
     src = sj.file_stream(spark, f"{folder.rstrip('/')}/feed_records.parquet", schema)
-    queries = sj.start_feed_profiler(src, f"{out}/out", f"{out}/checkpoint")
-    sj.await_all(queries)
-    return sj.stream_profiles_result(spark.read.parquet(f"{out}/out/updates"))
+    sj.await_all(sj.start_feed_profiler(src, f"{out}/out", f"{out}/checkpoint"))
+    return current_profiles(spark, f"{out}/out")

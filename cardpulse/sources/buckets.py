@@ -34,6 +34,9 @@ class BucketedTable:
         path, fs = self._path(name)
         return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
+    def is_new(self) -> bool:
+        return self.manifest()["version"] == 0
+
     def manifest(self) -> dict:
         """Version, last batch, schema and the folder of every bucket."""
         names = [n for n in self._children("manifests") if n.endswith(".json") and not n.startswith(("_", "."))]
@@ -95,16 +98,21 @@ class BucketedTable:
         manifest = self.manifest()
         if batch is not None and batch <= manifest["batch"]:
             return
-        count = manifest["buckets"]
-        wanted = self._buckets_of(changes, count)
+        wanted = self._buckets_of(changes, manifest["buckets"])
         if not wanted:
             return
-        rows = combine(self._rows(manifest, wanted), changes)
-        folder = uuid.uuid4().hex
+        self._write(manifest, combine(self._rows(manifest, wanted), changes), set(wanted), batch)
+
+    def create(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Fill a new table with ``rows``."""
+        self._write(self.manifest(), rows, set(), batch)
+
+    def _write(self, manifest: dict, rows: DataFrame, replaced: set[str], batch: int | None) -> None:
+        count, folder = manifest["buckets"], uuid.uuid4().hex
         rows.withColumn("_bucket", self._bucket(count)).repartition("_bucket").sortWithinPartitions(
             "_bucket", self.key
         ).write.partitionBy("_bucket").parquet(f"{self.root}/data/{folder}")
-        folders = {b: f for b, f in manifest["folders"].items() if b not in wanted}
+        folders = {b: f for b, f in manifest["folders"].items() if b not in replaced}
         folders |= {n.partition("=")[2]: folder for n in self._children(f"data/{folder}") if n.startswith("_bucket=")}
         self._commit({
             "version": manifest["version"] + 1, "batch": manifest["batch"] if batch is None else batch,

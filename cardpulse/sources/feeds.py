@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.json import amount_and_fault, raw_object, unknown_names
 from cardpulse.schemas import SNAKE_TO_CAMEL, TX_CAMEL, TX_FIELDS
+from cardpulse.sources.ledger import Ledger
 
 REPLAY_TOPIC = "txn-replay"
 STORE_TOPIC = "txn-store"
@@ -46,44 +47,25 @@ def kafka_stream(
     return reader.load()
 
 
-def committed_offsets(records: DataFrame) -> DataFrame:
-    """Greatest offset per (topic, partition): what a reader commits."""
-    return records.groupBy("topic", "partition").agg(F.max("offset").alias("committed"))
-
-
-def read_feed(
-    records: DataFrame,
-    topics: list[str] | None = None,
-    start: str = "earliest",
-    committed: DataFrame | None = None,
-) -> DataFrame:
+def read_feed(records: DataFrame, topics: list[str] | None = None, handled: Ledger | None = None) -> DataFrame:
     """Keyed records of ``topics`` as text, each record once.
 
-    ``start='earliest'`` reads everything after ``committed`` offsets (all
-    records when none are committed); ``start='latest'`` begins after the
-    records present now, which over an archive that does not grow is
-    nothing.  Returns topic, partition, offset, timestamp, key, value.
+    With ``handled``, only records that no earlier run committed to it; the caller
+    commits the new ones once it has dealt with them.  Returns topic, partition,
+    offset, timestamp, key, value.
     """
-    if start not in ("earliest", "latest"):
-        raise ValueError("start must be 'earliest' or 'latest'")
-    sel = records if topics is None else records.filter(F.col("topic").isin(topics))
-    sel = distinct_records(sel)
-    if start == "latest":
-        committed = committed_offsets(sel)
-    if committed is not None:
-        sel = sel.join(committed, ["topic", "partition"], "left").filter(
-            F.col("committed").isNull() | (F.col("offset") > F.col("committed"))
-        ).drop("committed")
-    return sel.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
+    chosen = records if topics is None else records.filter(F.col("topic").isin(topics))
+    chosen = distinct_records(chosen) if handled is None else handled.new(chosen)
+    return chosen.select(
+        *RECORD_ID, "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
 
 
+def feed_ledger(spark: SparkSession, root: str) -> Ledger:
+    """The handled offsets of keyed feeds."""
+    return Ledger(spark, root, ["topic", "partition"], "offset")
+
+
 def _typed_fields(obj: F.Column, names: list[str]) -> list[F.Column]:
     amount, _ = amount_and_fault(obj, "amount")
     out = []

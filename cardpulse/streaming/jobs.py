@@ -1,10 +1,10 @@
-"""Running the continuous profiler and streaming ingest.
+"""Streams: the continuous profiler, the scorers and the ingest of feeds.
 
-Every query writes to a file sink or through ``foreachBatch`` into a folder
-per batch id, with its checkpoint next to it, so a stopped query resumes
-from its committed offsets and state without loss or double counting.  A
-batch replayed after a restart finds its folders already written and does
-not write them again; nothing is deleted.
+Every query works through ``foreachBatch`` and writes one folder per output and
+batch id, with its checkpoint next to it.  A batch replayed after a stop finds its
+folders complete and does not write them again; nothing is deleted.  Feeds may
+deliver a record twice and in any order, so their queries keep a
+:class:`~cardpulse.sources.ledger.Ledger` of handled records.
 """
 
 from __future__ import annotations
@@ -16,22 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.functions.dates import floor_div
+from cardpulse.operators import store
+from cardpulse.operators.assemble import model_features
+from cardpulse.operators.fold import payment_inputs
+from cardpulse.operators.scoring import score
 from cardpulse.operators.validate import reject_reason, with_reject_reason
-from cardpulse.schemas import TX_FIELDS
-from cardpulse.sources.feeds import decode_replay
-from cardpulse.schemas import COUNT_COLS, HORIZONS
-from cardpulse.sources.sinks import profile_json, write_once
-from cardpulse.streaming.profiler import INPUT_SCHEMA, UPDATE_SCHEMA, fold_again, stream_profile_updates
-
-UPDATE_PROFILE_COLS = [
-    "customer_id",
-    *COUNT_COLS,
-    "last_debit_date",
-    "last_credit_date",
-    "last_time_using_credit",
-    "trx_count_since_last_credit",
-    "total_amount",
-]
+from cardpulse.schemas import COUNT_COLS, HORIZONS, LATE_HORIZON_SECONDS, TX_FIELDS
+from cardpulse.sources.feeds import PROFILE_TOPIC, REPLAY_TOPIC, STORE_TOPIC, decode_replay, decode_store, feed_ledger
+from cardpulse.sources.profile_feed import decode_profiles
+from cardpulse.sources.sinks import JSON_OPTIONS, profile_json, write_once
+from cardpulse.streaming.profiler import fold_batch
+
+Publish = Callable[[DataFrame], None]
+#: What decides which write of a transaction is the last.
+RECORD_ORDER = ["timestamp", "partition", "offset"]
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -52,68 +50,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 second")
-
-
-def start_profiler(
-    tx: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
+def start(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True,
     interval: str | None = None,
-    emit: str = "every",
-) -> list[StreamingQuery]:
-    """Start the profiler over streaming payments ``tx``.
-
-    Writes profile updates to ``out/updates`` (every update, or with
-    ``emit='last'`` each customer's last one per micro-batch) and rejected
-    rows with their reason to ``out/quarantine``.  Returns the two running
-    queries.
-    """
-    tagged = with_reject_reason(tx)
-    acc = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejected = tagged.filter(F.col("reject_reason").isNotNull())
-    updates = _trigger(
-        stream_profile_updates(acc, emit)
-        .writeStream.format("parquet")
-        .option("path", f"{out}/updates")
-        .option("checkpointLocation", f"{checkpoint}/updates")
-        .outputMode("append"),
-        available_now,
-        interval,
-    ).start()
-    return [updates, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
-
-
-def _checked_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted payments and rejected records of the replay topic."""
-    tx = decode_replay(records, dedupe=False).withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
-    checked = tx.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
-    acc = checked.filter(F.col("reject_reason").isNull()).select("seq", "partition", "record_ts", "key", *TX_FIELDS)
-    return acc, checked.filter(F.col("reject_reason").isNotNull()).select(
-        F.lit("txn-replay").alias("topic"), "partition", "offset", "timestamp", "key",
-        F.col("raw_value").alias("value"), "reject_reason",
-    )
-
-
-def _start_quarantine(
-    rejected: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None
 ) -> StreamingQuery:
-    """Write rejected records to ``out/quarantine``, each delivered one once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new = skip_redelivered(batch, f"{out}/quarantined").persist()
-        try:
-            write_once(new.drop("topic"), f"{out}/quarantine/batch={batch_id:012d}")
-            log_offsets(new, f"{out}/quarantined", batch_id)
-        finally:
-            new.unpersist()
-
-    query = rejected.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/quarantine")
-    return _trigger(query, available_now, interval).start()
+    """Run ``handle`` on every micro-batch: of all there is now, or from now on
+    every ``interval`` (one second by default)."""
+    query = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    when = {"availableNow": True} if available_now else {"processingTime": interval or "1 second"}
+    return query.trigger(**when).start()
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
@@ -123,398 +68,247 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
             raise q.exception()
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The last update per key (greatest seq), as a profile."""
-    cols = [c for c in updates.columns if c not in ("key", "folded")]
-    last = updates.filter("folded").groupBy("key").agg(F.max_by(F.struct(*cols), "seq").alias("_u"))
-    return last.select(F.col("key").alias("customer_id"), "_u.*")
+def batch_folder(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
 
 
-def stream_profiles_result(updates: DataFrame) -> DataFrame:
-    return latest_updates(updates).select(*UPDATE_PROFILE_COLS)
+# ---------------------------------------------------------------- profiles
 
 
-def stream_activity_result(updates: DataFrame) -> DataFrame:
-    return latest_updates(updates).select(
-        "customer_id",
-        "last_debit_date",
-        "last_credit_date",
-        "last_time_using_credit",
-        "trx_count_since_last_credit",
-        "total_amount",
+def profile_messages(updates: DataFrame) -> DataFrame:
+    """Keyed JSON message of each update (the profile topic's format)."""
+    return updates.select(
+        *[c for c in ("seq",) if c in updates.columns], F.col("customer_id").alias("key"), profile_json().alias("value")
     )
 
 
-def stream_velocity_result(updates: DataFrame) -> DataFrame:
-    return latest_updates(updates).select("customer_id", *COUNT_COLS)
+def start_profiler(
+    tx: DataFrame, out: str, checkpoint: str, every: bool = True, publish: Publish | None = None, **trigger
+) -> list[StreamingQuery]:
+    """Keep the profiles of streaming payments ``tx`` under ``out``.
+
+    Rejected payments go to ``quarantine`` with their reason.  The profiles are
+    read with :func:`~cardpulse.streaming.profiler.current_profiles`; each batch
+    writes those it changed to ``profiles`` and, with ``every``, the profile as of
+    each payment to ``updates``.  ``publish`` gets these as keyed messages, for
+    example ``functools.partial(kafka_sink, servers=..., topic=...)``; after a
+    stop it may get those of the last batch again.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        tagged = with_reject_reason(batch)
+        write_once(tagged.filter("reject_reason IS NOT NULL"), f"{out}/quarantine/{batch_folder(batch_id)}")
+        fold_batch(payment_inputs(tagged.filter("reject_reason IS NULL")), batch_id, out, every)
+        if publish:
+            publish(profile_messages(_emitted(batch.sparkSession, out, batch_id, every)))
+
+    return [start(tx, fold, checkpoint, **trigger)]
+
+
+def _emitted(spark: SparkSession, out: str, batch_id: int, every: bool) -> DataFrame:
+    """The updates that a batch gave: one per payment, or one per key."""
+    if not every:
+        return spark.read.parquet(f"{out}/profiles/{batch_folder(batch_id)}")
+    return spark.read.parquet(f"{out}/updates/{batch_folder(batch_id)}").withColumn("customer_id", F.col("key"))
+
+
+def _counted_windows(updates: DataFrame) -> DataFrame:
+    """Each payment's window of every size, and whether it came too late for it."""
+    sizes = F.explode(F.array(*[
+        F.struct(F.lit(s).cast("long").alias("size_seconds"), floor_div(F.unix_micros("record_ts"), s * 1_000_000).alias("b"))
+        for _, _, s in HORIZONS
+    ])).alias("w")
+    closes = (F.col("b") * F.col("size_seconds") + LATE_HORIZON_SECONDS) * 1_000_000
+    return updates.select("key", "seq", "record_ts", "stream_ts", sizes).select("*", "w.*").withColumn(
+        "is_late", F.unix_micros("stream_ts") >= closes
+    ).drop("w")
 
 
 def stream_window_counts(updates: DataFrame) -> DataFrame:
-    """Per key, size and window: the rows that window took.  A window's own
-    count only grows, so its greatest value is the final one."""
-    per = updates.select(
-        "key",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(s).cast("long").alias("size_seconds"),
-                        floor_div(F.unix_micros("record_ts"), s * 1_000_000).alias("b"),
-                        F.col(f"win_{s}").alias("n"),
-                    )
-                    for _, _, s in HORIZONS
-                ]
-            )
-        ).alias("w"),
-    ).select("key", "w.*").filter(F.col("n").isNotNull())
-    agg = per.groupBy("key", "size_seconds", "b").agg(F.max("n").alias("n"))
+    """Per key, size and window: the payments that the window took."""
+    counts = _counted_windows(updates).filter("NOT is_late").groupBy("key", "size_seconds", "b").agg(F.count("*").alias("n"))
     size_us = F.col("size_seconds") * F.lit(1_000_000)
-    return agg.select(
-        F.col("key").alias("customer_id"),
-        "size_seconds",
-        F.timestamp_micros(F.col("b") * size_us).alias("window_start"),
-        F.timestamp_micros((F.col("b") + 1) * size_us).alias("window_end"),
-        "n",
+    return counts.select(
+        F.col("key").alias("customer_id"), "size_seconds", F.timestamp_micros(F.col("b") * size_us).alias("window_start"),
+        F.timestamp_micros((F.col("b") + 1) * size_us).alias("window_end"), "n",
     )
 
 
 def stream_late_rows(updates: DataFrame) -> DataFrame:
-    """Side output: (seq, key, size_seconds) of rows a window did not take."""
-    per = updates.select(
-        "seq",
-        "key",
-        "record_ts",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(s).cast("long").alias("size_seconds"), F.col(f"win_{s}").alias("n"))
-                    for _, _, s in HORIZONS
-                ]
-            )
-        ).alias("w"),
-    )
-    return per.filter(F.col("w.n").isNull()).select("seq", "key", "record_ts", "w.size_seconds")
+    """The payments that came too late for a window, once per such size."""
+    return _counted_windows(updates).filter("is_late").select("seq", "key", "record_ts", "size_seconds")
 
 
-def for_each_batch_folders(
-    out: str, writers: dict[str, Callable[[DataFrame], DataFrame]]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing one derived frame per name into
-    ``out/<name>/batch=<id>``; a replayed batch id finds its folders written
-    and leaves them as they are."""
+# ------------------------------------------------------------------- feeds
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, make in writers.items():
-                write_once(make(batch), f"{out}/{name}/batch={batch_id:012d}")
-        finally:
-            batch.unpersist()
 
-    return write
+def _checked_records(records: DataFrame) -> DataFrame:
+    """Replay records decoded and checked, ``reject_reason`` null if accepted."""
+    decoded = decode_replay(records, dedupe=False).withColumn("record_ts", F.col("timestamp"))
+    return decoded.withColumn("reject_reason", F.coalesce("reject_reason", reject_reason()))
 
 
-def profile_messages_of(updates: DataFrame) -> DataFrame:
-    """Keyed JSON message of each update (the profile topic's format)."""
-    prof = updates.filter("folded").withColumnRenamed("key", "customer_id")
-    return prof.select("seq", F.col("customer_id").alias("key"), profile_json().alias("value"))
-
-
-def start_feed_profiler(
-    records: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the profiler service over streaming feed records.
+def feed_batches(
+    topic: str, out: str, handle: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """Give ``handle`` the records of ``topic`` that no earlier batch had.
 
-    Replay-topic records are decoded strictly and checked with the record
-    key as key, the feed timestamp as window time and the offset as arrival
-    order.  Each batch writes its profile updates to ``out/updates`` and their
-    keyed JSON messages to ``out/profile-updates``; undecodable and invalid
-    records go to ``out/quarantine`` with their reason.
+    They are remembered in ``out/handled`` once ``handle`` is done, so a batch
+    stopped half-way gets the same records again.
     """
-    acc, rejected = _checked_records(records)
-    writer = for_each_batch_folders(
-        out, {"updates": lambda b: b, "profile-updates": profile_messages_of}
-    )
-    updates = _trigger(
-        stream_profile_updates(acc)
-        .writeStream.foreachBatch(writer)
-        .option("checkpointLocation", f"{checkpoint}/updates"),
-        available_now,
-        interval,
-    ).start()
-    return [updates, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
-
-
-def updates_in_order(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Updates of one micro-batch as if all rows so far had come in ``seq`` order.
-
-    What was folded is kept in ``out/folded``, and rows that came after a later
-    one of their key are listed in ``out/late``.  Keys with such rows are folded
-    again from their first row whenever they have new ones; their updates from
-    the batch's first ``seq`` on replace those written before.
-    """
-    spark, tag = batch.sparkSession, f"batch={batch_id:012d}"
-    write_once(batch.select("key", "seq", "record_ts", *INPUT_SCHEMA.names), f"{out}/folded/{tag}")
-    kept = spark.read.parquet(f"{out}/folded").filter(F.col("batch") <= batch_id)
-    before = kept.filter(F.col("batch") < batch_id).select("key", "seq")
-    late = batch.filter("NOT folded").select("key", "seq", "record_ts").join(before, ["key", "seq"], "left_anti")
-    write_once(late, f"{out}/late/{tag}")
-    behind = spark.read.parquet(f"{out}/late").filter(F.col("batch") <= batch_id).select("key").distinct()
-    updates = batch.filter("folded").select(*UPDATE_SCHEMA.names)
-    if behind.isEmpty():
-        return updates
-    first = batch.join(behind, "key", "left_semi").groupBy("key").agg(F.min("seq").alias("first_seq"))
-    again = fold_again(kept.drop("batch").join(first, "key", "left_semi"))
-    return updates.join(behind, "key", "left_anti").unionByName(
-        again.join(first, "key").filter("seq >= first_seq").drop("first_seq")
-    )
 
-
-def _start_in_order(
-    acc: DataFrame, out: str, checkpoint: str, writers: dict[str, Callable[[DataFrame], DataFrame]],
-    available_now: bool, interval: str | None,
-) -> StreamingQuery:
-    """Profile ``acc`` and write what ``writers`` make of the ordered updates."""
-    write_folders = for_each_batch_folders(out, writers)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def run(batch: DataFrame, batch_id: int) -> None:
+        ledger = feed_ledger(batch.sparkSession, f"{out}/handled")
+        if ledger.has_batch(batch_id):
+            return
+        new = ledger.new(batch.filter(F.col("topic") == topic)).persist()
         try:
-            write_folders(updates_in_order(batch, batch_id, out), batch_id)
+            handle(new, batch_id)
+            ledger.commit(new, batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    query = stream_profile_updates(acc, with_inputs=True).writeStream.foreachBatch(write)
-    return _trigger(query.option("checkpointLocation", checkpoint), available_now, interval).start()
+    return run
 
 
-def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
-    """The last verdict on each record that a scoring stream wrote to ``out``."""
-    verdicts = spark.read.parquet(f"{out}/verdicts")
-    cols = [c for c in verdicts.columns if c != "batch"]
-    ids = [c for c in ("partition", "offset", "seq") if c in cols]
-    last = verdicts.groupBy(*ids).agg(F.max_by(F.struct(*cols), "batch").alias("_v"))
-    return last.select("_v.*")
-
+def _fold_feed(out: str, per_partition: bool, every: bool, after: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Set bad replay records aside, fold the others, and give ``after`` the updates."""
 
-def start_live_scoring(
-    records: DataFrame, model, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Profile and score the replay topic's records as they arrive.
-
-    Profiles are kept per partition and key, whose records arrive in offset
-    order.  Each batch writes a verdict per accepted record to
-    ``out/verdicts`` and the updates' keyed JSON messages to
-    ``out/profile-updates``; rejected records go to ``out/quarantine``.
-    Records that arrive after a higher offset of their key are folded in where
-    they belong (see :func:`updates_in_order`), and the verdicts that this
-    changes are written again; :func:`read_verdicts` gives the last of each.
-    """
-    from cardpulse.operators.scoring import score
+    def fold(records: DataFrame, batch_id: int) -> None:
+        checked = _checked_records(records).withColumn("seq", F.col("offset"))
+        bad = checked.filter("reject_reason IS NOT NULL")
+        write_once(
+            bad.select("partition", "offset", "timestamp", "key", F.col("raw_value").alias("value"), "reject_reason"),
+            f"{out}/quarantine/{batch_folder(batch_id)}",
+        )
+        good = checked.filter("reject_reason IS NULL")
+        if per_partition:
+            good = good.withColumn("key", F.concat_ws(":", "partition", "key"))
+        fold_batch(payment_inputs(good), batch_id, out, every)
+        after(_emitted(records.sparkSession, out, batch_id, every), batch_id)
 
-    acc, rejected = _checked_records(records)
-    within = acc.withColumn("key", F.concat_ws(":", "partition", "key"))
+    return fold
 
-    def plain(batch: DataFrame) -> DataFrame:
-        parts = F.split("key", ":", 2)
-        return batch.withColumns({"partition": parts[0].cast("int"), "key": parts[1]})
 
-    def verdicts(batch: DataFrame) -> DataFrame:
-        rows = plain(batch).select(
-            "partition", F.col("seq").alias("offset"), F.col("key").alias("customer_id"), *COUNT_COLS
-        )
-        return score(rows, model)
+def start_feed_profiler(
+    records: DataFrame, out: str, checkpoint: str, publish: Publish | None = None, **trigger
+) -> list[StreamingQuery]:
+    """Keep profiles over the replay topic and publish their updates.
 
-    writers = {"verdicts": verdicts, "profile-updates": lambda b: profile_messages_of(plain(b))}
-    scored = _start_in_order(within, out, f"{checkpoint}/updates", writers, available_now, interval)
-    return [scored, _start_quarantine(rejected, out, checkpoint, available_now, interval)]
+    The record key is the customer, the feed timestamp the window time and the
+    offset the order of arrival.  Each batch writes the keyed JSON messages of its
+    updates to ``out/profile-updates`` and gives them to ``publish``; undecodable
+    and invalid records go to ``out/quarantine`` with their reason.
+    """
 
+    def send(updates: DataFrame, batch_id: int) -> None:
+        write_once(profile_messages(updates), f"{out}/profile-updates/{batch_folder(batch_id)}")
+        if publish:
+            publish(profile_messages(updates))
 
-def _checked_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted payments and rejected records of the replay topic."""
-    tx = decode_replay(records, dedupe=False).withColumn("record_ts", F.col("timestamp")).withColumn("seq", F.col("offset"))
-    checked = tx.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
-    acc = checked.filter(F.col("reject_reason").isNull()).select("seq", "partition", "record_ts", "key", *TX_FIELDS)
-    return acc, checked.filter(F.col("reject_reason").isNotNull()).select(
-        F.lit("txn-replay").alias("topic"), "partition", "offset", "timestamp", "key",
-        F.col("raw_value").alias("value"), "reject_reason",
-    )
+    return [start(records, feed_batches(REPLAY_TOPIC, out, _fold_feed(out, False, True, send)), checkpoint, **trigger)]
 
 
-def _start_quarantine(
-    rejected: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None
-) -> StreamingQuery:
-    """Write rejected records to ``out/quarantine``, each delivered one once."""
+def start_live_scoring(records: DataFrame, model, out: str, checkpoint: str, **trigger) -> list[StreamingQuery]:
+    """Profile and score the replay topic's records as they arrive.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new = skip_redelivered(batch, f"{out}/quarantined").persist()
-        try:
-            write_once(new.drop("topic"), f"{out}/quarantine/batch={batch_id:012d}")
-            log_offsets(new, f"{out}/quarantined", batch_id)
-        finally:
-            new.unpersist()
+    Profiles are kept per partition and key, in offset order.  Each batch writes a
+    verdict per accepted record to ``out/verdicts`` and the updates' keyed JSON
+    messages to ``out/profile-updates``; rejected records go to ``out/quarantine``.
+    A record that arrives after a higher offset of its key is folded in where it
+    belongs, and the verdicts that this changes are written again;
+    :func:`read_verdicts` gives the last of each.
+    """
 
-    query = rejected.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/quarantine")
-    return _trigger(query, available_now, interval).start()
+    def judge(updates: DataFrame, batch_id: int) -> None:
+        parts = F.split("key", ":", 2)
+        rows = updates.withColumns({"partition": parts[0].cast("int"), "customer_id": parts[1], "offset": F.col("seq")})
+        write_once(
+            score(rows.select("partition", "offset", "customer_id", *COUNT_COLS), model),
+            f"{out}/verdicts/{batch_folder(batch_id)}",
+        )
+        write_once(profile_messages(rows), f"{out}/profile-updates/{batch_folder(batch_id)}")
 
+    return [start(records, feed_batches(REPLAY_TOPIC, out, _fold_feed(out, True, True, judge)), checkpoint, **trigger)]
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def start_scoring_pipeline(tx: DataFrame, model, out: str, checkpoint: str, **trigger) -> list[StreamingQuery]:
+    """Ingest, profile and score: every accepted payment of stream ``tx`` is folded
+    into its customer's profile (late-data rule included) and the five counts of
+    that update are scored by ``model``.  Verdicts go to ``out/verdicts``, again
+    when a late payment changes them; rejected payments go to ``out/quarantine``."""
 
-def skip_redelivered(records: DataFrame, log: str) -> DataFrame:
-    """Records of one micro-batch not delivered before.
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        tagged = with_reject_reason(batch)
+        write_once(tagged.filter("reject_reason IS NOT NULL"), f"{out}/quarantine/{batch_folder(batch_id)}")
+        fold_batch(payment_inputs(tagged.filter("reject_reason IS NULL")), batch_id, out, True)
+        updates = _emitted(batch.sparkSession, out, batch_id, True)
+        write_once(score(updates.select("seq", "customer_id", *COUNT_COLS), model), f"{out}/verdicts/{batch_folder(batch_id)}")
 
-    A record is the same as another of its topic, partition and offset,
-    whatever the order of arrival.  The handled offsets are kept under ``log``
-    (see :func:`log_offsets`), sorted, so only the files that reach the batch's
-    lowest offset are read beyond their footers.
-    """
-    recs = records.dropDuplicates(["topic", "partition", "offset"])
-    if not _folder_exists(records.sparkSession, log):
-        return recs
-    lowest = recs.agg(F.min("offset")).first()[0]
-    if lowest is None:
-        return recs
-    done = records.sparkSession.read.parquet(log).filter(F.col("offset") >= lowest)
-    return recs.join(done, ["topic", "partition", "offset"], "left_anti")
+    return [start(tx, judge, checkpoint, **trigger)]
 
 
-def log_offsets(records: DataFrame, log: str, batch_id: int, file_rows: int = 1_000_000) -> None:
-    """Record the topic, partition and offset of every record of a handled batch.
+def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
+    """The last verdict on each record that a scoring stream wrote to ``out``."""
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    cols = [c for c in verdicts.columns if c != "batch"]
+    ids = [c for c in ("partition", "offset", "seq") if c in cols]
+    last = verdicts.groupBy(*ids).agg(F.max_by(F.struct(*cols), "batch").alias("_v"))
+    return last.select("_v.*")
 
-    Files hold ranges of about ``file_rows`` offsets, each sorted by one task.
-    """
-    order = ["topic", "partition", "offset"]
-    files = max(1, -(-records.count() // file_rows))
-    write_once(
-        records.select(*order).distinct().repartitionByRange(files, *order).sortWithinPartitions(*order),
-        f"{log}/batch={batch_id:012d}",
-    )
 
+def start_landing(records: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Land the replay topic as a typed table in ``out/transactions``; rejected
+    records go to ``out/quarantine`` with their raw value and reason."""
 
-def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Land one micro-batch of replay records (see :func:`start_landing`)."""
-    recs = skip_redelivered(batch.filter(F.col("topic") == "txn-replay"), f"{out}/offsets")
-    decoded = decode_replay(recs, dedupe=False).withColumn("record_ts", F.col("timestamp"))
-    checked = decoded.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reject_reason()))
-    checked.persist()
-    try:
-        tag = f"batch={batch_id:012d}"
+    def land(new: DataFrame, batch_id: int) -> None:
+        checked = _checked_records(new)
         write_once(
-            checked.filter(F.col("reject_reason").isNull()).select(
-                "partition", "offset", "record_ts", "key", *TX_FIELDS
-            ),
-            f"{out}/transactions/{tag}",
+            checked.filter("reject_reason IS NULL").select("partition", "offset", "record_ts", "key", *TX_FIELDS),
+            f"{out}/transactions/{batch_folder(batch_id)}",
         )
         write_once(
-            checked.filter(F.col("reject_reason").isNotNull()).select(
+            checked.filter("reject_reason IS NOT NULL").select(
                 "partition", "offset", F.col("raw_value").alias("value"), "reject_reason"
             ),
-            f"{out}/quarantine/{tag}",
+            f"{out}/quarantine/{batch_folder(batch_id)}",
         )
-        log_offsets(checked.withColumn("topic", F.lit("txn-replay")), f"{out}/offsets", batch_id)
-    finally:
-        checked.unpersist()
 
-
-def start_landing(
-    records: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
-) -> StreamingQuery:
-    """Land the replay topic as a typed table with a quarantine table.
-
-    Each batch writes its accepted records to ``out/transactions``, rejected
-    ones with their raw value and reason to ``out/quarantine``, and its
-    offsets to ``out/offsets``, all in folders named by batch id (a replayed
-    batch finds its own written and skips them).  Records with an
-    offset already landed are redeliveries and are skipped.
-    """
-    writer = records.writeStream.foreachBatch(lambda b, i: land_batch(b, i, out)).option(
-        "checkpointLocation", checkpoint
-    )
-    return _trigger(writer, available_now, interval).start()
+    return start(records, feed_batches(REPLAY_TOPIC, out, land), checkpoint, **trigger)
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions").drop("batch")
 
 
-def store_batch(batch: DataFrame, batch_id: int, out: str, initial: str) -> None:
-    """Upsert one micro-batch of store-topic records (see
-    :func:`start_store_consumer`)."""
-    from cardpulse.operators import store as st
-    from cardpulse.sources.feeds import decode_store
-
-    spark = batch.sparkSession
-    recs = skip_redelivered(batch.filter(F.col("topic") == "txn-store"), f"{out}/offsets")
-    decoded = decode_store(recs, dedupe=False)
-    decoded.persist()
-    try:
-        tag = f"batch={batch_id:012d}"
-        write_once(decoded.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine/{tag}")
-        good = decoded.filter(F.col("reject_reason").isNull())
-        current = st.read_current(spark, f"{out}/store", initial)
-        merged = st.upsert_ordered(current, good, ["timestamp", "partition", "offset"])
-        st.commit_version(merged, spark, f"{out}/store")
-        log_offsets(decoded, f"{out}/offsets", batch_id)
-    finally:
-        decoded.unpersist()
-
-
-def start_store_consumer(
-    records: DataFrame,
-    out: str,
-    checkpoint: str,
-    initial: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
+def start_store_consumer(records: DataFrame, out: str, checkpoint: str, initial: str, **trigger) -> StreamingQuery:
     """Consume the store topic and upsert each batch into the store table.
 
-    Every batch writes a new version under ``out/store`` (the first one
-    starts from the table at ``initial``); the last write per id wins by
-    (timestamp, partition, offset), also across batches.  Rejected records go
-    to ``out/quarantine``.  Offsets come from the checkpoint, and a replayed
-    batch leaves the table as it was.
+    The table (:func:`~cardpulse.operators.store.store_table` of ``out/store``)
+    starts from the one at ``initial``; a batch rewrites the buckets it touches.
+    The last write per id wins by timestamp, partition and offset, also across
+    batches.  Rejected records go to ``out/quarantine``.
     """
-    writer = records.writeStream.foreachBatch(lambda b, i: store_batch(b, i, out, initial)).option(
-        "checkpointLocation", checkpoint
-    )
-    return _trigger(writer, available_now, interval).start()
 
+    def upsert(new: DataFrame, batch_id: int) -> None:
+        spark, decoded = new.sparkSession, decode_store(new, dedupe=False)
+        write_once(decoded.filter("reject_reason IS NOT NULL"), f"{out}/quarantine/{batch_folder(batch_id)}")
+        store.upsert(
+            store.store_table(spark, f"{out}/store"), spark.read.parquet(initial),
+            decoded.filter("reject_reason IS NULL"), RECORD_ORDER, batch_id,
+        )
 
-def score_batch(batch: DataFrame, batch_id: int, out: str, model) -> None:
-    """Score one micro-batch of profile-topic records (see
-    :func:`start_scorer`)."""
-    from cardpulse.operators.assemble import model_features
-    from cardpulse.operators.scoring import score
-    from cardpulse.sources.profile_feed import decode_profiles
+    return start(records, feed_batches(STORE_TOPIC, out, upsert), checkpoint, **trigger)
 
-    recs = skip_redelivered(batch, f"{out}/offsets")
-    recs.persist()
-    try:
-        scored = score(model_features(decode_profiles(recs, dedupe=False)), model)
-        write_once(scored, f"{out}/verdicts/batch={batch_id:012d}")
-        log_offsets(recs, f"{out}/offsets", batch_id)
-    finally:
-        recs.unpersist()
 
+def start_scorer(records: DataFrame, out: str, checkpoint: str, model, **trigger) -> StreamingQuery:
+    """Score every profile on the profile topic; verdicts go to ``out/verdicts``."""
 
-def start_scorer(
-    records: DataFrame, out: str, checkpoint: str, model, available_now: bool = True, interval: str | None = None
-) -> StreamingQuery:
-    """Score every profile on the profile topic, from the earliest offset,
-    resuming from the checkpoint after a stop."""
-    writer = records.writeStream.foreachBatch(lambda b, i: score_batch(b, i, out, model)).option(
-        "checkpointLocation", checkpoint
-    )
-    return _trigger(writer, available_now, interval).start()
+    def judge(new: DataFrame, batch_id: int) -> None:
+        scored = score(model_features(decode_profiles(new, dedupe=False)), model)
+        write_once(scored, f"{out}/verdicts/{batch_folder(batch_id)}")
+
+    return start(records, feed_batches(PROFILE_TOPIC, out, judge), checkpoint, **trigger)
 
 
 def start_audit_tap(
@@ -522,47 +316,8 @@ def start_audit_tap(
 ) -> StreamingQuery:
     """Log every row of a stream as one JSON line in ``folder`` (nulls
     written, microsecond timestamps), exactly once across restarts."""
-    from cardpulse.sources.sinks import JSON_OPTIONS
-
-    writer = (
-        rows.writeStream.format("json")
-        .options(**JSON_OPTIONS)
-        .option("path", folder)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    writer = rows.writeStream.format("json").options(**JSON_OPTIONS).option("path", folder).option(
+        "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now, interval).start()
-
-
-def start_scoring_pipeline(
-    tx: DataFrame,
-    model,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> list[StreamingQuery]:
-    """Ingest, profile and score: every accepted payment of stream ``tx`` is
-    folded into its customer's profile (late-data rule included) and the
-    five counts of that update are scored by ``model``.  Verdicts go to
-    ``out/verdicts``, rejected payments to ``out/quarantine``.  Payments that
-    arrive late are folded in as in :func:`start_live_scoring`."""
-    from cardpulse.operators.scoring import score
-
-    tagged = with_reject_reason(tx)
-    acc = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejected = tagged.filter(F.col("reject_reason").isNotNull())
-
-    def scored(updates: DataFrame) -> DataFrame:
-        return score(updates.select("seq", F.col("key").alias("customer_id"), *COUNT_COLS), model)
-
-    verdicts = _start_in_order(acc, out, f"{checkpoint}/verdicts", {"verdicts": scored}, available_now, interval)
-    quarantine = _trigger(
-        rejected.writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .outputMode("append"),
-        available_now,
-        interval,
-    ).start()
-    return [verdicts, quarantine]
+    when = {"availableNow": True} if available_now else {"processingTime": interval or "1 second"}
+    return writer.trigger(**when).start()

@@ -11,18 +11,24 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cardpulse.operators import assemble as asm
+from cardpulse.operators.activity import customer_totals
+from cardpulse.operators.fold import payment_inputs
 from cardpulse.operators.history import profile_history
 from cardpulse.operators.snapshot import profile_snapshot
-from cardpulse.operators.store import upsert_transactions
+from cardpulse.operators.store import read_store, store_table, upsert
 from cardpulse.operators.validate import validate_transactions
 from cardpulse.schemas import TX_FIELDS
-from cardpulse.sources.feeds import decode_replay
+from cardpulse.sources.feeds import decode_replay, decode_store, normalize_dialects
+from cardpulse.sources.profile_feed import decode_profiles
+from cardpulse.sources.requests import decode_requests
 from cardpulse.sources.sinks import publish_profiles
 from cardpulse.functions.dates import is_iso_date_time
 from cardpulse.functions.json import raw_object
 from cardpulse.functions.money import decimal_text_to_double
 from cardpulse.sources.uploads import parse_upload_lines
+from cardpulse.session import run_folder
 from cardpulse.streaming import jobs as sj
+from cardpulse.streaming.profiler import current_profiles, fold_batch, last_updates
 
 PAY = "seq long, record_ts timestamp, key string, " + ", ".join(
     f"{f} {'double' if f == 'amount' else 'string'}" for f in TX_FIELDS
@@ -113,10 +119,13 @@ def test_late_rule_per_window(spark):
         os.rename(path, f"{work}/landing/p{seq}.parquet")
     src = sj.file_stream(spark, f"{work}/landing/*.parquet", df.schema, files_per_trigger=1)
     sj.await_all(sj.start_profiler(src, f"{work}/out", f"{work}/cp"))
-    out = {r.seq: r for r in spark.read.parquet(f"{work}/out/updates").collect()}
-    assert [(out[i].win_60, out[i].win_10800, out[i].win_86400) for i in range(1, 6)] == [
-        (1, 1, 1), (1, 1, 1), (2, 2, None), (1, 1, 1), (None, None, None)
+    updates = last_updates(spark, f"{work}/out")
+    out = {r.seq: r for r in updates.collect()}
+    assert [(out[i].trx_1m, out[i].trx_3h, out[i].trx_24h) for i in range(1, 6)] == [
+        (1, 1, 1), (1, 1, 1), (2, 2, 1), (1, 1, 1), (1, 1, 1)
     ]
+    late = sorted((r.seq, r.size_seconds) for r in sj.stream_late_rows(updates).collect())
+    assert late == [(3, 86400), (5, 60), (5, 600), (5, 3600), (5, 10800), (5, 86400)]
     assert out[5].total_amount == 5.0
 
 
@@ -166,7 +175,9 @@ def test_uploads_to_profiles_messages_and_store(spark):
     assert messages["CU-NORTH"]["last_time_using_credit"] == "2025-06-03T07:05:09"
     assert messages["CU-SOUTH"]["last_time_using_credit"] is None and messages["CU-SOUTH"]["complete"] is True
     stored = spark.createDataFrame([], ", ".join(f"{f} {'double' if f == 'amount' else 'string'}" for f in TX_FIELDS))
-    table = {r.transaction_id: r.amount for r in upsert_transactions(stored, tx.select("seq", *TX_FIELDS)).collect()}
+    root = run_folder(spark, "store-test")
+    upsert(store_table(spark, root), stored, tx, ["seq"])
+    table = {r.transaction_id: r.amount for r in read_store(spark, root).collect()}
     assert table == {"P-1": 41.0, "P-2": 2.5, "P-3": 9.0}
 
 
@@ -179,6 +190,48 @@ def test_json_must_be_one_object(spark):
     assert [r.n for r in read] == [0, 1]
 
 
+def test_every_decoder_refuses_text_after_the_object(spark):
+    """Made-up messages, the second with a closing bracket and more behind it."""
+    good = '{"transaction_id": "P-1", "clientId": "CU-WEST"}'
+    rows = spark.createDataFrame([(0, good), (1, good + "] junk")], "offset bigint, text string")
+    body = F.col("text").cast("binary").alias("value")
+    at = F.lit(dt.datetime(2025, 7, 9, 21, 4, 0)).alias("timestamp")
+
+    def records(topic):
+        return rows.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset", at, body.alias("key"), body)
+
+    for read in (decode_profiles(records("profile-updates")), normalize_dialects(records("txn-store"))):
+        assert [r.offset for r in read.collect()] == [0]
+    requests = rows.select(
+        F.col("offset").alias("request_id"), at.alias("received_at"), F.lit("application/json").alias("content_type"),
+        F.col("text").alias("body"),
+    )
+    for read, row_id, reason in (
+        (decode_store(records("txn-store")), "offset", None),
+        (decode_replay(records("txn-replay")), "offset", "unknown_field"),
+        (decode_requests(requests), "request_id", None),
+    ):
+        assert {r[row_id]: r.reject_reason for r in read.collect()} == {0: reason, 1: "malformed_json"}
+
+
+def test_totals_are_exact_at_any_size(spark):
+    amounts = {"big": [5e14, 5e14, 0.01], "small": [0.00004] * 10, "beyond": [1e300, 1e300], "none": [None, 0.1, 0.2],
+               "odd": [float("nan"), 1.0]}
+    rows = [(i, k, a) for i, (k, a) in enumerate((k, a) for k, v in amounts.items() for a in v)]
+    tx = spark.createDataFrame(rows, "seq bigint, key string, amount double").withColumns({
+        "payment_method": F.lit("Cash"), "transaction_date": F.lit("2025-06-05"),
+        "record_ts": F.lit(dt.datetime(2025, 6, 5, 12, 0, 0)),
+    })
+    work = run_folder(spark, "totals-test")
+    for batch in range(3):
+        fold_batch(payment_inputs(tx.filter(F.col("seq") % 3 == batch)), batch, work, False)
+    for totals in (customer_totals(tx), profile_snapshot(tx), current_profiles(spark, work),
+                   profile_history(tx).groupBy("customer_id").agg(F.max_by("total_amount", "seq").alias("total_amount"))):
+        got = {r.customer_id: r.total_amount for r in totals.collect()}
+        assert got.pop("odd") != 1.0
+        assert got == {"big": 1e15 + 0.01, "small": 0.0004, "beyond": 2e300, "none": 0.3}
+
+
 def test_line_break_after_the_text_is_refused(spark):
     row = spark.createDataFrame([("2025-06-03T07:05:09Z", "12.5")], "time string, amount string")
     broken = row.select(F.concat("time", F.lit("\n")).alias("time"), F.concat("amount", F.lit("\n")).alias("amount"))

@@ -89,8 +89,11 @@ def test_http_ingest_ten_copies(spark, odd):
 def test_store_replay_gives_same_table(spark, odd):
     stored = read_table(spark, odd, "stored_txns")
     batch = jobs._payments(spark, odd)
-    once = st.upsert_transactions(stored, batch)
-    twice = st.upsert_transactions(once, batch)
+    table = st.store_table(spark, run_folder(spark, "store-test"))
+    st.upsert(table, stored, batch, ["seq"])
+    once = table.read()
+    st.upsert(table, stored, batch, ["seq"])
+    twice = table.read()
     assert_same(spark_rows(twice), spark_rows(once))
     ids = once.groupBy("transaction_id").count().filter(F.col("count") > 1).count()
     assert ids == 0
@@ -125,17 +128,3 @@ def test_approx_quantiles_rank(spark, sf001):
         lo = (col < r.value).sum() + 1
         hi = (col <= r.value).sum()
         assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.measure, r.p)
-
-
-def test_feed_reader_continues_after_committed_offsets(spark, odd):
-    from cardpulse.sources import feeds
-
-    records = read_table(spark, odd, "feed_records")
-    topics = [feeds.REPLAY_TOPIC, feeds.STORE_TOPIC]
-    everything = feeds.read_feed(records, topics)
-    first = everything.filter(F.col("offset") < 40)
-    committed = feeds.committed_offsets(first)
-    rest = feeds.read_feed(records, topics, committed=committed)
-    ids = ["topic", "partition", "offset"]
-    assert first.select(*ids).intersect(rest.select(*ids)).count() == 0
-    assert first.count() + rest.count() == everything.count()

@@ -1,5 +1,5 @@
-"""The continuous profiler gives the same results however the input is cut
-into micro-batches, and across a stop and restart from its checkpoint."""
+"""Streams give the same results however the input is cut into micro-batches, in
+whatever order it comes, and across a stop and restart from their checkpoint."""
 
 import os
 import tempfile
@@ -7,13 +7,18 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from cardpulse.operators.scoring import stand_in_rule
 from cardpulse.plans import jobs
 from cardpulse.plans import sql_equivalents as sql
 from cardpulse.plans.jobs import PAYMENT_COLS
+from cardpulse.operators.store import read_store, store_table, upsert
+from cardpulse.schemas import TX_FIELDS
+from cardpulse.sources.ledger import BLOCK, Ledger
 from cardpulse.sources.tables import read_payments
 from cardpulse.streaming import jobs as sj
+from cardpulse.streaming.profiler import current_profiles, fold_batch, last_updates
 from tests.frames import assert_same, duck, duck_rows, spark_rows
 
 
@@ -42,21 +47,23 @@ def test_batches_and_restart(spark, odd):
     src = sj.file_stream(spark, landing, schema, files_per_trigger=1)
     sj.await_all(sj.start_profiler(src, f"{work}/out", f"{work}/cp"))
 
-    updates = spark.read.parquet(f"{work}/out/updates")
-    con = duck(odd)
-    n_acc = con.execute(f"SELECT count(*) FROM ({sql.PROFILE_HISTORY_SQL}) AS h").fetchone()[0]
-    assert updates.count() == n_acc  # one update per accepted row, none twice
-    result = sj.stream_profiles_result(updates)
-    cols = result.columns
-    assert_same(spark_rows(result, cols), duck_rows(con, sql.STREAM_PROFILES_SQL, cols))
-    counts = sj.stream_window_counts(updates)
-    assert_same(
-        spark_rows(counts, counts.columns),
-        duck_rows(con, sql.STREAM_TUMBLING_COUNTS_SQL, counts.columns),
-    )
-    rejected = spark.read.parquet(f"{work}/out/quarantine").count()
-    total = con.execute("SELECT count(*) FROM payments").fetchone()[0]
-    assert rejected + n_acc == total
+    _assert_whole(spark, f"{work}/out", odd)
+
+
+def _assert_whole(spark, out: str, folder: str) -> None:
+    """Profiles, updates, window counts and quarantine are those of the table."""
+    con = duck(folder)
+    for result, want in (
+        (current_profiles(spark, out), sql.STREAM_PROFILES_SQL),
+        (sj.stream_window_counts(last_updates(spark, out)), sql.STREAM_TUMBLING_COUNTS_SQL),
+        (last_updates(spark, out).drop("stream_ts").withColumnRenamed("key", "customer_id"),
+         sql.STREAM_PROFILE_UPDATES_LOG_SQL),
+    ):
+        assert_same(spark_rows(result), duck_rows(con, want, result.columns))
+    rejected = spark.read.parquet(f"{out}/quarantine").count()
+    assert rejected == con.execute(
+        f"SELECT count(*) FROM ({sql.VALIDATE_TRANSACTIONS_SQL}) AS v WHERE reject_reason IS NOT NULL"
+    ).fetchone()[0] > 0
 
 
 def test_landing_resumes_without_loss_or_duplicates(spark, odd):
@@ -103,8 +110,6 @@ def test_store_consumer_resumes_and_last_write_wins(spark, odd):
                 os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         src = sj.file_stream(spark, landing, schema, files_per_trigger=1)
         sj.await_all([sj.start_store_consumer(src, f"{work}/out", f"{work}/cp", f"{odd}/stored_txns.parquet")])
-    from cardpulse.operators.store import read_store
-
     result = read_store(spark, f"{work}/out/store")
     cols = result.columns
     assert_same(spark_rows(result, cols), duck_rows(duck(odd), sql.STORE_TRANSACTIONS_SQL, cols))
@@ -130,38 +135,23 @@ def test_scoring_pipeline_and_audit_stream(spark, sf001):
     assert_same(spark_rows(back), spark_rows(read_payments(spark, sf001).select(*PAYMENT_COLS)))
 
 
-def test_last_per_batch_emission_keeps_final_profiles(spark, odd):
-    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
-    landing = os.path.join(work, "landing")
-    os.makedirs(landing)
-    schema = read_payments(spark, odd).select(*PAYMENT_COLS).schema
-    _land_in_order(odd, landing, parts=4, upto=4)
-    src = sj.file_stream(spark, landing, schema, files_per_trigger=1)
-    sj.await_all(sj.start_profiler(src, f"{work}/out", f"{work}/cp", emit="last"))
-    updates = spark.read.parquet(f"{work}/out/updates")
-    # at most one update per key and batch, and the last one per key is the profile
-    assert updates.count() <= 4 * updates.select("key").distinct().count()
-    result = sj.stream_profiles_result(updates)
-    cols = result.columns
-    assert_same(spark_rows(result, cols), duck_rows(duck(odd), sql.STREAM_PROFILES_SQL, cols))
-
-
-def test_continuous_trigger_with_flush_interval(spark, sf001):
+def test_continuous_trigger_publishes_the_changed_profiles(spark, sf001):
     work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
     schema = read_payments(spark, sf001).select(*PAYMENT_COLS).schema
     src = sj.file_stream(spark, f"{sf001}/payments.parquet", schema)
-    queries = sj.start_profiler(
-        src, f"{work}/out", f"{work}/cp", available_now=False, interval="1 second", emit="last"
+    published = []
+    query, = sj.start_profiler(
+        src, f"{work}/out", f"{work}/cp", every=False, publish=lambda m: published.extend(m.collect()),
+        available_now=False, interval="1 second",
     )
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
-    result = sj.stream_profiles_result(spark.read.parquet(f"{work}/out/updates"))
-    cols = result.columns
-    assert_same(spark_rows(result, cols), duck_rows(duck(sf001), sql.STREAM_PROFILES_SQL, cols))
+        query.stop()
+    result = current_profiles(spark, f"{work}/out")
+    assert_same(spark_rows(result), duck_rows(duck(sf001), sql.STREAM_PROFILES_SQL, result.columns))
+    wanted = duck_rows(duck(sf001), sql.STREAM_PROFILES_SQL, ["customer_id"])
+    assert sorted((m.key,) for m in published) == sorted(wanted)
 
 
 def _interleaved(table: pa.Table, order: str, landing: str) -> None:
@@ -186,17 +176,16 @@ def test_records_out_of_order_are_all_landed(spark, odd):
     assert_same(spark_rows(landed), duck_rows(duck(odd), sql.LAND_DECODED_FEED_SQL, landed.columns))
 
 
-def test_payments_behind_their_profile_are_set_aside(spark, odd):
+@pytest.mark.parametrize("skew", [{}, {"hot_rows": 40, "chunk_rows": 13}])
+def test_interleaved_files_give_the_profiles_of_the_whole(spark, odd, skew, monkeypatch):
     work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
     _interleaved(pq.read_table(f"{odd}/payments.parquet"), "seq", f"{work}/landing")
+    monkeypatch.setattr(sj, "fold_batch", lambda *args: fold_batch(*args, **skew))
     schema = read_payments(spark, odd).select(*PAYMENT_COLS).schema
     src = sj.file_stream(spark, f"{work}/landing", schema, files_per_trigger=1)
     sj.await_all(sj.start_profiler(src, f"{work}/out", f"{work}/cp"))
-    updates = spark.read.parquet(f"{work}/out/updates")
-    accepted = duck(odd).execute(f"SELECT count(*) FROM ({sql.PROFILE_HISTORY_SQL}) AS h").fetchone()[0]
-    assert updates.count() == updates.select("seq").distinct().count() == accepted
-    aside = updates.filter("NOT folded")
-    assert 0 < aside.count() < accepted and aside.filter("total_amount IS NOT NULL").count() == 0
+    assert not spark.read.parquet(f"{work}/out/merged").filter("first_seq < old.last_seq").isEmpty()
+    _assert_whole(spark, f"{work}/out", odd)
 
 
 def test_live_scoring_does_not_depend_on_batches(spark, odd):
@@ -208,7 +197,6 @@ def test_live_scoring_does_not_depend_on_batches(spark, odd):
     schema = spark.read.parquet(f"{odd}/feed_records.parquet").schema
     src = sj.file_stream(spark, f"{work}/landing", schema, files_per_trigger=1)
     sj.await_all(sj.start_live_scoring(src, stand_in_rule(), f"{work}/out", f"{work}/cp"))
-    assert not spark.read.parquet(f"{work}/out/late").isEmpty()
     assert_same(spark_rows(sj.read_verdicts(spark, f"{work}/out")), spark_rows(jobs.live_scoring(spark, odd)))
 
 
@@ -223,22 +211,57 @@ def test_scoring_pipeline_does_not_depend_on_batches(spark, odd):
     assert_same(cut, whole)
 
 
-def test_offsets_of_a_large_batch_are_logged_by_many_tasks(spark):
-    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
-    records = spark.range(1000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
-    sj.log_offsets(records.union(records), f"{work}/log", 0, file_rows=500)
-    files = [pq.ParquetFile(os.path.join(d, f)).read()["offset"].to_pylist()
-             for d, _, names in os.walk(f"{work}/log") for f in names if f.endswith(".parquet")]
-    ranges = sorted(f for f in files if f)
-    assert len(ranges) > 2 and sum(ranges, []) == list(range(1000))
+def test_ledger_keeps_merged_ranges_and_returns_only_new_records(spark):
+    root = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", "")) + "/ledger"
+    ledger = Ledger(spark, root, ["topic"], "offset")
+
+    def records(*ranges):
+        return spark.createDataFrame([(t, o) for t, a, b in ranges for o in range(a, b)], "topic string, offset bigint")
 
+    first = records(("a", 0, 50), ("a", 40, 60), ("a", 70, 80), ("b", BLOCK - 5, BLOCK + 5))
+    assert ledger.new(first).count() == 80
+    ledger.commit(first, batch=0)
+    ledger.commit(records(("a", 900, 999)), batch=0)  # a batch replayed after its commit
+    second = records(("a", 0, 100), ("b", BLOCK, BLOCK + 6), ("c", 0, 1))
+    assert sorted(map(tuple, ledger.new(second).collect())) == [
+        ("a", o) for o in (*range(60, 70), *range(80, 100))
+    ] + [("b", BLOCK + 5), ("c", 0)]
+    ledger.commit(ledger.new(second), batch=1)
+    ranges = [(r["first"], r["last"]) for row in ledger.table.read().collect() for r in row.ranges]
+    assert sorted(ranges) == [(0, 0), (0, 99), (BLOCK - 5, BLOCK - 1), (BLOCK, BLOCK + 5)]
+    assert ledger.new(second).isEmpty()
 
-def test_incomplete_store_version_is_not_read(spark):
-    from cardpulse.operators.store import commit_version, latest_version
 
+def test_feed_reader_continues_where_it_stopped(spark, odd):
+    work = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", ""))
+    table = pq.read_table(f"{odd}/feed_records.parquet")
+    first, whole = f"{work}/first", f"{work}/whole"
+    for folder, part in ((first, table.take(list(range(0, table.num_rows, 3)))), (whole, table)):
+        os.makedirs(folder)
+        pq.write_table(part, f"{folder}/feed_records.parquet")
+    got = [jobs.read_payment_feed(spark, f, progress=f"{work}/progress") for f in (first, whole, whole)]
+    assert got[2].isEmpty() and not got[1].isEmpty()
+    both = got[0].union(got[1])
+    assert_same(spark_rows(both), duck_rows(duck(odd), sql.READ_PAYMENT_FEED_SQL, both.columns))
+    late = f"{work}/late"
+    assert jobs.read_payment_feed(spark, first, start="latest", progress=late).isEmpty()
+    assert_same(spark_rows(jobs.read_payment_feed(spark, whole, start="latest", progress=late)), spark_rows(got[1]))
+
+
+def test_upsert_rewrites_only_the_buckets_it_touches(spark):
     root = tempfile.mkdtemp(dir=spark.sparkContext._jsc.sc().getCheckpointDir().get().replace("file:", "")) + "/store"
-    rows = spark.createDataFrame([("P-1",)], "transaction_id string")
-    first = commit_version(rows, spark, root)
-    os.makedirs(f"{root}/v=000002/_temporary")
-    assert latest_version(spark, root) == first
-    assert commit_version(rows, spark, root).endswith("v=000003")
+    table = store_table(spark, root, buckets=8)
+    schema = ", ".join(f"{f} {'double' if f == 'amount' else 'string'}" for f in TX_FIELDS) + ", seq bigint"
+
+    def rows(ids, seq, amount):
+        return spark.createDataFrame([
+            tuple(i if f == "transaction_id" else amount if f == "amount" else None for f in TX_FIELDS) + (seq,) for i in ids
+        ], schema)
+
+    upsert(table, rows(map(str, range(100)), 0, 1.0), rows(["7", None], 5, None), ["seq"])
+    before = table.manifest()["folders"]
+    upsert(table, rows([], 0, 1.0), rows(["7"], 3, 9.0).union(rows(["8"], 3, 9.0)), ["seq"])
+    changed = [b for b, folder in table.manifest()["folders"].items() if before[b] != folder]
+    assert 0 < len(changed) <= 2 < len(before)
+    stored = {r.transaction_id: r.amount for r in read_store(spark, root).collect()}
+    assert stored == {str(i): 1.0 for i in range(100)} | {"7": 0.0, "8": 9.0}
