@@ -1,8 +1,8 @@
 """Tumbling window counts and the late-data rule.
 
-Windows are epoch-aligned ``[start, start + size)`` on ``record_ts``.  The
-five sizes nest, and each count is a grouped aggregate, so partial
-aggregation keeps hot customers cheap.
+Windows are epoch-aligned ``[start, start + size)`` on ``record_ts``.  The five
+sizes are whole minutes, so payments are counted per minute and the minutes are
+rolled up; partial aggregation keeps hot customers cheap.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.dates import bucket
+from cardpulse.functions.dates import bucket, floor_div
 from cardpulse.operators.history import profile_history
 from cardpulse.schemas import HORIZONS, LATE_HORIZON_SECONDS
 
@@ -38,13 +38,14 @@ def _window_bounds(df: DataFrame) -> DataFrame:
 def tumbling_counts(acc: DataFrame, with_last_seq: bool = False) -> DataFrame:
     """One row per key, size and window holding rows: customer_id,
     size_seconds, window_start, window_end, n (and last_seq if asked)."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if with_last_seq:
-        aggs.append(F.max("seq").alias("last_seq"))
-    counts = (
-        _per_size(acc.select("key", "seq", "record_ts"))
-        .groupBy("key", "size_seconds", "b")
-        .agg(*aggs)
+    minute = bucket("record_ts", HORIZONS[0][2])
+    minutes = acc.groupBy("key", minute.alias("minute")).agg(F.count("*").alias("n"), F.max("seq").alias("last_seq"))
+    sizes = F.explode(F.array(*[
+        F.struct(F.lit(s).cast("long").alias("size_seconds"), floor_div(F.col("minute"), s // HORIZONS[0][2]).alias("b"))
+        for _, _, s in HORIZONS
+    ])).alias("w")
+    counts = minutes.select("key", "n", "last_seq", sizes).groupBy("key", "w.size_seconds", "w.b").agg(
+        F.sum("n").alias("n"), F.max("last_seq").alias("last_seq")
     )
     out = _window_bounds(counts).withColumnRenamed("key", "customer_id")
     cols = ["customer_id", "size_seconds", "window_start", "window_end", "n"]

@@ -22,12 +22,13 @@ from cardpulse.operators import windows as win
 from cardpulse.operators.history import coalesce_updates
 from cardpulse.operators.history import latest_profiles as compact_latest
 from cardpulse.operators.history import profile_history as _history
-from cardpulse.operators.ingest import fan_out
+from cardpulse.operators.cases import alert_cases
+from cardpulse.operators.ingest import check_requests, check_uploads, fan_out
+from cardpulse.operators.limits import enforce_limit
 from cardpulse.operators.learning import fit_legit_model, fraud_probability
 from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import classify_methods as _classify
 from cardpulse.operators.validate import reasons, validate_transactions as _validate, with_reject_reason
-from cardpulse.operators.validate import reject_reason as reason_expr
 from cardpulse.schemas import ACTIVITY_COLS, COUNT_COLS, HORIZONS, TX_FIELDS
 from cardpulse.session import ensure_session_conf, run_folder
 from cardpulse.sources import feeds, sinks
@@ -36,6 +37,7 @@ from cardpulse.sources.requests import decode_requests, string_customer_id
 from cardpulse.sources.tables import read_table
 from cardpulse.sources.uploads import parse_upload_lines, read_upload_files
 from cardpulse.streaming import jobs as sj
+from cardpulse.streaming.ingest import published, start_request_ingest, start_upload_ingest
 from cardpulse.streaming.profiler import current_profiles, last_updates
 
 PAYMENT_COLS = ["seq", "record_ts", "key", *TX_FIELDS]
@@ -212,10 +214,10 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile as of every accepted payment, written as a table by seq."""
+    """Profile as of every accepted payment, written as a table in the order of seq."""
     out = run_folder(spark, "profile_history")
     acc = _accepted_and_quarantine(spark, folder, out)
-    return _written(spark, _history(acc), f"{out}/history")
+    return _written(spark, _history(acc).repartitionByRange("seq").sortWithinPartitions("seq"), f"{out}/history")
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +281,20 @@ def score_transactions(spark: SparkSession, folder: str, model=None) -> DataFram
     return sc.score(feats, model if model is not None else sc.stand_in_rule())
 
 
+def fraud_alert_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that the stand-in rule finds not legitimate, grouped into cases of
+    one customer that lie more than an hour apart, for investigators."""
+    acc, _ = _validate(_payments(spark, folder))
+    scored = sc.score(_history(acc, extra=("amount",)), sc.stand_in_rule())
+    return alert_cases(scored.filter("NOT is_transaction_legit").withColumnRenamed("customer_id", "key"))
+
+
+def enforce_spending_limit(spark: SparkSession, folder: str, limit: float = 2000.0) -> DataFrame:
+    """Decline the payments that would take a customer's total spend over ``limit``."""
+    acc, _ = _validate(_payments(spark, folder))
+    return enforce_limit(acc, limit)
+
+
 def _with_outcome(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows with the ``actual`` outcome of their transaction_id, null if it has
     none.  Rows without an id get a join key of their own, or all of them would
@@ -558,12 +574,7 @@ def _checked_uploads(spark: SparkSession, folder: str, out: str, lines: DataFram
     given) parsed and checked once into a table; rejected lines are written
     to quarantine and accepted ones returned."""
     lines = lines if lines is not None else read_table(spark, folder, "upload_lines")
-    parsed = parse_upload_lines(lines, keep_line=True).withColumn("key", F.col("customer_id"))
-    checked = _written(
-        spark,
-        parsed.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr())),
-        f"{out}/checked",
-    )
+    checked = _written(spark, check_uploads(lines), f"{out}/checked")
     checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     return checked.filter(F.col("reject_reason").isNull()).drop("reject_reason", "line")
 
@@ -619,8 +630,7 @@ def http_request_ingest(spark: SparkSession, folder: str, copies: int = 10) -> D
     """Accepted request bodies published ten times under customer_id + 0..9;
     rejected requests to quarantine with their reason."""
     out = run_folder(spark, "http_request_ingest")
-    decoded = read_json_requests(spark, folder).withColumn("key", F.col("customer_id"))
-    checked = decoded.withColumn("reject_reason", F.coalesce(F.col("reject_reason"), reason_expr()))
+    checked = check_requests(read_table(spark, folder, "api_requests"))
     checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     good = checked.filter(F.col("reject_reason").isNull())
     msgs = fan_out(good.drop("key"), copies).select(
@@ -630,6 +640,22 @@ def http_request_ingest(spark: SparkSession, folder: str, copies: int = 10) -> D
     return spark.read.schema("request_id long, copy int, key string, value string").json(f"{out}/transactions")
 
 
+def incremental_ingest(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Publish the upload lines and requests that landed since the last run.
+
+    Runs with the same ``progress`` folder (a new one unless given) continue each
+    other.  Returns everything published so far.
+    """
+    out = progress or run_folder(spark, "incremental_ingest")
+    queries = []
+    for table, begin in (("upload_lines", start_upload_ingest), ("api_requests", start_request_ingest)):
+        schema = read_table(spark, folder, table).schema
+        landed = sj.file_stream(spark, f"{folder.rstrip('/')}/{table}.parquet", schema)
+        queries.append(begin(landed, f"{out}/{table}", f"{out}/checkpoint/{table}"))
+    sj.await_all(queries)
+    return published(spark, f"{out}/upload_lines", f"{out}/api_requests")
+
+
 # --------------------------------------------------------------- streaming
 
 

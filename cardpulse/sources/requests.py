@@ -10,14 +10,14 @@ from cardpulse.functions.methods import ascii_lower
 from cardpulse.schemas import TX_FIELDS
 
 
-def decode_requests(requests: DataFrame) -> DataFrame:
+def decode_requests(requests: DataFrame, keep_body: bool = False) -> DataFrame:
     """Decode snake_case JSON request bodies into transactions.
 
     reject_reason, first that applies: unsupported_media_type (content type
     null or not application/json), malformed_json (empty, invalid or not an
     object), bad_amount.  Other names are ignored; amount from a number or
     numeric text, missing or null 0.0.  Rejected rows have the twelve fields
-    null.
+    null.  ``keep_body`` adds the original ``body``.
     """
     obj = raw_object(F.col("body"))
     _, bad_amount = amount_and_fault(obj, "amount")
@@ -28,12 +28,12 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         .when(bad_amount, F.lit("bad_amount"))
         .otherwise(F.lit(None).cast("string"))
     )
-    staged = requests.select("request_id", "received_at", obj.alias("_obj"), reason.alias("reject_reason"))
+    staged = requests.select("request_id", "received_at", "body", obj.alias("_obj"), reason.alias("reject_reason"))
     o = F.col("_obj")
     amount, _ = amount_and_fault(o, "amount")
     ok = F.col("reject_reason").isNull()
     cols = [F.when(ok, amount if n == "amount" else o.getItem(n)).alias(n) for n in TX_FIELDS]
-    return staged.select("request_id", "received_at", *cols, "reject_reason")
+    return staged.select("request_id", "received_at", *cols, "reject_reason", *["body"] * keep_body)
 
 
 def string_customer_id(body: F.Column) -> F.Column:

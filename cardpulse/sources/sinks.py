@@ -114,8 +114,8 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as parquet at ``path`` unless a completed write is
+def write_once(df: DataFrame, path: str, format: str = "parquet") -> bool:
+    """Write ``df`` at ``path`` unless a completed write is
     already there (a micro-batch replayed after a restart produces the same
     rows).  Returns whether it wrote.
 
@@ -128,7 +128,7 @@ def write_once(df: DataFrame, path: str) -> bool:
         return False
     parent, _, name = path.rpartition("/")
     attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    df.write.format(format).options(**(JSON_OPTIONS if format == "json" else {})).save(attempt)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     source, target = jvm_path(attempt), jvm_path(path)
     if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):

@@ -1,8 +1,10 @@
 """Splitting hot customers into chunks changes nothing in the results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardpulse.operators.history import profile_history
+from cardpulse.operators.skew import assign_chunks, plan_skew
 from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import accepted
 from cardpulse.schemas import COUNT_COLS
@@ -39,3 +41,15 @@ def test_counts_alone_plan_one_exchange(spark, sf001):
     history = profile_history(accepted(read_payments(spark, sf001)))
     plan = history.select("seq", "customer_id", *COUNT_COLS)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_burst_does_not_fill_one_chunk(spark):
+    """A customer with a third of its payments at one time still gets even chunks."""
+    seqs = [*range(0, 100_000, 100), *range(200_000, 200_500)]
+    rows = spark.createDataFrame([("k", s, s % 7 == 0) for s in seqs] + [("other", 1, False)], "key string, seq bigint, cred boolean")
+    rows = rows.withColumn("record_ts", F.timestamp_seconds("seq"))
+    chunks = assign_chunks(rows, plan_skew(rows, hot_rows=100, chunk_rows=50)).filter("is_hot").groupBy("chunk").agg(
+        F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last")
+    ).orderBy("chunk").collect()
+    assert sum(c.n for c in chunks) == len(seqs) and all(25 <= c.n < 100 for c in chunks[:-1]) and chunks[-1].n < 100
+    assert all(a.last < b.first for a, b in zip(chunks, chunks[1:]))
