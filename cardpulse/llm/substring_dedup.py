@@ -27,14 +27,31 @@ from cardpulse.sources.tables import read_table
 NO_ID = -(2**63)
 GRAM = 16
 PLACE_BITS = np.uint64(28)
-BUCKETS = 64
 #: Bytes of text parsed at a time; a parse takes about a hundred times as much memory.
 PARSED = 200_000
+#: Phrases that a task gathers before it sends them on, and phrases that meet in one group on average.
+GATHERED, MEETING = 800_000, 150_000
 _BASE = 0x9E3779B97F4A7C15
-#: A document in packed entries: its id and a part of its text's hash.
-DOC = np.dtype([("doc", "<i8"), ("tag", "<i4")])
-#: One phrase in packed entries: trigger and phrase hashes, document, first start, number of starts.
-PHRASE = np.dtype([("trigger", "<u4"), ("phrase", "<u4"), ("more", "<u2"), ("row", "<u2"), ("at", "<u4"), ("starts", "u1")])
+#: Phrases on their way: parts of the trigger's and phrase's hashes, document (its id and a part of its
+#: text's hash), first start and number of starts.
+PHRASE = np.dtype([("trigger", "<u4"), ("phrase", "<u4"), ("more", "<u2"), ("doc", "<i8"), ("tag", "<i4"), ("at", "<u4"), ("starts", "<u4")])
+
+
+def packed(found: np.ndarray) -> bytes:
+    """Phrases column by column, compressed."""
+    return zstandard.compress(b"".join(found[name].tobytes() for name in PHRASE.names), 1)
+
+
+def unpacked(pieces: list[bytes]) -> np.ndarray:
+    parts = []
+    for piece in pieces:
+        data = zstandard.decompress(piece)
+        part, at = np.empty(len(data) // PHRASE.itemsize, PHRASE), 0
+        for name in PHRASE.names:
+            part[name] = np.frombuffer(data, PHRASE[name], len(part), at)
+            at += part[name].nbytes
+        parts.append(part)
+    return np.concatenate([np.empty(0, PHRASE), *parts])
 
 
 def running(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,75 +130,74 @@ def find_repeats(docs: DataFrame, length: int, folder: str) -> DataFrame:
     """Starts of strings that occur in a smaller document: (doc, tag, at,
     starts) runs.  ``docs`` has doc, tag and a text that is never null."""
     spark = docs.sparkSession
-    bits = max(BUCKETS, docs.count() // 20_000).bit_length() - 1
+    # A trigger stands in about every eighteenth byte.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(size // 18 // MEETING, 1).bit_length() + 1, 31)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def send() -> pa.RecordBatch:
+            group, phrase, found = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            # A phrase that these texts have in a smaller document is settled here: hot ones travel once.
+            order = np.lexsort((found["doc"], phrase))
+            known = np.zeros(len(found), bool)
+            known[order] = later(phrase[order], found["doc"][order])
+            group = np.where(known, -1, group)
+            order = np.argsort(group, kind="stable")
+            found, group = found[order], group[order]
+            first = np.flatnonzero(np.diff(group, prepend=-2))
+            # What is settled goes to any group, a piece at a time.
+            first = np.union1d(first, np.arange(0, np.count_nonzero(known), MEETING // 8))
+            pieces = np.split(found, first[1:])
+            return pa.RecordBatch.from_arrays([
+                pa.array([g if g >= 0 else int(p["phrase"][0]) % 2**bits for g, p in zip(group[first].tolist(), pieces)], pa.int64()),
+                pa.array(group[first] < 0), pa.array([packed(p) for p in pieces], pa.binary()),
+            ], names=["group", "known", "phrases"])
+
         for batch in batches:
             for part in chunks(batch, "text", PARSED):
-                ids = np.empty(len(part), DOC)
-                ids["doc"], ids["tag"] = part.column("doc").to_numpy(), part.column("tag").to_numpy()
                 trigger, phrase, row, at, starts = phrases(*text_bytes(part.column("text")), length)
                 found = np.empty(len(trigger), PHRASE)
                 found["trigger"] = (trigger >> np.uint64(32 - bits)) & np.uint64(2**32 - 1)
-                found["phrase"], found["more"] = phrase & np.uint64(2**32 - 1), phrase >> np.uint64(48)
-                found["row"], found["at"], found["starts"] = row, at, starts
-                # A phrase that this chunk has in a smaller document is settled here: hot ones travel once.
-                order = np.lexsort((ids["doc"][row], phrase))
-                known = np.zeros(len(found), bool)
-                known[order] = later(np.unique(phrase[order], return_inverse=True)[1], ids["doc"][row][order])
-                bucket = (trigger >> np.uint64(64 - bits)).astype(np.int64)
-                order = np.lexsort((row, known, bucket))
-                found, place = found[order], (bucket * 2 + known)[order]
-                ends = np.searchsorted(place, np.arange(2 ** (bits + 1)), "right")
-                pieces = [p.tobytes() for p in np.split(found, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(2**bits), pa.int32()), pa.array([zstandard.compress(ids.tobytes())] * 2**bits, pa.binary()),
-                    pa.array(pieces[::2], pa.binary()), pa.array(pieces[1::2], pa.binary()),
-                ], names=["bucket", "docs", "open", "known"])
-
-    def unpack(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-        found = np.frombuffer(b"".join(v.as_py() for v in table[column]), PHRASE)
-        ids, at = np.empty(len(found), DOC), 0
-        for docs_, packed in zip(table["docs"], pa.compute.binary_length(table[column]).to_pylist()):
-            to = at + packed // PHRASE.itemsize
-            ids[at:to] = np.frombuffer(zstandard.decompress(docs_.as_py()), DOC)[found["row"][at:to]]
-            at = to
-        return found, ids
-
-    def as_table(found: np.ndarray, ids: np.ndarray, trigger: np.ndarray | None) -> pa.Table:
-        key = pa.nulls(len(found), pa.int64()) if trigger is None else pa.array(trigger, pa.int64())
-        return pa.table({
-            "doc": np.ascontiguousarray(ids["doc"]), "tag": np.ascontiguousarray(ids["tag"]),
-            "at": found["at"].astype(np.int32), "starts": found["starts"].astype(np.int32), "trigger": key,
-        })
+                found["phrase"] = phrase & np.uint64(2**32 - 1)
+                found["more"], found["at"], found["starts"] = phrase >> np.uint64(48), at, starts
+                for name in ("doc", "tag"):
+                    found[name] = part.column(name).to_numpy()[row]
+                if len(found):
+                    held.append(((trigger >> np.uint64(64 - bits)).astype(np.int64), phrase, found))
+                if sum(len(f) for _, _, f in held) >= GATHERED:
+                    yield send()
+        if held:
+            yield send()
+
+    def as_table(found: np.ndarray, group: int | None = None) -> pa.Table:
+        key = pa.nulls(len(found), pa.int64()) if group is None else pa.array(found["trigger"] + np.int64(group << 32))
+        columns = {"doc": np.int64, "tag": np.int32, "at": np.int32, "starts": np.int32}
+        return pa.table({**{name: found[name].astype(kind) for name, kind in columns.items()}, "trigger": key})
 
     def meet(table: pa.Table) -> pa.Table:
-        known = as_table(*unpack(table, "known"), None)
-        found, ids = unpack(table, "open")
+        is_known = table["known"].to_pylist()
+        known, found = (unpacked([p for p, k in zip(table["phrases"].to_pylist(), is_known) if k == kind]) for kind in (True, False))
         phrase = found["more"].astype(np.uint64) << np.uint64(32) | found["phrase"]
-        order = np.lexsort((ids["doc"], phrase, found["trigger"]))
-        found, ids, phrase = found[order], ids[order], phrase[order]
+        order = np.lexsort((found["doc"], phrase, found["trigger"]))
+        found, phrase = found[order], phrase[order]
         new = np.ones(len(found), bool)
-        new[1:] = (np.diff(phrase) != 0) | (np.diff(found["trigger"]) != 0)
-        again = later(np.cumsum(new), ids["doc"])
+        new[1:] = (phrase[1:] != phrase[:-1]) | (found["trigger"][1:] != found["trigger"][:-1])
+        again = later(np.cumsum(new), found["doc"])
         # The dictionary: triggers with phrases that begin in different documents.
-        first, first_ids = found[~again], ids[~again]
-        trigger = first["trigger"].astype(np.int64)
-        group = np.unique(trigger, return_inverse=True)[1]
-        doc = first_ids["doc"]
+        first = found[~again]
+        group = np.unique(first["trigger"], return_inverse=True)[1]
         least, most = np.full(len(first), 2**63 - 1), np.full(len(first), NO_ID)
-        np.minimum.at(least, group, doc)
-        np.maximum.at(most, group, doc)
+        np.minimum.at(least, group, first["doc"])
+        np.maximum.at(most, group, first["doc"])
         mixed = least[group] < most[group]
-        bucket = np.int64(table["bucket"][0].as_py()) << np.int64(32)
-        return pa.concat_tables([
-            known, as_table(found[again], ids[again], None),
-            as_table(first[mixed], first_ids[mixed], bucket | trigger[mixed]),
-        ])
+        return pa.concat_tables([as_table(known), as_table(found[again]), as_table(first[mixed], table["group"][0].as_py())])
 
     runs = "doc long, tag int, at int, starts int"
-    parsed = docs.mapInArrow(parse, "bucket int, docs binary, open binary, known binary")
-    parsed.groupBy("bucket").applyInArrow(meet, f"{runs}, trigger long").write.parquet(f"{folder}/phrases")
+    parsed = docs.mapInArrow(parse, "group long, known boolean, phrases binary")
+    parsed.groupBy("group").applyInArrow(meet, f"{runs}, trigger long").write.parquet(f"{folder}/phrases")
     found = spark.read.parquet(f"{folder}/phrases")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +240,7 @@ def find_repeats(docs: DataFrame, length: int, folder: str) -> DataFrame:
     )
     suffixes = (
         _texts(docs).join(wanted, ["doc", "tag"]).mapInArrow(cut, "doc long, tag int, at int, trigger long, phrase binary")
-        .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(2 ** (bits + 1))).alias("part")).applyInArrow(sort_suffixes, runs)
+        .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(2 ** (bits + 2))).alias("part")).applyInArrow(sort_suffixes, runs)
     )
     suffixes.write.parquet(f"{folder}/suffixes")
     return found.filter("trigger IS NULL").drop("trigger").union(spark.read.parquet(f"{folder}/suffixes"))

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from cardpulse.llm.ngram_join import join_similar
 from cardpulse.llm.substring_dedup import remove_repeats
 from tests.llm.documents import WORDS, odd_documents, prose
@@ -47,18 +49,19 @@ def test_similar_documents(spark):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), least[row.doc_id])
 
 
-def test_repeated_bytes(spark):
-    texts = varied_texts()
+@pytest.mark.parametrize("length", [50, 400])
+def test_repeated_bytes(spark, length):
+    texts = varied_texts() + [prose(5, 8000)[100:5000] + "x" + prose(5, 8000)[300:900]] * (length > 50)
     seen: set[bytes] = set()
     want = []
     for text in texts:
         body = (text or "").encode()
-        strings = [body[i:i + 50] for i in range(len(body) - 49)]
-        gone = {i + k for i, s in enumerate(strings) if s in seen for k in range(50)}
+        strings = [body[i:i + length] for i in range(len(body) - length + 1)]
+        gone = {i + k for i, s in enumerate(strings) if s in seen for k in range(length)}
         seen.update(strings)
         want.append((len(body), len(gone), sum(i - 1 not in gone for i in gone), bytes(c for i, c in enumerate(body) if i not in gone)))
     docs = odd_documents(spark, texts)
-    found = remove_repeats(docs.filter("doc_id IS NOT NULL")).collect()
+    found = remove_repeats(docs.filter("doc_id IS NOT NULL"), length).collect()
     assert len(found) == len(texts) + 1
     for row in found:
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == want[row.doc_id]
