@@ -33,8 +33,8 @@ NO_ID = -(2**63)
 MOST_FREQUENT = 4_000_000
 #: N-grams are counted by 32 bits of their hash within so many buckets at least.
 BUCKETS = 64
-#: Share of the n-grams, by hash, that bounds the overlap of a pair from above.
-SKETCH = 16
+#: Bits, in words of 64, that say which parts of all hashes a set's n-grams fall into.
+SIGNATURE = 32
 
 
 def gram_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -63,6 +63,17 @@ def prefix_length(n: int, percent: int) -> int:
     return min(n, n - -(-percent * n // 100) + 2)
 
 
+def signature(grams: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * SIGNATURE, bool)
+    bits[grams % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
+def differing(a: str, b: str) -> Column:
+    """Bits in which two signatures differ: no more than n-grams that one set has alone."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SIGNATURE)), F.lit(0))
+
+
 class NgramJoin:
     """The join over one document table; intermediate tables go to ``folder``."""
 
@@ -123,15 +134,13 @@ class NgramJoin:
         return np.sort(found).astype(np.uint64)
 
     def sets(self) -> DataFrame:
-        """Per document: set size, set hash (``node``), extended prefix and a
-        sketch of the set."""
+        """Per document: set size, set hash (``node``), extended prefix and signature."""
         size, percent = self.size, self.percent
         frequent = self.frequent_grams()
         shift = np.uint64(self.shift)
-        sketched = np.uint64(2**64 // SKETCH)
         schema = pa.schema([
             ("doc", pa.int64()), ("body", pa.int64()), ("n", pa.int64()), ("node", pa.int64()),
-            ("prefix", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
+            ("prefix", pa.list_(pa.int64())), ("signature", pa.list_(pa.int64())),
         ])
 
         def describe(grams: np.ndarray) -> tuple:
@@ -144,8 +153,7 @@ class NgramJoin:
                 common = frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] == short
             ordered = np.concatenate([grams[~common], grams[common]])
             node = mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(n)]))
-            return (n, int(node.view(np.int64)[0]), ordered[:prefix_length(n, percent)].view(np.int64),
-                    grams[:np.searchsorted(grams, sketched)].view(np.int64))
+            return n, int(node.view(np.int64)[0]), ordered[:prefix_length(n, percent)].view(np.int64), signature(grams)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -155,23 +163,19 @@ class NgramJoin:
                     yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("body"), *columns], schema=schema)
 
         return self.docs.mapInArrow(
-            run, "doc long, body long, n long, node long, prefix array<long>, sketch array<long>"
+            run, "doc long, body long, n long, node long, prefix array<long>, signature array<long>"
         )
 
     def similar(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Those of the distinct pairs (a, b) of sets that link.
 
-        The sketches bound the overlap from above; pairs that may still
-        link are compared on whole texts.
+        Pairs whose signatures allow it are compared on whole texts.
         """
-        brief = sets.select("node", "n", "sketch")
-        a, b = (brief.select(*[F.col(c).alias(f"{c}_{x}") for c in brief.columns]) for x in "ab")
-        rest = F.least(F.col("n_a") - F.size("sketch_a"), F.col("n_b") - F.size("sketch_b"))
-        most = F.size(F.array_intersect("sketch_a", "sketch_b")) + rest
+        brief = sets.select("node", "n", "signature")
+        a, b = (brief.select(*[F.col(c).alias(f"{c}{x}") for c in brief.columns]) for x in ("", "_b"))
         likely = (
-            pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-            .filter((100 + self.percent) * most >= self.percent * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b")
+            pairs.join(a, F.col("a") == F.col("node")).join(b, F.col("b") == F.col("node_b"))
+            .filter(self.signatures_allow()).select("a", "b")
         )
         likely = self._keep(likely, f"{name}-likely")
         needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
@@ -207,17 +211,25 @@ class NgramJoin:
         left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) + 1
         return (100 + self.percent) * left >= self.percent * (F.col("n") + F.col("n_b"))
 
+    def signatures_allow(self) -> Column:
+        """Whether sets of ``n`` and ``n_b`` n-grams can link, given what their signatures differ in."""
+        both = F.col("n") + F.col("n_b")
+        return (100 + self.percent) * (both - differing("signature", "signature_b")) >= 2 * self.percent * both
+
     def across(self, index: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs of sets that share a key and lie in different groups.
 
         ``groups`` has each key's largest group.  Members of that one meet only
-        the others, never each other.
+        the others, never each other.  Where the index has signatures, only pairs that
+        these allow come out.
         """
+        columns = [c for c in index.columns if c != "key"]
+        allowed = self.signatures_allow() if "signature" in columns else F.lit(True)
         others = index.join(groups, "key").filter(F.col("group") != F.col("largest")).select(
-            "key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "group")]
+            "key", *[F.col(c).alias(f"{c}_b") for c in columns]
         )
         return (
-            index.join(others, "key").filter((F.col("group") != F.col("group_b")) & self.may_link())
+            index.join(others, "key").filter((F.col("group") != F.col("group_b")) & self.may_link() & allowed)
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
         )
 
@@ -270,10 +282,12 @@ class NgramJoin:
         lists = frequent.groupBy("node", "n", "group").agg(
             F.array_sort(F.collect_set(F.struct("place", "key"))).alias("keys")
         ).filter(F.size("keys") > 1)
+        # Variants of one text share most of their frequent n-grams, linked or not: signatures tell them apart.
         combined = (
-            lists.select("node", "n", "group", "keys", F.posexplode("keys").alias("i", "x"))
-            .select("node", "n", "group", "x", F.explode(F.slice("keys", F.col("i") + 2, F.size("keys"))).alias("y"))
-            .select(F.xxhash64("x.key", "y.key").alias("key"), "node", "n", "x.place", "group")
+            lists.join(sets.select("node", "signature"), "node")
+            .select("node", "n", "group", "signature", "keys", F.posexplode("keys").alias("i", "x"))
+            .select("node", "n", "group", "signature", "x", F.explode(F.slice("keys", F.col("i") + 2, F.size("keys"))).alias("y"))
+            .select(F.xxhash64("x.key", "y.key").alias("key"), "node", "n", "x.place", "group", "signature")
         )
         combined = self._keep(combined, "combined")
         double = self.across(combined, self.index_groups(combined))
