@@ -69,9 +69,8 @@ def signature(grams: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def differing(a: str, b: str) -> Column:
-    """Bits in which two signatures differ: no more than n-grams that one set has alone."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SIGNATURE)), F.lit(0))
+#: Bits in which two signatures differ: no more than n-grams that one set has alone.
+DIFFERING = "aggregate(zip_with(signature, signature_b, (x, y) -> bit_count(x ^ y)), 0, (bits, more) -> bits + more)"
 
 
 class NgramJoin:
@@ -214,7 +213,7 @@ class NgramJoin:
     def signatures_allow(self) -> Column:
         """Whether sets of ``n`` and ``n_b`` n-grams can link, given what their signatures differ in."""
         both = F.col("n") + F.col("n_b")
-        return (100 + self.percent) * (both - differing("signature", "signature_b")) >= 2 * self.percent * both
+        return (100 + self.percent) * (both - F.expr(DIFFERING)) >= 2 * self.percent * both
 
     def across(self, index: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs of sets that share a key and lie in different groups.
