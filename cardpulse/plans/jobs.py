@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.dates import instant
 from cardpulse.operators import activity as act
 from cardpulse.operators import assemble as asm
+from cardpulse.operators import drift
 from cardpulse.operators import monitoring as mon
 from cardpulse.operators import scoring as sc
 from cardpulse.operators import store as st
@@ -281,6 +282,13 @@ def score_transactions(spark: SparkSession, folder: str, model=None) -> DataFram
     return sc.score(feats, model if model is not None else sc.stand_in_rule())
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's window counts lie from those that the fraud model learned
+    from, to decide when to train it again."""
+    acc, _ = _validate(_payments(spark, folder))
+    return drift.feature_drift(_history(acc), TRAIN_UNTIL)
+
+
 def fraud_alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Payments that the stand-in rule finds not legitimate, grouped into cases of
     one customer that lie more than an hour apart, for investigators."""
