@@ -8,7 +8,7 @@ current version are not disturbed and replaying a batch yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.schemas import TX_FIELDS
@@ -67,3 +67,20 @@ def upsert(table: BucketedTable, initial: DataFrame, rows: DataFrame, order: lis
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The twelve fields of every stored transaction."""
     return store_table(spark, root).read().select(*TX_FIELDS)
+
+
+def version_history(stored: DataFrame, writes: DataFrame, order: list[str]) -> DataFrame:
+    """Every version that each transaction has had, and from when to when it held.
+
+    A transaction starts with its ``stored`` row, if any, valid from null, and takes
+    its ``writes`` by ``order``, whose first column is their time.  A write that
+    changes no field opens no version; one that brings back older values does.
+    """
+    first = stored.select(*TX_FIELDS, *[F.lit(None).cast(writes.schema[c].dataType).alias(c) for c in order])
+    rows = first.unionByName(writes.select(*TX_FIELDS, *order)).withColumn("_fields", F.struct(*TX_FIELDS))
+    in_order = Window.partitionBy("transaction_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    opens = (F.row_number().over(in_order) == 1) | ~F.col("_fields").eqNullSafe(F.lag("_fields").over(in_order))
+    return rows.withColumn("_opens", opens).filter("_opens").select(
+        "transaction_id", F.row_number().over(in_order).cast("long").alias("version"), F.col(order[0]).alias("valid_from"),
+        F.lead(order[0]).over(in_order).alias("valid_to"), *[f for f in TX_FIELDS if f != "transaction_id"],
+    )

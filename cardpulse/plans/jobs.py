@@ -469,6 +469,17 @@ def store_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return st.read_store(spark, f"{out}/out/store")
 
 
+def store_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the store said about each transaction at any moment, for auditors; a
+    table of its own.  Rejected records go to quarantine."""
+    out = run_folder(spark, "store_version_history")
+    decoded = feeds.decode_store(read_table(spark, folder, "feed_records"))
+    decoded.filter("reject_reason IS NOT NULL").write.parquet(f"{out}/quarantine")
+    writes = decoded.filter("reject_reason IS NULL")
+    versions = st.version_history(read_table(spark, folder, "stored_txns"), writes, sj.RECORD_ORDER)
+    return _written(spark, versions, f"{out}/versions")
+
+
 # ------------------------------------------------------------------ feeds
 
 
