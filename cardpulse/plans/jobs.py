@@ -16,7 +16,9 @@ from cardpulse.functions.dates import instant
 from cardpulse.operators import activity as act
 from cardpulse.operators import assemble as asm
 from cardpulse.operators import drift
+from cardpulse.operators import feature_sets as fs
 from cardpulse.operators import monitoring as mon
+from cardpulse.operators import precedents
 from cardpulse.operators import scoring as sc
 from cardpulse.operators import store as st
 from cardpulse.operators import windows as win
@@ -423,6 +425,44 @@ def train_legit_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payment_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each payment is for its customer: how often merchant, country and
+    an amount this large occurred before."""
+    acc, _ = _validate(_payments(spark, folder))
+    return precedents.payment_novelty(acc)
+
+
+def prior_disputes(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier payments at each payment's merchant and by its customer, and how many
+    of them were disputed by then."""
+    acc, _ = _validate(_payments(spark, folder))
+    return precedents.prior_disputes(acc, read_table(spark, folder, "disputes"))
+
+
+def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud probability of the final week's payments under models that see different
+    fields.  Stores each model and a table of the areas under their ROC curves."""
+    out = run_folder(spark, "compare_feature_sets")
+    acc, _ = _validate(_payments(spark, folder))
+    fields = ("transaction_id", "amount", "transaction_date", *fs.FEATURE_SETS["payment"].texts)
+    rows = _with_outcome(_history(acc, extra=fields), sc.dispute_labels(read_table(spark, folder, "disputes")))
+    actual = F.coalesce("actual", F.lit("legit"))
+    label = F.when(actual != "unlabelled", (actual == "fraud").cast("double"))
+    rows = fs.with_model_inputs(rows.withColumn("label", label)).join(
+        precedents.recent_payments(acc).drop("customer_id"), "seq"
+    )
+    rows = _written(spark, rows, f"{out}/inputs")
+    cut = F.lit(TRAIN_UNTIL).cast("timestamp")
+    train, week = rows.filter((F.col("record_ts") < cut) & F.col("label").isNotNull()), rows.filter(F.col("record_ts") >= cut)
+    for name, chosen in fs.FEATURE_SETS.items():
+        model = fs.fit(train, chosen)
+        model.write().save(f"{out}/models/{name}")
+        fs.predict(model, week, name).write.mode("append").parquet(f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    fs.area_under_curve(scored).write.parquet(f"{out}/areas")
+    return scored.drop("label")
+
+
 # ---------------------------------------------------- publishing and store
 
 
