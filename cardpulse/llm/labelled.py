@@ -18,13 +18,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(FOLDS)) == 0, F.lit(False))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pd.DataFrame:
-    """Columns text and label of labelled documents outside the held-out fold.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """Columns text, doc_id and label of labelled documents outside the held-out fold.
 
     At most ``per_class`` documents of each label, taken in the order of a hash
-    of their ids, so the driver holds ``2 * per_class`` texts however large the
-    corpus is.  Null labels and texts teach nothing and are left out, and near
-    copies count once, as their words would look telling by repetition alone.
+    of their ids, so there are ``2 * per_class`` texts however large the corpus
+    is.  Null labels and texts teach nothing and are left out.
     """
     usable = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     order = F.xxhash64("doc_id"), F.col("doc_id")
@@ -35,7 +34,18 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     ]
     both = chosen[0].union(chosen[1]).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", "text").join(F.broadcast(both), "doc_id").filter("text IS NOT NULL")
-    return without_copies(rows.select("text", "doc_id", "label").toPandas().sort_values(["doc_id", "text"]))
+    return rows.select("text", "doc_id", "label")
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pd.DataFrame:
+    """:func:`training_rows` on the driver, without near copies."""
+    return distinct_texts(training_rows(docs, labels, label, per_class).toPandas())
+
+
+def distinct_texts(sample: pd.DataFrame) -> pd.DataFrame:
+    """Columns text and label, in a fixed order.  Near copies count once, as their
+    words would look telling by repetition alone."""
+    return without_copies(sample.sort_values(["doc_id", "text"]))
 
 
 def without_copies(sample: pd.DataFrame, signatures: int = 3) -> pd.DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.llm.quality import document_quality, fit_quality, score_quality
-from cardpulse.llm.toxicity import document_toxicity, fit_toxicity, marginals, score_toxicity
+from cardpulse.llm.toxicity import document_toxicity, fit_toxicity, marginals, messages, score_toxicity, surroundings
 from cardpulse.sources.tables import read_table
 from tests.llm.documents import odd_documents, prose
 
@@ -53,3 +53,38 @@ def test_marginals_equal_enumeration():
     total = sum(weight.values())
     want = [sum(w for p, w in weight.items() if p[t]) / total for t in range(4)]
     assert np.allclose(marginals(toxic, np.ones((4, 1), bool), moves)[0][:, 0], want)
+
+
+def test_blocks_equal_one_long_chain():
+    """Texts cut into blocks score as texts in one piece do."""
+    rng = np.random.default_rng(1)
+    moves = np.array([[1.0, -2.0], [-1.5, 1.0]])
+    before, after = surroundings(moves)
+    lengths = [4, 1, 31, 8, 12]
+    scores = [rng.normal(-1, 3, size=n) for n in lengths]
+    want = [
+        marginals(s[:, None], np.ones((len(s), 1), bool), moves, (before @ np.exp(moves))[None], after[None])[0][:, 0]
+        for s in scores
+    ]
+    text, toxic, there = [], [], []
+    for number, s in enumerate(scores):
+        for start in range(0, len(s), 4):
+            part = s[start:start + 4]
+            text.append(number)
+            toxic.append(np.pad(part, (0, 4 - len(part))))
+            there.append(np.arange(4) < len(part))
+    toxic, there = np.array(toxic).T, np.array(there).T
+    found = marginals(toxic, there, moves, *messages(toxic, there, moves, np.array(text)))[0]
+    assert np.allclose(found.T[there.T], np.concatenate(want))
+
+
+def test_neutral_words_in_front_change_nothing():
+    moves = np.array([[1.0, -2.0], [-1.5, 1.0]])
+    score = np.array([0.4, -1.0, 2.0])
+    found = []
+    for ahead in (0, 1, 20, 38):
+        toxic = np.concatenate([np.full(ahead, -8.0), score])[:, None]
+        there = np.ones_like(toxic, bool)
+        around = messages(toxic, there, moves, np.zeros(1, int))
+        found.append(marginals(toxic, there, moves, *around)[0][ahead:, 0])
+    assert np.allclose(found, found[0])
