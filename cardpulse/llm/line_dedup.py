@@ -137,9 +137,15 @@ def dedup_lines(
     for batch in range(batches):
         runs.add(lines.filter(F.col("batch") == batch))
 
+    # Written first: Spark splits a key with very many lines in a join of two tables,
+    # but not where one side still has to be aggregated.
+    found = runs.repeated()
+    found.write.parquet(f"{folder}/repeated")
+    repeated = spark.read.schema(found.schema).parquet(f"{folder}/repeated")
+
     # One flag per line up to the last dropped one: false where it goes.
     gone = (
-        lines.join(runs.repeated(), HASH)
+        lines.join(repeated, HASH)
         .filter(F.col("doc") != F.col("keeper"))
         .groupBy("doc", "body")
         .agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
