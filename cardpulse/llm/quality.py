@@ -3,8 +3,8 @@
 The chance that one document is better than another is the logistic function
 of the difference of their qualities, a weighted sum of features of the text.
 The weights are learnt from preference pairs, a good document over a bad one,
-by logistic loss on feature differences.  A quantile of the learning sample's
-qualities, the one that parts good from bad best, becomes the threshold.
+by logistic loss on feature differences.  The quality that parts good from bad
+documents best becomes the threshold.  All labelled documents take part in both.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm.labelled import held_out, training_texts
-from cardpulse.llm.text import Words, chunks, map_text
-from cardpulse.session import ship_package
+from cardpulse.llm.labelled import copy_hashes, held_out, usable_labels
+from cardpulse.llm.text import Words, map_text
+from cardpulse.session import run_folder, ship_package
 from cardpulse.sources.tables import read_table
 
 #: Score of a document exactly at the threshold.
@@ -101,49 +104,107 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(above, -50, 50)))
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame, signatures: int = 3) -> DataFrame:
+    """Columns doc_id, label and features of every labelled document outside the
+    held-out fold.
+
+    Of near copies, which share a min-hash, the one with the smallest doc_id stays.
+    Texts are measured where they are read, so only features are shuffled.
+    """
+    ship_package(docs.sparkSession)
+
+    def measure(texts: pa.Array) -> list:
+        found, has = copy_hashes(Words(texts), len(texts), signatures)
+        return [pa.array(list(text_features(texts))), *[pa.array(h.view(np.int64), mask=~has) for h in found]]
+
+    hashes = [f"hash{k}" for k in range(signatures)]
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+    measured = map_text(texts, ", ".join(["features array<double>", *[f"{h} bigint" for h in hashes]]), measure)
+    of_doc = usable_labels(labels, "quality").groupBy("doc_id").agg(F.min("label").alias("label"))
+    rows = measured.drop("text").join(of_doc, "doc_id")
+    for h in hashes:  # texts too short for a hash are nobody's copy
+        rows = rows.groupBy(F.coalesce(h, F.xxhash64("doc_id")).alias("copies")).agg(
+            F.min(F.struct("doc_id", "label", "features", *hashes)).alias("first")
+        ).select("first.*")
+    return rows.drop(*hashes)
+
+
+def preference_pairs(
+    rows: DataFrame, good: int, bad: int, pairs_per_document: int, part_rows: int = 20_000, least: int = 1000
+) -> DataFrame:
+    """Feature differences ``apart`` of pairs of a good and a bad document; ``first_better``
+    is 1 where the good one comes first and 0 where the bad one does, half of them each.
+
+    Documents are dealt at random into parts of about ``part_rows`` and paired within
+    them, every one in ``pairs_per_document`` pairs or more.  Documents of a label too
+    rare to give each part ``least`` of them go to several parts.
+    """
+    parts = -(-(good + bad) // part_rows)
+    again = [min(parts, -(-least * parts // many)) - 1 for many in (bad, good)]
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == 1, again[1]).otherwise(again[0])))
+    dealt = rows.select("*", copy.alias("copy")).withColumn("part", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(parts)))
+
+    def pair(part: pa.Table) -> pa.Table:
+        part = part.sort_by("doc_id")
+        is_good, x = part["label"].to_numpy() == 1, np.stack(part["features"].to_numpy())
+        rng = np.random.default_rng(part["part"][0].as_py())
+        many = pairs_per_document * max(is_good.sum(), (~is_good).sum())
+        better, worse = (np.resize(rng.permutation(np.flatnonzero(kind)), many) for kind in (is_good, ~is_good))
+        rng.shuffle(worse)
+        first_better = np.arange(many) % 2
+        apart = (x[better] - x[worse]) * (2 * first_better - 1)[:, None]
+        return pa.table({"apart": pa.array(list(apart)), "first_better": pa.array(first_better.astype(float))})
+
+    return dealt.groupBy("part").applyInArrow(pair, "apart array<double>, first_better double")
+
+
+def best_threshold(rows: DataFrame, good: int, bad: int) -> float:
+    """The value of ``quality`` that parts good from bad ``rows`` best, where both labels
+    weigh the same.  Rows are counted per hundredth, so the driver gets 10,001 counts at most.
+    """
+    step = F.round(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), "quality")) * 100)
+    levels = rows.groupBy(step.alias("step")).agg(
+        F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"),
+        F.min("quality").alias("low"), F.max("quality").alias("high"),
+    ).orderBy("step").toPandas()
+    below = levels[["good", "bad"]].cumsum().shift(fill_value=0)
+    best = int(np.argmax(below["bad"] / bad - below["good"] / good))
+    return float(levels["low"][best] + levels["high"][best - 1]) / 2 if best else float(levels["low"][0])
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, per_class: int = 2000, pairs_per_document: int = 8,
-    penalty: float = 1e-3, steps: int = 25,
+    docs: DataFrame, labels: DataFrame, pairs_per_document: int = 8, penalty: float = 1e-3, steps: int = 100,
 ) -> QualityModel:
-    """Learn from at most ``per_class`` documents of each label, every one in
-    ``pairs_per_document`` pairs.
+    """Learn from every labelled document outside the held-out fold, each in
+    ``pairs_per_document`` pairs or more.
 
     Without labelled documents of both kinds all documents score alike, above
     the threshold.
     """
-    sample = training_texts(docs, labels, "quality", per_class)
-    texts = pa.record_batch([pa.array(sample["text"], pa.string())], ["text"])
-    parts = [text_features(part.column(0)) for part in chunks(texts, "text")]
-    x = np.concatenate(parts) if parts else np.zeros((0, 2 * len(FEATURES)))
-    good = sample["label"].to_numpy() == 1
-    columns = x.shape[1]
-    if not 0 < good.sum() < len(good):
+    spark = docs.sparkSession
+    path = f"{run_folder(spark, 'quality')}/features"
+    labelled_features(docs, labels).write.parquet(path)
+    rows = spark.read.parquet(path)
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if not good or not bad:
+        columns = 2 * len(FEATURES)
         return QualityModel(np.zeros(columns), np.ones(columns), np.zeros(columns), -1.0)
-    mean, spread = x.mean(0), x.std(0) + 1e-6
-    x = (x - mean) / spread
-
-    rng = np.random.default_rng(0)
-    many = pairs_per_document * max(good.sum(), (~good).sum())
-    better = np.resize(rng.permutation(np.flatnonzero(good)), many)
-    worse = rng.choice(np.flatnonzero(~good), many)
-    apart = x[better] - x[worse]
-    weights = np.zeros(columns)
-    for _ in range(steps):  # Newton steps on the penalised logistic loss
-        chance = 1 / (1 + np.exp(-np.clip(apart @ weights, -50, 50)))
-        slope = apart.T @ (1 - chance) / many - penalty * weights
-        curve = (apart * (chance * (1 - chance))[:, None]).T @ apart / many
-        move = np.linalg.solve(curve + penalty * np.eye(columns), slope)
-        weights += move / max(1, np.abs(move).max())
-        if np.abs(move).max() < 1e-6:
-            break
-
-    quality = x @ weights
-    levels = np.unique(np.quantile(quality, np.linspace(0, 1, 401)))
-    right = [((quality[good] >= t).mean() + (quality[~good] < t).mean()) for t in levels]
-    best = int(np.argmax(right))
-    below = quality[quality < levels[best]]
-    threshold = (levels[best] + below.max()) / 2 if len(below) else levels[best]
-    return QualityModel(mean, spread, weights, float(threshold))
+    every = rows.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("s")).first().s
+    mean, spread = every["mean"].toArray(), every["std"].toArray() + 1e-6
+
+    def standard(column: str) -> Column:
+        return F.zip_with(column, F.lit(spread.tolist()), lambda value, by: value / by)
+
+    pairs = preference_pairs(rows, good, bad, pairs_per_document)
+    learner = LogisticRegression(
+        featuresCol="apart", labelCol="first_better", fitIntercept=False, standardization=False, regParam=penalty,
+        maxIter=steps,
+    )
+    weights = learner.fit(pairs.select(array_to_vector(standard("apart")).alias("apart"), "first_better")).coefficients.toArray()
+    terms = F.zip_with(standard("features"), F.lit(weights.tolist()), lambda value, weight: value * weight)
+    quality = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) - F.lit(float(mean / spread @ weights))
+    return QualityModel(mean, spread, weights, best_threshold(rows.select("label", quality.alias("quality")), good, bad))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.llm.quality import document_quality, fit_quality, score_quality
+from cardpulse.llm.labelled import held_out
+from cardpulse.llm.quality import document_quality, fit_quality, labelled_features, preference_pairs, score_quality
 from cardpulse.llm.toxicity import document_toxicity, fit_toxicity, marginals, messages, score_toxicity, surroundings
 from cardpulse.sources.tables import read_table
 from tests.llm.documents import odd_documents, prose
@@ -41,6 +42,21 @@ def test_odd_rows_and_spans(spark):
     assert score_toxicity(odd, nothing[1]).filter("toxicity > 0.1").count() == 0
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30)) for i in range(6000)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 100 == 0, 0).otherwise(1).alias("quality"))
+    rows = labelled_features(docs.unionByName(docs.withColumn("doc_id", F.col("doc_id") + 6000)), labels)
+    learnt = labels.filter(~held_out(F.col("doc_id")))
+    assert rows.count() == learnt.count() > 4500
+    assert rows.join(learnt, "doc_id").filter("label = quality").count() == learnt.count()
+
+    # Far more good documents than bad ones, in parts that each need some of both.
+    good, bad = learnt.filter("quality = 1").count(), learnt.filter("quality = 0").count()
+    rows = rows.withColumn("features", F.array(F.col("doc_id").cast("double")))
+    pairs = preference_pairs(rows, good, bad, 2, part_rows=500, least=20)
+    assert pairs.count() >= 2 * good and pairs.filter("first_better = 1").count() * 2 == pairs.count()
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(0)
     toxic, moves = rng.normal(size=(4, 1)), rng.normal(size=(2, 2))
