@@ -44,6 +44,7 @@ from cardpulse.operators.skew import (
     DEFAULT_HOT_ROWS,
     SkewPlan,
     assign_chunks,
+    deal,
     plan_skew,
 )
 from cardpulse.functions.money import total_as_double
@@ -210,7 +211,7 @@ def history_rows(
     u = _data_rows(x, extra)
     summaries = None
     if plan.has_hot:
-        summaries = _hot_summaries(x.filter(F.col("is_hot")).repartition("key", "chunk"))
+        summaries = _hot_summaries(deal(x.filter(F.col("is_hot")), plan.rows, "key", "chunk"))
     if start is not None:
         summaries = _with_start(summaries, start, plan)
     if summaries is not None:
@@ -218,7 +219,7 @@ def history_rows(
             _bucket_markers(summaries), allowMissingColumns=True
         ).filter("chunk >= 0")
     # One exchange serves every window below, whichever columns are read.
-    u = u.repartition("key", "chunk") if plan.has_hot else u.repartition("key")
+    u = deal(u, plan.rows, "key", "chunk") if plan.has_hot else deal(u, plan.rows, "key")
     w0 = (
         Window.partitionBy("key", "chunk")
         .orderBy("mk", "seq")

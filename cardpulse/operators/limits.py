@@ -16,12 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.operators.skew import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, assign_chunks, plan_skew
+from cardpulse.operators.skew import assign_chunks, plan_skew
 from cardpulse.session import run_folder, ship_package
 
 #: Digits that hold any sum of doubles exactly.
 _EXACT = Context(prec=800)
 
+#: A hot customer's chunks are decided in turn, so they are larger than those of profiles.
+HOT_ROWS = 4_000_000
+CHUNK_ROWS = 2_000_000
+
 
 def _decide(rows: DataFrame, limit: float) -> DataFrame:
     """Decide rows with key, seq, amount and ``spent`` (the total before, as text)."""
@@ -52,7 +56,7 @@ def _decide(rows: DataFrame, limit: float) -> DataFrame:
 
 
 def enforce_limit(
-    acc: DataFrame, limit: float, hot_rows: int = DEFAULT_HOT_ROWS, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    acc: DataFrame, limit: float, hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Approve or decline accepted payments in order of arrival.
 

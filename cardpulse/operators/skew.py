@@ -12,8 +12,12 @@ per-chunk summaries.
 
 The table of hot customers is broadcast.  Its size is bounded by
 construction: at most ``total rows / hot_rows`` customers can exceed
-``hot_rows`` rows, so at the default of 4 million rows even 10^12 payments
+``hot_rows`` rows, so at the default of 400,000 rows even 10^11 payments
 give at most 250,000 entries (a few MB), with half a million cuts in all.
+
+Sorting a payment's running values takes over a kilobyte of memory.  Shuffles
+are sized in compressed bytes, of which a payment has a few dozen, so
+:func:`deal` makes partitions of about ``PART_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -26,8 +30,9 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import floor_div
 
-DEFAULT_HOT_ROWS = 4_000_000
-DEFAULT_CHUNK_ROWS = 2_000_000
+DEFAULT_HOT_ROWS = 400_000
+DEFAULT_CHUNK_ROWS = 200_000
+PART_ROWS = 100_000
 
 
 @dataclass
@@ -37,12 +42,20 @@ class SkewPlan:
     hot: DataFrame | None  # key, cuts, g_last_ts, g_last_credit_seq
     hot_rows: int
     chunk_rows: int
+    rows: int = 0
 
     @property
     def has_hot(self) -> bool:
         return self.hot is not None
 
 
+def deal(rows: DataFrame, many: int, *keys: str) -> DataFrame:
+    """Shuffle ``many`` rows by ``keys``, into a fixed number of partitions where there
+    are too many rows for Spark to choose it by their bytes."""
+    parts = [-(-many // PART_ROWS)] if many > 2 * PART_ROWS else []
+    return rows.repartition(*parts, *keys)
+
+
 def key_stats(rows: DataFrame) -> DataFrame:
     """Per key: n, the last row's record_ts and last credit seq.
 
@@ -79,19 +92,20 @@ def plan_skew(
 ) -> SkewPlan:
     """Find the hot keys of fold-input ``rows``.
 
-    Runs a small aggregate job, and a second one where there are hot keys: the hot
+    Runs a small aggregate job, and more where there are hot keys: the hot
     table is bounded (see module doc) and is kept in memory so that the jobs using
     it do not recompute it; if it is lost with an executor it is recomputed from
     its lineage.
     """
     if hot_rows < 1 or chunk_rows < 1:
         raise ValueError("hot_rows and chunk_rows must be positive")
-    keys = key_stats(rows).filter(F.col("n") > F.lit(hot_rows)).drop("n").persist(StorageLevel.MEMORY_AND_DISK)
-    if keys.isEmpty():
-        keys.unpersist()
-        return SkewPlan(None, hot_rows, chunk_rows)
+    stats = key_stats(rows)
+    size = stats.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
+    if (size.most or 0) <= hot_rows:
+        return SkewPlan(None, hot_rows, chunk_rows, size.rows or 0)
+    keys = stats.filter(F.col("n") > F.lit(hot_rows)).drop("n").persist(StorageLevel.MEMORY_AND_DISK)
     hot = keys.join(cut_points(rows, keys.select("key"), chunk_rows), "key").persist(StorageLevel.MEMORY_AND_DISK)
-    return SkewPlan(hot, hot_rows, chunk_rows)
+    return SkewPlan(hot, hot_rows, chunk_rows, size.rows)
 
 
 # Step widths of a binary search in up to 2^24 cuts.

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.operators.history import profile_history
-from cardpulse.operators.skew import assign_chunks, plan_skew
+from cardpulse.operators.skew import assign_chunks, deal, plan_skew
 from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import accepted
 from cardpulse.schemas import COUNT_COLS
@@ -53,3 +53,19 @@ def test_a_burst_does_not_fill_one_chunk(spark):
     ).orderBy("chunk").collect()
     assert sum(c.n for c in chunks) == len(seqs) and all(25 <= c.n < 100 for c in chunks[:-1]) and chunks[-1].n < 100
     assert all(a.last < b.first for a, b in zip(chunks, chunks[1:]))
+
+
+def test_no_task_folds_a_large_share_of_many_payments(spark, sf001):
+    """Half a million payments of one customer and half a million of others."""
+    customer = F.when(F.col("id") % 2 == 0, "busy").otherwise(F.concat(F.lit("c"), F.col("id") % 9999))
+    one = accepted(read_payments(spark, sf001)).limit(1).drop("seq", "key")
+    acc = one.crossJoin(F.broadcast(spark.range(1_000_000).select(F.col("id").alias("seq"), customer.alias("key"))))
+    tasks = profile_history(acc).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 450_000
+    assert tasks.agg(F.sum("count")).first()[0] == 1_000_000
+
+
+def test_many_rows_are_dealt_by_number(spark):
+    rows = spark.range(1_000_000).withColumn("seq", F.col("id"))
+    sizes = deal(rows, 1_000_000, "id", "seq").groupBy(F.spark_partition_id()).count()
+    assert sizes.count() == 10 and sizes.agg(F.max("count")).first()[0] < 110_000
