@@ -28,7 +28,7 @@ from cardpulse.functions.dates import bucket
 from cardpulse.functions.money import total_as_double
 from cardpulse.operators.fold import with_windows
 from cardpulse.operators.history import history_rows
-from cardpulse.operators.skew import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, plan_skew
+from cardpulse.operators.skew import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, deal, plan_skew
 from cardpulse.schemas import ACTIVITY_COLS, COUNT_COLS, HORIZONS, LATE_HORIZON_SECONDS, MONEY_TOTAL
 from cardpulse.sources.buckets import BucketedTable
 from cardpulse.sources.sinks import is_written, write_once
@@ -220,4 +220,6 @@ def last_updates(spark: SparkSession, out: str) -> DataFrame:
     """The last update of every payment (a late one changes those after it)."""
     updates = spark.read.parquet(f"{out}/updates")
     cols = [c for c in updates.columns if c != "batch"]
-    return updates.groupBy("key", "seq").agg(F.max_by(F.struct(*cols), "batch").alias("u")).select("u.*")
+    # Dealt first, as the aggregate sorts whole updates and a file's part may hold millions.
+    dealt = deal(updates, updates.count(), "key", "seq")
+    return dealt.groupBy("key", "seq").agg(F.max_by(F.struct(*cols), "batch").alias("u")).select("u.*")
