@@ -48,16 +48,19 @@ def summarise(rows: DataFrame) -> DataFrame:
     """One summary per key of payment inputs, without ``since``.
 
     Rows are combined by minute first, so what a hot key sends is bounded by the
-    minutes that its payments span.
+    minutes that its payments span.  Both shuffles get parts by the number of rows.
     """
+    many = rows.count()
     debit, credit = F.when(F.col("deb"), F.col("seq")), F.when(F.col("cred"), F.col("seq"))
-    minutes = rows.groupBy("key", bucket("record_ts", 60).alias("minute")).agg(
+    by_minute = deal(rows.withColumn("minute", bucket("record_ts", 60)), many, "key", "minute")
+    minutes = by_minute.groupBy("key", "minute").agg(
         F.count("*").alias("n"), F.sum("amt").alias("amt"), F.sum("beyond").alias("beyond"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.max("record_ts").alias("ts"),
         F.max(debit).alias("debit_seq"), F.max_by("d10", debit).alias("debit_date"),
         F.max(credit).alias("credit_seq"), F.max_by("d10", credit).alias("credit_date"),
         F.max_by("ctime", credit).alias("credit_time"),
-    ).withColumn("stream_ts", F.max("ts").over(Window.partitionBy("key")))
+    )
+    minutes = deal(minutes, many, "key").withColumn("stream_ts", F.max("ts").over(Window.partitionBy("key")))
     entry = F.struct("minute", F.struct("n", F.col("last_seq").alias("last")))
     return minutes.groupBy("key").agg(
         F.sum("amt").cast(MONEY_TOTAL).alias("total"), F.sum("beyond").alias("beyond"),

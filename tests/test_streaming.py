@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardpulse.operators.scoring import stand_in_rule
 from cardpulse.plans import jobs
@@ -18,7 +19,7 @@ from cardpulse.schemas import TX_FIELDS
 from cardpulse.sources.ledger import BLOCK, Ledger
 from cardpulse.sources.tables import read_payments
 from cardpulse.streaming import jobs as sj
-from cardpulse.streaming.profiler import current_profiles, fold_batch, last_updates
+from cardpulse.streaming.profiler import current_profiles, fold_batch, last_updates, summarise
 from tests.frames import assert_same, duck, duck_rows, spark_rows
 
 
@@ -265,3 +266,12 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark):
     assert 0 < len(changed) <= 2 < len(before)
     stored = {r.transaction_id: r.amount for r in read_store(spark, root).collect()}
     assert stored == {str(i): 1.0 for i in range(100)} | {"7": 0.0, "8": 9.0}
+
+
+def test_summaries_of_many_keys_are_dealt_in_bounded_parts(spark):
+    rows = spark.range(1_000_000).selectExpr(
+        "CAST(id AS string) AS key", "id AS seq", "timestamp_seconds(id) AS record_ts", "false AS cred", "true AS deb",
+        "DATE'2025-03-01' AS d10", "CAST(NULL AS timestamp_ntz) AS ctime", "CAST(1 AS decimal(20, 2)) AS amt", "0D AS beyond",
+    )
+    sizes = summarise(rows).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] < 110_000 and sizes[1] == 1_000_000
