@@ -12,8 +12,8 @@ per-chunk summaries.
 
 The table of hot customers is broadcast.  Its size is bounded by
 construction: at most ``total rows / hot_rows`` customers can exceed
-``hot_rows`` rows, so at the default of 400,000 rows even 10^11 payments
-give at most 250,000 entries (a few MB), with half a million cuts in all.
+``hot_rows`` rows, so at the default of 200,000 rows even 10^11 payments
+give at most 500,000 entries, with a million cuts in all (some 20 MB).
 
 Sorting a payment's running values takes over a kilobyte of memory.  Shuffles
 are sized in compressed bytes, of which a payment has a few dozen, so
@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import floor_div
 
-DEFAULT_HOT_ROWS = 400_000
-DEFAULT_CHUNK_ROWS = 200_000
 PART_ROWS = 100_000
+# A part may get a chunk or two besides its share of the other rows.
+DEFAULT_CHUNK_ROWS = PART_ROWS
+DEFAULT_HOT_ROWS = 2 * PART_ROWS
 
 
 @dataclass
