@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.operators.history import profile_history
+from cardpulse.operators.history import latest_profiles, profile_history
 from cardpulse.operators.skew import assign_chunks, deal, plan_skew
 from cardpulse.operators.snapshot import profile_snapshot
 from cardpulse.operators.validate import accepted
@@ -65,6 +65,26 @@ def test_no_task_folds_a_large_share_of_many_payments(spark, sf001):
     assert tasks.agg(F.sum("count")).first()[0] == 1_000_000
 
 
+def busy_payments(spark, folder):
+    """A quarter of a million payments of one customer, made up from a single one."""
+    one = accepted(read_payments(spark, folder)).limit(1).drop("seq", "key", "transaction_id")
+    rows = spark.range(250_000).select(
+        F.col("id").alias("seq"), F.lit("busy").alias("key"), F.col("id").cast("string").alias("transaction_id")
+    )
+    return rows.crossJoin(F.broadcast(one))
+
+
+def most_in_a_task(history):
+    return history.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_latest_profile_of_a_busy_customer_is_folded_in_parts(spark, sf001):
+    history = profile_history(busy_payments(spark, sf001))
+    assert most_in_a_task(history) <= 200_000
+    last = latest_profiles(history).collect()
+    assert [(p.customer_id, p.seq, p.trx_1m, p.trx_24h) for p in last] == [("busy", 249_999, 250_000, 250_000)]
+
+
 def test_many_rows_are_dealt_by_number(spark):
     rows = spark.range(1_000_000).withColumn("seq", F.col("id"))
     sizes = deal(rows, 1_000_000, "id", "seq").groupBy(F.spark_partition_id()).count()
