@@ -85,6 +85,13 @@ def test_latest_profile_of_a_busy_customer_is_folded_in_parts(spark, sf001):
     assert [(p.customer_id, p.seq, p.trx_1m, p.trx_24h) for p in last] == [("busy", 249_999, 250_000, 250_000)]
 
 
+def test_disputed_payments_of_a_busy_customer_are_folded_in_parts(spark, sf001):
+    history = profile_history(busy_payments(spark, sf001), extra=("transaction_id",))
+    assert most_in_a_task(history) <= 200_000
+    disputed = history.filter(F.col("transaction_id").isin("7", "240000")).orderBy("seq").collect()
+    assert [(p.seq, p.trx_1m, p.trx_24h) for p in disputed] == [(7, 8, 8), (240_000, 240_001, 240_001)]
+
+
 def test_many_rows_are_dealt_by_number(spark):
     rows = spark.range(1_000_000).withColumn("seq", F.col("id"))
     sizes = deal(rows, 1_000_000, "id", "seq").groupBy(F.spark_partition_id()).count()
