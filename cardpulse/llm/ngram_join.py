op9_ngram_join: shuffle only the texts that are compared

Symptom: the similarity join of documents wrote 7.2 times its input to shuffles.
Evidence: on 0.51 GB, both searches shuffled all 256,410 texts (565 MB each) to fetch 15,484 and 5,546 of them; equal sets took two shuffles of whole rows, and set signatures were shuffled twice for the two sides of a pair.
Fix: drop texts that are not wanted before the shuffle, by a broadcast list of at most a million slots whatever the input; take each set's row as one minimum; let both sides of a pair share a shuffle.
Effect: at 0.6 GB of input CPU 693 -> 712 s, shuffle 3.95 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.77 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4754 -> 4569 s, shuffle 41.41 -> 24.07 GB, spill 0.00 -> 0.00 GB, read 39.17 -> 37.73 GB, longest task 194 -> 198 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 464 -> 530 s, shuffle 1.32 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.27 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -35,6 +35,8 @@ MOST_FREQUENT = 4_000_000
 BUCKETS = 64
 #: Bits, in words of 64, that say which parts of all hashes a set's n-grams fall into.
 SIGNATURE = 32
+#: Documents are dealt into so many slots to tell early whose text is not needed.
+SLOTS = 2**20
 
 
 def gram_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -165,24 +167,45 @@ class NgramJoin:
             run, "doc long, body long, n long, node long, prefix array<long>, signature array<long>"
         )
 
+    def distinct_sets(self, members: DataFrame) -> DataFrame:
+        """One row per set, that of its least document.
+
+        The whole row is the minimum, so it crosses a single shuffle, and copies are
+        reduced before it.
+        """
+        row = F.struct("doc", "body", "n", "prefix", "signature")
+        return members.filter("n > 0").groupBy("node").agg(F.min(row).alias("one")).select("node", "one.*")
+
+    def texts_of(self, wanted: DataFrame) -> DataFrame:
+        """(node, text) of the documents in ``wanted`` (node, doc, body).
+
+        Texts are by far the widest rows, so most of those not wanted are dropped
+        before the shuffle, by a list of the slots that wanted documents fall into.
+        It never has more than ``SLOTS`` entries.
+        """
+        slot = F.pmod(F.xxhash64("doc", "body"), F.lit(SLOTS)).alias("slot")
+        slots = wanted.select(slot).distinct()
+        docs = self.docs.select("*", slot).join(F.broadcast(slots), "slot", "left_semi")
+        # Rows of one document lie together after the join, so that repeated ones go without a shuffle.
+        return wanted.join(docs, ["doc", "body"]).dropDuplicates(["node", "doc", "body"]).select("node", "text")
+
     def similar(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Those of the distinct pairs (a, b) of sets that link.
 
         Pairs whose signatures allow it are compared on whole texts.
         """
         brief = sets.select("node", "n", "signature")
-        a, b = (brief.select(*[F.col(c).alias(f"{c}{x}") for c in brief.columns]) for x in ("", "_b"))
+        # Both sides rename every column, which lets them share one shuffle.
+        a, b = (brief.select(*[F.col(c).alias(f"{c}{x}") for c in brief.columns]) for x in ("_a", "_b"))
         likely = (
-            pairs.join(a, F.col("a") == F.col("node")).join(b, F.col("b") == F.col("node_b"))
+            pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
+            .withColumnsRenamed({"n_a": "n", "signature_a": "signature"})
             .filter(self.signatures_allow()).select("a", "b")
         )
         likely = self._keep(likely, f"{name}-likely")
         needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-        texts = (
-            sets.join(needed, "node").select("node", "doc", "body")
-            .join(self.docs, ["doc", "body"]).dropDuplicates(["node"]).select("node", "text")
-        )
-        texts = self._keep(texts, f"{name}-texts")
+        wanted = self._keep(sets.join(needed, "node").select("node", "doc", "body"), f"{name}-wanted")
+        texts = self._keep(self.texts_of(wanted), f"{name}-texts")
         size, percent = self.size, self.percent
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,10 +265,7 @@ class NgramJoin:
         """(doc, body, n, component) of every document."""
         members = self._keep(self.sets(), "sets")
         # Equal sets are one node, with the texts of one of their documents.
-        chosen = members.filter("n > 0").groupBy("node").agg(F.min(F.struct("doc", "body")).alias("one"))
-        sets = self._keep(
-            members.join(chosen.select("node", "one.*"), ["node", "doc", "body"]).dropDuplicates(["node"]), "nodes"
-        )
+        sets = self._keep(self.distinct_sets(members), "nodes")
 
         members = self._keep(members.select("doc", "body", "n", "node"), "members")
         self._remove("sets")

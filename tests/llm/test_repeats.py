@@ -5,8 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from cardpulse.llm.ngram_join import join_similar
+from cardpulse.llm.ngram_join import NO_ID, NgramJoin, join_similar
 from cardpulse.llm.substring_dedup import remove_repeats
+from cardpulse.session import run_folder
 from tests.llm.documents import WORDS, odd_documents, prose
 
 
@@ -49,6 +50,32 @@ def test_similar_documents(spark):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), least[row.doc_id])
 
 
+def test_only_wanted_texts_are_shuffled(spark):
+    texts = [None, "", *(prose(i, 30) for i in range(200))]
+    join = NgramJoin(odd_documents(spark, texts), run_folder(spark, "texts-test"), 3, 90, 4)
+    wanted = join.docs.filter("doc IN (0, 7, 9)").selectExpr("doc + 1 AS node", "doc", "body").distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = join.texts_of(wanted)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(tuple(r) for r in rows) == [(1, ""), (8, texts[7]), (10, texts[9])]
+    # The plan lists a shuffle before what feeds it.
+    shuffles = [part for part in plan.split("Exchange hashpartitioning(")[1:] if " text#" in part]
+    assert len(shuffles) == 1 and "LeftSemi" in shuffles[0]
+
+
+def test_equal_sets_are_reduced_in_one_shuffle(spark):
+    texts = ["a b c d", "A  b c d", "a b c d", "e f g h", "", None]
+    join = NgramJoin(odd_documents(spark, texts), run_folder(spark, "sets-test"), 3, 90, 4)
+    sets = join.distinct_sets(join.sets())
+    assert sets._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.doc, r.n, len(r.prefix)) for r in sets.collect()) == [(NO_ID, 2, 2), (3, 2, 2)]
+
+
 @pytest.mark.parametrize("length", [50, 400])
 def test_repeated_bytes(spark, length):
     texts = varied_texts() + [prose(5, 8000)[100:5000] + "x" + prose(5, 8000)[300:900]] * (length > 50)
