@@ -45,6 +45,7 @@ from cardpulse.streaming.ingest import published, start_request_ingest, start_up
 from cardpulse.streaming.profiler import current_profiles, last_updates
 
 PAYMENT_COLS = ["seq", "record_ts", "key", *TX_FIELDS]
+FOLDED_COLS = ["seq", "record_ts", "key", "payment_method", "transaction_date", "amount"]
 TRAIN_UNTIL = "2025-03-22 00:00:00"
 
 
@@ -279,6 +280,9 @@ def score_transactions(spark: SparkSession, folder: str, model=None) -> DataFram
     (default: the STAND-IN velocity rule, not a trained model)."""
     out = run_folder(spark, "score_transactions")
     acc = _accepted_and_quarantine(spark, folder, out)
+    # The history reads its payments again for each thing it has to know about busy customers,
+    # so they are checked once and kept, with the few columns that it folds.
+    acc = _written(spark, acc.select(*FOLDED_COLS), f"{out}/accepted")
     feats = _history(acc).select("seq", "customer_id", *COUNT_COLS)
     label = sc.STAND_IN_MODEL if model is None else f"user model: {type(model).__name__}"
     spark.createDataFrame([(label,)], "model string").write.json(f"{out}/model")

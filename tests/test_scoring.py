@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.learning import fit_legit_model
 from cardpulse.operators.scoring import score, stand_in_rule
+from cardpulse.operators.validate import accepted
 from cardpulse.plans import jobs
+from cardpulse.sources.tables import read_payments
+from tests.frames import assert_same, spark_rows
 
 
 def test_rule_callable_and_model_agree_per_row(spark, odd):
@@ -22,3 +25,12 @@ def test_rule_callable_and_model_agree_per_row(spark, odd):
     model = fit_legit_model(train)
     by_model = {r.offset: r.is_transaction_legit for r in score(feats, model, keep=["offset"]).collect()}
     assert by_model == by_rule
+
+
+def test_payments_are_checked_once_for_the_history(spark, odd):
+    """The history reads its input several times; it must not be the unchecked payments."""
+    scored = jobs.score_transactions(spark, odd)
+    read = {path.rsplit("/", 2)[-2] for path in scored.inputFiles()}
+    assert read == {"accepted"}
+    want = accepted(read_payments(spark, odd)).select("seq", F.col("key").alias("customer_id"))
+    assert_same(spark_rows(scored.select("seq", "customer_id")), spark_rows(want))
